@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.analytics import queries as reports
+from chartlake.models import queries as models
 from chartlake.plans import queries as jobs
 from chartlake.quality import queries as audits
 from chartlake.streaming import queries as streams
@@ -17,7 +18,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of the `queries` modules."""
     return {
         name: function
-        for module in (jobs, audits, reports, streams)
+        for module in (jobs, audits, reports, models, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
