@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.analytics.base import DAY, video_rows, with_chart_sequence
+from chartlake.frames import small_frame
 from chartlake.functions.dates import week_start
 from chartlake.functions.text import hashtags
+from chartlake.operators.days import distinct_dates
 from chartlake.operators.ranking import top_per_group
-from chartlake.sources.tables import distinct_dates, small_frame
 
 
 def rank_movement(silver: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from chartlake.operators.days import since_date
 from chartlake.plans.gold import GoldReport, load_gold
 from chartlake.plans.ingest import ingest
 from chartlake.plans.silver import load_silver_from_files
+from chartlake.session import materialize_as_table
 from chartlake.sources import catalog
+from chartlake.sources.charts import Layout
 from chartlake.sources.inputs import read_countries, read_table
 from chartlake.sources.lake import Lake
-from chartlake.sources.tables import since_date
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +45,8 @@ def run_daily(
     """Load the responses in `input_dir` through all layers, naming each table in `database`.
 
     Without `since`, all of Bronze and Silver is carried forward, which catches up any backlog and
-    any late day. A scheduled run passes the oldest date that can still change, and then costs the
-    same however long the lake's history is.
+    any late day. A scheduled run passes the oldest date that can still change; older charts are
+    then not opened.
     """
     spark = lake.spark
     with _stage("bronze"):
@@ -73,16 +75,13 @@ def run_daily(
 
 
 def load_stored_silver(lake: Lake, since: datetime.date | None = None) -> GoldReport:
-    """Load the lake's Silver from `since` on into its Gold.
-
-    Silver has one small file per chart and the load reads it several times, so it is cached.
-    """
+    """Load the lake's Silver from `since` on into its Gold."""
     lake.silver.verify()
-    silver = lake.silver.read().where(since_date("ingestion_date", since)).persist()
-    try:
-        return load_gold(silver, lake.gold)
-    finally:
-        silver.unpersist()
+    silver = lake.silver.read().where(since_date("ingestion_date", since))
+    if lake.silver.layout is Layout.BY_CHART:
+        # The load reads Silver several times; open its many small files only once.
+        silver = materialize_as_table(silver.hint("rebalance"))
+    return load_gold(silver, lake.gold)
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Raw to Bronze: turn landed chart responses into one enriched document per country and date.
 
 A response stays one row from start to end. Its items are enriched in place, so nothing is exploded
-and regrouped, and the only shuffle is the one that picks each day's latest response.
+and regrouped.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,15 +37,15 @@ def ingest(
 ) -> int:
     """Store the documents of the good responses and return their number.
 
-    Failed responses go to `quarantine` with their reason and hold up nothing. Only the delivered
-    country and date folders are replaced, so the job can be run again at any time.
+    Failed responses go to `quarantine` with their reason and hold up nothing. Only the documents of
+    the delivered countries and dates are replaced, so the job can be run again at any time.
     """
     classified = classify(responses, countries)
     documents = assemble_documents(latest_good(classified), category_responses)
     stored, _ = concurrently(
         responses.sparkSession,
         [
-            lambda: bronze.replace_partitions(documents, clustered=True),
+            lambda: bronze.replace_charts(documents, clustered=True),
             lambda: quarantine_failures(classified, quarantine),
         ],
     )

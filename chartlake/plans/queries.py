@@ -4,15 +4,16 @@ The folder is only read. Each function runs its job in a new lake in the session
 starting from copies of the stored tables that the job needs, and returns what the job stored.
 """
 
-import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.frames import small_frame
 from chartlake.functions.parsing import iso_instant
 from chartlake.functions.text import or_empty
+from chartlake.operators.days import first_date
 from chartlake.operators.joins import join_null_safe
 from chartlake.plans import bronze, dimensions, exports, facts
 from chartlake.plans.categories import category_changes
@@ -23,6 +24,7 @@ from chartlake.plans.restatement import repoint_facts
 from chartlake.plans.silver import load_silver
 from chartlake.session import concurrently, scratch_location
 from chartlake.sources.catalog import unused_database_name
+from chartlake.sources.charts import Layout
 from chartlake.sources.inputs import (
     read_as_delivered,
     read_countries,
@@ -31,7 +33,7 @@ from chartlake.sources.inputs import (
     read_table,
 )
 from chartlake.sources.lake import Lake
-from chartlake.sources.tables import AppendTable, small_frame
+from chartlake.sources.tables import AppendTable
 from chartlake.star import FACT_TABLE
 
 _COUNTS = ("view_count", "like_count", "comment_count")
@@ -49,7 +51,7 @@ def responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     shown_apart = ("ingestion_timestamp", "country_code", "chart", "rank")
     texts = [name for name in schemas.bronze_entry(None).names if name not in shown_apart]
-    return bronze.entries(lake.bronze.read_files(), "rank", "ingestion_timestamp", *texts).select(
+    return bronze.entries(lake.bronze.read_all(), "rank", "ingestion_timestamp", *texts).select(
         F.col("country").alias("country_code"),
         F.col("date").alias("ingestion_date"),
         "rank",
@@ -68,7 +70,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the Bronze backlog into the stored Silver table; `origin` shows which charts it replaced."""
     silver = Lake.scratch(spark).silver
-    silver.replace_partitions(read_silver(spark, data_dir))
+    silver.replace_charts(read_silver(spark, data_dir))
     backlog = read_table(spark, data_dir, "bronze_charts")
     load_silver(backlog, silver, tie_break=["view_count"])
 
@@ -113,7 +115,7 @@ def gold_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the responses through an empty lake; return the fact resolved through its dimensions."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, Layout.BY_DAY)
     run_daily(data_dir, lake, unused_database_name())
     described = ("country_name", "title", "channel_id", "channel_name", "category_id", "category_name")
     resolved = lake.gold.star.facts("country_code", "video_id", *described)
@@ -124,12 +126,12 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_on_existing_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the stored lake up with its responses and backlog; return every fact with its ids."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, Layout.BY_DAY)
     concurrently(
         spark,
         [
-            lambda: lake.bronze.replace_partitions(read_table(spark, data_dir, "bronze_charts")),
-            lambda: lake.silver.replace_partitions(read_silver(spark, data_dir)),
+            lambda: lake.bronze.replace_charts(read_table(spark, data_dir, "bronze_charts")),
+            lambda: lake.silver.replace_charts(read_silver(spark, data_dir)),
             lambda: lake.gold.restore(read_star(spark, data_dir)),
         ],
     )
@@ -163,7 +165,7 @@ def dim_channel_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the channel dimension from all of Silver, check that it is sound, and return it."""
     dimension = Lake.scratch(spark).gold.dim_channel
     silver = read_silver(spark, data_dir)
-    dimensions.merge_channels(silver, dimension, _first_date(silver))
+    dimensions.merge_channels(silver, dimension, first_date(silver, "ingestion_date"))
     dimensions.verify_channels(dimension.read())
     return dimension.read()
 
@@ -173,7 +175,7 @@ def dim_channel_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension = Lake.scratch(spark).gold.dim_channel
     dimension.replace(read_table(spark, data_dir, "dim_channel"))
     silver = read_silver(spark, data_dir)
-    dimensions.merge_channels(silver, dimension, _first_date(silver))
+    dimensions.merge_channels(silver, dimension, first_date(silver, "ingestion_date"))
     return dimension.read()
 
 
@@ -254,7 +256,3 @@ def _extended(
     dimension.append(read_table(spark, data_dir, name))
     extend(read_silver(spark, data_dir), dimension)
     return dimension.read()
-
-
-def _first_date(silver: DataFrame) -> datetime.date | None:
-    return silver.agg(F.min("ingestion_date")).first()[0]

@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.days import distinct_dates, on_dates, since_date
 from chartlake.operators.intervals import is_reversed
 from chartlake.plans.dimensions import CHANNELS, daily_channel_names, member_jobs
 from chartlake.plans.facts import rekey_channels
 from chartlake.plans.gold import GoldReport, SilverBatch, load_facts
 from chartlake.session import concurrently
 from chartlake.sources.lake import GoldStore
-from chartlake.sources.tables import distinct_dates, on_dates, since_date
 
 
 def backfill_days(

@@ -8,7 +8,7 @@ from chartlake.plans.bronze import entries, entry_count
 
 
 def folder_summary(bronze_files: DataFrame) -> DataFrame:
-    """Per folder of `BronzeTable.read_files`: its files, the corrupt ones, and what the rest hold."""
+    """Per folder of `BronzeTable.read_all`: its files, the corrupt ones, and what the rest hold."""
     title_chars = F.aggregate(
         F.array_compact("videos.title"),
         F.lit(0).cast("bigint"),

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.nulls import all_present
 from chartlake.functions.text import or_empty
+from chartlake.operators.days import distinct_dates, on_dates
 from chartlake.operators.intervals import covers, is_reversed, join_version, overlapping_pairs
 from chartlake.plans.dimensions import without_one_current
 from chartlake.plans.facts import REQUIRED_IDS
 from chartlake.plans.gold import NoDatesError
-from chartlake.sources.tables import distinct_dates, on_dates
 from chartlake.star import FACT_TABLE, Star
 
 # For each dimension, a column that is never null in it and so is null only for a dangling key.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
+from chartlake.frames import small_frame
 from chartlake.operators.ranking import top_per_group
 from chartlake.operators.validation import ColumnCheck, compare_schemas
-from chartlake.sources.tables import small_frame
 
 
 def schema_report(spark: SparkSession, candidates: Mapping[str, StructType]) -> DataFrame:

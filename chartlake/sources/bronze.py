@@ -1,53 +1,82 @@
-"""Bronze on disk: one UTF-8 JSON document per file, under `country=CODE/date=yyyy-MM-dd`."""
+"""Bronze on disk: UTF-8 JSON documents, each holding one chart.
+
+Filed by chart, a document is a file of its own under `country=CODE/date=yyyy-MM-dd`, compact or
+indented over many lines. Filed by day, it is a line under `date=yyyy-MM-dd` and names its country.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from chartlake import schemas
+from chartlake.frames import empty_frame
 from chartlake.functions.json_text import with_json_object
 from chartlake.functions.text import or_empty
-from chartlake.sources import files
-from chartlake.sources.tables import PartitionedTable, empty_frame
+from chartlake.sources.charts import ChartTable, Layout
+from chartlake.sources.tables import FolderTable
 
-_FILE_TEXT = schemas.record(value=schemas.TEXT, country=schemas.TEXT, date=schemas.DATE)
 
+class BronzeTable(FolderTable):
+    """The Bronze documents. A table that exists keeps its layout.
 
-class BronzeTable(PartitionedTable):
-    """The tree of Bronze documents. Files may be compact or indented over many lines."""
+    Documents are read as text and then parsed strictly, because Spark's JSON reader would take the
+    first of two documents in a file and lose the other unnoticed.
+    """
 
     file_format = "json"
-    options = {"multiLine": "true", "maxRecordsPerFile": "1", "ignoreNullFields": "false"}
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, schemas.BRONZE, schemas.BRONZE_FOLDER)
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout.BY_CHART):
+        super().__init__(spark, location, schemas.BRONZE)
+        self.layout = layout.unless_stored(spark, location, schemas.BRONZE_FOLDER)
+        self.partition_by = self.layout.folders(schemas.BRONZE_FOLDER)
+        self.options = {"multiLine": str(self.layout is Layout.BY_CHART).lower()}
+        self._texts = _DocumentTexts(spark, location, self.layout)
+
+    def replace_charts(self, documents: DataFrame, clustered: bool = False) -> int:
+        """Store `documents` in place of those of the same countries and dates, and count them."""
+        content = F.struct(*self._content(schemas.BRONZE).names)
+        text = F.to_json(content, {"ignoreNullFields": "false"}).alias("value")
+        return self._texts.replace_charts(documents.select(text, *schemas.BRONZE_FOLDER), clustered)
 
     def read(self) -> DataFrame:
         """The intact documents. Original items are variants, so they keep undeclared fields."""
-        intact = self.read_files(raw_item=VariantType()).where(~F.col("is_corrupt"))
+        intact = self.read_all(raw_item=VariantType()).where(~F.col("is_corrupt"))
         return intact.select(*self.schema.names)
 
-    def read_files(self, raw_item: DataType | None = None) -> DataFrame:
-        """One row per file: its `path`, its folder's country and date, and its document.
+    def read_all(self, raw_item: DataType | None = None) -> DataFrame:
+        """Every document with the `path` of its file and the country and date it is filed under.
 
-        A file that is not exactly one JSON object has `is_corrupt` set and a null document. Files
-        are read as text because Spark's JSON reader would take the first of two documents in a file
-        and lose the other unnoticed. Original items are skipped unless `raw_item` gives their type.
+        One that is not exactly one JSON object has `is_corrupt` set and null contents. Original
+        items are skipped unless `raw_item` gives their type.
         """
-        if files.exists(self.spark, self.location):
-            texts = self.spark.read.schema(_FILE_TEXT).text(self.location, wholetext=True)
+        content = self._content(schemas.bronze_document(raw_item))
+        return with_json_object(self._texts.read(), "value", content, "document").select(
+            "path", *self.partition_by, "document.*", F.isnull("document").alias("is_corrupt")
+        )
+
+    def _content(self, schema: StructType) -> StructType:
+        return StructType([field for field in schema if field.name not in self.partition_by])
+
+
+class _DocumentTexts(ChartTable):
+    """Documents as unparsed text, in `value`, so that rewriting a day alters none that it keeps."""
+
+    file_format = "text"
+
+    def __init__(self, spark: SparkSession, location: str, layout: Layout):
+        folders = [schemas.BRONZE[name] for name in layout.folders(schemas.BRONZE_FOLDER)]
+        schema = StructType(folders).add("value", schemas.TEXT)
+        super().__init__(spark, location, schema, schemas.BRONZE_FOLDER, layout)
+        if layout is Layout.BY_CHART:
+            self.options = {"wholetext": "true", "maxRecordsPerFile": "1"}
+
+    def read(self) -> DataFrame:
+        if self.exists():
+            texts = self.spark.read.load(self.location, "text", self.schema, **self.options)
             texts = texts.withColumn("path", F.col("_metadata.file_path"))
         else:
-            texts = empty_frame(self.spark, _FILE_TEXT).withColumn("path", F.lit(""))
-        document = schemas.record(
-            metadata=schemas.BRONZE_METADATA, videos=ArrayType(schemas.bronze_entry(raw_item))
-        )
-        return with_json_object(texts, "value", document, "document").select(
-            "path",
-            # Folder names cannot tell an empty code from null, and a code is never null.
-            or_empty("country").alias("country"),
-            "date",
-            "document.metadata",
-            "document.videos",
-            F.col("document").isNull().alias("is_corrupt"),
-        )
+            texts = empty_frame(self.spark, self.schema).withColumn("path", F.lit(""))
+        if self.layout is Layout.BY_DAY:
+            return texts.withColumn("country", F.get_json_object("value", "$.country"))
+        # Folder names cannot tell an empty code from null, and a code is never null.
+        return texts.withColumn("country", or_empty("country"))

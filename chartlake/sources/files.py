@@ -1,4 +1,4 @@
-"""Looking at folders on whatever file system a location names."""
+"""Folders on whatever file system a location names."""
 
 from pyspark.sql import SparkSession
 
@@ -9,15 +9,35 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def any_matching(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name in `folder` matches a glob pattern."""
+    return len(_matching(spark, folder, pattern)) > 0
+
+
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in `folder` that match a glob pattern; none if the folder is absent."""
+    return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move the folder `source` to `target`, which must be new."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
+def _matching(spark: SparkSession, folder: str, pattern: str):
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path, matching))
+    return file_system.listStatus(path, _hadoop(spark, "GlobFilter")(pattern))
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _hadoop(spark, "Path")(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -1,13 +1,16 @@
-"""Read tables that were delivered to the lake rather than written by it.
+"""Read the tables of a data folder.
 
 A data folder holds each table as Parquet under `NAME.parquet`, either one file or a folder of them.
+The root of a lake serves as a data folder too, for the tables of its three layers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake import schemas
 from chartlake.sources import files
+from chartlake.sources.lake import Lake
 from chartlake.star import Star
 
 # ISO 3166-1 codes and names of the countries requested when a data folder lists none.
@@ -33,12 +36,12 @@ DEFAULT_COUNTRIES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(_location(data_dir, name))
+    return _read(spark, data_dir, name, schemas.TABLES[name])
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder with the columns it really has, for jobs that check them."""
-    return spark.read.parquet(_location(data_dir, name))
+    return _read(spark, data_dir, name, schema=None)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +62,14 @@ def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1).select(F.explode(names).alias(*schemas.COUNTRIES.names))
 
 
+def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | None) -> DataFrame:
+    location = _location(data_dir, name)
+    if not files.exists(spark, location):
+        layer = Lake(spark, str(data_dir)).tables.get(name)
+        if layer and layer.exists():
+            return layer.read()
+    return spark.read.load(location, "parquet", schema)
+
+
 def _location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

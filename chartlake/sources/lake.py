@@ -1,14 +1,14 @@
-"""The folder layout of a lake."""
+"""The tables of a lake and where they lie."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
-from chartlake.functions.text import or_empty
 from chartlake.session import concurrently, scratch_location
 from chartlake.sources.bronze import BronzeTable
+from chartlake.sources.charts import Layout, SilverTable
 from chartlake.sources.tables import AppendTable, FolderTable, PartitionedTable, SnapshotTable
 from chartlake.star import FACT_TABLE, Star
 
@@ -17,17 +17,6 @@ CORRUPT_FILES = schemas.record(path=schemas.TEXT, country=schemas.TEXT, date=sch
 REJECTED_ROWS = StructType([*schemas.SILVER, StructField("missing_keys", schemas.TEXT)])
 
 
-class SilverTable(PartitionedTable):
-    """Silver as Parquet, one partition per chart."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, schemas.SILVER, schemas.CHART_KEY)
-
-    def read(self) -> DataFrame:
-        # Folder names cannot tell an empty code from null, and a code is never null.
-        return super().read().withColumn("country_code", or_empty("country_code"))
-
-
 class GoldStore:
     """The six tables of the star schema, each in a folder of its name under one location."""
 
@@ -76,20 +65,38 @@ class GoldStore:
 
 
 class Lake:
-    """The three layers and their quarantine tables under one root."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """The three layers and their quarantine tables.
+
+    A layer lies under `root` unless it is given a location of its own. `layout` says how Bronze and
+    Silver are filed if they are new.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: Layout = Layout.BY_CHART,
+        *,
+        bronze: str | None = None,
+        silver: str | None = None,
+        gold: str | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze = BronzeTable(spark, f"{self.root}/bronze")
-        self.silver = SilverTable(spark, f"{self.root}/silver")
-        self.gold = GoldStore(spark, f"{self.root}/gold")
+        self.bronze = BronzeTable(spark, bronze or f"{self.root}/bronze", layout)
+        self.silver = SilverTable(spark, silver or f"{self.root}/silver", layout)
+        self.gold = GoldStore(spark, gold or f"{self.root}/gold")
+        self.tables: dict[str, FolderTable] = {
+            "bronze_charts": self.bronze,
+            "silver_videos": self.silver,
+            **self.gold.tables,
+        }
         quarantine = f"{self.root}/quarantine"
         self.failed_responses = AppendTable(spark, f"{quarantine}/responses", FAILED_RESPONSES)
         self.corrupt_files = AppendTable(spark, f"{quarantine}/bronze_files", CORRUPT_FILES)
         self.rejected_rows = AppendTable(spark, f"{quarantine}/silver_rows", REJECTED_ROWS)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, layout: Layout = Layout.BY_CHART) -> "Lake":
         """A new, empty lake in the session's shared folder."""
-        return cls(spark, scratch_location(spark, "lake"))
+        return cls(spark, scratch_location(spark, "lake"), layout)

@@ -5,26 +5,33 @@ a missing one would renumber its keys. One job at a time may write to a table.
 """
 
 import datetime
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chartlake.frames import empty_frame
+from chartlake.operators.days import distinct_dates, on_dates
 from chartlake.operators.joins import join_null_safe
 from chartlake.operators.ranking import Order, first_per_group
 from chartlake.operators.validation import require_columns
 from chartlake.sources import files
 
+# On a local or mounted disk, Hadoop puts a hidden checksum file beside every file unless told not
+# to, which doubles the files of a table with many partitions. Other file systems ignore this.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class FolderTable:
     """Files with a declared schema under one location."""
 
     file_format = "parquet"
-    options: dict[str, str] = {}
+    options: Mapping[str, str] = {}
     partition_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
@@ -32,32 +39,34 @@ class FolderTable:
         self.location = location.rstrip("/")
         self.schema = schema
 
+    def exists(self) -> bool:
+        """Whether a write to the table was ever begun."""
+        return files.exists(self.spark, self.location)
+
     def data_location(self) -> str:
         """The folder that holds the table's present rows."""
         return self.location
 
     def read(self) -> DataFrame:
         """The stored rows as they are now."""
-        folder = self.data_location()
-        if not files.exists(self.spark, folder):
+        if not self.exists():
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(**self.options)
-        return reader.load(folder, format=self.file_format).select(*self.schema.names)
+        return reader.load(self.data_location(), self.file_format).select(*self.schema.names)
 
     def verify(self) -> None:
         """Raise if the table exists but cannot be opened or lacks a declared column."""
-        folder = self.data_location()
-        if not files.exists(self.spark, folder):
+        if not self.exists():
             return
         try:
-            found = self.spark.read.load(folder, format=self.file_format, **self.options).schema
+            found = self.spark.read.load(self.data_location(), self.file_format, **self.options)
         except AnalysisException as error:
             # A first write that failed leaves a folder without data files.
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return
             raise
         in_files = [field for field in self.schema if field.name not in self.partition_by]
-        require_columns(StructType(in_files), found, self.location)
+        require_columns(StructType(in_files), found.schema, self.location)
 
 
 class AppendTable(FolderTable):
@@ -109,8 +118,7 @@ class SnapshotTable(FolderTable):
 class PartitionedTable(FolderTable):
     """A table in `column=value` folders that is written one whole partition at a time.
 
-    The last partition column is a date. The lists of dates used below grow with the calendar, not
-    with the data, so they are safe to collect and to use for partition pruning.
+    The methods that speak of dates expect the last partition column to be one.
     """
 
     def __init__(
@@ -144,6 +152,8 @@ class PartitionedTable(FolderTable):
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that occur in `rows`. Other dates are not opened."""
+        if not self.exists():
+            return self.read()
         day = self.partition_by[-1]
         stored = self.read().where(on_dates(day, distinct_dates(rows, day)))
         if len(self.partition_by) == 1:
@@ -165,43 +175,14 @@ class PartitionedTable(FolderTable):
             # Gives one file to an ordinary partition and splits a huge one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
-        rows = rows.observe(
-            written, F.count("*").alias("rows"), F.collect_set(self.partition_by[-1]).alias("dates")
-        )
-        rows.write.save(
+        dates = F.collect_set(self.partition_by[-1])
+        rows = rows.observe(written, F.count("*").alias("rows"), dates.alias("dates"))
+        rows.write.options(**self.options, **_NO_CHECKSUM_FILES).save(
             self.location,
-            format=self.file_format,
-            mode="overwrite",
+            self.file_format,
+            # A first write has nothing to swap out, which saves moving every partition once more.
+            mode="overwrite" if self.exists() else "append",
             partitionBy=list(self.partition_by),
             partitionOverwriteMode="dynamic",
-            **self.options,
         )
         return written.get
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that lets the optimizer remove the joins and unions they take part in."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
-
-
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A few report rows as a DataFrame. Going through Arrow spares Spark a Python worker."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def distinct_dates(df: DataFrame, day: str) -> list[datetime.date | None]:
-    """The values of date column `day`, null included."""
-    return [row[day] for row in df.select(day).distinct().collect()]
-
-
-def on_dates(day: str, dates: Collection[datetime.date | None]) -> Column:
-    """A filter for the given values of date column `day` that prunes partitions."""
-    listed = F.col(day).isin([date for date in dates if date is not None])
-    return listed | F.col(day).isNull() if None in dates else listed
-
-
-def since_date(day: str, since: datetime.date | None) -> Column:
-    """A filter for dates from `since` on. Without `since` it keeps every row, undated ones too."""
-    return F.lit(True) if since is None else F.col(day) >= F.lit(since)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.operators.days import distinct_dates, on_dates
 from chartlake.plans import ingest
 from chartlake.plans.bronze import document_instant
 from chartlake.plans.dimensions import member_jobs
@@ -14,8 +15,9 @@ from chartlake.plans.restatement import restate_channels, settle_facts
 from chartlake.plans.silver import observations, survivor_order
 from chartlake.session import concurrently, materialize, materialize_as_table
 from chartlake.sources.bronze import BronzeTable
-from chartlake.sources.lake import GoldStore, SilverTable
-from chartlake.sources.tables import AppendTable, distinct_dates, on_dates
+from chartlake.sources.charts import SilverTable
+from chartlake.sources.lake import GoldStore
+from chartlake.sources.tables import AppendTable
 from chartlake.streaming.channels import ChannelNameLog
 from chartlake.streaming.runner import StreamJob
 
@@ -45,7 +47,7 @@ class BronzeStream(StreamJob):
     def _store_newer(self, classified: DataFrame) -> None:
         latest = ingest.latest_good(classified)
         stored = (
-            self.bronze.read_files()
+            self.bronze.read_all()
             .where(on_dates("date", distinct_dates(latest, "date")))
             .groupBy(*schemas.BRONZE_FOLDER)
             .agg(F.max(document_instant()).alias("stored_run"))
@@ -54,7 +56,7 @@ class BronzeStream(StreamJob):
             "stored_run IS NULL OR stored_run < ingestion_timestamp"
         )
         documents = ingest.assemble_documents(newer, self.category_responses)
-        self.bronze.replace_partitions(documents, clustered=True)
+        self.bronze.replace_charts(documents, clustered=True)
 
 
 class SilverStream(StreamJob):

@@ -11,6 +11,7 @@ from chartlake import schemas
 from chartlake.plans.bronze import document_instant
 from chartlake.plans.categories import category_maps
 from chartlake.session import scratch_location
+from chartlake.sources.charts import Layout
 from chartlake.sources.inputs import read_countries, read_silver, read_table
 from chartlake.sources.lake import Lake
 from chartlake.streaming.alerts import FailureAlertStream
@@ -26,12 +27,12 @@ _COUNTS = ("view_count", "like_count", "comment_count")
 
 def stream_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Bronze current as responses land; return a line on each stored document."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, Layout.BY_DAY)
     categories = read_table(spark, data_dir, "category_responses")
     job = BronzeStream(categories, read_countries(spark, data_dir), lake.bronze, lake.failed_responses)
     _replay_responses(job, spark, data_dir)
 
-    documents = lake.bronze.read_files().withColumn("ingestion_timestamp", document_instant())
+    documents = lake.bronze.read_all().withColumn("ingestion_timestamp", document_instant())
     # Looked up again because a listed category may itself be called "Unknown".
     unlisted = F.filter(
         "videos.category_id", lambda category: F.try_element_at("category_names", category).isNull()
@@ -49,7 +50,7 @@ def stream_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver current as Bronze documents arrive; return its main columns."""
     shown = ("channel_id", "title", *_COUNTS)
-    job = SilverStream(Lake.scratch(spark).silver, tie_break=shown)
+    job = SilverStream(Lake.scratch(spark, Layout.BY_DAY).silver, tie_break=shown)
     job.replay(read_table(spark, data_dir, "bronze_charts"), document_instant())
     return job.silver.read().select(*schemas.SILVER_KEY, "rank", "ingestion_timestamp", *shown)
 

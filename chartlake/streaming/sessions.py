@@ -6,7 +6,8 @@ from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
 from chartlake.functions.dates import MICROS_PER_HOUR, micros_between, month_start, utc_date
-from chartlake.sources.tables import PartitionedTable, distinct_dates, since_date
+from chartlake.operators.days import distinct_dates, since_date
+from chartlake.sources.tables import PartitionedTable
 from chartlake.streaming.runner import BatchLog, StreamJob, silver_columns
 
 _SESSION = schemas.record(
