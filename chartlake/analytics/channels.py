@@ -10,7 +10,7 @@ from chartlake import schemas
 from chartlake.analytics.base import DAY, channel_rows
 from chartlake.functions.dates import week_start
 from chartlake.operators.ratings import bradley_terry
-from chartlake.operators.similarity import similarity_groups
+from chartlake.operators.similarity import Overlap, similarity_groups
 
 
 def rolling_momentum(silver: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def audience_groups(
 ) -> DataFrame:
     """Group the channels that keep appearing in the same charts, directly or through others."""
     charts = channel_rows(silver).select(F.col("channel_id").alias("owner"), *schemas.CHART_KEY)
-    groups = similarity_groups(charts.distinct(), schemas.CHART_KEY, threshold, min_shared)
+    groups = similarity_groups(charts, schemas.CHART_KEY, Overlap(threshold, min_shared))
     return groups.withColumnRenamed("owner", "channel_id")
 
 

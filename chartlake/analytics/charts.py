@@ -75,7 +75,8 @@ def survival_curve(silver: DataFrame) -> DataFrame:
     Stays that reach the country's last chart are censored. Those in its first chart are left out,
     because nobody saw them begin.
     """
-    debuts = _stays(silver).where("streak_no = 1 AND first_chart_no > 1 AND category_id IS NOT NULL")
+    stays = _stays(silver)
+    debuts = stays.where("streak_no = 1 AND first_chart_no > 1 AND category_id IS NOT NULL")
     lengths = debuts.groupBy("category_id", F.col("charts").alias("length")).agg(
         F.count_if(~F.col("is_ongoing")).alias("ended"), F.count_if("is_ongoing").alias("censored")
     )
@@ -139,9 +140,10 @@ def regional_chart(silver: DataFrame, size: int = schemas.CHART_SIZE) -> DataFra
 def top_hashtags(silver: DataFrame, limit: int = 20) -> DataFrame:
     """Each country's most charted hashtags per week, from whole titles and descriptions."""
     week = ("country_code", "week_start")
-    tagged = video_rows(silver).where(F.col("title").contains("#") | F.col("description").contains("#"))
     counted = (
-        tagged.withColumn("hashtag", F.explode(hashtags("title", "description")))
+        video_rows(silver)
+        .where(F.col("title").contains("#") | F.col("description").contains("#"))
+        .withColumn("hashtag", F.explode(hashtags("title", "description")))
         .groupBy("country_code", week_start(DAY), "hashtag")
         .agg(F.count("*").alias("chart_slots"), F.count_distinct("video_id").alias("videos"))
     )

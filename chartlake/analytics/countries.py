@@ -8,12 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.analytics.base import arrivals
+from chartlake.analytics.base import DAY, arrivals, video_rows
+from chartlake.functions.dates import week_start
+from chartlake.operators.joins import join_totals
 from chartlake.operators.pagerank import pagerank
 from chartlake.operators.ranking import top_per_group
-from chartlake.operators.similarity import similarity_groups
+from chartlake.operators.similarity import Overlap, similarity_groups
 from chartlake.operators.tiles import SLICE_WIDTH, meetings, tiles
-from chartlake.session import materialize, ship_kernels
+from chartlake.scratch import materialize
+from chartlake.session import ship_kernels
 
 # A country follows another if it picks up a video at most this many days later.
 FOLLOW_DAYS = 3
@@ -21,18 +24,41 @@ FOLLOW_DAYS = 3
 _TOTALS = ("shared_videos", "lead_days", "led", "followed")
 
 
+def locality(silver: DataFrame) -> DataFrame:
+    """How much of a country's chart is its own, week by week.
+
+    A video's reach is the number of countries that chart it that week. `local_share` is the part of
+    the chart slots whose video has a reach of 1, and `mean_reach` is the mean over all slots.
+    """
+    slots, reach = F.col("count"), F.col("reach")
+    weekly = video_rows(silver).groupBy("video_id", week_start(DAY), "country_code").count()
+    reaches = weekly.groupBy("video_id", "week_start").agg(F.count("*").alias("reach"))
+    return (
+        join_totals(weekly, reaches, "video_id", "week_start")
+        .groupBy("country_code", "week_start")
+        .agg(
+            F.sum(slots).alias("chart_slots"),
+            F.count("*").alias("videos"),
+            F.count_if(reach == 1).alias("local_videos"),
+            (F.sum(F.when(reach == 1, slots).otherwise(0)) / F.sum(slots)).alias("local_share"),
+            (F.sum(slots * reach) / F.sum(slots)).alias("mean_reach"),
+        )
+    )
+
+
 def pair_totals(arrived: DataFrame, width: int = SLICE_WIDTH) -> DataFrame:
     """For each `country_code` and `other_country` that share videos, totals over those videos.
 
     `lead_days` sums how much earlier the country had them. `led` counts those that the other
-    country picked up soon after it, and `followed` the reverse. The sums are taken inside tasks, tile
-    by tile, so a video in many countries gives neither a row per pair nor one overloaded task.
+    country picked up soon after it, and `followed` the reverse. The sums are taken inside tasks,
+    tile by tile, so a video in many countries gives neither a row per pair nor an overloaded task.
     """
     ship_kernels()
     dated = arrived.select("video_id", "country_code", F.unix_date("arrival_date").alias("day"))
     schema = "a string, b string, " + ", ".join(f"{name} bigint" for name in _TOTALS)
     pairs = (
         tiles(dated, ["video_id"], "country_code", width)
+        .where(F.size("seats") > 1)
         .select("seats")
         .mapInArrow(_sum_over_tiles, schema)
         .groupBy("a", "b")
@@ -44,7 +70,7 @@ def pair_totals(arrived: DataFrame, width: int = SLICE_WIDTH) -> DataFrame:
 
 
 def closest_countries(silver: DataFrame, limit: int = 5) -> DataFrame:
-    """For each country, those whose charted videos are most like its own, and who has them first."""
+    """For each country, those whose videos are most like its own, and who charts them first."""
     arrived = materialize(arrivals(silver).drop("entry_rank"))
     sizes = arrived.groupBy("country_code").count()
     shared = F.col("shared_videos")
@@ -62,7 +88,7 @@ def closest_countries(silver: DataFrame, limit: int = 5) -> DataFrame:
 def blocs(silver: DataFrame, threshold: Fraction = Fraction(1, 4)) -> DataFrame:
     """Group the countries whose charts overlap strongly, directly or through others."""
     videos = arrivals(silver).select(F.col("country_code").alias("owner"), "video_id")
-    groups = similarity_groups(videos, ["video_id"], threshold)
+    groups = similarity_groups(materialize(videos), ["video_id"], Overlap(threshold))
     return groups.toDF("country_code", "bloc", "bloc_size", "links")
 
 
@@ -94,8 +120,8 @@ def _sum_over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             lead = days[right] - days[left]
             is_close = abs(lead) <= FOLLOW_DAYS
             columns = [np.ones_like(lead), lead, is_close & (lead > 0), is_close & (lead < 0)]
-            values = np.array(columns, dtype=np.int64)
-            parts.append(_summed(pa.table([codes[left], codes[right], *values], ["a", "b", *_TOTALS])))
+            values = [codes[left], codes[right], *np.array(columns, dtype=np.int64)]
+            parts.append(_summed(pa.table(values, ["a", "b", *_TOTALS])))
         totals = _summed(pa.concat_tables(parts))
         named = [countries.dictionary.take(totals[end]) for end in "ab"]
         yield from pa.table([*named, *totals.select(_TOTALS)], totals.column_names).to_batches()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.analytics import channels, charts, countries, dashboards, sketches, videos
-from chartlake.session import scratch_location
+from chartlake.scratch import scratch_location
 from chartlake.sources.inputs import read_countries, read_silver, read_star
 
 
@@ -87,6 +87,11 @@ def video_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return videos.edit_history(read_silver(spark, data_dir))
 
 
+def title_edit_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a video's title, with its daily view gain before and after."""
+    return videos.title_edit_effects(read_silver(spark, data_dir))
+
+
 def cross_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each video spreads from its first countries to the others."""
     return videos.spread(read_silver(spark, data_dir))
@@ -127,6 +132,11 @@ def channel_strength_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.strength_ratings(read_silver(spark, data_dir))
 
 
+def country_chart_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each country's chart is videos that chart nowhere else, week by week."""
+    return countries.locality(read_silver(spark, data_dir))
+
+
 def country_chart_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each country, the five that share most of its videos, and who charts them first."""
     return countries.closest_countries(read_silver(spark, data_dir))

@@ -64,7 +64,7 @@ class DailyVideoSketches(SnapshotTable):
         self.replace_entities(sketches, silver.select(DAY).distinct())
 
     def rolling_videos(self, windows: tuple[int, ...] = (7, 28)) -> DataFrame:
-        """Per category and day, the distinct videos of the last so many days, from sketches alone."""
+        """Per category and day, the distinct videos of the last days, from the sketches alone."""
         age = F.col("age")
         return (
             self.read()
@@ -102,20 +102,22 @@ def dominant_channels(silver: DataFrame) -> DataFrame:
     """
     cut = 0.0075
     # More channels than this cannot be above the cut, even with the largest error.
-    most = 200
-    frequent = F.call_function("approx_top_k", F.col("channel_id"), F.lit(most), F.lit(_ITEMS_TRACKED))
+    most = F.lit(200)
+    frequent = F.call_function("approx_top_k", F.col("channel_id"), most, F.lit(_ITEMS_TRACKED))
+    listed = F.inline("frequent").alias("channel_id", "approx_slots")
     return (
         channel_rows(silver)
         .groupBy(week_start(DAY))
         .agg(frequent.alias("frequent"), F.count("*").alias("week_slots"))
-        .select("week_start", F.inline("frequent").alias("channel_id", "approx_slots"), "week_slots")
+        .select("week_start", listed, "week_slots")
         .where(F.col("approx_slots") >= cut * F.col("week_slots"))
     )
 
 
 def _sketch(identifier: str) -> Column:
     # Sketches skip empty text, but it is an id like any other.
-    return F.hll_sketch_agg(F.when(F.col(identifier).isNotNull(), F.xxhash64(identifier)), _HLL_BITS)
+    hashed = F.when(F.col(identifier).isNotNull(), F.xxhash64(identifier))
+    return F.hll_sketch_agg(hashed, _HLL_BITS)
 
 
 def _estimate(sketches: Column) -> Column:

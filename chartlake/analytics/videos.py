@@ -76,6 +76,33 @@ def edit_history(silver: DataFrame) -> DataFrame:
     )
 
 
+def title_edit_effects(silver: DataFrame) -> DataFrame:
+    """For each change of title, the views gained per day under the old title and under the new.
+
+    Only days with a view counter are used. The step in which the title changed belongs to neither
+    title, so the steps before and after it are compared; a pace is null where the title changed in
+    that step too, or where there is no such step.
+    """
+    latest_first = F.struct(-F.unix_micros("ingestion_timestamp"), "country_code")
+    days = (
+        video_rows(silver)
+        .where(F.col("view_count").isNotNull())
+        .groupBy("video_id", DAY)
+        .agg(F.max("view_count").alias("views"), F.min_by("title", latest_first).alias("title"))
+    )
+    by_day = Window.partitionBy("video_id").orderBy(DAY)
+    earlier = {"previous_date": DAY, "previous_views": "views", "old_title": "title"}
+    steps = days.withColumns({name: F.lag(value).over(by_day) for name, value in earlier.items()})
+    is_unchanged = F.col("title").eqNullSafe(F.col("old_title"))
+    steady_pace = F.when(is_unchanged, _pace())
+    paces = {
+        "pace_before": F.lag(steady_pace).over(by_day),
+        "pace_after": F.lead(steady_pace).over(by_day),
+    }
+    edits = steps.withColumns(paces).where(F.col("previous_date").isNotNull() & ~is_unchanged)
+    return edits.select("video_id", DAY, "old_title", F.col("title").alias("new_title"), *paces)
+
+
 def spread(silver: DataFrame) -> DataFrame:
     """Day by day, the countries that a video newly reaches, for videos that reach at least two."""
     steps = (
@@ -123,21 +150,21 @@ def fastest_rising(silver: DataFrame, limit: int = 10) -> DataFrame:
         .where((_days_apart() == 1) & (F.col("views") > F.col("previous_views")))
         .select("video_id", DAY, (F.col("views") - F.col("previous_views")).alias("views_gained"))
     )
-    rising = silver.join(gains, ["video_id", DAY])
-    top = top_per_group(rising, schemas.CHART_KEY, [F.desc("views_gained"), "rank", "video_id"], limit)
+    order = [F.desc("views_gained"), "rank", "video_id"]
+    top = top_per_group(silver.join(gains, ["video_id", DAY]), schemas.CHART_KEY, order, limit)
     return top.select(*schemas.CHART_KEY, "position", "video_id", "rank", "views_gained")
 
 
 def view_anomalies(silver: DataFrame, drop_percent: int = 1, surge_factor: int = 5) -> DataFrame:
     """Readings that fell by over `drop_percent`, or whose pace rose more than `surge_factor`-fold.
 
-    Both tests are multiplied out into whole numbers, so a value right on the limit is judged exactly.
+    Both tests are multiplied out into whole numbers, so a value on the limit is judged exactly.
     """
     by_day = Window.partitionBy("video_id").orderBy(DAY)
     gain_before, days_before = (F.lag(value).over(by_day) for value in (_gain(), _days_apart()))
     dropped = _exact("views") * 100 < _exact("previous_views") * (100 - drop_percent)
-    surged = (gain_before > 0) & (_gain() * days_before > surge_factor * gain_before * _days_apart())
-    kind = F.when(dropped, "drop").when(surged, "surge")
+    is_faster = _gain() * days_before > surge_factor * gain_before * _days_apart()
+    kind = F.when(dropped, "drop").when((gain_before > 0) & is_faster, "surge")
     judged = view_readings(silver).withColumns({"kind": kind, "pace": _pace()})
     return judged.where(F.col("kind").isNotNull()).select(
         "video_id", DAY, "kind", "views", "previous_date", "previous_views", "pace"

@@ -9,7 +9,7 @@ from chartlake import schemas
 from chartlake.analytics.base import DAY
 from chartlake.models.words import first_texts, marker_words
 from chartlake.operators.ranking import first_per_group
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 from chartlake.sources.tables import SnapshotTable
 
 _VOTES = schemas.record(word=schemas.TEXT, category_id=schemas.TEXT, votes=schemas.BIGINT)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from chartlake.session import concurrently
 
-_POINTS_PER_TASK = 100_000
+_POINTS_PER_TASK = 20_000
 
 
-def with_clusters(points: DataFrame, key: Sequence[str], learner: KMeans, attempts: int) -> DataFrame:
+def with_clusters(
+    points: DataFrame, key: Sequence[str], learner: KMeans, attempts: int
+) -> DataFrame:
     """Add the `cluster` of each point's `features`, from the best of several seeded attempts.
 
     MLlib draws its starting centres partition by partition. So the points, which should be
@@ -24,8 +26,8 @@ def with_clusters(points: DataFrame, key: Sequence[str], learner: KMeans, attemp
         return points.withColumn("cluster", F.lit(0))
     tasks = math.ceil(count / _POINTS_PER_TASK)
     ordered = points.repartition(tasks, *key).sortWithinPartitions(*key).select("features")
-    learners = [learner.copy().setSeed(seed).setPredictionCol("cluster") for seed in range(attempts)]
+    learners = [learner.copy().setSeed(seed) for seed in range(attempts)]
     models = concurrently(points.sparkSession, [partial(each.fit, ordered) for each in learners])
     # Attempts that found the same clusters may differ in the last digits of their cost.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
-    return best.transform(points)
+    return best.setPredictionCol("cluster").transform(points)

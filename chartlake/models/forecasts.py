@@ -15,12 +15,12 @@ from chartlake.analytics.base import DAY, video_rows, with_chart_sequence
 from chartlake.functions.dates import MICROS_PER_DAY
 from chartlake.models.regression import Regression, clipped, features
 from chartlake.operators.ranking import first_per_group
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 
 CHANCE = Regression("binomial", untrained=0.5)
 GROWTH = Regression("gaussian", untrained=0.0)
 
-# Daily growth is learned as the logarithm of a ratio. Purged and bought views lie outside this range.
+# Daily growth is learned as the logarithm of a ratio. Purged and bought views lie outside this.
 _USUAL_GROWTH = (0.0, 1.5)
 
 
@@ -61,7 +61,8 @@ def view_forecasts(silver: DataFrame, cutoff: datetime.date, location: str) -> D
     )
     by_day = Window.partitionBy("video_id").orderBy(DAY)
     views = F.col("views")
-    last_growth = F.log(views / F.lag(views).over(by_day)) / F.datediff(DAY, F.lag(DAY).over(by_day))
+    days_apart = F.datediff(DAY, F.lag(DAY).over(by_day))
+    last_growth = F.log(views / F.lag(views).over(by_day)) / days_apart
     growth, has_past = clipped(last_growth, *_USUAL_GROWTH), last_growth.isNotNull()
     youth = 1 / (F.col("age") + 0.75)
     next_views = F.when(F.lead(DAY).over(by_day) == F.date_add(DAY, 1), F.lead(views).over(by_day))

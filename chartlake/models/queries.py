@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.models import categories, forecasts, recommendations, tastes, topics
-from chartlake.session import scratch_location
+from chartlake.scratch import scratch_location
 from chartlake.sources.inputs import read_silver
 
 CUTOFF = datetime.date(2025, 1, 1)

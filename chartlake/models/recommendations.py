@@ -2,14 +2,14 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.analytics.base import DAY, channel_rows
 from chartlake.analytics.countries import closest_countries
 from chartlake.operators.keys import number_rows
 from chartlake.operators.ranking import top_per_group
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 
 _NEIGHBOURS = 10
 
@@ -20,8 +20,8 @@ def recommend_channels(history: DataFrame, limit: int = 10) -> DataFrame:
     """For each country in `history`, the best channels among those that have not charted there.
 
     A channel scores by the videos that it placed in the countries with the most similar charts,
-    plus a little for how many countries know it at all. That little decides only among channels that
-    no neighbour has, and of those only the best known can win. So the result is exact although
+    plus a little for how many countries know it at all. That little decides only among channels
+    that no neighbour has, and of those only the best known can win. So the result is exact although
     countries are never paired with all channels.
     """
     rows = channel_rows(history)
@@ -36,10 +36,8 @@ def recommend_channels(history: DataFrame, limit: int = 10) -> DataFrame:
 
     reach = known.groupBy("channel_id").count()
     fame = number_rows(reach, [F.desc("count"), "channel_id"], "fame_rank").drop("count")
-    # However many of the best known channels a country has already, `limit` more are enough.
-    depth = known.groupBy("country_code").agg((F.count("*") + limit).alias("depth"))
     best_known = (
-        depth.withColumn("fame_rank", F.explode(F.sequence(F.lit(1), "depth")))
+        _first_missing_ranks(known.join(fame, "channel_id"), limit)
         .join(fame, "fame_rank")
         .select(*_PAIR, F.lit(0).alias("evidence"))
     )
@@ -65,3 +63,15 @@ def backtest_recommendations(silver: DataFrame, cutoff: datetime.date) -> DataFr
         .fillna({"charted_later": False})
         .select("country_code", "position", "channel_id", "score", "charted_later")
     )
+
+
+def _first_missing_ranks(known: DataFrame, limit: int) -> DataFrame:
+    """For each country, a few values of `fame_rank` that include the first `limit` that it lacks.
+
+    They lie at the start of its first gaps, and a gap opens at rank 1 or after a rank that it has.
+    """
+    rank = F.col("fame_rank")
+    held = known.select("country_code", rank)
+    gaps = held.withColumn("fame_rank", F.explode(F.array(F.lit(1), rank + 1))).subtract(held)
+    first_gaps = top_per_group(gaps, ["country_code"], [rank], limit)
+    return first_gaps.withColumn("fame_rank", F.explode(F.sequence(rank, rank + limit - 1)))

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 
 
 @dataclass(frozen=True)

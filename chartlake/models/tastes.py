@@ -9,7 +9,7 @@ from chartlake.analytics.base import DAY
 from chartlake.functions.dates import week_start
 from chartlake.functions.nulls import all_present
 from chartlake.models.clustering import with_clusters
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 
 _WEEK = ("country_code", "week_start")
 
@@ -41,6 +41,7 @@ def taste_clusters(silver: DataFrame, clusters: int = 4) -> DataFrame:
     means = clustered.groupBy("cluster").agg(mean_mix.cast("array<double>").alias("mean_mix"))
     squares = F.zip_with("mix", "mean_mix", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.join(means, "cluster").select(
+    # The means are one short row per cluster.
+    return clustered.join(F.broadcast(means), "cluster").select(
         *_WEEK, "chart_slots", "cluster", distance.alias("distance")
     )

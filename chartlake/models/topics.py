@@ -11,7 +11,7 @@ from chartlake.functions.nulls import all_present
 from chartlake.models.clustering import with_clusters
 from chartlake.models.words import first_texts, marker_words
 from chartlake.operators.ranking import first_per_group, top_per_group
-from chartlake.session import materialize
+from chartlake.scratch import materialize, materialize_as_table
 
 # Words are hashed to this many dimensions, which bounds the model whatever the vocabulary.
 _DIMENSIONS = 1 << 13
@@ -30,13 +30,15 @@ def weekly_topics(silver: DataFrame, topics: int = 48) -> DataFrame:
     assigned = materialize(video_topics(silver, topics))
     week = ("country_code", "week_start")
     per_video = video_rows(silver).groupBy("video_id", "country_code", week_start(DAY)).count()
+    week_slots = F.sum("chart_slots").over(Window.partitionBy(*week))
     weekly = (
         per_video.join(assigned.select("video_id", "topic"), "video_id", "left")
         .groupBy(*week, "topic")
         .agg(F.sum("count").alias("chart_slots"), F.count("*").alias("videos"))
-        .withColumn("share", F.col("chart_slots") / F.sum("chart_slots").over(Window.partitionBy(*week)))
+        .withColumn("share", F.col("chart_slots") / week_slots)
     )
-    return weekly.join(describe_topics(assigned), "topic", "left").select(
+    # The descriptions are one short row per topic.
+    return weekly.join(F.broadcast(describe_topics(assigned)), "topic", "left").select(
         *week, "topic", "top_terms", "main_category_id", "chart_slots", "videos", "share"
     )
 
@@ -52,12 +54,13 @@ def video_topics(silver: DataFrame, topics: int) -> DataFrame:
     by_channel = uses.where(all_present("category_id")).select("channel_id", "category_id", "word")
     topical = marker_words(by_channel.distinct()).where(F.col("uses") >= _MIN_CHANNELS)
     texts = (
-        uses.join(materialize(topical.select("word")), "word", "left_semi")
+        uses.join(materialize_as_table(topical.select("word")), "word", "left_semi")
         .groupBy("video_id", "category_id")
         .agg(F.collect_list("word").alias("words"))
     )
-    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=_DIMENSIONS).transform(texts)
-    points = Normalizer(inputCol="counts", outputCol="features").transform(hashed).drop("counts")
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_DIMENSIONS)
+    scaling = Normalizer(inputCol="counts", outputCol="features")
+    points = scaling.transform(hashing.transform(texts)).drop("counts")
     learner = KMeans(k=topics, distanceMeasure="cosine", maxIter=12)
     clustered = with_clusters(materialize(points), ["video_id"], learner, attempts=1)
     return clustered.select("video_id", "category_id", "words", F.col("cluster").alias("topic"))
@@ -65,7 +68,7 @@ def video_topics(silver: DataFrame, topics: int) -> DataFrame:
 
 def describe_topics(assigned: DataFrame) -> DataFrame:
     """Each topic's most used words, as `top_terms`, and the category most of its videos have."""
-    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    uses = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").count()
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     terms = (
         top_per_group(uses, ["topic"], [F.desc("count"), "word"], _TERMS_SHOWN)
@@ -74,4 +77,5 @@ def describe_topics(assigned: DataFrame) -> DataFrame:
     )
     members = assigned.where(all_present("category_id")).groupBy("topic", "category_id").count()
     main = first_per_group(members, ["topic"], [F.desc("count"), "category_id"])
-    return terms.join(main.select("topic", F.col("category_id").alias("main_category_id")), "topic", "left")
+    named = main.select("topic", F.col("category_id").alias("main_category_id"))
+    return terms.join(named, "topic", "left")

@@ -1,11 +1,13 @@
 """The words of a video, and which words say something about its category."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.analytics.base import DAY, video_rows
 from chartlake.functions.text import words
+from chartlake.operators.joins import join_totals
 from chartlake.operators.ranking import first_per_group
+from chartlake.scratch import materialize
 
 # A word marks a category if the category's share of its uses is this far above chance.
 _MIN_STRENGTH = 0.3
@@ -27,8 +29,7 @@ def marker_words(uses: DataFrame) -> DataFrame:
     Gives `word`, `category_id`, its `uses` there and its `strength`, from 0.3 to 1. A word can mark
     three categories at most. Filler words mark none, in any language, so no stop list is needed.
     """
-    counts = uses.groupBy("word", "category_id").agg(F.count("*").alias("uses"))
-    per_word = counts.groupBy("word").agg(F.sum("uses").alias("word_uses"))
+    counts = materialize(uses.groupBy("word", "category_id").agg(F.count("*").alias("uses")))
     chances = (
         counts.groupBy("category_id")
         .agg(F.sum("uses").alias("category_uses"))
@@ -36,8 +37,8 @@ def marker_words(uses: DataFrame) -> DataFrame:
     )
     beyond_chance = F.col("uses") - F.col("word_uses") * F.col("chance")
     return (
-        counts.join(per_word, "word")
-        .join(chances, "category_id")
+        join_totals(counts, chances, "category_id")
+        .withColumn("word_uses", F.sum("uses").over(Window.partitionBy("word")))
         .withColumn("strength", beyond_chance / (F.col("word_uses") + _DOUBT))
         .where(F.col("strength") >= _MIN_STRENGTH)
         .select("word", "category_id", "uses", "strength")

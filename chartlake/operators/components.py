@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.session import materialize_as_table, ship_kernels
+from chartlake.scratch import materialize_as_table
+from chartlake.session import ship_kernels
 
 _EDGES_PER_TASK = 1_000_000
 
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
 
     While the graph is large, every node merges into the neighbour that comes first in a fresh
     pseudo-random order. That removes a constant share of the nodes, so even a long chain takes only
-    logarithmically many steps. Once the remaining edges are counted to be few, a task finishes them.
+    logarithmically many steps. Once the edges left are counted to be few, a task finishes them.
     """
     ship_kernels()
     merges = []

@@ -33,6 +33,24 @@ class InsertOnlyDimension:
         members = unseen.select(*[name for name in stored.columns if name != self.key])
         return with_next_keys(members, stored, self.key, [self.natural_key]).select(*stored.columns)
 
+    def outdated(self, stored: DataFrame, observations: DataFrame, *attributes: str) -> DataFrame:
+        """The frozen `attributes` that differ in their member's latest observation, as text."""
+        latest = first_per_group(
+            observations, [self.natural_key], [F.desc_nulls_last(name) for name in self.first_by]
+        )
+        frozen = stored.select(self.natural_key, F.struct(*attributes)).toDF("member_id", "frozen")
+        present = latest.select(self.natural_key, F.struct(*attributes)).toDF("member_id", "latest")
+        cells = [
+            F.struct(
+                F.lit(name).alias("attribute"),
+                F.col("frozen")[name].cast("string").alias("stored_value"),
+                F.col("latest")[name].cast("string").alias("latest_value"),
+            )
+            for name in attributes
+        ]
+        compared = frozen.join(present, "member_id").select("member_id", F.inline(F.array(*cells)))
+        return compared.where(~F.col("stored_value").eqNullSafe(F.col("latest_value")))
+
 
 def new_calendar_days(stored: DataFrame, observations: DataFrame, day: str) -> DataFrame:
     """Calendar rows for the dates in column `day` that `stored` lacks."""

@@ -10,7 +10,7 @@ from chartlake.functions.text import or_empty
 from chartlake.operators.intervals import is_reversed
 from chartlake.operators.keys import with_next_keys
 from chartlake.operators.ranking import first_per_group
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -110,21 +110,18 @@ class History:
         """
         daily = daily.where(F.col("valid_from") >= F.lit(since)).select(*self._state_columns())
         entities = daily.select(self.entity)
-        live = first_per_group(
-            stored.where(~is_reversed()), [self.entity, "valid_from"], [F.desc(self.key)]
-        )
+        start = [self.entity, "valid_from"]
+        live = first_per_group(stored.where(~is_reversed()), start, [F.desc(self.key)])
         earlier = live.where(F.col("valid_from") < F.lit(since)).join(
             entities, self.entity, "left_semi"
         )
         restated = materialize(
             self.versions(earlier.select(*self._state_columns()).unionByName(daily))
             .select(*self._version_columns())
-            .join(live.select(self.entity, "valid_from", self.key), [self.entity, "valid_from"], "left")
+            .join(live.select(*start, self.key), start, "left")
         )
         survivors = restated.where(F.col(self.key).isNotNull())
-        added = with_next_keys(
-            restated.where(F.col(self.key).isNull()), stored, self.key, [self.entity, "valid_from"]
-        )
+        added = with_next_keys(restated.where(F.col(self.key).isNull()), stored, self.key, start)
 
         affected = restated.where("is_current").select(self.entity, F.lit(True).alias("_retired"))
         retired = F.col("_retired").isNotNull()

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.scratch import materialize_as_table
+
 
 def covers(day: str) -> Column:
     """Whether the row's interval includes the date in column `day`."""
@@ -51,11 +53,13 @@ def join_version(
 
     Where versions overlap, the highest `key` wins. Overlaps are settled on the dimension before the
     join, so no row is ever doubled and the large side needs no de-duplication. What remains is an
-    equi-join with a range filter, which adaptive execution splits for a hot entity.
+    equi-join with a range filter: Spark broadcasts the spans while they measure small, and beyond
+    that splits a hot entity's rows over many tasks.
     """
     spans = disjoint_spans(versions, entity, key).withColumnRenamed(entity, "_entity")
     matches = (F.col(entity) == F.col("_entity")) & covers(day)
-    return rows.join(spans, matches, how).drop("_entity", "valid_from", "valid_to")
+    matched = rows.join(materialize_as_table(spans), matches, how)
+    return matched.drop("_entity", "valid_from", "valid_to")
 
 
 def overlapping_pairs(versions: DataFrame, entity: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that the DataFrame API makes wordy."""
+"""Joins that the DataFrame API makes wordy or easy to get wrong."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, *key: str) -> DataFrame:
+    """Join `rows` to `totals` that were grouped by the same `key`, which may have a hot value.
+
+    Left alone, Spark joins in the partitions of that grouping, and adaptive execution can then
+    neither broadcast the totals nor split the hot key. Shuffling the totals anew allows both.
+    """
+    return rows.join(totals.hint("rebalance"), list(key))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

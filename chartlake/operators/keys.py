@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.ranking import Order
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits,
 # and the partition's number above them.

@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.session import materialize_as_table, ship_kernels
+from chartlake.operators.joins import join_totals
+from chartlake.scratch import materialize_as_table
+from chartlake.session import ship_kernels
 
 _ROWS_PER_BLOCK = 4_000_000
 
@@ -39,7 +41,7 @@ def pagerank(
         return _settle(inflow, own_edges, tolerance)
 
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "source").select(
+    shares = join_totals(edges, outgoing, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
     is_inside = block_of("source") == block_of("target")
@@ -53,14 +55,15 @@ def pagerank(
         previous, total = total, scores.agg(F.sum("score")).first()[0]
         if blocks == 1 or total - previous <= tolerance * total:
             return scores.withColumn("score", F.col("score") / F.lit(total))
-        carried = shares.where(~is_inside).join(scores.withColumnRenamed("node", "source"), "source")
+        carried = shares.where(~is_inside).join(scores.toDF("source", "score"), "source")
         arriving = carried.select("target", F.col("share") * F.col("score"))
         inflow = base.union(arriving).groupBy("node").agg(F.sum("score").alias("score"))
 
 
 def _settle(inflow: pa.Table, edges: pa.Table, tolerance: float) -> pa.Table:
     """Iterate one block's scores until they stop growing, given what flows in from outside."""
-    source, target = (pc.index_in(edges[end], inflow["node"]).to_numpy() for end in ("source", "target"))
+    source = pc.index_in(edges["source"], inflow["node"]).to_numpy()
+    target = pc.index_in(edges["target"], inflow["node"]).to_numpy()
     share, outside = edges["share"].to_numpy(), inflow["score"].to_numpy()
     scores, growth = outside, math.inf
     while growth > tolerance * scores.sum():

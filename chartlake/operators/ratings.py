@@ -5,14 +5,17 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.keys import number_rows
 from chartlake.operators.tiles import SLICE_WIDTH, meetings, tiles
-from chartlake.session import materialize, ship_kernels
+from chartlake.scratch import materialize
+from chartlake.session import ship_kernels
 
-_TILES_PER_PACK = 2048
+_TILES_PER_PACK = 512
+
+_RECORD = "pack bigint, player string, matches bigint, wins double"
 
 
 def bradley_terry(
@@ -28,51 +31,50 @@ def bradley_terry(
     sets s to (wins + 1) / (2 / (s + 1) + the sum of 1 / (s + opponent's s) over all matches): the
     minorize-maximize update of Hunter (2004), smoothed by one win and one loss against strength 1.
 
-    Matches are never rows. Contests are stored once, as tiles in packs of neighbouring contests,
-    and an iteration sends each pack one strength per player that it holds.
+    Matches are never rows. Contests are stored once, as tiles in packs of neighbouring contests. An
+    iteration sums within each pack and then over each player's packs, so it moves only one row per
+    pack and player, even for a player that is in every contest.
     """
     ship_kernels()
-    placings = materialize(placings)
-    seating = tiles(placings.select(*contest, "player"), contest, "player", width)
+    seating = tiles(materialize(placings), contest, "player", width)
     packs = number_rows(seating, [*contest, "tile"], "tile_no", start=0).select(
         F.floor(F.col("tile_no") / tiles_per_pack).alias("pack"), "seats"
     )
-    records = materialize(_records(placings, contest))
-    routes = materialize(
-        packs.select("pack", F.explode("seats.player").alias("player")).distinct()
+    rated = materialize(
+        packs.groupBy("pack")
+        .applyInArrow(_records, _RECORD)
+        .withColumns({"matches": _total("matches"), "wins": _total("wins"), "strength": F.lit(1.0)})
     )
-
-    rated = records.withColumn("strength", F.lit(1.0))
+    updated = (F.col("wins") + 1) / (2 / (F.col("strength") + 1) + _total("exposure"))
     for _ in range(iterations):
-        routed = routes.join(rated.select("player", "strength"), "player")
-        exposures = (
+        rated = (
             packs.groupBy("pack")
-            .cogroup(routed.groupBy("pack"))
-            .applyInArrow(_exposures, "player string, strength double, exposure double")
-            .groupBy("player")
-            .agg((2 / (F.max("strength") + 1) + F.sum("exposure")).alias("exposure"))
+            .cogroup(rated.groupBy("pack"))
+            .applyInArrow(_exposures, f"{_RECORD}, strength double, exposure double")
+            .withColumn("strength", updated)
+            .drop("exposure")
         )
-        strength = F.coalesce((F.col("wins") + 1) / F.col("exposure"), F.lit(1.0))
-        rated = records.join(exposures, "player", "left").withColumn("strength", strength)
-    return rated.select("player", "matches", "wins", "strength")
+    return rated.drop("pack").distinct()
 
 
-def _records(placings: DataFrame, contest: Sequence[str]) -> DataFrame:
-    """Matches and wins follow from how many entrants hold each place."""
-    entrants = Window.partitionBy(*contest)
-    tied = F.col("count")
-    places = placings.groupBy(*contest, "place").count()
-    scored = places.withColumns(
-        {
-            "matches": F.sum(tied).over(entrants) - 1,
-            "wins": F.sum(tied).over(entrants.orderBy(F.desc("place"))) - (tied + 1) / 2,
-        }
-    )
-    return (
-        placings.join(scored, [*contest, "place"])
-        .groupBy("player")
-        .agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
-    )
+def _total(name: str) -> Column:
+    return F.sum(name).over(Window.partitionBy("player"))
+
+
+def _records(pack: pa.Table) -> pa.Table:
+    """Count each player's matches and wins in one pack."""
+    seats = pack["seats"].combine_chunks()
+    players = seats.flatten().field("player").dictionary_encode()
+    seated, count = players.indices.to_numpy(), len(players.dictionary)
+    places = seats.flatten().field("place").to_numpy()
+    matches, wins = np.zeros(count, np.int64), np.zeros(count)
+    for left, right in meetings(seats):
+        for own, other in ((left, right), (right, left)):
+            won = (places[own] < places[other]) + (places[own] == places[other]) / 2
+            matches += np.bincount(seated[own], minlength=count)
+            wins += np.bincount(seated[own], won, count)
+    columns = [pa.repeat(pack["pack"][0], count), players.dictionary, matches, wins]
+    return pa.table(columns, ["pack", "player", "matches", "wins"])
 
 
 def _exposures(pack: pa.Table, players: pa.Table) -> pa.Table:
@@ -85,4 +87,4 @@ def _exposures(pack: pa.Table, players: pa.Table) -> pa.Table:
         terms = 1 / (strengths[left] + strengths[right])
         exposure += np.bincount(seated[left], terms, len(players))
         exposure += np.bincount(seated[right], terms, len(players))
-    return players.select(["player", "strength"]).append_column("exposure", pa.array(exposure))
+    return players.append_column("exposure", pa.array(exposure))

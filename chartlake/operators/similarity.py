@@ -1,131 +1,143 @@
 """Exact Jaccard similarity between sets, without comparing all sets that share an element.
 
-Sets are given as distinct rows of an `owner` and the columns that make up an element.
+Sets are given as rows of an `owner` and the columns that make up an element; rows may repeat.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.components import connected_components
+from chartlake.operators.joins import join_totals
 from chartlake.operators.keys import number_rows
-from chartlake.session import materialize
+from chartlake.scratch import materialize_as_table
 
-_BANDS_PER_DOUBLING = 64
+# No row holds more of a set than this, however large the set is.
+CHUNK_SIZE = 4096
+
+
+@dataclass(frozen=True)
+class Overlap:
+    """Two sets are similar if they share at least `min_shared` elements and at least the
+    `threshold` share of the elements in either."""
+
+    threshold: Fraction
+    min_shared: int = 1
+
+    def is_reached(self, shared: Column, total_size: Column) -> Column:
+        """Whether so many `shared` elements suffice for sets whose sizes add up to `total_size`."""
+        in_either = total_size - shared
+        return (shared >= self.min_shared) & (
+            shared * self.threshold.denominator >= in_either * self.threshold.numerator
+        )
 
 
 def similarity_groups(
-    members: DataFrame, element: Sequence[str], threshold: Fraction, min_shared: int = 1
+    members: DataFrame, element: Sequence[str], overlap: Overlap, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
-    """Group the owners that are joined by chains of `similar_pairs`.
+    """Group the owners that are joined by chains of similar sets.
 
-    Gives each `owner` its `group_id` (the group's smallest owner), `group_size` and number of direct
-    `links`. Owners of equal sets, found by a 128-bit fingerprint, take part as one, so that a large
-    number of copies costs no more than a single set.
+    Gives each `owner` its `group_id` (the group's smallest owner), `group_size` and number of
+    direct `links`. Owners of equal sets, found by a 128-bit fingerprint, take part as one, so that
+    a large number of copies costs no more than a single set.
     """
-    members = materialize(members)
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *element)).alias(f"half_{seed}") for seed in (0, 1)]
-    owners = members.groupBy("owner").agg(F.count("*").alias("size"), *halves)
+    chunks = materialize_as_table(_chunks(members, element, chunk_size))
     # A set too small to link to anything does not link to its copies either.
-    loner = F.when(F.col("size") < min_shared, F.col("owner"))
-    owners = owners.select("owner", F.struct("size", "half_0", "half_1", loner).alias("content"))
-    sets = materialize(
+    loner = F.when(F.col("size") < overlap.min_shared, F.col("owner"))
+    owners = chunks.where(F.col("onward") == F.col("size")).select(
+        "owner", F.struct("size", "fingerprint", loner).alias("content")
+    )
+    sets = materialize_as_table(
         owners.groupBy("content").agg(F.min("owner").alias("node"), F.count("*").alias("copies"))
     )
 
-    sizes = sets.select(F.col("node").alias("owner"), "content.size")
-    pairs = materialize(similar_pairs(members.join(sizes, "owner"), element, threshold, min_shared))
+    distinct_sets = chunks.join(sets.select(F.col("node").alias("owner")), "owner", "left_semi")
+    pairs = materialize_as_table(_confirmed(_proposed(distinct_sets, overlap), chunks, overlap))
     neighbours = (
         pairs.union(pairs.select("b", "a"))
         .join(sets.select(F.col("node").alias("b"), "copies"), "b")
         .groupBy(F.col("a").alias("node"))
         .agg(F.sum("copies").alias("neighbours"))
     )
-    placed = (
+    placed = materialize_as_table(
         sets.join(neighbours, "node", "left")
         .join(connected_components(pairs), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    placed = materialize(placed)
     groups = placed.groupBy("component").agg(
         F.min("node").alias("group_id"), F.sum("copies").alias("group_size")
     )
     links = F.coalesce("neighbours", F.lit(0)) + F.col("copies") - 1
-    return owners.join(placed.join(groups, "component"), "content").select(
+    return owners.join(join_totals(placed, groups, "component"), "content").select(
         "owner", "group_id", "group_size", links.alias("links")
     )
 
 
-def similar_pairs(
-    members: DataFrame, element: Sequence[str], threshold: Fraction, min_shared: int = 1
-) -> DataFrame:
-    """The pairs of owners `a`, `b` that share at least `min_shared` elements and at least the
-    `threshold` share of the elements in either set. Each row of `members` has its set's `size`.
+def _chunks(members: DataFrame, element: Sequence[str], chunk_size: int) -> DataFrame:
+    """Number the elements from rare to common, and list each set's numbers range by range.
 
-    This is prefix filtering (Xiao et al., 2008). Elements are ordered from rare to common. Two sets
-    are proposed only at an element from which on both still have enough elements to reach the
-    threshold, so the most common elements propose nothing. Proposals are then counted exactly.
+    A row has the sorted `offsets` of a set's elements within one `chunk` of numbers, how many
+    elements the set has from there `onward`, and the whole set's `size` and `fingerprint`. Elements
+    about equally common stay in their own order, so that a set tends to lie in few chunks.
     """
-
-    def suffices(shared: Column, total_size: Column) -> Column:
-        in_either = total_size - shared
-        return (shared >= min_shared) & (
-            shared * threshold.denominator >= in_either * threshold.numerator
-        )
-
-    ranked = materialize(_rank_elements(members.where(F.col("size") >= min_shared), element))
-    size, remaining = F.col("size"), F.col("remaining")
-
-    def side(name: str, smallest_partner: Column) -> DataFrame:
-        usable = ranked.where(suffices(remaining, size + smallest_partner))
-        return usable.select("element_no", F.struct("size", "owner", "remaining").alias(name))
-
-    total_size = F.col("a.size") + F.col("b.size")
-    proposed = (
-        side("a", size)
-        .join(side("b", remaining), "element_no")
-        .where(F.col("a") < F.col("b"))
-        .where(suffices(F.least("a.remaining", "b.remaining"), total_size))
-        .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), total_size.alias("total"))
-        .distinct()
+    counted = members.groupBy(*element).agg(F.floor(F.log2(F.count("*"))).alias("commonness"))
+    numbered = number_rows(counted, ["commonness", *element], "number", start=0)
+    offset = (F.col("number") % chunk_size).cast("smallint")
+    chunks = (
+        members.join(numbered, list(element))
+        .groupBy("owner", F.floor(F.col("number") / chunk_size).alias("chunk"))
+        .agg(F.sort_array(F.collect_set(offset)).alias("offsets"))
+    )
+    whole_set = Window.partitionBy("owner")
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "chunk", "offsets")) for seed in (0, 1)]
+    return chunks.withColumns(
+        {
+            "onward": F.sum(F.size("offsets")).over(whole_set.orderBy(F.desc("chunk"))),
+            "size": F.sum(F.size("offsets")).over(whole_set),
+            "fingerprint": F.struct(*[half.over(whole_set) for half in halves]),
+        }
     )
-    counted = _count_shared(proposed, ranked)
-    return counted.where(suffices(F.col("shared"), F.col("total"))).select("a", "b")
 
 
-def _rank_elements(members: DataFrame, element: Sequence[str]) -> DataFrame:
-    """Each set's shareable elements, numbered, with how many of them are `remaining` from there.
+def _proposed(chunks: DataFrame, overlap: Overlap) -> DataFrame:
+    """Pairs of owners `a`, `b` and their `total` size. All similar pairs are among them.
 
-    The order is one of a few thousand bands, not of single elements. That proposes slightly more
-    pairs, but the running count per set stays short even for a huge set.
+    This is prefix filtering (Xiao et al., 2008). Two sets are proposed only at an element from
+    which on both still have enough elements to be similar, so the most common propose nothing.
     """
-    shareable = (
-        members.groupBy(*element)
-        .agg(F.count("*").alias("owners"), F.min("owner").alias("first_owner"))
-        .where(F.col("owners") > 1)
-    )
-    # Elements that occur together get nearby numbers, which keeps the bitmaps below dense.
-    numbered = number_rows(shareable, ["first_owner", *element], "element_no")
-    spread = F.pmod(F.xxhash64("element_no"), F.lit(_BANDS_PER_DOUBLING))
-    band = F.floor(F.log2("owners")) * _BANDS_PER_DOUBLING + spread
-    banded = members.join(numbered, list(element)).select(
-        "owner", "size", "element_no", band.alias("band")
+    size, remaining = F.col("size"), F.col("remaining")
+    elements = chunks.select("*", F.posexplode("offsets").alias("place", "offset")).withColumn(
+        "remaining", F.col("onward") - F.col("place")
     )
-    remaining = F.sum("count").over(Window.partitionBy("owner").orderBy(F.desc("band")))
-    bands = banded.groupBy("owner", "band").count().withColumn("remaining", remaining)
-    return banded.join(bands, ["owner", "band"]).select("owner", "size", "element_no", "remaining")
 
+    def prefixes(side: str, smallest_partner: Column) -> DataFrame:
+        usable = elements.where(overlap.is_reached(remaining, size + smallest_partner))
+        described = usable.select("chunk", "offset", "owner", size, remaining)
+        return described.toDF("chunk", "offset", side, f"{side}_size", f"{side}_remaining")
 
-def _count_shared(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Add the exact number of `shared` elements, comparing sets 64 elements at a time."""
-    bitmaps = ranked.groupBy("owner", F.shiftright("element_no", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(element_no & 63 AS INT))"))
+    total = F.col("a_size") + F.col("b_size")
+    # Spark judges exploded lists by their packed size, so it must be told not to broadcast them.
+    return (
+        prefixes("a", size)
+        .join(prefixes("b", remaining).hint("merge"), ["chunk", "offset"])
+        .where(overlap.is_reached(F.least("a_remaining", "b_remaining"), total))
+        .where("a_size < b_size OR a_size = b_size AND a < b")
+        .select("a", "b", total.alias("total"))
+        .distinct()
     )
+
+
+def _confirmed(proposed: DataFrame, chunks: DataFrame, overlap: Overlap) -> DataFrame:
+    """The proposed pairs that are similar, by an exact count of their shared elements."""
+    listed = chunks.select("owner", "chunk", "offsets")
     return (
-        pairs.join(bitmaps.toDF("a", "word", "a_bits"), "a")
-        .join(bitmaps.toDF("b", "word", "b_bits"), ["b", "word"])
-        .groupBy(*pairs.columns)
-        .agg(F.sum(F.bit_count(F.col("a_bits").bitwiseAND(F.col("b_bits")))).alias("shared"))
+        proposed.join(listed.toDF("a", "chunk", "a_offsets"), "a")
+        .join(listed.toDF("b", "chunk", "b_offsets"), ["b", "chunk"])
+        .groupBy("a", "b", "total")
+        .agg(F.sum(F.size(F.array_intersect("a_offsets", "b_offsets"))).alias("shared"))
+        .where(overlap.is_reached(F.col("shared"), F.col("total")))
+        .select("a", "b")
     )

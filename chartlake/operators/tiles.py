@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.scratch import materialize_as_table
+
 SLICE_WIDTH = 256
 
 _PAIRS_PER_STEP = 1 << 20
@@ -20,10 +22,10 @@ _PAIRS_PER_STEP = 1 << 20
 def tiles(
     members: DataFrame, group: Sequence[str], member: str, width: int = SLICE_WIDTH
 ) -> DataFrame:
-    """One row per tile with at least two members: the `group` columns, `tile` and `seats`.
+    """One row per tile: the `group` columns, `tile` and `seats`.
 
     `members` has one row per group and member. A seat holds the row's other columns and a `side`.
-    Seats are sorted by member. A tile has about `2 * width` seats at most.
+    Seats are sorted by member. A tile has about `2 * width` seats at most. `members` is read twice.
     """
     sizes = members.groupBy(*group).count().where(F.col("count") > width)
     large = sizes.select(*group, F.ceil(F.col("count") / width).alias("_slices"))
@@ -31,13 +33,12 @@ def tiles(
     values = [name for name in members.columns if name not in (*group, member)]
     seat = F.struct(member, *values, F.sign(own - other).cast("tinyint").alias("side"))
     return (
-        members.join(large, list(group), "left")
+        members.join(materialize_as_table(large), list(group), "left")
         .fillna({"_slices": 1})
         .withColumn("_own", F.pmod(F.xxhash64(member), slices))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), slices - 1)))
         .groupBy(*group, (F.least(own, other) * slices + F.greatest(own, other)).alias("tile"))
         .agg(F.sort_array(F.collect_list(seat)).alias("seats"))
-        .where(F.size("seats") > 1)
     )
 
 
@@ -50,7 +51,7 @@ def meetings(seats: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     starts = np.cumsum(sizes) - sizes
     sides = seats.flatten().field("side").to_numpy()
     has_sides = sides.any()
-    for size in np.unique(sizes):
+    for size in np.unique(sizes[sizes > 1]):
         first, second = np.triu_indices(size, 1)
         alike = starts[sizes == size]
         step = max(1, _PAIRS_PER_STEP // len(first))

@@ -1,16 +1,26 @@
-"""The daily run: raw responses to Bronze to Silver to Gold, each stage reading the last one's files."""
+"""The daily run: responses to Bronze to Silver to Gold. Each stage reads what the last one stored.
+
+The stages can also be run one by one. Without `since`, a stage carries all of its input forward,
+which catches up any backlog and any late day. A scheduled run passes the oldest date that can still
+change; older charts are then not opened.
+"""
 
 import datetime
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import functions as F
 
 from chartlake.operators.days import since_date
+from chartlake.plans.facts import quarantine_rejected
 from chartlake.plans.gold import GoldReport, load_gold
 from chartlake.plans.ingest import ingest
 from chartlake.plans.silver import load_silver_from_files
-from chartlake.session import materialize_as_table
+from chartlake.scratch import materialize_as_table, workspace
+from chartlake.session import concurrently
 from chartlake.sources import catalog
 from chartlake.sources.charts import Layout
 from chartlake.sources.inputs import read_countries, read_table
@@ -44,44 +54,58 @@ def run_daily(
 ) -> DailyReport:
     """Load the responses in `input_dir` through all layers, naming each table in `database`.
 
-    Without `since`, all of Bronze and Silver is carried forward, which catches up any backlog and
-    any late day. A scheduled run passes the oldest date that can still change; older charts are
-    then not opened.
+    A layer can be read by name before the next stage starts. Raises `StageError` at the first stage
+    that fails; running again finishes the work.
     """
-    spark = lake.spark
     with _stage("bronze"):
-        documents = ingest(
-            read_table(spark, input_dir, "chart_responses"),
-            read_table(spark, input_dir, "category_responses"),
-            read_countries(spark, input_dir),
-            lake.bronze,
-            lake.failed_responses,
-        )
-        catalog.create_database(spark, database, lake.root)
+        documents = load_responses(input_dir, lake, since)
+        catalog.create_database(lake.spark, database, lake.root)
         catalog.publish(lake.bronze, database, "bronze_charts")
 
     with _stage("silver"):
-        rows = load_silver_from_files(lake.bronze, lake.silver, lake.corrupt_files, since, _TIE_BREAK)
+        rows = load_stored_bronze(lake, since)
         catalog.publish(lake.silver, database, "silver_videos")
 
     with _stage("gold"):
         gold = load_stored_silver(lake, since)
-        for name, table in lake.gold.tables.items():
-            catalog.publish(table, database, name)
+        named = lake.gold.tables.items()
+        concurrently(
+            lake.spark, [partial(catalog.publish, table, database, name) for name, table in named]
+        )
 
     report = DailyReport(documents, rows, gold)
     log.info("Daily run finished: %s", report)
     return report
 
 
+def load_responses(input_dir: str, lake: Lake, since: datetime.date | None = None) -> int:
+    """Ingest the responses in `input_dir` into the lake's Bronze; count the documents written."""
+    responses = read_table(lake.spark, input_dir, "chart_responses")
+    if since is not None:
+        midnight = datetime.datetime.combine(since, datetime.time(), datetime.timezone.utc)
+        responses = responses.where(F.col("ingestion_timestamp") >= F.lit(midnight))
+    categories = read_table(lake.spark, input_dir, "category_responses")
+    countries = read_countries(lake.spark, input_dir)
+    return ingest(responses, categories, countries, lake.bronze, lake.failed_responses)
+
+
+def load_stored_bronze(lake: Lake, since: datetime.date | None = None) -> int:
+    """Load the lake's Bronze into its Silver; count the rows written."""
+    return load_silver_from_files(lake.bronze, lake.silver, lake.corrupt_files, since, _TIE_BREAK)
+
+
 def load_stored_silver(lake: Lake, since: datetime.date | None = None) -> GoldReport:
-    """Load the lake's Silver from `since` on into its Gold."""
+    """Load the lake's Silver into its Gold, and quarantine the rows that lack an id or a date."""
     lake.silver.verify()
     silver = lake.silver.read().where(since_date("ingestion_date", since))
-    if lake.silver.layout is Layout.BY_CHART:
-        # The load reads Silver several times; open its many small files only once.
-        silver = materialize_as_table(silver.hint("rebalance"))
-    return load_gold(silver, lake.gold)
+    with workspace(lake.spark):
+        if lake.silver.layout is Layout.BY_CHART:
+            # The load reads Silver several times; open its many small files only once.
+            silver = materialize_as_table(silver.hint("rebalance"))
+        report = load_gold(silver, lake.gold)
+        if report.dropped_rows:
+            quarantine_rejected(silver, lake.rejected_rows)
+    return report
 
 
 @contextmanager

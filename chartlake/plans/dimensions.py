@@ -12,7 +12,7 @@ from chartlake.operators.dimensions import InsertOnlyDimension, new_calendar_day
 from chartlake.operators.history import History
 from chartlake.operators.intervals import overlapping_pairs
 from chartlake.operators.ranking import first_per_group
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 from chartlake.sources.lake import GoldStore
 from chartlake.sources.tables import AppendTable, SnapshotTable
 
@@ -114,8 +114,8 @@ def preview_channel_merge(silver: DataFrame, dim_channel: DataFrame) -> DataFram
         .otherwise("unchanged")
     )
     channels = current.join(observed.join(first_change, "channel_id", "left"), "channel_id", "full")
-    return channels.select(
-        "channel_id", status.alias("status"), "current_key", "current_name", "new_name", "effective_date"
+    return channels.withColumn("status", status).select(
+        "channel_id", "status", "current_key", "current_name", "new_name", "effective_date"
     )
 
 

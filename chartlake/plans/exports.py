@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from chartlake import schemas
 from chartlake.functions.nulls import all_present
@@ -11,12 +11,8 @@ from chartlake.plans.dimensions import CHANNELS
 from chartlake.sources.tables import PartitionedTable
 from chartlake.star import Star
 
-CHART_DOCUMENT = schemas.record(
-    metadata=schemas.record(
-        country_code=schemas.TEXT, ingestion_date=schemas.DATE, video_count=schemas.BIGINT
-    ),
-    videos=ArrayType(schemas.SILVER),
-    date=schemas.DATE,
+_CHART_METADATA = schemas.record(
+    country_code=schemas.TEXT, ingestion_date=schemas.DATE, video_count=schemas.BIGINT
 )
 
 _WIDE_ATTRIBUTES = (
@@ -35,13 +31,17 @@ _WIDE_MEASURES = ("rank", "view_count", "like_count", "comment_count")
 
 
 class ChartDocuments(PartitionedTable):
-    """Chart documents as UTF-8 JSON lines in one folder per date. Times keep their microseconds."""
+    """Chart documents as UTF-8 JSON lines in one folder per date. Times keep their microseconds.
+
+    A reader that needs only some Silver columns passes them as `video`, and the rest is skipped.
+    """
 
     file_format = "json"
     options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, CHART_DOCUMENT, ["date"])
+    def __init__(self, spark: SparkSession, location: str, video: StructType = schemas.SILVER):
+        fields = {"metadata": _CHART_METADATA, "videos": ArrayType(video), "date": schemas.DATE}
+        super().__init__(spark, location, schemas.record(**fields), ["date"])
 
 
 def export_wide(star: Star, location: str) -> DataFrame:
@@ -70,11 +70,9 @@ def wide_facts(star: Star) -> DataFrame:
     )
 
 
-def export_charts(silver: DataFrame, location: str) -> DataFrame:
-    """Store `chart_documents` as JSON, and return the stored documents."""
-    table = ChartDocuments(silver.sparkSession, location)
-    table.replace_partitions(chart_documents(silver))
-    return table.read()
+def export_charts(silver: DataFrame, location: str) -> int:
+    """Store `chart_documents` in place of those of the same dates, and return their number."""
+    return ChartDocuments(silver.sparkSession, location).replace_partitions(chart_documents(silver))
 
 
 def chart_documents(silver: DataFrame, size: int = schemas.CHART_SIZE) -> DataFrame:

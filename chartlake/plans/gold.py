@@ -5,6 +5,7 @@ the dimensions as stored, so a load that stopped at any point is finished by run
 """
 
 import datetime
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,9 +15,12 @@ from chartlake import schemas
 from chartlake.operators.validation import conform
 from chartlake.plans.dimensions import member_jobs, merge_channels
 from chartlake.plans.facts import build_facts
+from chartlake.scratch import workspace
 from chartlake.session import concurrently
 from chartlake.sources.lake import GoldStore
 
+log = logging.getLogger(__name__)
+
 
 class NoDatesError(ValueError):
     """Silver has no dated row."""
@@ -68,7 +72,9 @@ def load_gold(silver: DataFrame, gold: GoldStore, backdate_channels: bool = True
     batch = SilverBatch.checked(silver)
     gold.verify()
     load_dimensions(batch, gold, backdate_channels)
-    return GoldReport.after(batch, load_facts(batch, gold), gold)
+    report = GoldReport.after(batch, load_facts(batch, gold), gold)
+    log.info("Loaded %d dates into Gold: %s", len(batch.dates), report)
+    return report
 
 
 def load_dimensions(batch: SilverBatch, gold: GoldStore, backdate_channels: bool = True) -> None:
@@ -83,4 +89,5 @@ def load_dimensions(batch: SilverBatch, gold: GoldStore, backdate_channels: bool
 
 def load_facts(batch: SilverBatch, gold: GoldStore) -> int:
     """Replace the facts of the batch's dates and return their number. Other dates are not read."""
-    return gold.fact.replace_dates(build_facts(batch.rows, gold.star), batch.dates)
+    with workspace(gold.spark):
+        return gold.fact.replace_dates(build_facts(batch.rows, gold.star), batch.dates)

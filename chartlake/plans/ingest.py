@@ -4,6 +4,8 @@ A response stays one row from start to end. Its items are enriched in place, so
 and regrouped.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
@@ -17,6 +19,8 @@ from chartlake.session import concurrently
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.tables import AppendTable
 
+log = logging.getLogger(__name__)
+
 # Where a document says its chart came from.
 SOURCE = "video_data_api"
 ENDPOINT = "videos.list"
@@ -49,6 +53,7 @@ def ingest(
             lambda: quarantine_failures(classified, quarantine),
         ],
     )
+    log.info("Wrote %d Bronze documents to %s", stored, bronze.location)
     return stored
 
 
@@ -139,7 +144,8 @@ def assemble_documents(latest: DataFrame, category_responses: DataFrame) -> Data
     return (
         latest.join(category_maps(category_responses), "ingestion_timestamp", "left")
         .withColumn("run", iso_text("ingestion_timestamp"))
-        .select("country", "date", metadata.alias("metadata"), F.transform(items, entry).alias("videos"))
+        .withColumns({"metadata": metadata, "videos": F.transform(items, entry)})
+        .select(*schemas.BRONZE.names)
     )
 
 

@@ -17,38 +17,30 @@ from chartlake.operators.days import first_date
 from chartlake.operators.joins import join_null_safe
 from chartlake.plans import bronze, dimensions, exports, facts
 from chartlake.plans.categories import category_changes
-from chartlake.plans.daily import run_daily
+from chartlake.plans.daily import load_responses, run_daily
 from chartlake.plans.gold import load_gold
-from chartlake.plans.ingest import ingest
 from chartlake.plans.restatement import repoint_facts
 from chartlake.plans.silver import load_silver
-from chartlake.session import concurrently, scratch_location
+from chartlake.scratch import scratch_location
+from chartlake.session import concurrently
 from chartlake.sources.catalog import unused_database_name
 from chartlake.sources.charts import Layout
-from chartlake.sources.inputs import (
-    read_as_delivered,
-    read_countries,
-    read_silver,
-    read_star,
-    read_table,
-)
+from chartlake.sources.inputs import read_as_delivered, read_silver, read_star, read_table
 from chartlake.sources.lake import Lake
 from chartlake.sources.tables import AppendTable
 from chartlake.star import FACT_TABLE
 
 _COUNTS = ("view_count", "like_count", "comment_count")
 
+_TABLE_SIZES = schemas.record(
+    table_name=schemas.TEXT, rows_before=schemas.BIGINT, rows_after=schemas.BIGINT
+)
+
 
 def responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed responses; return the stored Bronze documents, one row per entry."""
     lake = Lake.scratch(spark)
-    ingest(
-        read_table(spark, data_dir, "chart_responses"),
-        read_table(spark, data_dir, "category_responses"),
-        read_countries(spark, data_dir),
-        lake.bronze,
-        lake.failed_responses,
-    )
+    load_responses(data_dir, lake)
     shown_apart = ("ingestion_timestamp", "country_code", "chart", "rank")
     texts = [name for name in schemas.bronze_entry(None).names if name not in shown_apart]
     return bronze.entries(lake.bronze.read_all(), "rank", "ingestion_timestamp", *texts).select(
@@ -68,7 +60,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Bronze backlog into the stored Silver table; `origin` shows which charts it replaced."""
+    """Load the Bronze backlog into stored Silver; `origin` shows which charts it replaced."""
     silver = Lake.scratch(spark).silver
     silver.replace_charts(read_silver(spark, data_dir))
     backlog = read_table(spark, data_dir, "bronze_charts")
@@ -106,22 +98,18 @@ def gold_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     before = gold.row_counts()
     report = load_gold(read_as_delivered(spark, data_dir, "silver_videos"), gold)
     sizes = [(name, before[name], after) for name, after in report.table_rows.items()]
-    return small_frame(
-        spark,
-        [("silver_videos", report.silver_rows, report.silver_rows), *sizes],
-        schemas.record(table_name=schemas.TEXT, rows_before=schemas.BIGINT, rows_after=schemas.BIGINT),
-    )
+    sizes.insert(0, ("silver_videos", report.silver_rows, report.silver_rows))
+    return small_frame(spark, sizes, _TABLE_SIZES)
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the responses through an empty lake; return the fact resolved through its dimensions."""
     lake = Lake.scratch(spark, Layout.BY_DAY)
     run_daily(data_dir, lake, unused_database_name())
-    described = ("country_name", "title", "channel_id", "channel_name", "category_id", "category_name")
-    resolved = lake.gold.star.facts("country_code", "video_id", *described)
-    return resolved.withColumn("channel_name", or_empty("channel_name")).select(
-        "ingestion_date", "country_code", "video_id", *described, "rank", *_COUNTS, "ingestion_timestamp"
-    )
+    channel, category = ("channel_id", "channel_name"), ("category_id", "category_name")
+    described = ("country_code", "video_id", "country_name", "title", *channel, *category)
+    resolved = lake.gold.star.facts(*described).withColumn("channel_name", or_empty("channel_name"))
+    return resolved.select("ingestion_date", *described, "rank", *_COUNTS, "ingestion_timestamp")
 
 
 def daily_run_on_existing_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +228,10 @@ def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_chart_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each chart as a nested JSON document; return a line on each stored document."""
-    stored = exports.export_charts(read_silver(spark, data_dir), scratch_location(spark, "charts"))
+    location = scratch_location(spark, "charts")
+    exports.export_charts(read_silver(spark, data_dir), location)
+    shown = schemas.silver_columns("video_id", "rank", "title")
+    stored = exports.ChartDocuments(spark, location, shown).read()
     return stored.select(
         "metadata.*",
         F.array_join("videos.video_id", ",").alias("video_ids"),

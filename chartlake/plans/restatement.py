@@ -17,6 +17,7 @@ from chartlake.operators.intervals import is_reversed
 from chartlake.plans.dimensions import CHANNELS, daily_channel_names, member_jobs
 from chartlake.plans.facts import rekey_channels
 from chartlake.plans.gold import GoldReport, SilverBatch, load_facts
+from chartlake.scratch import materialize_as_table
 from chartlake.session import concurrently
 from chartlake.sources.lake import GoldStore
 
@@ -78,13 +79,21 @@ def settle_facts(gold: GoldStore, since: datetime.date | None = None) -> None:
 def repoint_facts(gold: GoldStore, since: datetime.date | None = None) -> list[datetime.date]:
     """Move facts to the channel version valid on their date, and return the dates rewritten.
 
-    Finding the dates reads only the channel key. Dates without a moved fact are not touched.
+    The moves are worked out once per key and date. Dates without a moved fact are not touched.
     """
+    if not gold.fact.exists():
+        return []
+    use = ["channel_key", "ingestion_date"]
     facts = gold.fact.read().where(since_date("ingestion_date", since))
-    channels = gold.dim_channel.read()
-    moved = rekey_channels(facts, channels).where(F.col("outcome") == "moved")
-    stale = sorted(distinct_dates(moved, "ingestion_date"))
+    moves = materialize_as_table(
+        rekey_channels(facts.select(*use).distinct(), gold.dim_channel.read())
+        .where(F.col("outcome") == "moved")
+        .select("old_channel_key", "ingestion_date", "channel_key")
+        .toDF(*use, "moved_to")
+    )
+    stale = sorted(distinct_dates(moves, "ingestion_date"))
     if stale:
-        corrected = rekey_channels(facts.where(on_dates("ingestion_date", stale)), channels)
+        marked = facts.where(on_dates("ingestion_date", stale)).join(moves, use, "left")
+        corrected = marked.withColumn("channel_key", F.coalesce("moved_to", "channel_key"))
         gold.fact.replace_partitions(corrected)
     return stale

@@ -66,7 +66,7 @@ def conversion_failures(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_report(bronze: DataFrame) -> DataFrame:
-    """The videos seen more than once in a chart, and why: `re_run`, `repeated_in_chart` or `copy`."""
+    """Videos seen more than once in a chart, and why: `re_run`, `repeated_in_chart` or `copy`."""
     cause = (
         F.when(F.col("runs") > 1, "re_run")
         .when(F.col("best_rank") != F.col("worst_rank"), "repeated_in_chart")

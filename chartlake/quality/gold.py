@@ -10,7 +10,7 @@ from chartlake.functions.nulls import all_present
 from chartlake.functions.text import or_empty
 from chartlake.operators.days import distinct_dates, on_dates
 from chartlake.operators.intervals import covers, is_reversed, join_version, overlapping_pairs
-from chartlake.plans.dimensions import without_one_current
+from chartlake.plans.dimensions import CATEGORIES, COUNTRIES, VIDEOS, without_one_current
 from chartlake.plans.facts import REQUIRED_IDS
 from chartlake.plans.gold import NoDatesError
 from chartlake.star import FACT_TABLE, Star
@@ -62,6 +62,21 @@ def version_lookup(silver: DataFrame, dim_channel: DataFrame) -> DataFrame:
     )
 
 
+def dimension_drift(silver: DataFrame, star: Star) -> DataFrame:
+    """The attributes that the insert-only dimensions froze and that Silver has seen change."""
+    video_attributes = ("title", "description", "duration_seconds", "definition", "caption")
+    watched = {
+        "dim_video": (VIDEOS, video_attributes),
+        "dim_category": (CATEGORIES, ["category_name"]),
+        "dim_country": (COUNTRIES, ["country_name"]),
+    }
+    found = []
+    for name, (dimension, attributes) in watched.items():
+        outdated = dimension.outdated(star.table(name), silver, *attributes)
+        found.append(outdated.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def dates_plan(silver: DataFrame, fact: DataFrame) -> DataFrame:
     """What loading `silver` does to each date of the fact: `load`, `replace` or `keep` it."""
 
@@ -96,7 +111,8 @@ def reload_diff(silver: DataFrame, star: Star) -> DataFrame:
 
     key = [day, "country_code", "video_id"]
     measures = F.struct("rank", "view_count", "like_count", "comment_count")
-    stored = star.facts("country_code", "video_id").where(resent).select(*key, measures.alias("old"))
+    facts = star.facts("country_code", "video_id")
+    stored = facts.where(resent).select(*key, measures.alias("old"))
     loaded = silver.where(resent & all_present(*REQUIRED_IDS)).select(*key, measures.alias("new"))
     old, new = F.col("old"), F.col("new")
     change = (

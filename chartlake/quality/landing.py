@@ -8,6 +8,9 @@ from chartlake.functions.dates import MICROS_PER_SECOND, micros_between, utc_dat
 from chartlake.operators.percentiles import exact_percentiles
 from chartlake.plans.ingest import classify, is_good
 
+# Request Timeout and Too Many Requests: the client errors that pass by themselves.
+_PASSING_CLIENT_ERRORS = (408, 429)
+
 
 def landing_status(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """The outcome for every requested country in every run, and for every unlisted responder.
@@ -15,10 +18,10 @@ def landing_status(responses: DataFrame, countries: DataFrame) -> DataFrame:
     A requested country without a response is `missing`. Bodies are judged where they are read, so
     only their verdicts are shuffled.
     """
-    outcome = ("status", "http_status", "video_count")
+    details = ("http_status", "video_count")
     landed = (
         classify(responses, countries)
-        .groupBy(*schemas.RESPONSE_KEY, *outcome)
+        .groupBy(*schemas.RESPONSE_KEY, "status", *details)
         .agg(F.count("*").alias("copies"))
     )
     # About one run a day: this list grows with the calendar, not with the countries.
@@ -29,7 +32,7 @@ def landing_status(responses: DataFrame, countries: DataFrame) -> DataFrame:
     return (
         requested.join(landed, list(schemas.RESPONSE_KEY), "full")
         .fillna({"status": "missing", "copies": 0})
-        .select("ingestion_timestamp", "country_code", "status", "copies", "http_status", "video_count")
+        .select("ingestion_timestamp", "country_code", "status", "copies", *details)
     )
 
 
@@ -53,6 +56,30 @@ def run_summary(responses: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def retry_plan(responses: DataFrame, countries: DataFrame) -> DataFrame:
+    """The requested charts that no run of their day delivered, with how the last attempt failed.
+
+    Asking again can help unless the service refused the request itself, with a status of 4xx.
+    """
+    run = "ingestion_timestamp"
+    lost = (
+        landing_status(responses, countries)
+        .where(F.col("status") != "unlisted")
+        .groupBy("country_code", utc_date(run).alias("ingestion_date"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by("status", run).alias("last_status"),
+            F.max_by("http_status", run).alias("last_http_status"),
+            F.bool_or(is_good()).alias("is_delivered"),
+        )
+        .where(~F.col("is_delivered"))
+        .drop("is_delivered")
+    )
+    code = F.col("last_http_status")
+    is_refused = code.between(400, 499) & ~code.isin(*_PASSING_CLIENT_ERRORS)
+    return lost.withColumn("is_retryable", code.isNull() | ~is_refused)
+
+
 def delay_report(responses: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per day: how long responses took to land, and how many a later run's response overtook."""
     later_runs = (

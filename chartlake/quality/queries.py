@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.plans.ingest import classify, quarantine_failures
-from chartlake.quality import bronze, drift, gold, landing, silver
+from chartlake.quality import bronze, drift, gold, landing, layers, silver
 from chartlake.sources.inputs import (
     read_as_delivered,
     read_countries,
@@ -29,6 +29,12 @@ def ingestion_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.run_summary(responses, read_countries(spark, data_dir))
 
 
+def fetch_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charts that no run of their day delivered, and whether asking again can help."""
+    responses = read_table(spark, data_dir, "chart_responses")
+    return landing.retry_plan(responses, read_countries(spark, data_dir))
+
+
 def landing_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how late and how far out of order responses land."""
     return landing.delay_report(read_table(spark, data_dir, "chart_responses"))
@@ -103,3 +109,19 @@ def processing_dates_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reloading the re-sent dates would change the stored fact, row by row."""
     return gold.reload_diff(read_silver(spark, data_dir), read_star(spark, data_dir))
+
+
+def dimension_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frozen video, category and country attributes that are out of date on dashboards."""
+    return gold.dimension_drift(read_silver(spark, data_dir), read_star(spark, data_dir))
+
+
+def lake_chart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each chart every layer holds, and which job has yet to carry it on."""
+    return layers.reconcile_layers(
+        read_table(spark, data_dir, "chart_responses"),
+        read_countries(spark, data_dir),
+        read_table(spark, data_dir, "bronze_charts"),
+        read_silver(spark, data_dir),
+        read_star(spark, data_dir),
+    )

@@ -64,7 +64,9 @@ def chart_integrity(silver: DataFrame) -> DataFrame:
         F.count_if(holders > 1).alias("shared_ranks"),
         F.sum(F.when(rank.between(1, schemas.CHART_SIZE), 0).otherwise(holders)).alias("bad_ranks"),
     )
-    runs = dated.groupBy(*schemas.CHART_KEY).agg(F.count_distinct("ingestion_timestamp").alias("runs"))
+    runs = dated.groupBy(*schemas.CHART_KEY).agg(
+        F.count_distinct("ingestion_timestamp").alias("runs")
+    )
     faults = F.greatest("null_videos", "missing_ranks", "shared_ranks", "bad_ranks")
     is_clean = (F.col("runs") == 1) & (faults == 0)
     return rankings.join(runs, list(schemas.CHART_KEY)).withColumn("is_clean", is_clean)

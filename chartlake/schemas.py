@@ -130,6 +130,12 @@ SILVER = record(
     ingestion_date=DATE,
 )
 
+
+def silver_columns(*names: str) -> StructType:
+    """A part of Silver's schema, for readers that do not prune columns by themselves."""
+    return StructType([SILVER[name] for name in names])
+
+
 CHART_KEY = ("country_code", "ingestion_date")
 
 SILVER_KEY = ("video_id", *CHART_KEY)

@@ -1,14 +1,13 @@
-"""Sessions, the shared scratch folder, and running independent Spark jobs side by side."""
+"""Sessions, and running independent Spark jobs side by side."""
 
 import sys
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -18,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A response or a document is a row of some 100 KB; the default batch is 4096 rows.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,52 +36,18 @@ def build_session(name: str = "chartlake", settings: dict[str, str] | None = Non
 
 
 def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
-    """Settings for one machine, where listing folders directly beats starting a job to do it."""
+    """Settings for one machine, where a job's time goes into files and start-up, not into rows."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chartlake-"))
-    return context.getCheckpointDir()
-
-
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """Name a new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, so it is reusable and survives lost executors."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Like `materialize`, through Parquet, so that the planner learns the result's real size.
-
-    Loops need this: a checkpoint inherits the size estimate of its plan, and estimates multiply
-    with every join until they take longer to compute than the data.
-    """
-    location = scratch_location(df.sparkSession, "step")
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
-
-
 def ship_kernels() -> None:
     """Let executors run this package's few Python kernels without having the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -88,6 +55,7 @@ def ship_kernels() -> None:
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once. All finish before the first error is raised."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheriting(task)) for task in tasks]
     return [future.result() for future in futures]

@@ -6,77 +6,92 @@ indented over many lines. Filed by day, it is a line under `date=yyyy-MM-dd` and
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from chartlake import schemas
 from chartlake.frames import empty_frame
 from chartlake.functions.json_text import with_json_object
 from chartlake.functions.text import or_empty
 from chartlake.sources.charts import ChartTable, Layout
-from chartlake.sources.tables import FolderTable
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+_FILE_PER_DOCUMENT = {"multiLine": "true", "maxRecordsPerFile": "1"}
 
-class BronzeTable(FolderTable):
-    """The Bronze documents. A table that exists keeps its layout.
+_WHOLE_FILE = schemas.record(
+    path=schemas.TEXT,
+    modificationTime=schemas.TIMESTAMP,
+    length=schemas.BIGINT,
+    content=BinaryType(),
+    country=schemas.TEXT,
+    date=schemas.DATE,
+)
 
-    Documents are read as text and then parsed strictly, because Spark's JSON reader would take the
-    first of two documents in a file and lose the other unnoticed.
-    """
+
+class BronzeTable(ChartTable):
+    """The Bronze documents. A table that exists keeps its layout."""
 
     file_format = "json"
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout.BY_CHART):
-        super().__init__(spark, location, schemas.BRONZE)
-        self.layout = layout.unless_stored(spark, location, schemas.BRONZE_FOLDER)
-        self.partition_by = self.layout.folders(schemas.BRONZE_FOLDER)
-        self.options = {"multiLine": str(self.layout is Layout.BY_CHART).lower()}
-        self._texts = _DocumentTexts(spark, location, self.layout)
-
-    def replace_charts(self, documents: DataFrame, clustered: bool = False) -> int:
-        """Store `documents` in place of those of the same countries and dates, and count them."""
-        content = F.struct(*self._content(schemas.BRONZE).names)
-        text = F.to_json(content, {"ignoreNullFields": "false"}).alias("value")
-        return self._texts.replace_charts(documents.select(text, *schemas.BRONZE_FOLDER), clustered)
+        layout = layout.unless_stored(spark, location, schemas.BRONZE_FOLDER)
+        super().__init__(spark, location, schemas.BRONZE, schemas.BRONZE_FOLDER, layout)
+        self.options = _KEEP_NULLS | (_FILE_PER_DOCUMENT if layout is Layout.BY_CHART else {})
 
-    def read(self) -> DataFrame:
-        """The intact documents. Original items are variants, so they keep undeclared fields."""
-        intact = self.read_all(raw_item=VariantType()).where(~F.col("is_corrupt"))
-        return intact.select(*self.schema.names)
+    def replace_charts(self, rows: DataFrame, clustered: bool = False) -> int:
+        if self.layout is Layout.BY_CHART or not self.exists():
+            return super().replace_charts(rows, clustered)
+        line = F.to_json(F.struct("country", "metadata", "videos"), _KEEP_NULLS).alias("value")
+        lines = _DocumentLines(self.spark, self.location)
+        return lines.replace_charts(rows.select(line, *schemas.BRONZE_FOLDER))
+
+    def read(self, raw_item: DataType | None = schemas.CHART_ITEM) -> DataFrame:
+        """The intact documents. With a variant as `raw_item`, items keep undeclared fields too."""
+        return self.read_all(raw_item).where(~F.col("is_corrupt")).select(*self.schema.names)
 
     def read_all(self, raw_item: DataType | None = None) -> DataFrame:
         """Every document with the `path` of its file and the country and date it is filed under.
 
-        One that is not exactly one JSON object has `is_corrupt` set and null contents. Original
-        items are skipped unless `raw_item` gives their type.
+        One that cannot be parsed has `is_corrupt` set and null contents. Original items are skipped
+        unless `raw_item` gives their type.
         """
-        content = self._content(schemas.bronze_document(raw_item))
-        return with_json_object(self._texts.read(), "value", content, "document").select(
-            "path", *self.partition_by, "document.*", F.isnull("document").alias("is_corrupt")
+        schema = schemas.bronze_document(raw_item)
+        content = StructType([schema["metadata"], schema["videos"]])
+        by_day = self.layout is Layout.BY_DAY and self.exists()
+        documents = self._read_lines(content) if by_day else self._read_files(content)
+        return documents.select(
+            "path", *schemas.BRONZE_FOLDER, "document.*", F.isnull("document").alias("is_corrupt")
         )
 
-    def _content(self, schema: StructType) -> StructType:
-        return StructType([field for field in schema if field.name not in self.partition_by])
+    def _read_files(self, content: StructType) -> DataFrame:
+        """Files may come from other programs, so they are read whole and parsed strictly.
+
+        Spark's JSON reader would take the first of two documents in a file and lose the other.
+        """
+        found = empty_frame(self.spark, _WHOLE_FILE)
+        if self.exists():
+            found = self.spark.read.load(self.location, "binaryFile", _WHOLE_FILE)
+        # Folder names cannot tell an empty code from null, and a code is never null.
+        texts = found.withColumns(
+            {"text": F.col("content").cast("string"), "country": or_empty("country")}
+        )
+        return with_json_object(texts, "text", content, "document")
+
+    def _read_lines(self, content: StructType) -> DataFrame:
+        filing = [self.schema[name] for name in schemas.BRONZE_FOLDER]
+        schema = StructType([*filing, *content, StructField("unparsed", schemas.TEXT)])
+        lines = self.spark.read.json(self.location, schema, columnNameOfCorruptRecord="unparsed")
+        document = F.when(F.col("unparsed").isNull(), F.struct(*content.names))
+        return lines.withColumns({"path": F.col("_metadata.file_path"), "document": document})
 
 
-class _DocumentTexts(ChartTable):
-    """Documents as unparsed text, in `value`, so that rewriting a day alters none that it keeps."""
+class _DocumentLines(ChartTable):
+    """Documents filed by day as unparsed text, so that rewriting a day alters none it keeps."""
 
     file_format = "text"
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout):
-        folders = [schemas.BRONZE[name] for name in layout.folders(schemas.BRONZE_FOLDER)]
-        schema = StructType(folders).add("value", schemas.TEXT)
-        super().__init__(spark, location, schema, schemas.BRONZE_FOLDER, layout)
-        if layout is Layout.BY_CHART:
-            self.options = {"wholetext": "true", "maxRecordsPerFile": "1"}
+    def __init__(self, spark: SparkSession, location: str):
+        schema = schemas.record(date=schemas.DATE, value=schemas.TEXT)
+        super().__init__(spark, location, schema, schemas.BRONZE_FOLDER, Layout.BY_DAY)
 
     def read(self) -> DataFrame:
-        if self.exists():
-            texts = self.spark.read.load(self.location, "text", self.schema, **self.options)
-            texts = texts.withColumn("path", F.col("_metadata.file_path"))
-        else:
-            texts = empty_frame(self.spark, self.schema).withColumn("path", F.lit(""))
-        if self.layout is Layout.BY_DAY:
-            return texts.withColumn("country", F.get_json_object("value", "$.country"))
-        # Folder names cannot tell an empty code from null, and a code is never null.
-        return texts.withColumn("country", or_empty("country"))
+        return super().read().withColumn("country", F.get_json_object("value", "$.country"))

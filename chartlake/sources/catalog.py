@@ -17,14 +17,14 @@ def publish(table: FolderTable, database: str, name: str) -> str:
     spark = table.spark
     full_name = f"{_quoted(database)}.{_quoted(name)}"
     location = _literal(table.data_location())
-    clauses = [f"USING {table.file_format}", f"LOCATION {location}"]
+    clauses = [f"({table.schema.toDDL()})", f"USING {table.file_format}", f"LOCATION {location}"]
     if table.options:
         options = ", ".join(f"{key} {_literal(value)}" for key, value in table.options.items())
         clauses.append(f"OPTIONS ({options})")
     if table.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(_quoted, table.partition_by))})")
 
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) {' '.join(clauses)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name} {' '.join(clauses)}")
     if table.partition_by:
         spark.catalog.recoverPartitions(full_name)
     elif isinstance(table, SnapshotTable):

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from chartlake import schemas
 from chartlake.functions.text import or_empty
 from chartlake.operators.joins import join_null_safe
-from chartlake.session import materialize_as_table
+from chartlake.scratch import materialize_as_table, workspace
 from chartlake.sources import files
 from chartlake.sources.tables import PartitionedTable
 
@@ -61,11 +61,12 @@ class ChartTable(PartitionedTable):
             return self.replace_partitions(rows, clustered)
         if not self.exists():
             return self.replace_partitions(rows)
-        delivered = materialize_as_table(rows)
-        charts = materialize_as_table(delivered.select(*self.key).distinct())
-        kept = join_null_safe(self.read_partitions_of(charts), charts, self.key, "left_anti")
-        self.replace_partitions(delivered.unionByName(kept.select(*delivered.columns)))
-        return delivered.count()
+        with workspace(self.spark):
+            delivered = materialize_as_table(rows)
+            charts = materialize_as_table(delivered.select(*self.key).distinct())
+            kept = join_null_safe(self.read_partitions_of(charts), charts, self.key, "left_anti")
+            self.replace_partitions(delivered.unionByName(kept.select(*delivered.columns)))
+            return delivered.count()
 
 
 class SilverTable(ChartTable):

@@ -2,10 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+# Write options. On a local or mounted disk, Hadoop puts a hidden checksum file beside every file
+# unless told not to, which doubles the files of a table. Other file systems ignore this.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether anything is stored at `location`. Errors other than absence are raised."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
@@ -19,25 +26,18 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move the folder `source` to `target`, which must be new."""
-    file_system, path = _resolve(spark, target)
-    file_system.mkdirs(path.getParent())
-    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
-        raise OSError(f"Cannot move {source} to {target}.")
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's `FileSystem` and `Path` for `location`."""
+    path = _hadoop(spark, "Path")(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
 def _matching(spark: SparkSession, folder: str, pattern: str):
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return file_system.listStatus(path, _hadoop(spark, "GlobFilter")(pattern))
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = _hadoop(spark, "Path")(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -34,9 +34,11 @@ DEFAULT_COUNTRIES = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with its declared schema."""
-    return _read(spark, data_dir, name, schemas.TABLES[name])
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, part: StructType | None = None
+) -> DataFrame:
+    """A table of the data folder with its declared schema, or at least the given `part` of it."""
+    return _read(spark, data_dir, name, part or schemas.TABLES[name])
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

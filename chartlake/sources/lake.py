@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
-from chartlake.session import concurrently, scratch_location
+from chartlake.scratch import scratch_location
+from chartlake.session import concurrently
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.charts import Layout, SilverTable
 from chartlake.sources.tables import AppendTable, FolderTable, PartitionedTable, SnapshotTable

@@ -19,13 +19,6 @@ from chartlake.operators.ranking import Order, first_per_group
 from chartlake.operators.validation import require_columns
 from chartlake.sources import files
 
-# On a local or mounted disk, Hadoop puts a hidden checksum file beside every file unless told not
-# to, which doubles the files of a table with many partitions. Other file systems ignore this.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 class FolderTable:
     """Files with a declared schema under one location."""
@@ -177,7 +170,7 @@ class PartitionedTable(FolderTable):
         written = Observation()
         dates = F.collect_set(self.partition_by[-1])
         rows = rows.observe(written, F.count("*").alias("rows"), dates.alias("dates"))
-        rows.write.options(**self.options, **_NO_CHECKSUM_FILES).save(
+        rows.write.options(**self.options, **files.NO_CHECKSUM_FILES).save(
             self.location,
             self.file_format,
             # A first write has nothing to swap out, which saves moving every partition once more.

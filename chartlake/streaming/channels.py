@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake import schemas
 from chartlake.plans.dimensions import CHANNELS, daily_channel_names, settle_daily_names
 from chartlake.sources.tables import SnapshotTable
-from chartlake.streaming.runner import BatchLog, StreamJob, silver_columns
+from chartlake.streaming.runner import BatchLog, StreamJob
 
 _DAILY_NAME = schemas.record(
     channel_id=schemas.TEXT,
@@ -37,9 +37,11 @@ class ChannelNameLog(BatchLog):
 
 
 class ChannelHistoryStream(StreamJob):
-    """Keeps the type-2 `history` of channel names. Each batch rebuilds the channels that it shows."""
+    """Keeps the type-2 `history` of channel names. A batch rebuilds the channels that it shows."""
 
-    input_schema = silver_columns("channel_id", "channel_name", "ingestion_timestamp", "ingestion_date")
+    input_schema = schemas.silver_columns(
+        "channel_id", "channel_name", "ingestion_timestamp", "ingestion_date"
+    )
 
     def __init__(self, spark: SparkSession, location: str):
         self.names = ChannelNameLog(spark, f"{location}/daily_names")

@@ -13,9 +13,11 @@ from chartlake.plans.dimensions import member_jobs
 from chartlake.plans.facts import build_facts
 from chartlake.plans.restatement import restate_channels, settle_facts
 from chartlake.plans.silver import observations, survivor_order
-from chartlake.session import concurrently, materialize, materialize_as_table
+from chartlake.scratch import materialize, materialize_as_table
+from chartlake.session import concurrently
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.charts import SilverTable
+from chartlake.sources.inputs import read_countries, read_table
 from chartlake.sources.lake import GoldStore
 from chartlake.sources.tables import AppendTable
 from chartlake.streaming.channels import ChannelNameLog
@@ -23,24 +25,22 @@ from chartlake.streaming.runner import StreamJob
 
 
 class BronzeStream(StreamJob):
-    """Responses to Bronze. A response that lands late never replaces a later run's document."""
+    """Responses to Bronze. A response that lands late never replaces a later run's document.
+
+    Categories and countries are read from `input_dir` for every batch, so that a stream that runs
+    for days sees each new run's category list.
+    """
 
     input_schema = schemas.CHART_RESPONSES
 
-    def __init__(
-        self,
-        category_responses: DataFrame,
-        countries: DataFrame,
-        bronze: BronzeTable,
-        quarantine: AppendTable,
-    ):
-        self.category_responses = category_responses
-        self.countries = countries
+    def __init__(self, input_dir: str, bronze: BronzeTable, quarantine: AppendTable):
+        self.input_dir = input_dir
         self.bronze = bronze
         self.quarantine = quarantine
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        classified = materialize(ingest.classify(batch, self.countries))
+        countries = read_countries(batch.sparkSession, self.input_dir)
+        classified = materialize(ingest.classify(batch, countries))
         quarantine = partial(ingest.quarantine_failures, classified, self.quarantine)
         concurrently(batch.sparkSession, [partial(self._store_newer, classified), quarantine])
 
@@ -55,8 +55,8 @@ class BronzeStream(StreamJob):
         newer = latest.join(stored, list(schemas.BRONZE_FOLDER), "left").where(
             "stored_run IS NULL OR stored_run < ingestion_timestamp"
         )
-        documents = ingest.assemble_documents(newer, self.category_responses)
-        self.bronze.replace_charts(documents, clustered=True)
+        categories = read_table(classified.sparkSession, self.input_dir, "category_responses")
+        self.bronze.replace_charts(ingest.assemble_documents(newer, categories), clustered=True)
 
 
 class SilverStream(StreamJob):
@@ -102,7 +102,7 @@ class GoldStream(StreamJob):
             restate_channels(names, since, self.gold)
 
         concurrently(batch.sparkSession, [channels, *members])
+        settle_facts(self.gold, since)
         facts = materialize(build_facts(rows, self.gold.star))
         latest_first = [F.desc("ingestion_timestamp"), "rank", *schemas.FACT.names]
         self.gold.fact.upsert(facts, schemas.FACT_KEY, latest_first)
-        settle_facts(self.gold, since)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.plans.bronze import document_instant
 from chartlake.plans.categories import category_maps
-from chartlake.session import scratch_location
+from chartlake.scratch import scratch_location
 from chartlake.sources.charts import Layout
-from chartlake.sources.inputs import read_countries, read_silver, read_table
+from chartlake.sources.inputs import read_silver, read_table
 from chartlake.sources.lake import Lake
 from chartlake.streaming.alerts import FailureAlertStream
 from chartlake.streaming.channels import ChannelHistoryStream
@@ -28,10 +28,9 @@ _COUNTS = ("view_count", "like_count", "comment_count")
 def stream_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Bronze current as responses land; return a line on each stored document."""
     lake = Lake.scratch(spark, Layout.BY_DAY)
-    categories = read_table(spark, data_dir, "category_responses")
-    job = BronzeStream(categories, read_countries(spark, data_dir), lake.bronze, lake.failed_responses)
-    _replay_responses(job, spark, data_dir)
+    _replay_responses(BronzeStream(data_dir, lake.bronze, lake.failed_responses), spark, data_dir)
 
+    categories = read_table(spark, data_dir, "category_responses")
     documents = lake.bronze.read_all().withColumn("ingestion_timestamp", document_instant())
     # Looked up again because a listed category may itself be called "Unknown".
     unlisted = F.filter(
@@ -51,7 +50,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver current as Bronze documents arrive; return its main columns."""
     shown = ("channel_id", "title", *_COUNTS)
     job = SilverStream(Lake.scratch(spark, Layout.BY_DAY).silver, tie_break=shown)
-    job.replay(read_table(spark, data_dir, "bronze_charts"), document_instant())
+    job.replay(read_table(spark, data_dir, "bronze_charts", job.input_schema), document_instant())
     return job.silver.read().select(*schemas.SILVER_KEY, "rank", "ingestion_timestamp", *shown)
 
 
@@ -60,8 +59,9 @@ def stream_silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     job = GoldStream(Lake.scratch(spark).gold, scratch_location(spark, "channel-names"))
     _replay_silver(job, spark, data_dir)
     ids, keys = ("country_code", "video_id"), ("date_key", "video_key")
-    resolved = job.gold.star.facts(*ids, "channel_id", "category_id")
-    return resolved.select("ingestion_date", *ids, *keys, "channel_id", "category_id", "rank", *_COUNTS)
+    return job.gold.star.facts(*ids, "channel_id", "category_id").select(
+        "ingestion_date", *ids, *keys, "channel_id", "category_id", "rank", *_COUNTS
+    )
 
 
 def stream_channel_history(spark: SparkSession, data_dir: str) -> DataFrame:

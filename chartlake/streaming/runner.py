@@ -1,4 +1,4 @@
-"""What the streaming jobs have in common: an inbox, saved progress, and replay of a stored table."""
+"""What the streaming jobs share: an inbox, saved progress, and replay of a stored table."""
 
 from abc import ABC, abstractmethod
 
@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
-from chartlake.session import scratch_location
-from chartlake.sources.tables import PartitionedTable
+from chartlake.scratch import scratch_location, workspace
+from chartlake.sources.tables import AppendTable, PartitionedTable
 
 
 class StreamJob(ABC):
@@ -30,13 +30,24 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
 
-    def start(self, spark: SparkSession, inbox: str, progress: str, **trigger) -> StreamingQuery:
-        """Start or resume from the `progress` folder. `trigger` is as for `writeStream.trigger`."""
-        stream = spark.readStream.schema(self.input_schema).parquet(inbox)
+    def start(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        progress: str,
+        batch_bytes: int | None = None,
+        **trigger,
+    ) -> StreamingQuery:
+        """Start or resume from the `progress` folder. `trigger` is as for `writeStream.trigger`.
+
+        With `batch_bytes`, a backlog is taken in several batches of about that many bytes of files.
+        """
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        stream = spark.readStream.schema(self.input_schema).options(**limit).parquet(inbox)
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_in_workspace)
             .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
@@ -49,21 +60,19 @@ class StreamJob(ABC):
     def replay(self, table: DataFrame, arrived_at: Column, deliveries: int = 3) -> None:
         """Feed a whole stored table to the job as it arrived, in deliveries of about equal size.
 
-        The stream stops after each delivery and resumes from its saved progress for the next. Rows
-        without an arrival time come last.
+        The stream stops after each delivery and resumes from its saved progress for the next.
         """
         spark = table.sparkSession
         folder = scratch_location(spark, "replay")
-        arrival = F.unix_micros(arrived_at)
-        fractions = [part / deliveries for part in range(1, deliveries + 1)]
-        ends = table.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-        delivery = F.coalesce(
-            *[F.when(arrival <= end, number) for number, end in enumerate(ends)], F.lit(deliveries - 1)
-        )
+        inbox = AppendTable(spark, f"{folder}/inbox", self.input_schema)
+        delivery = _delivery_number(table, arrived_at, deliveries)
         for number in range(deliveries):
-            rows = table.where(delivery == number).select(*self.input_schema.names)
-            rows.write.mode("append").parquet(f"{folder}/inbox")
-            self.catch_up(spark, f"{folder}/inbox", f"{folder}/progress")
+            inbox.append(table.where(delivery == number))
+            self.catch_up(spark, inbox.location, f"{folder}/progress")
+
+    def _process_in_workspace(self, batch: DataFrame, batch_id: int) -> None:
+        with workspace(batch.sparkSession):
+            self.process(batch, batch_id)
 
 
 class BatchLog:
@@ -78,13 +87,18 @@ class BatchLog:
 
     def record(self, summary: DataFrame, batch_id: int, entity: str) -> tuple[DataFrame, DataFrame]:
         """Store a batch's summary. Return it as stored, and all that is logged on its entities."""
-        self._table.replace_partitions(summary.withColumn("batch_id", F.lit(batch_id)), clustered=True)
+        numbered = summary.withColumn("batch_id", F.lit(batch_id))
+        self._table.replace_partitions(numbered, clustered=True)
         log = self._table.read()
         latest = log.where(F.col("batch_id") == batch_id).drop("batch_id")
         touched = latest.select(entity).distinct()
         return latest, log.drop("batch_id").join(touched, entity, "left_semi")
 
 
-def silver_columns(*names: str) -> StructType:
-    """The part of Silver's schema that a job reads; a stream does not prune columns by itself."""
-    return StructType([schemas.SILVER[name] for name in names])
+def _delivery_number(table: DataFrame, arrived_at: Column, deliveries: int) -> Column:
+    """Which delivery a row belongs to, from 0. Rows without an arrival time come last."""
+    arrival = F.unix_micros(arrived_at)
+    fractions = [part / deliveries for part in range(1, deliveries + 1)]
+    ends = table.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
+    numbers = [F.when(arrival <= end, number) for number, end in enumerate(ends)]
+    return F.coalesce(*numbers, F.lit(deliveries - 1))

@@ -8,7 +8,7 @@ from chartlake import schemas
 from chartlake.functions.dates import MICROS_PER_HOUR, micros_between, month_start, utc_date
 from chartlake.operators.days import distinct_dates, since_date
 from chartlake.sources.tables import PartitionedTable
-from chartlake.streaming.runner import BatchLog, StreamJob, silver_columns
+from chartlake.streaming.runner import BatchLog, StreamJob
 
 _SESSION = schemas.record(
     video_id=schemas.TEXT,
@@ -29,7 +29,7 @@ class TrendingSessionStream(StreamJob):
     the batch are not rewritten.
     """
 
-    input_schema = silver_columns("video_id", "rank", "view_count", "ingestion_timestamp")
+    input_schema = schemas.silver_columns("video_id", "rank", "view_count", "ingestion_timestamp")
 
     def __init__(self, spark: SparkSession, location: str, gap_hours: int = 36):
         filed = StructType([*_SESSION, StructField("month_start", schemas.DATE)])

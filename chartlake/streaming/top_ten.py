@@ -8,7 +8,7 @@ from chartlake import schemas
 from chartlake.analytics.base import DAY, video_rows
 from chartlake.operators.ranking import top_per_group
 from chartlake.sources.tables import SnapshotTable
-from chartlake.streaming.runner import StreamJob, silver_columns
+from chartlake.streaming.runner import StreamJob
 
 
 class TopTenStream(StreamJob):
@@ -18,7 +18,7 @@ class TopTenStream(StreamJob):
     sorts behind it, and the rest of a chart that came in parts is merged into it.
     """
 
-    input_schema = silver_columns(
+    input_schema = schemas.silver_columns(
         *schemas.CHART_KEY, "video_id", "title", "rank", "view_count", "ingestion_timestamp"
     )
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.dates import utc_date, week_start
-from chartlake.session import materialize
+from chartlake.scratch import materialize
 from chartlake.sources.tables import PartitionedTable
-from chartlake.streaming.runner import StreamJob, silver_columns
+from chartlake.streaming.runner import StreamJob
 
 _KEY = ("window_start", "country_code", "category_id")
 
@@ -31,7 +31,7 @@ class CategoryWindowStream(StreamJob):
     `"30 days"`, bounds the state at the price of ignoring rows that come later than that.
     """
 
-    input_schema = silver_columns(
+    input_schema = schemas.silver_columns(
         "country_code", "category_id", "rank", "view_count", "ingestion_timestamp"
     )
     output_mode = "update"
