@@ -67,7 +67,8 @@ class _Maker:
         return self.random.random() < share
 
     def some(self, **fields) -> dict:
-        return {name: value for name, value in fields.items() if value is not None and self.chance(0.9)}
+        present = {name: value for name, value in fields.items() if value is not None}
+        return {name: value for name, value in present.items() if self.chance(0.9)}
 
     def with_copies(self, rows: list) -> list:
         return rows + self.random.choices(rows, k=len(rows) // 5)
@@ -90,7 +91,8 @@ class _Maker:
         )
 
     def countries(self) -> list[dict]:
-        return [{"country_code": code, "country_name": f"Land {code}"} for code in [*COUNTRIES[:-1], "XN"]]
+        codes = [*COUNTRIES[:-1], "XN"]
+        return [{"country_code": code, "country_name": f"Land {code}"} for code in codes]
 
     def category_responses(self) -> list[dict]:
         def listing() -> dict:
@@ -109,7 +111,8 @@ class _Maker:
     def chart_responses(self) -> list[dict]:
         def body() -> str | None:
             extra = {"page": {"size": 1.5, "more": None, "grid": [[1, True], [], [{"x": "1"}]]}}
-            chart = {"items": [self.item() for _ in range(self.pick([1, 4, 12]))], **self.some(**extra)}
+            items = [self.item() for _ in range(self.pick([1, 4, 12]))]
+            chart = {"items": items, **self.some(**extra)}
             good = json.dumps(chart, indent=self.pick([None, 2]), ensure_ascii=self.chance(0.5))
             odd = ["{}", ' {"items": []}\n', None, "", "<html>", "[]", "null", "{'items': []}"]
             broken = [good[:-1], good + good, f"{good}\n{good}", good + "]", f"[{good}]"]
@@ -148,13 +151,16 @@ class _Maker:
                 "category_id": self.pick(CATEGORIES),
                 "category_name": self.pick([None, "Music", "Unknown"]),
                 "duration": self.pick(DURATIONS),
-                **{name: self.pick(COUNTS) for name in ("view_count", "like_count", "comment_count")},
+                "view_count": self.pick(COUNTS),
+                "like_count": self.pick(COUNTS),
+                "comment_count": self.pick(COUNTS),
                 "raw_api_response": item or None,
             }
 
         def document() -> dict:
             country, date = self.pick(COUNTRIES), self.pick([None, _day(3), _day(13), _day(15)])
-            videos = self.pick([None, [], *[[entry() for _ in range(size)] for size in (2, 30, 30)]])
+            charts = [[entry() for _ in range(size)] for size in (2, 30, 30)]
+            videos = self.pick([None, [], *charts])
             metadata = self.some(
                 country_code=self.pick([country, country, "XA"]),
                 ingestion_timestamp=self.pick(TIMES),
@@ -178,9 +184,10 @@ class _Maker:
     def silver_videos(self) -> list[dict]:
         def row(video: str | None, code: str, offset: int | None) -> dict:
             own_channel = CHANNELS[VIDEOS.index(video) % len(CHANNELS)]
+            other_channels = [*CHANNELS, f"rare{offset}"]
             return {
                 "video_id": video,
-                "channel_id": own_channel if self.chance(0.9) else self.pick([*CHANNELS, f"rare{offset}"]),
+                "channel_id": own_channel if self.chance(0.9) else self.pick(other_channels),
                 "channel_name": self.pick(NAMES),
                 "title": self.pick(TEXTS),
                 "description": self.pick(TEXTS),
@@ -191,7 +198,9 @@ class _Maker:
                 "definition": self.pick([None, "hd", "hd"]),
                 "country_code": code,
                 "country_name": self.pick(["Land", "Country"]),
-                "ingestion_timestamp": _instant((offset or 0) + self.pick([0, 0, 0, 9]), self.pick([0, 12])),
+                "ingestion_timestamp": _instant(
+                    (offset or 0) + self.pick([0, 0, 0, 9]), self.pick([0, 12])
+                ),
                 "ingestion_date": None if offset is None else _day(offset),
                 **self.measures(),
             }
@@ -207,12 +216,13 @@ class _Maker:
         ]
 
     def dim_video(self) -> list[dict]:
+        publications = [None, _instant(-3, 23), _instant(1, 0), _instant(-9, 5)]
         return [
             {
                 "video_key": 3_000_000_000 + 2 * n,
                 "video_id": video,
                 "title": self.pick(TEXTS),
-                "published_at": self.pick([None, _instant(-3, 23), _instant(1, 0), _instant(-9, 5)]),
+                "published_at": self.pick(publications),
                 "duration_seconds": self.pick([-1, 0, 60, 61, 1200, 1201]),
             }
             for n, video in enumerate([*VIDEOS[1:12], "gone"])
@@ -246,9 +256,10 @@ class _Maker:
         ]
 
     def dim_date(self) -> list[dict]:
-        parts = {"day": 1, "day_name": "Day", "week": 1, "month": 1, "month_name": "Month"}
+        numbers = dict.fromkeys(["day", "week", "month", "quarter", "year"], 1)
+        parts = {**numbers, "day_name": "Day", "month_name": "Month"}
         return [
-            {"full_date": _day(offset), "date_key": _date_key(offset), **parts, "quarter": 1, "year": 1}
+            {"full_date": _day(offset), "date_key": _date_key(offset), **parts}
             for offset in (-30, -8, -1, 0, 2, 3, 40)
         ]
 

@@ -1,13 +1,17 @@
 """Helpers that build small inputs and compare results."""
 
+import contextlib
 import datetime
+import io
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,6 +58,62 @@ def silver_of(spark: SparkSession, *records: dict) -> DataFrame:
     return frame(spark, schemas.SILVER, records)
 
 
+def item(video_id: str, **snippet) -> dict:
+    """A made-up item of a chart response."""
+    described = {"channelId": "c", "channelTitle": "Name", "categoryId": "7", **snippet}
+    return {"id": video_id, "snippet": described, "statistics": {"viewCount": "100"}}
+
+
+def response(country_code: str, run: datetime.datetime, *items: dict, **changes) -> dict:
+    """A made-up chart response that is good unless `changes` spoil it."""
+    return {
+        "country_code": country_code,
+        "ingestion_timestamp": run,
+        "landed_at": run,
+        "http_status": 200,
+        "body": json.dumps({"items": items}),
+        **changes,
+    }
+
+
+def category_list(run: datetime.datetime, titles: dict[str, str]) -> dict:
+    """A made-up category response."""
+    items = [{"id": key, "snippet": {"title": title}} for key, title in titles.items()]
+    return {"ingestion_timestamp": run, "body": json.dumps({"items": items})}
+
+
+def land(spark: SparkSession, data_dir: Path, name: str, *records: dict) -> str:
+    """Add rows to a table of a data folder, and return the folder."""
+    table = frame(spark, schemas.TABLES[name], records).coalesce(1)
+    table.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    return str(data_dir)
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """`df`, except that the tasks that compute its rows fail."""
+    return df.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints; after `df` was collected, that includes the final adaptive plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode=mode)
+    return printed.getvalue()
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as tuples in a fixed order, nulls first; times are in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

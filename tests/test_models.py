@@ -48,7 +48,8 @@ CANDIDATES = """
     SELECT *, EXISTS (SELECT 1 FROM silver_videos s
                       WHERE s.country_code = c.country_code AND s.channel_id = c.channel_id
                         AND ingestion_date >= '2025-01-01') AS charted_later
-    FROM (SELECT * FROM (SELECT DISTINCT country_code FROM known), (SELECT DISTINCT channel_id FROM known)
+    FROM (SELECT * FROM (SELECT DISTINCT country_code FROM known),
+                        (SELECT DISTINCT channel_id FROM known)
           EXCEPT SELECT * FROM known) c
 """
 
@@ -142,7 +143,8 @@ def test_category_comes_from_the_end_of_a_long_text_in_any_script(spark, tmp_pat
         seen("long", 2, title=None, description="filler " * 5000 + "كرة", category_id=None),
         seen("blank", 2, title=None, category_id=None),
     ]
-    result = categories.suggest_categories(silver_of(spark, *training, *unlabelled), day(1), str(tmp_path))
+    silver = silver_of(spark, *training, *unlabelled)
+    result = categories.suggest_categories(silver, day(1), str(tmp_path))
     assert rows(result) == [("blank", None, "7"), ("long", None, "9")]
 
 
@@ -156,7 +158,8 @@ def test_recommendations(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     found = pandas_of(queries.country_channel_recommendation(spark, data_dir))
     candidates = run_sql(CANDIDATES, data_dir).to_pandas()
-    assert len(found.merge(candidates)) == len(found.drop_duplicates(["country_code", "channel_id"]))
+    assert not found.duplicated(["country_code", "channel_id"]).any()
+    assert len(found.merge(candidates)) == len(found)
     for country, own in candidates.groupby("country_code"):
         chosen = found[found.country_code == country].sort_values("position")
         assert list(chosen.position) == list(range(1, min(10, len(own)) + 1))
@@ -178,7 +181,8 @@ def test_taste_clusters(spark, data_dir):
     week = ["country_code", "week_start"]
     slots = run_sql(CATEGORY_SLOTS, data_dir).to_pandas()
     slots = slots.pivot(index=week, columns="category_id", values="slots").fillna(0)
-    found = pandas_of(queries.country_taste_clusters(spark, data_dir)).set_index(week).loc[slots.index]
+    result = queries.country_taste_clusters(spark, data_dir)
+    found = pandas_of(result).set_index(week).loc[slots.index]
     assert list(found.chart_slots) == list(slots.sum(axis=1))
     assert set(found.cluster) == {0, 1, 2, 3}
 
@@ -208,9 +212,10 @@ def test_topics_split_a_category_by_its_vocabulary(spark):
         for text, category in planted.items()
         for n in range(8)
     ]
-    result = topics.weekly_topics(silver_of(spark, *videos, seen("plain", 1, title="the")), topics=4)
-    described = [(" ".join(sorted(text.split())), category, 8) for text, category in planted.items()]
-    assert rows(result, "top_terms", "main_category_id", "videos") == [(None, None, 1), *sorted(described)]
+    silver = silver_of(spark, *videos, seen("plain", 1, title="the"))
+    found = rows(topics.weekly_topics(silver, topics=4), "top_terms", "main_category_id", "videos")
+    described = [(" ".join(sorted(text.split())), planted[text], 8) for text in planted]
+    assert found == [(None, None, 1), *sorted(described)]
 
 
 def test_topic_shares_cover_every_chart_slot(spark, data_dir):

@@ -1,14 +1,21 @@
-"""Every query that SQL can state returns exactly what its statement does."""
+"""Every query that SQL can state returns exactly what its statement does.
+
+None gets there by a cross join or by Python code that runs row by row.
+"""
+
+import re
 
 import pytest
 
 from chartlake.registry import all_queries
 from chartlake.statements import statement_of
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, plan_of, run_sql
 
 STATED = [query for query in all_queries().values() if statement_of(query)]
 
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, query):
-    assert_same(query(spark, data_dir), run_sql(statement_of(query), data_dir))
+    result = query(spark, data_dir)
+    assert_same(result, run_sql(statement_of(query), data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
