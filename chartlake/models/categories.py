@@ -27,8 +27,8 @@ class CategoryModel(SnapshotTable):
         super().__init__(spark, location, _VOTES)
 
     def train(self, videos: DataFrame) -> None:
-        """Learn from videos with `words` and a `category_id`, and store the model."""
-        markers = marker_words(videos.select("category_id", F.explode("words").alias("word")))
+        """Learn from the `first_texts` of videos that have a category, and store the model."""
+        markers = marker_words(videos)
         # Cubing lets one telling word outvote several doubtful ones.
         votes = markers.select("word", "category_id", F.ceil(1000 * F.col("strength") ** 3))
         commonest = videos.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")

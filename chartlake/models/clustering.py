@@ -26,7 +26,8 @@ def with_clusters(
         return points.withColumn("cluster", F.lit(0))
     tasks = math.ceil(count / _POINTS_PER_TASK)
     ordered = points.repartition(tasks, *key).sortWithinPartitions(*key).select("features")
-    learners = [learner.copy().setSeed(seed) for seed in range(attempts)]
+    # The block solver fails when there are too few points to draw all starting centres.
+    learners = [learner.copy().setSolver("row").setSeed(seed) for seed in range(attempts)]
     models = concurrently(points.sparkSession, [partial(each.fit, ordered) for each in learners])
     # Attempts that found the same clusters may differ in the last digits of their cost.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))

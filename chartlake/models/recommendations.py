@@ -9,7 +9,7 @@ from chartlake.analytics.base import DAY, channel_rows
 from chartlake.analytics.countries import closest_countries
 from chartlake.operators.keys import number_rows
 from chartlake.operators.ranking import top_per_group
-from chartlake.scratch import materialize
+from chartlake.scratch import materialize, materialize_as_table
 
 _NEIGHBOURS = 10
 
@@ -29,8 +29,8 @@ def recommend_channels(history: DataFrame, limit: int = 10) -> DataFrame:
     # Rounded to whole millionths, so that sums and ties do not depend on the order of adding.
     evidence = F.ceil(1e6 * F.col("similarity") ** 2 * F.log1p("videos"))
     from_neighbours = (
-        closest_countries(rows, _NEIGHBOURS)
-        .join(known.withColumnRenamed("country_code", "other_country"), "other_country")
+        known.withColumnRenamed("country_code", "other_country")
+        .join(materialize_as_table(closest_countries(rows, _NEIGHBOURS)), "other_country")
         .select(*_PAIR, evidence.alias("evidence"))
     )
 

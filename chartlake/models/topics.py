@@ -50,11 +50,11 @@ def video_topics(silver: DataFrame, topics: int) -> DataFrame:
     only to tell such words from filler; the topics come from which of them occur together.
     """
     videos = materialize(first_texts(silver))
-    uses = videos.withColumn("word", F.explode("words"))
-    by_channel = uses.where(all_present("category_id")).select("channel_id", "category_id", "word")
-    topical = marker_words(by_channel.distinct()).where(F.col("uses") >= _MIN_CHANNELS)
+    markers = marker_words(videos.where(all_present("category_id")))
+    topical = markers.where(F.col("channels") >= _MIN_CHANNELS).select("word")
     texts = (
-        uses.join(materialize_as_table(topical.select("word")), "word", "left_semi")
+        videos.withColumn("word", F.explode("words"))
+        .join(materialize_as_table(topical), "word", "left_semi")
         .groupBy("video_id", "category_id")
         .agg(F.collect_list("word").alias("words"))
     )

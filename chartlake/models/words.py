@@ -23,13 +23,21 @@ def first_texts(silver: DataFrame) -> DataFrame:
     return first.select("video_id", DAY, "channel_id", "category_id", distinct_words)
 
 
-def marker_words(uses: DataFrame) -> DataFrame:
-    """The words that gather in a category, from one row per use of a `word` in a `category_id`.
+def marker_words(videos: DataFrame) -> DataFrame:
+    """The words that gather in a category, from the `first_texts` of videos that have one.
 
-    Gives `word`, `category_id`, its `uses` there and its `strength`, from 0.3 to 1. A word can mark
-    three categories at most. Filler words mark none, in any language, so no stop list is needed.
+    Gives `word`, `category_id`, its `strength`, from 0.3 to 1, and how many `channels` use it there
+    at least. A word can mark three categories at most. Filler words mark none, in any language, so
+    no stop list is needed.
     """
-    counts = materialize(uses.groupBy("word", "category_id").agg(F.count("*").alias("uses")))
+    # Each channel sets one of 64 bits, which tells few from many without a distinct count.
+    channel_bit = F.expr("shiftleft(1L, hash(channel_id) & 63)")
+    counts = materialize(
+        videos.select("category_id", "words", channel_bit.alias("channel_bit"))
+        .withColumn("word", F.explode("words"))
+        .groupBy("word", "category_id")
+        .agg(F.count("*").alias("uses"), F.bit_count(F.bit_or("channel_bit")).alias("channels"))
+    )
     chances = (
         counts.groupBy("category_id")
         .agg(F.sum("uses").alias("category_uses"))
@@ -41,5 +49,5 @@ def marker_words(uses: DataFrame) -> DataFrame:
         .withColumn("word_uses", F.sum("uses").over(Window.partitionBy("word")))
         .withColumn("strength", beyond_chance / (F.col("word_uses") + _DOUBT))
         .where(F.col("strength") >= _MIN_STRENGTH)
-        .select("word", "category_id", "uses", "strength")
+        .select("word", "category_id", "strength", "channels")
     )

@@ -87,7 +87,7 @@ class History:
             start = F.when(is_debut, F.lit(opening_date)).otherwise(F.col("valid_from"))
             opened = opened.withColumn("valid_from", start)
         order = [F.desc("had_current"), self.entity, "valid_from"]
-        opened = with_next_keys(opened, stored, self.key, order)
+        opened = with_next_keys(materialize(opened), stored, self.key, order)
 
         closings = opened.where("_is_first AND had_current").select(
             self.entity, F.date_sub("valid_from", 1).alias("_last_day")

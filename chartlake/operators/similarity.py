@@ -51,11 +51,13 @@ def similarity_groups(
         "owner", F.struct("size", "fingerprint", loner).alias("content")
     )
     sets = materialize_as_table(
-        owners.groupBy("content").agg(F.min("owner").alias("node"), F.count("*").alias("copies"))
+        owners.groupBy("content")
+        .agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
-    distinct_sets = chunks.join(sets.select(F.col("node").alias("owner")), "owner", "left_semi")
-    pairs = materialize_as_table(_confirmed(_proposed(distinct_sets, overlap), chunks, overlap))
+    nodes = chunks.join(sets.select("owner", "node"), "owner")
+    pairs = materialize_as_table(_confirmed(_proposed(nodes, overlap), nodes, overlap))
     neighbours = (
         pairs.union(pairs.select("b", "a"))
         .join(sets.select(F.col("node").alias("b"), "copies"), "b")
@@ -68,10 +70,10 @@ def similarity_groups(
         .withColumn("component", F.coalesce("component", "node"))
     )
     groups = placed.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.sum("copies").alias("group_size")
+        F.min("owner").alias("group_id"), F.sum("copies").alias("group_size")
     )
     links = F.coalesce("neighbours", F.lit(0)) + F.col("copies") - 1
-    return owners.join(join_totals(placed, groups, "component"), "content").select(
+    return owners.join(join_totals(placed.drop("owner"), groups, "component"), "content").select(
         "owner", "group_id", "group_size", links.alias("links")
     )
 
@@ -103,7 +105,7 @@ def _chunks(members: DataFrame, element: Sequence[str], chunk_size: int) -> Data
 
 
 def _proposed(chunks: DataFrame, overlap: Overlap) -> DataFrame:
-    """Pairs of owners `a`, `b` and their `total` size. All similar pairs are among them.
+    """Pairs of nodes `a`, `b` and their `total` size. All similar pairs are among them.
 
     This is prefix filtering (Xiao et al., 2008). Two sets are proposed only at an element from
     which on both still have enough elements to be similar, so the most common propose nothing.
@@ -115,7 +117,7 @@ def _proposed(chunks: DataFrame, overlap: Overlap) -> DataFrame:
 
     def prefixes(side: str, smallest_partner: Column) -> DataFrame:
         usable = elements.where(overlap.is_reached(remaining, size + smallest_partner))
-        described = usable.select("chunk", "offset", "owner", size, remaining)
+        described = usable.select("chunk", "offset", "node", size, remaining)
         return described.toDF("chunk", "offset", side, f"{side}_size", f"{side}_remaining")
 
     total = F.col("a_size") + F.col("b_size")
@@ -132,7 +134,7 @@ def _proposed(chunks: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _confirmed(proposed: DataFrame, chunks: DataFrame, overlap: Overlap) -> DataFrame:
     """The proposed pairs that are similar, by an exact count of their shared elements."""
-    listed = chunks.select("owner", "chunk", "offsets")
+    listed = chunks.select("node", "chunk", "offsets")
     return (
         proposed.join(listed.toDF("a", "chunk", "a_offsets"), "a")
         .join(listed.toDF("b", "chunk", "b_offsets"), ["b", "chunk"])

@@ -19,12 +19,12 @@ _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chartlake-"))
     return context.getCheckpointDir()

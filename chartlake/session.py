@@ -55,7 +55,8 @@ def ship_kernels() -> None:
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once. All finish before the first error is raised."""
-    inheriting = inheritable_thread_target(spark)
+    # Each thread needs its own copy of Spark's local properties, and so its own decorator.
+    inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inheriting(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]

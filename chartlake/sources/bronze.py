@@ -12,6 +12,7 @@ from chartlake import schemas
 from chartlake.frames import empty_frame
 from chartlake.functions.json_text import with_json_object
 from chartlake.functions.text import or_empty
+from chartlake.sources import files
 from chartlake.sources.charts import ChartTable, Layout
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -37,6 +38,10 @@ class BronzeTable(ChartTable):
         super().__init__(spark, location, schemas.BRONZE, schemas.BRONZE_FOLDER, layout)
         self.options = _KEEP_NULLS | (_FILE_PER_DOCUMENT if layout is Layout.BY_CHART else {})
 
+    def exists(self) -> bool:
+        """Whether any document was ever filed. A run without a good response files none."""
+        return files.any_matching(self.spark, self.location, f"{self.partition_by[0]}=*")
+
     def replace_charts(self, rows: DataFrame, clustered: bool = False) -> int:
         if self.layout is Layout.BY_CHART or not self.exists():
             return super().replace_charts(rows, clustered)

@@ -1,8 +1,9 @@
 """The tables of a lake and where they lie."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
@@ -48,8 +49,9 @@ class GoldStore:
 
     def row_counts(self) -> dict[str, int]:
         """The number of stored rows per table."""
-        tasks = [table.read().count for table in self.tables.values()]
-        return dict(zip(self.tables, concurrently(self.spark, tasks)))
+        named = [table.read().select(F.lit(name)).toDF("of") for name, table in self.tables.items()]
+        counted = reduce(DataFrame.union, named).groupBy("of").count()
+        return dict.fromkeys(self.tables, 0) | dict(counted.collect())
 
     def restore(self, star: Star) -> None:
         """Fill this empty store with the tables of `star`, keys and faults included."""

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.functions.dates import utc_date
 from chartlake.plans.ingest import is_good, with_outcome
 from chartlake.sources.tables import SnapshotTable
-from chartlake.streaming.runner import BatchLog, StreamJob
+from chartlake.streaming.batch_log import BatchLog
+from chartlake.streaming.runner import StreamJob
 
 _OUTCOME = schemas.record(
     country_code=schemas.TEXT,
@@ -35,7 +37,8 @@ class FailureAlertStream(StreamJob):
     input_schema = schemas.CHART_RESPONSES
 
     def __init__(self, spark: SparkSession, location: str, min_failures: int = 2):
-        self.outcomes = BatchLog(spark, f"{location}/outcomes", _OUTCOME)
+        day = utc_date("ingestion_timestamp")
+        self.outcomes = BatchLog(spark, f"{location}/outcomes", _OUTCOME, "country_code", day)
         self.alerts = SnapshotTable(spark, f"{location}/alerts", _ALERT)
         self.min_failures = min_failures
 
@@ -43,8 +46,9 @@ class FailureAlertStream(StreamJob):
         return with_outcome(stream).withColumn("succeeded", is_good()).select(*_OUTCOME.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        latest, logged = self.outcomes.record(batch.distinct(), batch_id, "country_code")
-        spells = failure_spells(logged.distinct()).where(F.col("failures") >= self.min_failures)
+        latest = self.outcomes.record(batch.distinct(), batch_id)
+        outcomes = self.outcomes.about(latest).select(*_OUTCOME.names).distinct()
+        spells = failure_spells(outcomes).where(F.col("failures") >= self.min_failures)
         self.alerts.replace_entities(spells, latest.select("country_code").distinct())
 
 

@@ -1,11 +1,15 @@
 """Channel name history from a stream in which days arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.operators.days import first_date
+from chartlake.operators.intervals import covers
 from chartlake.plans.dimensions import CHANNELS, daily_channel_names, settle_daily_names
 from chartlake.sources.tables import SnapshotTable
-from chartlake.streaming.runner import BatchLog, StreamJob
+from chartlake.streaming.batch_log import BatchLog
+from chartlake.streaming.runner import StreamJob
 
 _DAILY_NAME = schemas.record(
     channel_id=schemas.TEXT,
@@ -21,32 +25,59 @@ _VERSION = schemas.record(
     valid_to=schemas.DATE,
     is_current=schemas.BOOLEAN,
     observed_days=schemas.BIGINT,
+    batch_id=schemas.BIGINT,
 )
 
+_STATE = ("channel_id", "valid_from", "channel_name")
 
-class ChannelNameLog(BatchLog):
-    """Every channel's name per day. Versions alone would not do: they forget unchanged days."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, _DAILY_NAME)
 
-    def update(self, silver: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Log a batch. Return its channels, and their daily names over all batches so far."""
-        channels, logged = self.record(daily_channel_names(silver), batch_id, "channel_id")
-        return channels.select("channel_id").distinct(), settle_daily_names(logged)
+def daily_name_log(spark: SparkSession, location: str) -> BatchLog:
+    """Every channel's name per day. Versions alone would not do: they forget unchanged days."""
+    return BatchLog(spark, location, _DAILY_NAME, "channel_id", F.col("valid_from"))
 
 
 class ChannelHistoryStream(StreamJob):
-    """Keeps the type-2 `history` of channel names. A batch rebuilds the channels that it shows."""
+    """Keeps the type-2 `history` of channel names.
+
+    A batch rebuilds the channels that it shows, from its first date on. Each version has the
+    `batch_id` that last wrote it, which tells which logged days it has counted already.
+    """
 
     input_schema = schemas.silver_columns(
         "channel_id", "channel_name", "ingestion_timestamp", "ingestion_date"
     )
 
     def __init__(self, spark: SparkSession, location: str):
-        self.names = ChannelNameLog(spark, f"{location}/daily_names")
+        self.names = daily_name_log(spark, f"{location}/daily_names")
         self.history = SnapshotTable(spark, f"{location}/history", _VERSION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        channels, names = self.names.update(batch, batch_id)
-        self.history.replace_entities(CHANNELS.versions(names), channels)
+        latest = self.names.record(daily_channel_names(batch), batch_id)
+        since = first_date(latest, "valid_from")
+        if since is None:
+            return
+        channels = latest.select("channel_id").distinct()
+        logged = self.names.about(latest, since)
+        earlier = self.history.read().where(F.col("valid_from") < since)
+        starts = _with_unread_days(earlier.join(channels, "channel_id", "left_semi"), logged)
+        days = settle_daily_names(logged).select(*_STATE, F.lit(0).alias("unread_days"))
+        counted = F.col("observed_days") + F.col("unread_days")
+        versions = CHANNELS.versions(starts.unionByName(days)).withColumn("observed_days", counted)
+        self.history.replace_entities(versions.withColumn("batch_id", F.lit(batch_id)), channels)
+
+
+def _with_unread_days(versions: DataFrame, logged: DataFrame) -> DataFrame:
+    """Each version's first day, and how many more of its days came before those in `logged`."""
+    days = logged.select("channel_id", "valid_from", "batch_id").toDF("of", "day", "logged_by")
+    is_counted = [
+        F.col("of") == F.col("channel_id"),
+        covers("day"),
+        F.col("logged_by") <= F.col("batch_id"),
+    ]
+    unread = F.col("observed_days") - 1 - F.count_distinct("day")
+    return (
+        versions.join(days, is_counted, "left")
+        .groupBy(*_STATE, "observed_days")
+        .agg(unread.alias("unread_days"))
+        .drop("observed_days")
+    )

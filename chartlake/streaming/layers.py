@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators.days import distinct_dates, on_dates
+from chartlake.operators.days import distinct_dates, first_date, on_dates
 from chartlake.plans import ingest
 from chartlake.plans.bronze import document_instant
-from chartlake.plans.dimensions import member_jobs
+from chartlake.plans.dimensions import daily_channel_names, member_jobs, settle_daily_names
 from chartlake.plans.facts import build_facts
 from chartlake.plans.restatement import restate_channels, settle_facts
 from chartlake.plans.silver import observations, survivor_order
@@ -20,7 +20,7 @@ from chartlake.sources.charts import SilverTable
 from chartlake.sources.inputs import read_countries, read_table
 from chartlake.sources.lake import GoldStore
 from chartlake.sources.tables import AppendTable
-from chartlake.streaming.channels import ChannelNameLog
+from chartlake.streaming.channels import daily_name_log
 from chartlake.streaming.runner import StreamJob
 
 
@@ -87,19 +87,19 @@ class GoldStream(StreamJob):
 
     def __init__(self, gold: GoldStore, state_location: str):
         self.gold = gold
-        self.names = ChannelNameLog(gold.spark, state_location)
+        self.names = daily_name_log(gold.spark, state_location)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialize_as_table(batch)
-        since = rows.agg(F.min("ingestion_date")).first()[0]
+        since = first_date(rows, "ingestion_date")
         members = member_jobs(rows, self.gold)
         if since is None:
             concurrently(batch.sparkSession, members)
             return
 
         def channels() -> None:
-            _, names = self.names.update(rows, batch_id)
-            restate_channels(names, since, self.gold)
+            latest = self.names.record(daily_channel_names(rows), batch_id)
+            restate_channels(settle_daily_names(self.names.about(latest, since)), since, self.gold)
 
         concurrently(batch.sparkSession, [channels, *members])
         settle_facts(self.gold, since)

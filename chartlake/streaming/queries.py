@@ -68,7 +68,7 @@ def stream_channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of channel names current although days arrive out of order."""
     job = ChannelHistoryStream(spark, scratch_location(spark, "channel-history"))
     _replay_silver(job, spark, data_dir)
-    return job.history.read()
+    return job.history.read().drop("batch_id")
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
 from chartlake.functions.dates import MICROS_PER_HOUR, micros_between, month_start, utc_date
-from chartlake.operators.days import distinct_dates, since_date
+from chartlake.operators.days import since_date
 from chartlake.sources.tables import PartitionedTable
-from chartlake.streaming.runner import BatchLog, StreamJob
+from chartlake.streaming.batch_log import BatchLog
+from chartlake.streaming.runner import StreamJob
 
 _SESSION = schemas.record(
     video_id=schemas.TEXT,
@@ -26,14 +27,15 @@ class TrendingSessionStream(StreamJob):
     Spark's own session windows either drop late rows or emit every session in every batch. Here a
     batch is reduced to fragments of sessions, and the logged fragments of its videos are merged.
     Sessions are filed by the month of their end, and months that ended too early to be affected by
-    the batch are not rewritten.
+    the batch are neither read nor rewritten.
     """
 
     input_schema = schemas.silver_columns("video_id", "rank", "view_count", "ingestion_timestamp")
 
     def __init__(self, spark: SparkSession, location: str, gap_hours: int = 36):
         filed = StructType([*_SESSION, StructField("month_start", schemas.DATE)])
-        self.fragments = BatchLog(spark, f"{location}/fragments", _SESSION)
+        first_day = utc_date("first_seen")
+        self.fragments = BatchLog(spark, f"{location}/fragments", _SESSION, "video_id", first_day)
         self.sessions = PartitionedTable(spark, f"{location}/sessions", filed, ["month_start"])
         self.gap_micros = gap_hours * MICROS_PER_HOUR
 
@@ -48,7 +50,7 @@ class TrendingSessionStream(StreamJob):
             F.min("rank").alias("best_rank"),
             F.max("view_count").alias("peak_views"),
         )
-        latest, logged = self.fragments.record(self._merged(moments), batch_id, "video_id")
+        latest = self.fragments.record(self._merged(moments), batch_id)
         reach = F.timestamp_micros(F.unix_micros(F.min("first_seen")) - self.gap_micros)
         first_month = latest.agg(month_start(utc_date(reach))).first()[0]
         if first_month is None:
@@ -56,11 +58,12 @@ class TrendingSessionStream(StreamJob):
 
         is_affected = since_date("month_start", first_month)
         stored = self.sessions.read().where(is_affected)
+        # The fragments of these months' sessions go back to the earliest of their starts.
+        starts = dict(stored.groupBy("month_start").agg(utc_date(F.min("first_seen"))).collect())
+        logged = self.fragments.about(latest, since=min([first_month, *starts.values()]))
         merged = self._merged(logged).withColumn("month_start", month_start(utc_date("last_seen")))
         untouched = stored.join(latest.select("video_id"), "video_id", "left_anti")
-        self.sessions.replace_dates(
-            untouched.unionByName(merged.where(is_affected)), distinct_dates(stored, "month_start")
-        )
+        self.sessions.replace_dates(untouched.unionByName(merged.where(is_affected)), starts.keys())
 
     def _merged(self, fragments: DataFrame) -> DataFrame:
         """Join each video's fragments that overlap or lie no more than the gap apart."""

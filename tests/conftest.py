@@ -3,8 +3,11 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from chartlake import schemas
 from chartlake.session import build_session, local_settings
 from chartlake.sources.lake import Lake
 from tests.awkward import write_awkward_tables
@@ -46,6 +49,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in schemas.TABLES.items():
+        pq.write_table(to_arrow_schema(schema).empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(params=["ordinary_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

@@ -116,7 +116,7 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as tuples in a fixed order, nulls first; times are in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_arrow(result)
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return sorted(zip(*values), key=lambda row: [(value is not None, value) for value in row])
 
@@ -131,10 +131,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows. Doubles may differ in their last digits."""
-    found = result.toArrow()
-    expected = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    found, expected = _as_arrow(result), _as_arrow(expected)
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types, (found.schema, expected.schema)
     assert found.num_rows == expected.num_rows, (found.num_rows, expected.num_rows)
@@ -147,6 +146,10 @@ def data_files(location: str) -> set[Path]:
     return {file.relative_to(location) for file in Path(location).rglob("part-*")}
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _is_close(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-10)

@@ -79,6 +79,15 @@ def test_failures_are_quarantined_once_and_stop_nothing(lake):
     ]
 
 
+@pytest.mark.parametrize("layout", Layout)
+def test_a_first_run_without_a_good_response_does_no_harm(spark, tmp_path, layout):
+    lake = Lake(spark, str(tmp_path), layout)
+    assert ingest_into(lake, response("XA", run_at(1), http_status=503)) == 0
+    assert load_stored_bronze(lake) == 0
+    assert ingest_into(lake, response("XA", run_at(2), item("v"))) == 1
+    assert load_stored_bronze(lake) == 1
+
+
 def test_item_with_a_repeated_key_is_still_ingested(lake):
     body = '{"items": [{"id": "v", "x": 1, "x": 2}, {}]}'
     ingest_into(lake, response("XA", run_at(1), body=body))

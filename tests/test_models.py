@@ -205,6 +205,13 @@ def test_taste_clusters_with_fewer_mixes_than_clusters(spark):
     assert tastes.taste_clusters(silver.limit(0)).isEmpty()
 
 
+def test_taste_clusters_of_a_few_dense_mixes(spark, data_root):
+    data_dir, week = str(data_root / "sf0.001"), ("country_code", "week_start")
+    result = queries.country_taste_clusters(spark, data_dir)
+    assert rows(result, *week) == sorted(set(rows(run_sql(CATEGORY_SLOTS, data_dir), *week)))
+    assert pandas_of(result).cluster.between(0, 3).all()
+
+
 def test_topics_split_a_category_by_its_vocabulary(spark):
     planted = {"guitar chord": "7", "عود مقام": "7", "goal keeper": "9", "סל כדור": "9"}
     videos = [

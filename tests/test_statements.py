@@ -4,6 +4,7 @@ None gets there by a cross join or by Python code that runs row by row.
 """
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,11 +12,56 @@ from chartlake.registry import all_queries
 from chartlake.statements import statement_of
 from tests.support import assert_same, plan_of, run_sql
 
-STATED = [query for query in all_queries().values() if statement_of(query)]
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
+NEEDING_DATES = [
+    "daily_run_end_to_end",
+    "daily_run_on_existing_lake",
+    "gold_run_report",
+    "processing_dates_plan",
+    "silver_to_gold_first_load",
+    "silver_to_gold_incremental",
+]
 
-@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_same(result, run_sql(statement_of(query), data_dir))
+CASES = [
+    *[(name, folder) for folder in ("ordinary_dir", "awkward_dir") for name in STATED],
+    *[(name, "empty_dir") for name in STATED if name not in NEEDING_DATES],
+]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The queries of the selected tests, running a few at a time. One alone leaves cores idle."""
+
+    def computed(name: str, data_dir: str):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.parent is request.node]
+    cases = [(case["name"], case.get("folder", "empty_dir")) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): pool.submit(computed, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, folder", CASES)
+def test_query_matches_its_statement(request, runs, name, folder):
+    result, found = runs[name, folder].result()
+    assert_same(found, run_sql(statement_of(QUERIES[name]), request.getfixturevalue(folder)))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize("name", NEEDING_DATES)
+def test_load_refuses_empty_tables(runs, name):
+    assert "no row with an ingestion_date" in str(runs[name, "empty_dir"].exception())
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED, "silver_schema_check"}))
+def test_other_query_finds_nothing_in_empty_tables(runs, name):
+    _, found = runs[name, "empty_dir"].result()
+    assert found.num_rows == 0

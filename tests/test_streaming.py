@@ -10,11 +10,12 @@ from chartlake.registry import all_queries
 from chartlake.sources.inputs import read_silver
 from chartlake.statements import statement_of
 from chartlake.streaming import queries
+from chartlake.streaming.channels import ChannelHistoryStream
 from chartlake.streaming.layers import GoldStream
 from chartlake.streaming.runner import StreamJob
 from chartlake.streaming.sessions import TrendingSessionStream
 from chartlake.streaming.windows import CategoryWindowStream
-from tests.support import assert_same, land, rows, run_at, run_sql, seen
+from tests.support import assert_same, day, land, rows, run_at, run_sql, seen, silver_of
 
 STATED = [
     query
@@ -105,6 +106,24 @@ def test_late_row_joins_two_sessions_across_a_new_month(spark, tmp_path):
     assert rows(job.sessions.read(), *shown) == [(run_at(-1), run_at(2), 3)]
 
 
+def test_session_that_began_months_ago_keeps_its_start(spark, tmp_path):
+    job = TrendingSessionStream(spark, str(tmp_path / "live"))
+    deliver(spark, job, tmp_path, seen("v", -40), *[seen("v", number) for number in range(-5, 40)])
+    deliver(spark, job, tmp_path, seen("v", 40))
+    found = rows(job.sessions.read(), "first_seen", "chart_slots")
+    assert found == [(run_at(-40), 1), (run_at(-5), 46)]
+
+
+def test_history_counts_days_that_it_does_not_read_again(spark, tmp_path):
+    job = ChannelHistoryStream(spark, str(tmp_path / "live"))
+    first = [seen("v", number) for number in (-40, -39, -3, 2, 4, 6)]
+    late = [seen("w", 2), seen("w", 3), seen("w", 5, channel_name="Briefly")]
+    for batch_id, records in [(0, first), (1, late), (1, late)]:
+        job.process(silver_of(spark, *records), batch_id)
+    found = rows(job.history.read(), "valid_from", "channel_name", "observed_days")
+    assert found == [(day(-40), "Name", 6), (day(5), "Briefly", 1), (day(6), "Name", 1)]
+
+
 def test_windows_can_trade_very_late_rows_for_bounded_state(spark, tmp_path):
     job = CategoryWindowStream(spark, str(tmp_path / "live"), max_lateness="2 days")
     deliver(spark, job, tmp_path, seen("v", 30))
