@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from chartlake.analytics.base import DAY, arrivals, video_rows
 from chartlake.functions.dates import week_start
 from chartlake.operators.joins import join_totals
+from chartlake.operators.kernels import gathered, ship_kernels
 from chartlake.operators.pagerank import pagerank
 from chartlake.operators.ranking import top_per_group
 from chartlake.operators.similarity import Overlap, similarity_groups
 from chartlake.operators.tiles import SLICE_WIDTH, meetings, tiles
 from chartlake.scratch import materialize
-from chartlake.session import ship_kernels
 
 # A country follows another if it picks up a video at most this many days later.
 FOLLOW_DAYS = 3
 
 _TOTALS = ("shared_videos", "lead_days", "led", "followed")
 
+_TERMS_AT_ONCE = 4_000_000
+
 
 def locality(silver: DataFrame) -> DataFrame:
     """How much of a country's chart is its own, week by week.
@@ -115,18 +117,19 @@ def _sum_over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         seats = batch["seats"].flatten()
         countries = seats.field("country_code").dictionary_encode()
         codes, days = countries.indices.to_numpy(), seats.field("day").to_numpy()
-        parts = []
-        for left, right in meetings(batch["seats"]):
-            lead = days[right] - days[left]
-            is_close = abs(lead) <= FOLLOW_DAYS
-            columns = [np.ones_like(lead), lead, is_close & (lead > 0), is_close & (lead < 0)]
-            values = [codes[left], codes[right], *np.array(columns, dtype=np.int64)]
-            parts.append(_summed(pa.table(values, ["a", "b", *_TOTALS])))
-        totals = _summed(pa.concat_tables(parts))
-        named = [countries.dictionary.take(totals[end]) for end in "ab"]
-        yield from pa.table([*named, *totals.select(_TOTALS)], totals.column_names).to_batches()
-
-
-def _summed(pairs: pa.Table) -> pa.Table:
-    sums = pairs.group_by(["a", "b"], use_threads=False).aggregate([(n, "sum") for n in _TOTALS])
-    return sums.rename_columns({f"{name}_sum": name for name in _TOTALS}).select(pairs.column_names)
+        terms = (
+            _terms(codes[left], codes[right], days[right] - days[left])
+            for left, right in meetings(batch["seats"])
+        )
+        for pairs in gathered(terms, _TERMS_AT_ONCE):
+            by_pair = pairs.group_by(["a", "b"], use_threads=False)
+            sums = by_pair.aggregate([(name, "sum") for name in _TOTALS])
+            named = {end: countries.dictionary.take(sums[end]) for end in "ab"}
+            totals = {name: sums[f"{name}_sum"] for name in _TOTALS}
+            yield from pa.table(named | totals).to_batches()
+
+
+def _terms(a: np.ndarray, b: np.ndarray, lead: np.ndarray) -> pa.RecordBatch:
+    is_close = abs(lead) <= FOLLOW_DAYS
+    terms = np.array([np.ones_like(lead), lead, is_close & (lead > 0), is_close & (lead < 0)])
+    return pa.record_batch([a, b, *terms], ["a", "b", *_TOTALS])

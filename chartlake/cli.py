@@ -100,8 +100,8 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Turn landed responses into Bronze documents."""
-    documents = daily.load_responses(options.input, _lake(spark, options), options.since)
-    return {"bronze_documents": documents}
+    report = daily.load_responses(options.input, _lake(spark, options), options.since)
+    return dataclasses.asdict(report)
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -118,7 +118,7 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> dict:
     lake = _lake(spark, options)
     if options.table:
         rows = _table(spark, options.table).where(since_date("ingestion_date", options.since))
-        return dataclasses.asdict(load_gold(rows, lake.gold))
+        return dataclasses.asdict(load_gold(rows, lake.gold, may_repeat=True))
     return dataclasses.asdict(daily.load_stored_silver(lake, options.since))
 
 

@@ -1,32 +1,33 @@
-"""Connected components by repeated contraction."""
+"""Connected components by repeated contraction (after Łącki, Mirrokni and Włodarczyk, 2018)."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.kernels import gathered, ship_kernels
 from chartlake.scratch import materialize_as_table
-from chartlake.session import ship_kernels
 
-_EDGES_PER_TASK = 1_000_000
+_EDGES_AT_ONCE = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges `a`-`b` with some node of its `component`.
 
-    While the graph is large, every node merges into the neighbour that comes first in a fresh
-    pseudo-random order. That removes a constant share of the nodes, so even a long chain takes only
-    logarithmically many steps. Once the edges left are counted to be few, a task finishes them.
+    In each step, tasks find the pieces that their own share of the edges connects, and every node
+    merges into the node of its pieces that comes first in a fresh pseudo-random order. That removes
+    at least a constant share of the nodes, so even a long chain takes logarithmically many steps.
+    `edges` is read several times.
     """
     ship_kernels()
+    labels = edges.select("a", "b").toDF("node", "component").limit(0)
     merges = []
-    edges = materialize_as_table(edges.select("a", "b"))
-    while edges.count() > edges_per_task:
-        merges.append(materialize_as_table(_first_neighbours(edges, seed=len(merges))))
+    while not edges.isEmpty():
+        merges.append(materialize_as_table(_merge_targets(edges, seed=len(merges))))
         edges = materialize_as_table(_contracted(edges, merges[-1]))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.groupBy().applyInArrow(_label, f"node {node_type}, component {node_type}")
     for merge in reversed(merges):
         labels = merge.join(labels.withColumnRenamed("node", "into"), "into", "left").select(
             "node", F.coalesce("component", "into").alias("component")
@@ -34,12 +35,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
     return labels
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in "ab"]
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
+    turns = [F.xxhash64(F.lit(seed), end).alias(f"{end}_turn") for end in "ab"]
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
+        edges.hint("rebalance", "a")
+        .select("a", "b", *turns)
+        .mapInArrow(_first_of_pieces, f"node {node_type}, turn bigint, first {node_type}")
         .groupBy("node")
-        .agg(F.min("first")["into"].alias("into"))
+        .agg(F.min_by("first", "turn").alias("into"))
     )
 
 
@@ -51,12 +55,29 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return merged.where(F.col("a") != F.col("b")).distinct()
 
 
-def _label(edges: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    roots = np.arange(len(ends.dictionary))
+def _first_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of some edges, the node with the smallest turn that they connect it to."""
+    for edges in gathered(batches, _EDGES_AT_ONCE):
+        ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks])
+        turns = np.concatenate([edges["a_turn"], edges["b_turn"]])
+        in_turn = np.argsort(turns)
+        # Nodes are numbered as they first appear here, so a smaller number is an earlier turn.
+        nodes = ends.take(in_turn).dictionary_encode()
+        numbers = np.empty(len(ends), np.int64)
+        numbers[in_turn] = nodes.indices
+        node_turns = np.empty(len(nodes.dictionary), np.int64)
+        node_turns[numbers] = turns
+
+        first = _smallest_connected(*np.split(numbers, 2), len(node_turns))
+        columns = [nodes.dictionary, node_turns[first], nodes.dictionary.take(first)]
+        yield pa.record_batch(columns, ["node", "turn", "first"])
+
+
+def _smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` numbered nodes, the smallest number that edges `a`-`b` connect it to."""
+    roots = np.arange(count)
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(roots)})
+    return roots

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import join_totals
+from chartlake.operators.kernels import ship_kernels
 from chartlake.scratch import materialize_as_table
-from chartlake.session import ship_kernels
 
 _ROWS_PER_BLOCK = 4_000_000
 

@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.operators.kernels import ship_kernels
 from chartlake.operators.keys import number_rows
 from chartlake.operators.tiles import SLICE_WIDTH, meetings, tiles
 from chartlake.scratch import materialize
-from chartlake.session import ship_kernels
 
 _TILES_PER_PACK = 512
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.days import since_date
 from chartlake.plans.facts import quarantine_rejected
 from chartlake.plans.gold import GoldReport, load_gold
-from chartlake.plans.ingest import ingest
+from chartlake.plans.ingest import IngestReport, ingest
 from chartlake.plans.silver import load_silver_from_files
 from chartlake.scratch import materialize_as_table, workspace
 from chartlake.session import concurrently
@@ -44,7 +44,7 @@ class StageError(RuntimeError):
 class DailyReport:
     """How much each layer received."""
 
-    bronze_documents: int
+    bronze: IngestReport
     silver_rows: int
     gold: GoldReport
 
@@ -58,7 +58,7 @@ def run_daily(
     that fails; running again finishes the work.
     """
     with _stage("bronze"):
-        documents = load_responses(input_dir, lake, since)
+        bronze = load_responses(input_dir, lake, since)
         catalog.create_database(lake.spark, database, lake.root)
         catalog.publish(lake.bronze, database, "bronze_charts")
 
@@ -73,13 +73,13 @@ def run_daily(
             lake.spark, [partial(catalog.publish, table, database, name) for name, table in named]
         )
 
-    report = DailyReport(documents, rows, gold)
+    report = DailyReport(bronze, rows, gold)
     log.info("Daily run finished: %s", report)
     return report
 
 
-def load_responses(input_dir: str, lake: Lake, since: datetime.date | None = None) -> int:
-    """Ingest the responses in `input_dir` into the lake's Bronze; count the documents written."""
+def load_responses(input_dir: str, lake: Lake, since: datetime.date | None = None) -> IngestReport:
+    """Ingest the responses in `input_dir` into the lake's Bronze."""
     responses = read_table(lake.spark, input_dir, "chart_responses")
     if since is not None:
         midnight = datetime.datetime.combine(since, datetime.time(), datetime.timezone.utc)

@@ -1,6 +1,6 @@
 """The chart fact: one row per day, video and country, keyed by the stored dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -33,6 +33,11 @@ def build_facts(silver: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def latest_fact_first() -> list[Column]:
+    """Which of several facts for one day, video and country is kept: as in Silver."""
+    return [F.desc("ingestion_timestamp"), *map(F.asc_nulls_last, ["rank", *schemas.FACT.names])]
+
+
 def with_channel_key(rows: DataFrame, dim_channel: DataFrame, how: str = "inner") -> DataFrame:
     """Add the key of the version that each row's channel had on its `ingestion_date`."""
     versions = dim_channel.select("channel_key", "channel_id", "valid_from", "valid_to")

@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chartlake import schemas
+from chartlake.operators.ranking import first_per_group
 from chartlake.operators.validation import conform
 from chartlake.plans.dimensions import member_jobs, merge_channels
-from chartlake.plans.facts import build_facts
+from chartlake.plans.facts import build_facts, latest_fact_first
 from chartlake.scratch import workspace
 from chartlake.session import concurrently
 from chartlake.sources.lake import GoldStore
@@ -50,7 +51,7 @@ class SilverBatch:
 
 @dataclass(frozen=True)
 class GoldReport:
-    """What a load did. `dropped_rows` are Silver rows that did not match every dimension."""
+    """What a load did. `dropped_rows` are the Silver rows that gave no fact."""
 
     silver_rows: int
     facts_written: int
@@ -63,16 +64,21 @@ class GoldReport:
         return cls(batch.size, facts_written, batch.size - facts_written, gold.row_counts())
 
 
-def load_gold(silver: DataFrame, gold: GoldStore, backdate_channels: bool = True) -> GoldReport:
+def load_gold(
+    silver: DataFrame, gold: GoldStore, backdate_channels: bool = True, may_repeat: bool = False
+) -> GoldReport:
     """Load `silver` into `gold`, which may be empty. Nothing is written if a check fails.
 
     Renames count only if they are later than a channel's current version. Load days that arrive
     after later ones with `restatement.backfill_days`.
+
+    The Silver job leaves one row per video and chart. For a table of other origin pass
+    `may_repeat`, which spends one more shuffle on keeping the facts unique.
     """
     batch = SilverBatch.checked(silver)
     gold.verify()
     load_dimensions(batch, gold, backdate_channels)
-    report = GoldReport.after(batch, load_facts(batch, gold), gold)
+    report = GoldReport.after(batch, load_facts(batch, gold, may_repeat), gold)
     log.info("Loaded %d dates into Gold: %s", len(batch.dates), report)
     return report
 
@@ -87,7 +93,10 @@ def load_dimensions(batch: SilverBatch, gold: GoldStore, backdate_channels: bool
     concurrently(gold.spark, [channels, *member_jobs(batch.rows, gold)])
 
 
-def load_facts(batch: SilverBatch, gold: GoldStore) -> int:
+def load_facts(batch: SilverBatch, gold: GoldStore, may_repeat: bool = False) -> int:
     """Replace the facts of the batch's dates and return their number. Other dates are not read."""
     with workspace(gold.spark):
-        return gold.fact.replace_dates(build_facts(batch.rows, gold.star), batch.dates)
+        facts = build_facts(batch.rows, gold.star)
+        if may_repeat:
+            facts = first_per_group(facts, schemas.FACT_KEY, latest_fact_first())
+        return gold.fact.replace_dates(facts, batch.dates)

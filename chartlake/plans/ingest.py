@@ -5,6 +5,7 @@ and regrouped.
 """
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,29 +33,37 @@ GOOD_STATUSES = ("ok", "empty")
 _BODY_OUTLINE = schemas.record(items=ArrayType(schemas.record(id=schemas.TEXT)))
 
 
+@dataclass(frozen=True)
+class IngestReport:
+    """The Bronze documents written, and the failed responses that were new to the quarantine."""
+
+    documents: int
+    quarantined: int
+
+
 def ingest(
     responses: DataFrame,
     category_responses: DataFrame,
     countries: DataFrame,
     bronze: BronzeTable,
     quarantine: AppendTable,
-) -> int:
-    """Store the documents of the good responses and return their number.
+) -> IngestReport:
+    """Store the documents of the good responses.
 
     Failed responses go to `quarantine` with their reason and hold up nothing. Only the documents of
     the delivered countries and dates are replaced, so the job can be run again at any time.
     """
     classified = classify(responses, countries)
     documents = assemble_documents(latest_good(classified), category_responses)
-    stored, _ = concurrently(
+    counts = concurrently(
         responses.sparkSession,
         [
             lambda: bronze.replace_charts(documents, clustered=True),
             lambda: quarantine_failures(classified, quarantine),
         ],
     )
-    log.info("Wrote %d Bronze documents to %s", stored, bronze.location)
-    return stored
+    log.info("Wrote %d Bronze documents and quarantined %d responses", *counts)
+    return IngestReport(*counts)
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
@@ -96,9 +105,9 @@ def is_good() -> Column:
     return F.col("status").isin(*GOOD_STATUSES)
 
 
-def quarantine_failures(classified: DataFrame, quarantine: AppendTable) -> None:
-    """Keep each failed or unlisted response once, with its raw body and its status."""
-    quarantine.append_missing(classified.where(~is_good()), schemas.RESPONSE_KEY)
+def quarantine_failures(classified: DataFrame, quarantine: AppendTable) -> int:
+    """Keep each failed or unlisted response once, with its raw body and status; count the new."""
+    return quarantine.append_missing(classified.where(~is_good()), schemas.RESPONSE_KEY)
 
 
 def latest_good(classified: DataFrame) -> DataFrame:

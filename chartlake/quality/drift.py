@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.dates import utc_date
+from chartlake.operators.kernels import ship_kernels
 from chartlake.plans.ingest import is_good, with_outcome
-from chartlake.session import ship_kernels
 
 _JSON_TYPES = {
     dict: "object",

@@ -1,12 +1,11 @@
 """Sessions, and running independent Spark jobs side by side."""
 
-import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import SparkConf, cloudpickle, inheritable_thread_target
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -48,11 +47,6 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     }
 
 
-def ship_kernels() -> None:
-    """Let executors run this package's few Python kernels without having the package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
-
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once. All finish before the first error is raised."""
     # Each thread needs its own copy of Spark's local properties, and so its own decorator.

@@ -69,10 +69,13 @@ class AppendTable(FolderTable):
         """Add `rows`."""
         rows.select(*self.schema.names).write.mode("append").parquet(self.location)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add one row for each key that the table lacks; repeating the call adds nothing."""
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
+        """Add one row for each key that the table lacks, and count them."""
         once = first_per_group(rows, key, key)
-        self.append(join_null_safe(once, self.read().select(*key), key, "left_anti"))
+        missing = join_null_safe(once, self.read().select(*key), key, "left_anti")
+        added = Observation()
+        self.append(missing.observe(added, F.count("*").alias("rows")))
+        return added.get["rows"]
 
 
 class SnapshotTable(FolderTable):

@@ -10,7 +10,7 @@ from chartlake.operators.days import distinct_dates, first_date, on_dates
 from chartlake.plans import ingest
 from chartlake.plans.bronze import document_instant
 from chartlake.plans.dimensions import daily_channel_names, member_jobs, settle_daily_names
-from chartlake.plans.facts import build_facts
+from chartlake.plans.facts import build_facts, latest_fact_first
 from chartlake.plans.restatement import restate_channels, settle_facts
 from chartlake.plans.silver import observations, survivor_order
 from chartlake.scratch import materialize, materialize_as_table
@@ -104,5 +104,4 @@ class GoldStream(StreamJob):
         concurrently(batch.sparkSession, [channels, *members])
         settle_facts(self.gold, since)
         facts = materialize(build_facts(rows, self.gold.star))
-        latest_first = [F.desc("ingestion_timestamp"), "rank", *schemas.FACT.names]
-        self.gold.fact.upsert(facts, schemas.FACT_KEY, latest_first)
+        self.gold.fact.upsert(facts, schemas.FACT_KEY, latest_fact_first())

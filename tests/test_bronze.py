@@ -29,7 +29,7 @@ def ingest_into(lake: Lake, *responses: dict) -> int:
         frame(spark, schemas.COUNTRIES, [("XA", "Land"), ("XB", "Shore")]),
         lake.bronze,
         lake.failed_responses,
-    )
+    ).documents
 
 
 def original_items(documents) -> list[dict]:

@@ -37,13 +37,13 @@ def test_two_daily_runs(spark, run, landed, tmp_path, layout):
     root, database = tmp_path / "lake", unused_database_name()
     daily = ["daily", "--input", landed, "--lake", root, "--database", database]
     first = run(*daily, "--layout", layout)
-    assert (first["bronze_documents"], first["silver_rows"]) == (1, 2)
+    assert (first["bronze"], first["silver_rows"]) == ({"documents": 1, "quarantined": 1}, 2)
     assert (first["gold"]["facts_written"], first["gold"]["dropped_rows"]) == (1, 1)
     before = data_files(root)
 
     land(spark, landed, "chart_responses", response("EG", run_at(2), item("v", channelTitle="New")))
     second = run(*daily, "--since", day(2))
-    assert (second["bronze_documents"], second["silver_rows"]) == (1, 1)
+    assert (second["bronze"], second["silver_rows"]) == ({"documents": 1, "quarantined": 0}, 1)
     assert before < data_files(root)
 
     assert spark.table(f"{database}.bronze_charts").count() == 2
@@ -69,7 +69,7 @@ def test_daily_run_stops_at_the_first_failing_stage(run, landed, tmp_path):
 
 def test_stages_one_by_one_then_upkeep_and_exports(spark, run, landed, tmp_path):
     lake = ["--lake", tmp_path / "lake"]
-    assert run("ingest", "--input", landed, *lake)["bronze_documents"] == 1
+    assert run("ingest", "--input", landed, *lake)["documents"] == 1
     assert run("silver", *lake)["silver_rows"] == 2
     assert run("gold", *lake)["facts_written"] == 1
     assert run("backfill", *lake, "--dates", day(1))["facts_written"] == 1

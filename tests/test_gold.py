@@ -15,7 +15,7 @@ from chartlake.quality.gold import dates_plan, integrity_audit
 from chartlake.scratch import materialize_as_table
 from chartlake.sources.inputs import read_silver
 from chartlake.sources.lake import GoldStore
-from tests.support import assert_same, data_files, day, frame, rows, seen, silver_of
+from tests.support import assert_same, data_files, day, frame, rows, run_at, seen, silver_of
 
 
 def contents(gold: GoldStore) -> dict[str, list[tuple]]:
@@ -77,6 +77,13 @@ def test_load_reports_its_rows_and_a_second_one_changes_nothing(spark, lake):
     assert contents(lake.gold) == before
 
 
+def test_repeated_silver_rows_give_one_fact(spark, lake):
+    rerun = seen("v", 1, rank=9, ingestion_timestamp=run_at(1, hour=18))
+    report = load_gold(silver_of(spark, seen("v", 1), rerun, rerun), lake.gold, may_repeat=True)
+    assert (report.facts_written, report.dropped_rows) == (1, 2)
+    assert rows(lake.gold.fact.read(), "rank") == [(9,)]
+
+
 def test_plain_tables_with_32_bit_keys_are_carried_on(spark, lake):
     columns = schemas.DIM_CHANNEL.toDDL().replace("BIGINT", "INT")
     channels = frame(spark, columns, [(7, "c", "Name", day(-5), None, True)])

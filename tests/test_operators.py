@@ -90,10 +90,11 @@ def test_faulty_intervals(spark):
     assert dict(rows(counted)) == Counter(entity for entity, _, _ in pairs)
 
 
-@pytest.mark.parametrize("edges_per_task", [10, 1000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, edges_per_task):
+@pytest.mark.parametrize("partitioning", [MANY_PARTITIONS, {}])
+def test_components_of_a_chain_a_star_and_a_pair(spark, partitioning):
     edges = [*[(n, n + 1) for n in range(60)], *[(100, n) for n in range(101, 140)], (200, 201)]
-    labels = connected_components(frame(spark, "a int, b int", edges), edges_per_task)
+    with settings(spark, partitioning):
+        labels = connected_components(frame(spark, "a int, b int", edges))
     found = defaultdict(set)
     for node, component in rows(labels):
         found[component].add(node)
