@@ -11,6 +11,7 @@ from chartlake.operators.keys import number_rows
 from chartlake.operators.ranking import top_per_group
 from chartlake.scratch import materialize, materialize_as_table
 
+# This is a nearest-neighbour model: so many countries, found exactly, speak for each country.
 _NEIGHBOURS = 10
 
 _PAIR = ["country_code", "channel_id"]

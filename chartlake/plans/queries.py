@@ -2,6 +2,7 @@
 
 The folder is only read. Each function runs its job in a new lake in the session's shared folder,
 starting from copies of the stored tables that the job needs, and returns what the job stored.
+Single stages file Bronze and Silver by chart; daily runs file them by day, as a large lake would.
 """
 
 from collections.abc import Callable

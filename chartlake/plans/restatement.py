@@ -62,17 +62,16 @@ def restate_channels(names: DataFrame, since: datetime.date, gold: GoldStore) ->
 def settle_facts(gold: GoldStore, since: datetime.date | None = None) -> None:
     """Follow a change of history from `since` on: re-point facts, then remove retired versions.
 
-    A retired version stays if a fact still needs it because no other version covers its date.
+    A retired version stays if a fact of any date still points at it, as after a faulty load.
     """
     channels = gold.dim_channel.read()
     retired = channels.where(is_reversed())
-    oldest = retired.orderBy("valid_from").first()
-    if oldest and since:
-        since = min(since, oldest.valid_from)
-    repoint_facts(gold, since)
-    if oldest:
-        facts = gold.fact.read().where(since_date("ingestion_date", since))
-        needed = retired.join(facts.select("channel_key").distinct(), "channel_key", "left_semi")
+    first_start, first_key = retired.agg(F.min("valid_from"), F.min("channel_key")).first()
+    repoint_facts(gold, min(since, first_start) if since and first_start else since)
+    if first_key is not None:
+        # Keys grow with time, so this lets Parquet skip the files that are older than the versions.
+        used = gold.fact.read().where(F.col("channel_key") >= first_key).select("channel_key")
+        needed = retired.join(used.distinct(), "channel_key", "left_semi")
         gold.dim_channel.replace(channels.where(~is_reversed()).unionByName(needed))
 
 

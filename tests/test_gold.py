@@ -148,6 +148,15 @@ def test_late_day_can_split_a_version(spark, lake):
     assert_sound(lake.gold)
 
 
+def test_retired_version_stays_while_a_much_older_fact_needs_it(spark, lake):
+    reversed_versions = [(key, "c", "Faulty", day(5), day(4), False) for key in (1, 2)]
+    lake.gold.dim_channel.replace(frame(spark, schemas.DIM_CHANNEL, reversed_versions))
+    fact = {"channel_key": 2, "ingestion_date": day(1)}
+    lake.gold.fact.replace_partitions(frame(spark, schemas.FACT, [fact]))
+    restatement.settle_facts(lake.gold, since=day(9))
+    assert rows(lake.gold.dim_channel.read(), "channel_key") == [(2,)]
+
+
 def test_repair_moves_facts_off_the_versions_that_it_drops(spark, lake):
     load_gold(under_names(spark, "Name", "Name"), lake.gold)
     dimension = lake.gold.dim_channel
