@@ -41,11 +41,9 @@ def top_channels(star: Star, limit: int = 10) -> DataFrame:
 def category_mix(star: Star) -> DataFrame:
     """Each category's share of a country's chart per week, beside its share the week before."""
     keys = ("country_code", "week_start", "category_id", "category_name")
-    weekly = (
-        star.facts("country_code", "category_id", "category_name")
-        .withColumn("week_start", week_start(DAY))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("chart_slots"))
+    counted = star.facts().groupBy("country_key", week_start(DAY), "category_key").count()
+    weekly = star.look_up(counted, "country_code", "category_id", "category_name").select(
+        *keys, F.col("count").alias("chart_slots")
     )
 
     def slots(days_back: int, *within: str) -> Column:
@@ -170,10 +168,11 @@ def concentration(star: Star) -> DataFrame:
     than the square root of 2n tiers, so the running total stays short in any country.
     """
     month = ("country_code", "month_start")
+    per_version = star.facts().groupBy("country_key", month_start(DAY), "channel_key").count()
     tiers = (
-        star.facts("country_code", "channel_id")
-        .groupBy("country_code", month_start(DAY), "channel_id")
-        .agg(F.count("*").alias("slots"))
+        star.look_up(per_version, "country_code", "channel_id")
+        .groupBy(*month, "channel_id")
+        .agg(F.sum("count").alias("slots"))
         .groupBy(*month, "slots")
         .agg(F.count("*").alias("members"))
     )

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from chartlake.sources import files
 from chartlake.sources.tables import FolderTable, SnapshotTable
 
 
@@ -16,7 +17,7 @@ def publish(table: FolderTable, database: str, name: str) -> str:
     """
     spark = table.spark
     full_name = f"{_quoted(database)}.{_quoted(name)}"
-    location = _literal(table.data_location())
+    location = _location(spark, table.data_location())
     clauses = [f"({table.schema.toDDL()})", f"USING {table.file_format}", f"LOCATION {location}"]
     if table.options:
         options = ", ".join(f"{key} {_literal(value)}" for key, value in table.options.items())
@@ -35,7 +36,8 @@ def publish(table: FolderTable, database: str, name: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create `database` at `location` unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(location)}")
+    place = _location(spark, location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {place}")
 
 
 def unused_database_name() -> str:
@@ -43,6 +45,11 @@ def unused_database_name() -> str:
     return f"trial_{uuid.uuid4().hex}"
 
 
+def _location(spark: SparkSession, location: str) -> str:
+    # The catalog would take a relative path to lie in its warehouse.
+    return _literal(files.qualified(spark, location))
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

@@ -26,6 +26,12 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` with its file system and its whole path."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def resolve(spark: SparkSession, location: str):
     """Hadoop's `FileSystem` and `Path` for `location`."""
     path = _hadoop(spark, "Path")(location)

@@ -24,14 +24,18 @@ class Star:
         self.table = table
 
     def facts(self, *attributes: str, how: str = "inner") -> DataFrame:
-        """The fact with the named dimension attributes looked up by key.
+        """The fact with the named dimension attributes; see `look_up`."""
+        return self.look_up(self.table(FACT_TABLE), *attributes, how=how)
+
+    def look_up(self, rows: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+        """Add the named dimension attributes to facts, or to totals that still have their keys.
 
         Only dimensions that hold one of them are joined, the small ones first. An inner join
-        leaves out the facts whose key is dangling; a left join keeps them with nulls.
+        leaves out the rows whose key is dangling; a left join keeps them with nulls.
         """
-        facts = self.table(FACT_TABLE)
+        columns = rows.columns
         for dimension, key in DIMENSION_KEYS.items():
             wanted = [name for name in attributes if name in schemas.TABLES[dimension].names]
             if wanted:
-                facts = facts.join(self.table(dimension).select(key, *wanted), key, how)
-        return facts.select(*schemas.FACT.names, *attributes)
+                rows = rows.join(self.table(dimension).select(key, *wanted), key, how)
+        return rows.select(*columns, *attributes)

@@ -1,5 +1,6 @@
 """Stored tables: what a write replaces, what it leaves, and what a failed write leaves."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -104,6 +105,7 @@ def test_charts_are_replaced_whole_in_either_layout(spark, location, layout):
 
 
 def test_catalog_name_follows_new_partitions_and_snapshots(spark, location, named):
+    location = os.path.relpath(location)
     database = catalog.unused_database_name()
     catalog.create_database(spark, database, location)
     partitioned = PartitionedTable(spark, f"{location}/it's a", SCHEMA, ["day"])
