@@ -31,10 +31,15 @@ class HistoryError(ValueError):
     """A channel has overlapping versions, or not exactly one current version."""
 
 
-def member_jobs(silver: DataFrame, gold: GoldStore) -> list[Callable[[], None]]:
-    """The independent jobs that extend the four insert-only dimensions."""
+def member_jobs(
+    silver: DataFrame, gold: GoldStore, with_texts: DataFrame | None = None
+) -> list[Callable[[], None]]:
+    """The independent jobs that extend the four insert-only dimensions.
+
+    Only videos need titles and descriptions; `silver` may lack them if `with_texts` has them.
+    """
     return [
-        partial(extend_videos, silver, gold.dim_video),
+        partial(extend_videos, silver if with_texts is None else with_texts, gold.dim_video),
         partial(extend_categories, silver, gold.dim_category),
         partial(extend_countries, silver, gold.dim_country),
         partial(extend_dates, silver, gold.dim_date),

@@ -90,9 +90,10 @@ class GoldStream(StreamJob):
         self.names = daily_name_log(gold.spark, state_location)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize_as_table(batch)
+        # Every use of a batch reads all its columns, so most steps use a copy without the texts.
+        rows = materialize_as_table(batch.drop("title", "description"))
         since = first_date(rows, "ingestion_date")
-        members = member_jobs(rows, self.gold)
+        members = member_jobs(rows, self.gold, with_texts=batch)
         if since is None:
             concurrently(batch.sparkSession, members)
             return
