@@ -44,6 +44,8 @@ def pagerank(
     shares = join_totals(edges, outgoing, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
+    if blocks > 1:
+        shares = materialize_as_table(shares)
     is_inside = block_of("source") == block_of("target")
     inside = shares.where(is_inside).select("*", block_of("target")).groupBy("block")
     base = nodes.select("node", F.lit(1.0).alias("score"))

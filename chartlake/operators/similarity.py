@@ -121,7 +121,7 @@ def _proposed(chunks: DataFrame, overlap: Overlap) -> DataFrame:
         return described.toDF("chunk", "offset", side, f"{side}_size", f"{side}_remaining")
 
     total = F.col("a_size") + F.col("b_size")
-    # Spark judges exploded lists by their packed size, so it must be told not to broadcast them.
+    # Spark sizes exploded lists as if still packed, so it must be told not to broadcast them.
     return (
         prefixes("a", size)
         .join(prefixes("b", remaining).hint("merge"), ["chunk", "offset"])

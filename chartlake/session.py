@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     # Packs more of the small files of single charts into one task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These cannot be changed once the session runs.
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,11 +33,14 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "chartlake", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. `settings` win over spark-submit, which wins over the recommendations."""
-    conf = SparkConf()
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = builder.getOrCreate()
+    # What spark-submit has set shows only now.
+    chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:

@@ -86,6 +86,7 @@ class GoldStream(StreamJob):
     input_schema = schemas.SILVER
 
     def __init__(self, gold: GoldStore, state_location: str):
+        gold.verify()
         self.gold = gold
         self.names = daily_name_log(gold.spark, state_location)
 

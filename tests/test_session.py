@@ -1,4 +1,4 @@
-"""The shared scratch folder, and jobs that run side by side."""
+"""Session settings, the shared scratch folder, and jobs that run side by side."""
 
 import threading
 from functools import partial
@@ -12,6 +12,11 @@ from chartlake.session import concurrently
 from tests.support import rows
 
 
+def test_recommendations_fill_in_only_what_was_not_chosen(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_workspace_removes_its_own_tables_and_no_others(spark):
     outside = scratch.materialize_as_table(spark.range(1))
     with scratch.workspace(spark):
