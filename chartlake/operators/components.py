@@ -68,12 +68,12 @@ def _first_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         node_turns = np.empty(len(nodes.dictionary), np.int64)
         node_turns[numbers] = turns
 
-        first = _smallest_connected(*np.split(numbers, 2), len(node_turns))
+        first = smallest_connected(*np.split(numbers, 2), len(node_turns))
         columns = [nodes.dictionary, node_turns[first], nodes.dictionary.take(first)]
         yield pa.record_batch(columns, ["node", "turn", "first"])
 
 
-def _smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For each of `count` numbered nodes, the smallest number that edges `a`-`b` connect it to."""
     roots = np.arange(count)
     while (roots[a] != roots[b]).any():
