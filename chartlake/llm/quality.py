@@ -23,8 +23,9 @@ from chartlake.llm.words import Words, scramble
 from chartlake.operators.kernels import ship_kernels
 
 _CONTEXT_WIDTH, _FORM_WIDTH = 32, 128
-# Both parts, the length of each, and the number of words.
-_TEXT_WIDTH = _CONTEXT_WIDTH + _FORM_WIDTH + 3
+_TEXT_WIDTH = _CONTEXT_WIDTH + _FORM_WIDTH + 4
+# Every mean includes so many zero vectors, so that a text of few words does not look extreme.
+_NEUTRAL_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -87,16 +88,20 @@ def context_vectors(docs: DataFrame, slots: int) -> np.ndarray:
 
 
 def pooled(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """For each text, the mean of its words' vectors, how long that is, and how many they are.
+    """For each text, the mean of its words' vectors, and what a mean cannot show.
 
-    The means are long where a text says the same thing again and again.
+    That is how long the mean is, how alike neighbouring vectors are, and how many there are. The
+    first two are high where a text says the same thing again and again.
     """
     words = Words(texts)
-    form = np.zeros(len(texts) * _FORM_WIDTH)
-    cells = words.owners * _FORM_WIDTH
+    form, cells = np.zeros(len(texts) * _FORM_WIDTH), words.owners * _FORM_WIDTH
+    agreements = np.zeros(len(cells), np.int8)
     for feature in _form_hashes(words):
+        agreements[1:] += feature[1:] == feature[:-1]
         for places, signs in _index_vectors(feature, _FORM_WIDTH):
             form += np.bincount(cells + places, signs, len(form))
+    agreements[words.offsets[:-1][words.counts > 0]] = 0
+    likeness = np.bincount(words.owners, agreements, len(texts))[:, None]
 
     context = np.zeros((len(texts), _CONTEXT_WIDTH))
     slots = _slots(words, len(contexts))
@@ -105,10 +110,11 @@ def pooled(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
         own, counts = np.unique(slots[start:end], return_counts=True)
         context[text] = counts @ contexts[own]
 
-    divisors = words.counts.clip(1)[:, None]
+    divisors = words.counts[:, None] + _NEUTRAL_WORDS
     means = context / divisors, form.reshape(len(texts), -1) / divisors
     lengths = [np.linalg.norm(mean, axis=1) for mean in means]
-    return np.column_stack([*means, *lengths, np.log1p(words.counts) / 10]).astype(np.float32)
+    columns = [*means, *lengths, likeness / divisors, np.log1p(words.counts) / 10]
+    return np.column_stack(columns).astype(np.float32)
 
 
 def _probabilities(contexts: np.ndarray, network: Network, texts: pa.Array) -> pa.Array:
