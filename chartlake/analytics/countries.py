@@ -13,17 +13,14 @@ from chartlake.functions.dates import week_start
 from chartlake.operators.joins import join_totals
 from chartlake.operators.kernels import gathered, ship_kernels
 from chartlake.operators.pagerank import pagerank
-from chartlake.operators.ranking import top_per_group
-from chartlake.operators.similarity import Overlap, similarity_groups
+from chartlake.operators.similarity import Overlap, most_similar, similarity_groups
 from chartlake.operators.tiles import SLICE_WIDTH, meetings, tiles
-from chartlake.scratch import materialize
+from chartlake.scratch import materialize, materialize_as_table
 
 # A country follows another if it picks up a video at most this many days later.
 FOLLOW_DAYS = 3
 
-_TOTALS = ("shared_videos", "lead_days", "led", "followed")
-
-_TERMS_AT_ONCE = 4_000_000
+_PAIRS_AT_ONCE = 4_000_000
 
 
 def locality(silver: DataFrame) -> DataFrame:
@@ -48,43 +45,36 @@ def locality(silver: DataFrame) -> DataFrame:
     )
 
 
-def pair_totals(arrived: DataFrame, width: int = SLICE_WIDTH) -> DataFrame:
-    """For each `country_code` and `other_country` that share videos, totals over those videos.
+def following(arrived: DataFrame, width: int = SLICE_WIDTH) -> DataFrame:
+    """Edges whose `weight` counts the videos that `source` picked up soon after `target`.
 
-    `lead_days` sums how much earlier the country had them. `led` counts those that the other
-    country picked up soon after it, and `followed` the reverse. The sums are taken inside tasks,
-    tile by tile, so a video in many countries gives neither a row per pair nor an overloaded task.
+    The counts are taken inside tasks, tile by tile, so a video in many countries gives neither a
+    row per pair nor an overloaded task.
     """
     ship_kernels()
     dated = arrived.select("video_id", "country_code", F.unix_date("arrival_date").alias("day"))
-    schema = "a string, b string, " + ", ".join(f"{name} bigint" for name in _TOTALS)
-    pairs = (
+    return (
         tiles(dated, ["video_id"], "country_code", width)
         .where(F.size("seats") > 1)
         .select("seats")
-        .mapInArrow(_sum_over_tiles, schema)
-        .groupBy("a", "b")
-        .agg(*[F.sum(name).alias(name) for name in _TOTALS])
+        .mapInArrow(_count_over_tiles, "source string, target string, weight bigint")
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight"))
     )
-    mirrored = ("b", "a", "shared_videos", -F.col("lead_days"), "followed", "led")
-    both_ways = F.stack(F.lit(2), "a", "b", *_TOTALS, *mirrored)
-    return pairs.select(both_ways.alias("country_code", "other_country", *_TOTALS))
 
 
 def closest_countries(silver: DataFrame, limit: int = 5) -> DataFrame:
     """For each country, those whose videos are most like its own, and who charts them first."""
-    arrived = materialize(arrivals(silver).drop("entry_rank"))
-    sizes = arrived.groupBy("country_code").count()
-    shared = F.col("shared_videos")
-    compared = (
-        pair_totals(arrived)
-        .join(sizes.toDF("country_code", "size"), "country_code")
-        .join(sizes.toDF("other_country", "other_size"), "other_country")
-        .withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+    arrived = arrivals(silver).select("country_code", "video_id", F.unix_date("arrival_date"))
+    arrived = materialize_as_table(arrived.toDF("owner", "video_id", "day"))
+    top = materialize_as_table(most_similar(arrived, ["video_id"], limit))
+    return (
+        top.join(arrived.toDF("a", "video_id", "a_day"), "a")
+        .join(arrived.toDF("b", "video_id", "b_day"), ["b", "video_id"])
+        .groupBy("a", "position", "b", "shared", "similarity")
+        .agg(F.avg(F.col("b_day") - F.col("a_day")).alias("mean_lead_days"))
+        .withColumnsRenamed({"a": "country_code", "b": "other_country", "shared": "shared_videos"})
     )
-    top = top_per_group(compared, ["country_code"], [F.desc("similarity"), "other_country"], limit)
-    mean_lead = (F.col("lead_days") / shared).alias("mean_lead_days")
-    return top.select("country_code", "position", "other_country", shared, "similarity", mean_lead)
 
 
 def blocs(silver: DataFrame, threshold: Fraction = Fraction(1, 4)) -> DataFrame:
@@ -97,39 +87,33 @@ def blocs(silver: DataFrame, threshold: Fraction = Fraction(1, 4)) -> DataFrame:
 def influence(silver: DataFrame) -> DataFrame:
     """Score countries as trendsetters: PageRank on edges from each country to those it follows."""
     arrived = materialize(arrivals(silver).drop("entry_rank"))
-    pairs = materialize(pair_totals(arrived).where(F.col("led") + F.col("followed") > 0))
-    countries = arrived.select(F.col("country_code").alias("node")).distinct()
-    edges = pairs.where(F.col("followed") > 0).select("country_code", "other_country", "followed")
-    scores = pagerank(countries, edges.toDF("source", "target", "weight"))
-    totals = pairs.groupBy("country_code").agg(
-        F.sum("led").alias("led"), F.sum("followed").alias("followed")
-    )
-    return (
-        scores.toDF("country_code", "influence")
-        .join(totals, "country_code", "left")
-        .fillna(0, ["led", "followed"])
-        .select("country_code", "led", "followed", "influence")
-    )
+    edges = materialize_as_table(following(arrived))
+    countries = materialize(arrived.select(F.col("country_code").alias("node")).distinct())
+    scores = pagerank(countries, edges).toDF("country_code", "influence")
+    for end, name in [("target", "led"), ("source", "followed")]:
+        totals = edges.groupBy(end).sum("weight").toDF("country_code", name)
+        scores = scores.join(totals, "country_code", "left").fillna(0, name)
+    return scores.select("country_code", "led", "followed", "influence")
 
 
-def _sum_over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seats = batch["seats"].flatten()
         countries = seats.field("country_code").dictionary_encode()
         codes, days = countries.indices.to_numpy(), seats.field("day").to_numpy()
-        terms = (
-            _terms(codes[left], codes[right], days[right] - days[left])
+        follows = (
+            _follows(codes[left], codes[right], days[right] - days[left])
             for left, right in meetings(batch["seats"])
         )
-        for pairs in gathered(terms, _TERMS_AT_ONCE):
-            by_pair = pairs.group_by(["a", "b"], use_threads=False)
-            sums = by_pair.aggregate([(name, "sum") for name in _TOTALS])
-            named = {end: countries.dictionary.take(sums[end]) for end in "ab"}
-            totals = {name: sums[f"{name}_sum"] for name in _TOTALS}
-            yield from pa.table(named | totals).to_batches()
-
-
-def _terms(a: np.ndarray, b: np.ndarray, lead: np.ndarray) -> pa.RecordBatch:
-    is_close = abs(lead) <= FOLLOW_DAYS
-    terms = np.array([np.ones_like(lead), lead, is_close & (lead > 0), is_close & (lead < 0)])
-    return pa.record_batch([a, b, *terms], ["a", "b", *_TOTALS])
+        for pairs in gathered(follows, _PAIRS_AT_ONCE):
+            by_pair = pairs.group_by(pairs.column_names, use_threads=False)
+            counts = by_pair.aggregate([([], "count_all")])
+            named = {end: countries.dictionary.take(counts[end]) for end in pairs.column_names}
+            yield from pa.table(named | {"weight": counts["count_all"]}).to_batches()
+
+
+def _follows(a: np.ndarray, b: np.ndarray, lead: np.ndarray) -> pa.RecordBatch:
+    """Follower and leader of each pair in which one had a video shortly before the other."""
+    is_close = (lead != 0) & (abs(lead) <= FOLLOW_DAYS)
+    ends = np.where(lead > 0, [b, a], [a, b])[:, is_close]
+    return pa.record_batch(list(ends), ["source", "target"])

@@ -1,74 +1,67 @@
-"""Weighted PageRank, solved block by block."""
+"""Weighted PageRank by power iteration, each step a join and an aggregation."""
 
-import math
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.convergence import iterations
 from chartlake.operators.joins import join_totals
-from chartlake.operators.kernels import ship_kernels
 from chartlake.scratch import materialize_as_table
 
-_ROWS_PER_BLOCK = 4_000_000
+_STEPS_PER_TABLE = 8
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    rows_per_block: int = _ROWS_PER_BLOCK,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """The `score` of each `node`, for edges with a `source`, a `target` and a positive `weight`.
 
     Scores add up to 1, and a node without outgoing edges passes its score evenly to all nodes. That
     is the solution of x = 1 + damping * (what flows in along the edges), scaled to a total of 1.
 
-    Nodes are hashed into as many blocks as the size of the graph calls for. In each pass, every
-    block settles the flow along its own edges, and Spark then carries the flow between blocks. The
-    total only grows, and passes stop when it no longer does. Both inputs are read repeatedly.
+    Every few steps, the scores are written to the shared folder. The iteration ends there if the
+    last step moved less than `tolerance` of their total. Otherwise it goes on from the blend of
+    those steps that moves least, which saves most of the steps that plain iteration takes.
     """
-    ship_kernels()
-    blocks = max(1, math.ceil((nodes.count() + edges.count()) / rows_per_block))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks)).alias("block")
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = damping * F.col("weight") / F.col("outgoing")
+    shares = join_totals(edges, outgoing, "source").select("source", "target", share)
+    # A loop without a share keeps each node in the result and carries its earlier scores along.
+    loops = nodes.select("node", "node", F.lit(None))
+    links = materialize_as_table(shares.union(loops).toDF("node", "target", "share"))
 
-    def settle(inflow: pa.Table, own_edges: pa.Table) -> pa.Table:
-        return _settle(inflow, own_edges, tolerance)
+    scores = nodes.select("node", F.lit(1.0).alias("x0"))
+    for _ in iterations("PageRank", limit=200):
+        for _ in range(_STEPS_PER_TABLE):
+            scores = _step(scores, links)
+        scores = materialize_as_table(scores)
+        steps = [F.col(name) for name in scores.columns[1:]]
+        moves = [after - before for before, after in pairwise(steps)]
+        products = F.array(*[F.sum(one * other) for one in moves for other in moves])
+        total, moved, gram = scores.agg(F.sum(steps[-1]), F.sum(F.abs(moves[-1])), products).first()
+        if total is None or moved <= tolerance * total:
+            return scores.select("node", (steps[-1] / F.lit(total)).alias("score"))
+        scores = scores.select("node", _steadiest_blend(steps[1:], gram).alias("x0"))
 
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = join_totals(edges, outgoing, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    if blocks > 1:
-        shares = materialize_as_table(shares)
-    is_inside = block_of("source") == block_of("target")
-    inside = shares.where(is_inside).select("*", block_of("target")).groupBy("block")
-    base = nodes.select("node", F.lit(1.0).alias("score"))
 
-    inflow, total = base, 0.0
-    while True:
-        by_block = inflow.select("*", block_of("node")).groupBy("block")
-        scores = materialize_as_table(by_block.cogroup(inside).applyInArrow(settle, base.schema))
-        previous, total = total, scores.agg(F.sum("score")).first()[0]
-        if blocks == 1 or total - previous <= tolerance * total:
-            return scores.withColumn("score", F.col("score") / F.lit(total))
-        carried = shares.where(~is_inside).join(scores.toDF("source", "score"), "source")
-        arriving = carried.select("target", F.col("share") * F.col("score"))
-        inflow = base.union(arriving).groupBy("node").agg(F.sum("score").alias("score"))
+def _step(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a column with the scores that follow from the last one."""
+    earlier = scores.columns[1:]
+    carried = [F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in earlier]
+    inflow = F.coalesce(F.sum(F.col("share") * F.col(earlier[-1])), F.lit(0.0))
+    flowing = links.join(scores.hint("shuffle_hash"), "node").drop("node")
+    by_target = flowing.withColumnRenamed("target", "node").groupBy("node")
+    return by_target.agg(*carried, (1 + inflow).alias(f"x{len(earlier)}"))
 
 
-def _settle(inflow: pa.Table, edges: pa.Table, tolerance: float) -> pa.Table:
-    """Iterate one block's scores until they stop growing, given what flows in from outside."""
-    source = pc.index_in(edges["source"], inflow["node"]).to_numpy()
-    target = pc.index_in(edges["target"], inflow["node"]).to_numpy()
-    share, outside = edges["share"].to_numpy(), inflow["score"].to_numpy()
-    scores, growth = outside, math.inf
-    while growth > tolerance * scores.sum():
-        updated = outside + np.bincount(target, share * scores[source], len(scores))
-        scores, growth = updated, (updated - scores).sum()
-    return pa.table({"node": inflow["node"], "score": scores})
+def _steadiest_blend(steps: list[Column], gram: list[float]) -> Column:
+    """Reduced-rank extrapolation: the weights, adding up to 1, of the least combined move."""
+    products = np.reshape(gram, (len(steps), -1))
+    sizes = np.sqrt(products.diagonal())
+    cosines = products / np.outer(sizes, sizes) + 1e-13 * np.eye(len(steps))
+    weights = np.linalg.solve(cosines, 1 / sizes) / sizes
+    # Blending the differences from the last step keeps large weights from magnifying rounding.
+    shifts = [(step - steps[-1]) * float(w) for step, w in zip(steps, weights / weights.sum())]
+    return sum(shifts[:-1], steps[-1])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.components import connected_components
 from chartlake.operators.joins import join_totals
 from chartlake.operators.keys import number_rows
+from chartlake.operators.ranking import top_per_group
 from chartlake.scratch import materialize_as_table
 
 # No row holds more of a set than this, however large the set is.
@@ -44,7 +45,7 @@ def similarity_groups(
     direct `links`. Owners of equal sets, found by a 128-bit fingerprint, take part as one, so that
     a large number of copies costs no more than a single set.
     """
-    chunks = materialize_as_table(_chunks(members, element, chunk_size))
+    chunks = materialize_as_table(chunked_sets(members, element, chunk_size))
     # A set too small to link to anything does not link to its copies either.
     loner = F.when(F.col("size") < overlap.min_shared, F.col("owner"))
     owners = chunks.where(F.col("onward") == F.col("size")).select(
@@ -78,7 +79,62 @@ def similarity_groups(
     )
 
 
-def _chunks(members: DataFrame, element: Sequence[str], chunk_size: int) -> DataFrame:
+def most_similar(
+    members: DataFrame, element: Sequence[str], limit: int, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """For each owner `a`, the `limit` others `b` of the highest positive Jaccard `similarity`.
+
+    Also gives their `position`, ties going to the smaller owner, and their `shared` elements.
+    """
+    chunks = materialize_as_table(chunked_sets(members, element, chunk_size))
+    return _best(contenders(chunks, limit), chunks, limit).drop("total")
+
+
+def contenders(chunks: DataFrame, limit: int) -> DataFrame:
+    """Pairs `a`, `b` with their `total` size, among which are each owner's `limit` most similar.
+
+    A few likely partners give each owner a bar. Going through its elements from rare to common, it
+    then meets only the sets that could still pass the bar with the elements that both have left. An
+    element that nearly all sets hold comes last, when next to none can.
+    """
+    elements = _elements(chunks).select("chunk", "offset", "owner", "size", "remaining")
+    elements = materialize_as_table(elements)
+    a, b = (elements.toDF("chunk", "offset", end, f"{end}_size", f"{end}_left") for end in "ab")
+    total = (F.col("a_size") + F.col("b_size")).alias("total")
+
+    # The smallest holders of an element gain most from it, and a rare element says most.
+    smallest = top_per_group(b, ["chunk", "offset"], ["b_size", "b"], limit + 1)
+    met = a.join(materialize_as_table(smallest), ["chunk", "offset"]).where("a <> b")
+    promise = met.groupBy("a", "b", total).agg(F.sum("a_left").alias("rarity"))
+    likely = top_per_group(promise, ["a"], [-F.col("rarity") / F.col("total"), "b"], 2 * limit)
+    last = _best(likely, chunks, limit).where(F.col("position") == limit)
+    bars = materialize_as_table(last.select("a", "similarity", "b").toDF("a", "bar", "bar_owner"))
+
+    bar, most = F.coalesce("bar", F.lit(0.0)), F.least("a_left", "b_left")
+    probes = a.join(bars, "a", "left").where(F.col("a_left") / F.col("a_size") >= bar)
+    at_best = most / (total - most)
+    return (
+        probes.join(b, ["chunk", "offset"])
+        .where((at_best > bar) | (at_best == bar) & (F.col("b") <= F.col("bar_owner")))
+        .where("a <> b")
+        .select("a", "b", total)
+        .distinct()
+    )
+
+
+def _best(pairs: DataFrame, chunks: DataFrame, limit: int) -> DataFrame:
+    counted = _with_shared(pairs, chunks.withColumnRenamed("owner", "node"))
+    scored = counted.withColumn("similarity", F.col("shared") / (F.col("total") - F.col("shared")))
+    return top_per_group(scored.where("shared > 0"), ["a"], [F.desc("similarity"), "b"], limit)
+
+
+def _elements(chunks: DataFrame) -> DataFrame:
+    """One row per element of a set, with how many the set has `remaining` from that one on."""
+    elements = chunks.select("*", F.posexplode("offsets").alias("place", "offset"))
+    return elements.withColumn("remaining", F.col("onward") - F.col("place"))
+
+
+def chunked_sets(members: DataFrame, element: Sequence[str], chunk_size: int) -> DataFrame:
     """Number the elements from rare to common, and list each set's numbers range by range.
 
     A row has the sorted `offsets` of a set's elements within one `chunk` of numbers, how many
@@ -111,9 +167,7 @@ def _proposed(chunks: DataFrame, overlap: Overlap) -> DataFrame:
     which on both still have enough elements to be similar, so the most common propose nothing.
     """
     size, remaining = F.col("size"), F.col("remaining")
-    elements = chunks.select("*", F.posexplode("offsets").alias("place", "offset")).withColumn(
-        "remaining", F.col("onward") - F.col("place")
-    )
+    elements = _elements(chunks)
 
     def prefixes(side: str, smallest_partner: Column) -> DataFrame:
         usable = elements.where(overlap.is_reached(remaining, size + smallest_partner))
@@ -134,12 +188,15 @@ def _proposed(chunks: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _confirmed(proposed: DataFrame, chunks: DataFrame, overlap: Overlap) -> DataFrame:
     """The proposed pairs that are similar, by an exact count of their shared elements."""
+    counted = _with_shared(proposed, chunks)
+    return counted.where(overlap.is_reached(F.col("shared"), F.col("total"))).select("a", "b")
+
+
+def _with_shared(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
     listed = chunks.select("node", "chunk", "offsets")
     return (
-        proposed.join(listed.toDF("a", "chunk", "a_offsets"), "a")
+        pairs.join(listed.toDF("a", "chunk", "a_offsets"), "a")
         .join(listed.toDF("b", "chunk", "b_offsets"), ["b", "chunk"])
         .groupBy("a", "b", "total")
         .agg(F.sum(F.size(F.array_intersect("a_offsets", "b_offsets"))).alias("shared"))
-        .where(overlap.is_reached(F.col("shared"), F.col("total")))
-        .select("a", "b")
     )

@@ -9,15 +9,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.analytics.countries import FOLLOW_DAYS, pair_totals
+from chartlake.analytics.countries import FOLLOW_DAYS, following
 from chartlake.operators.components import connected_components
+from chartlake.operators.convergence import ConvergenceError, iterations
 from chartlake.operators.intervals import join_version, overlapping_pairs
 from chartlake.operators.joins import join_null_safe
 from chartlake.operators.keys import number_rows, with_next_keys
 from chartlake.operators.pagerank import pagerank
 from chartlake.operators.percentiles import exact_percentiles
 from chartlake.operators.ratings import bradley_terry
-from chartlake.operators.similarity import Overlap, similarity_groups
+from chartlake.operators.similarity import (
+    Overlap,
+    chunked_sets,
+    contenders,
+    most_similar,
+    similarity_groups,
+)
 from chartlake.operators.tiles import tiles
 from tests.support import assert_same, day, frame, rows, settings
 
@@ -127,22 +134,47 @@ def test_similarity_groups_with_copies_and_a_hot_element(spark, overlap, chunk_s
     assert_same(found, frame(spark, found.schema, expected))
 
 
-@pytest.mark.parametrize("rows_per_block", [15, 1000])
-def test_pagerank_with_dead_ends(spark, rows_per_block):
-    source, size, damping = random.Random(4), 10, 0.6
+@pytest.mark.parametrize("size, damping", [(10, 0.6), (60, 0.85)])
+def test_pagerank_with_dead_ends_is_that_of_plain_power_iteration(spark, size, damping):
+    source = random.Random(4)
     weights = np.zeros((size, size))
-    for _ in range(16):
+    for _ in range(2 * size):
         weights[source.randrange(size - 1), source.randrange(size - 3)] = source.randint(1, 5)
     edges = [(int(s), int(t), weights[t, s]) for t, s in zip(*weights.nonzero())]
 
     weights[:, weights.sum(axis=0) == 0] = 1
-    flow = damping * weights / weights.sum(axis=0)
-    expected = np.linalg.solve(np.eye(size) - flow, np.full(size, (1 - damping) / size))
+    expected = np.full(size, 1 / size)
+    for _ in range(500):
+        expected = (1 - damping) / size + damping * weights / weights.sum(axis=0) @ expected
 
     nodes = spark.range(size).toDF("node")
     graph = frame(spark, "source bigint, target bigint, weight double", edges)
-    scores = pagerank(nodes, graph, damping, tolerance=1e-7, rows_per_block=rows_per_block)
-    assert [score for _, score in rows(scores)] == pytest.approx(expected, rel=1e-5)
+    scores = pagerank(nodes, graph, damping)
+    assert [score for _, score in rows(scores)] == pytest.approx(expected, abs=1e-10)
+
+
+def test_an_iteration_that_never_settles_fails():
+    with pytest.raises(ConvergenceError, match="Waiting did not converge in 3"):
+        list(iterations("Waiting", limit=3))
+
+
+def test_most_similar_sets_are_exact_without_pairing_all_holders_of_one_element(spark):
+    source = random.Random(7)
+    sets = {
+        owner: {0, *(owner // 8 * 100 + n for n in source.sample(range(1, 30), 8 + owner % 9))}
+        for owner in range(160)
+    } | {owner: {0, -owner} for owner in range(160, 240)}
+    records = [(owner, element) for owner, elements in sets.items() for element in elements]
+    members = frame(spark, "owner bigint, element bigint", records)
+
+    def partners(a: int) -> list[int]:
+        others = sorted(sets.keys() - {a})
+        return sorted(others, key=lambda b: -len(sets[a] & sets[b]) / len(sets[a] | sets[b]))[:3]
+
+    expected = [(a, position, b) for a in sets for position, b in enumerate(partners(a), 1)]
+    found = most_similar(members, ["element"], 3, chunk_size=16)
+    assert rows(found, "a", "position", "b") == expected
+    assert contenders(chunked_sets(members, ["element"], 16), 3).count() < len(sets) ** 2 / 25
 
 
 def test_a_large_group_is_cut_into_small_tiles(spark):
@@ -181,18 +213,19 @@ def test_ratings_with_a_huge_contest_ties_and_a_lone_player(spark):
     assert_same(found, frame(spark, found.schema, expected))
 
 
-def test_pair_totals_with_a_video_in_every_country(spark):
+def test_following_with_a_video_in_every_country(spark):
     source = random.Random(6)
     countries = [f"X{number}" for number in range(15)]
     videos = [
         {country: source.randint(1, 8) for country in source.sample(countries, reach)}
         for reach in (15, 1, 2, 6, 6)
     ]
-    totals = defaultdict(lambda: np.zeros(4, int))
-    for arrived in videos:
-        for own, other in itertools.permutations(arrived, 2):
-            lead = arrived[other] - arrived[own]
-            totals[own, other] += (1, lead, 0 < lead <= FOLLOW_DAYS, 0 < -lead <= FOLLOW_DAYS)
+    totals = Counter(
+        (follower, leader)
+        for arrived in videos
+        for follower, leader in itertools.permutations(arrived, 2)
+        if 0 < arrived[follower] - arrived[leader] <= FOLLOW_DAYS
+    )
 
     records = [
         (f"v{video}", country, day(number))
@@ -200,5 +233,5 @@ def test_pair_totals_with_a_video_in_every_country(spark):
         for country, number in arrived.items()
     ]
     arrivals = frame(spark, "video_id string, country_code string, arrival_date date", records)
-    expected = sorted((*pair, *sums) for pair, sums in totals.items())
-    assert rows(pair_totals(arrivals, width=3)) == expected
+    expected = sorted((*pair, count) for pair, count in totals.items())
+    assert rows(following(arrivals, width=3)) == expected
