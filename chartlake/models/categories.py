@@ -2,58 +2,75 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.analytics.base import DAY
-from chartlake.models.words import first_texts, marker_words
+from chartlake.models.words import first_texts
+from chartlake.operators.joins import join_totals
 from chartlake.operators.ranking import first_per_group
 from chartlake.scratch import materialize
 from chartlake.sources.tables import SnapshotTable
 
-_VOTES = schemas.record(word=schemas.TEXT, category_id=schemas.TEXT, votes=schemas.BIGINT)
+_POINTS = schemas.record(word=schemas.TEXT, category_id=schemas.TEXT, points=schemas.BIGINT)
+
+# Imagined further uses of each word, spread over the categories like all uses together.
+_SMOOTHING = 2
+
+# Every text counts as holding this word. It carries the categories' prior, and weighs like filler.
+_PRIOR, _PRIOR_WEIGHT = "", 0.01
 
 
 class CategoryModel(SnapshotTable):
-    """A table of the votes that marker words cast for categories; a text goes to the winner.
+    """Smoothed multinomial naive Bayes over all words, as the points a word gives a category.
 
-    Being a table, the model is trained by grouping and applied by a join, and its vocabulary has no
-    limit. Votes are whole numbers so that their sum does not depend on the order of adding. The row
-    without a word names the most common category, for texts without any marker.
+    Points are log-likelihood ratios against a category that never used the word. They are weighted
+    by how far the word's categories depart from chance, so that the filler of a long description
+    does not drown a few telling words. Being a table, the model is trained by grouping and applied
+    by a join. Points are whole millionths, so their sum does not depend on the order of adding.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, _VOTES)
+        super().__init__(spark, location, _POINTS)
 
     def train(self, videos: DataFrame) -> None:
         """Learn from the `first_texts` of videos that have a category, and store the model."""
-        markers = marker_words(videos)
-        # Cubing lets one telling word outvote several doubtful ones.
-        votes = markers.select("word", "category_id", F.ceil(1000 * F.col("strength") ** 3))
-        commonest = videos.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
-        fallback = commonest.limit(1).select(F.lit(None), "category_id", F.lit(0))
-        self.replace(votes.union(fallback).toDF(*_VOTES.names))
+        uses = videos.select("category_id", F.explode("words").alias("word"))
+        counts = materialize(uses.groupBy("word", "category_id").count())
+        share = F.sum("count") / counts.agg(F.sum("count")).scalar()
+        chances = counts.groupBy("category_id").agg(share.alias("chance"))
+
+        count, chance, of_word = F.col("count"), F.col("chance"), Window.partitionBy("word")
+        total = F.sum("count").over(of_word)
+        smoothed = (count + _SMOOTHING * chance) / (total + _SMOOTHING)
+        lift = F.try_divide(smoothed - chance, 1 - chance) * count / total
+        judged = join_totals(counts, chances, "category_id").withColumn("lift", lift)
+        weight = F.greatest(F.sum("lift").over(of_word), F.lit(0.01)) ** 2
+        evidence = weight * F.log1p(count / (_SMOOTHING * chance))
+
+        priors = videos.groupBy("category_id").count()
+        model = judged.select("word", "category_id", evidence.alias("value")).union(
+            priors.select(F.lit(_PRIOR), "category_id", _PRIOR_WEIGHT * F.log("count"))
+        )
+        self.replace(model.withColumn("points", F.floor(F.col("value") * 1e6)))
 
     def predict(self, videos: DataFrame) -> DataFrame:
         """Add `predicted_category_id` to videos with `words`; null if nothing was learned."""
-        model = self.read().withColumnRenamed("category_id", "winner")
         tallies = (
-            videos.select("video_id", F.explode("words").alias("word"))
-            .join(model, "word")
-            .groupBy("video_id", "winner")
-            .agg(F.sum("votes").alias("votes"))
-        )
-        winners = first_per_group(tallies, ["video_id"], [F.desc("votes"), "winner"])
-        fallback = model.where(F.col("word").isNull()).select("winner").scalar()
-        return videos.join(winners, "video_id", "left").select(
-            *videos.columns, F.coalesce("winner", fallback).alias("predicted_category_id")
+            videos.select("video_id", F.explode(F.array_append("words", _PRIOR)).alias("word"))
+            .join(self.read(), "word")
+            .groupBy("video_id", F.col("category_id").alias("predicted_category_id"))
+            .agg(F.sum("points").alias("points"))
         )
+        order = [F.desc("points"), "predicted_category_id"]
+        winners = first_per_group(tallies, ["video_id"], order).drop("points")
+        return videos.join(winners, "video_id", "left")
 
 
 def suggest_categories(silver: DataFrame, cutoff: datetime.date, location: str) -> DataFrame:
     """Learn from the categorized videos first seen before `cutoff`, and label all others."""
-    videos = materialize(first_texts(silver))
+    videos = materialize(first_texts(silver).drop("title_words"))
     is_training = (F.col(DAY) < F.lit(cutoff)) & F.col("category_id").isNotNull()
     model = CategoryModel(silver.sparkSession, location)
     model.train(videos.where(is_training))

@@ -1,34 +1,91 @@
-"""K-means whose result depends on the points alone, not on how they are stored."""
+"""K-means on short dense vectors, with a result that depends on the points alone."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.session import concurrently
+from chartlake.operators.convergence import iterations
+from chartlake.operators.kernels import ship_kernels
 
-_POINTS_PER_TASK = 20_000
+# Coordinates are summed as whole multiples of this, so the order of adding changes nothing.
+_GRAIN = 2.0**-30
 
 
-def with_clusters(
-    points: DataFrame, key: Sequence[str], learner: KMeans, attempts: int
-) -> DataFrame:
-    """Add the `cluster` of each point's `features`, from the best of several seeded attempts.
+def fit_centres(
+    points: DataFrame, key: Sequence[str], clusters: int, attempts: int, tolerance: float = 1e-5
+) -> np.ndarray:
+    """The centres, for `vector`s between -1 and 1, of the best of several attempts.
 
-    MLlib draws its starting centres partition by partition. So the points, which should be
-    materialized, are first put in a partitioning and order that follow from their `key`.
+    There are fewer than `clusters` only if there are fewer different points. Starting centres are
+    drawn by a hash of each point's `key`, and every pass over `points` serves all the attempts. The
+    passes end when no centre moves by more than `tolerance`.
     """
-    count = points.count()
-    if count == 0:
-        return points.withColumn("cluster", F.lit(0))
-    tasks = math.ceil(count / _POINTS_PER_TASK)
-    ordered = points.repartition(tasks, *key).sortWithinPartitions(*key).select("features")
-    # The block solver fails when there are too few points to draw all starting centres.
-    learners = [learner.copy().setSolver("row").setSeed(seed) for seed in range(attempts)]
-    models = concurrently(points.sparkSession, [partial(each.fit, ordered) for each in learners])
-    # Attempts that found the same clusters may differ in the last digits of their cost.
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
-    return best.setPredictionCol("cluster").transform(points)
+    ship_kernels()
+    centres = _starting_centres(points, key, clusters, attempts)
+    if not centres.size:
+        return np.empty((0, 0))
+    vectors = points.select("vector")
+    for _ in iterations("K-means", limit=1000):
+        parts = vectors.mapInArrow(partial(_cluster_sums, centres), "cell bigint, total bigint")
+        totals = parts.groupBy("cell").sum("total").toArrow().sort_by("cell")[1].to_numpy()
+        totals = totals.reshape(*centres.shape[:2], -1)
+        sums, sizes = totals[..., :-1] * _GRAIN, totals[..., -1:]
+        previous, centres = centres, np.where(sizes > 0, sums / sizes.clip(1), centres)
+        if np.abs(centres - previous).max() <= tolerance:
+            # The squared distances within clusters are least where the centres' are greatest.
+            return centres[(sizes * centres**2).sum(axis=(1, 2)).argmax()]
+
+
+def nearest_centre(vector: Column | str, centres: np.ndarray) -> Column:
+    """The number of the centre nearest to `vector`."""
+    gaps = _squared_gaps(vector, centres)
+    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
+
+
+def race_time(seed: int, *key: Column | str) -> Column:
+    """An exponential variable fixed by `key`. The largest weight over it is a weighted draw."""
+    return -F.log((F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 12) + 0.5) / 2.0**52)
+
+
+def _squared_gaps(vector: Column | str, centres: np.ndarray) -> Column:
+    listed = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
+
+    def squared_gap(centre: Column) -> Column:
+        squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(listed, squared_gap)
+
+
+def _starting_centres(
+    points: DataFrame, key: Sequence[str], clusters: int, attempts: int
+) -> np.ndarray:
+    """K-means++: each next centre is drawn by the squared distance to those before it."""
+    centres = [[] for _ in range(attempts)]
+    for turn in range(clusters):
+        draws = []
+        for attempt, chosen in enumerate(centres):
+            gap = F.array_min(_squared_gaps("vector", np.array(chosen))) if chosen else F.lit(1.0)
+            speed = F.nullif(gap, F.lit(0.0)) / race_time(turn * attempts + attempt, *key)
+            draws.append(F.max_by("vector", speed))
+        if None in (drawn := points.agg(*draws).first()[:]):
+            break
+        centres = [[*chosen, vector] for chosen, vector in zip(centres, drawn)]
+    return np.array(centres)
+
+
+def _cluster_sums(centres: np.ndarray, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    """For each attempt and centre, the sum of the nearest vectors and then their number."""
+    attempts, clusters, width = centres.shape
+    totals = np.zeros((attempts, clusters, width + 1), np.int64)
+    for batch in batches:
+        vectors = batch[0].flatten().to_numpy().reshape(-1, width)
+        whole = np.column_stack([np.rint(vectors / _GRAIN), np.ones(len(vectors))]).astype(np.int64)
+        for own_totals, own_centres in zip(totals, centres):
+            nearest = np.square(vectors[:, None] - own_centres).sum(axis=2).argmin(axis=1)
+            np.add.at(own_totals, nearest, whole)
+    yield pa.record_batch([np.arange(totals.size), totals.ravel()], ["cell", "total"])

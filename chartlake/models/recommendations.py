@@ -1,57 +1,38 @@
 """Which channels from elsewhere will enter a country's chart next?"""
 
 import datetime
+import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.analytics.base import DAY, channel_rows
-from chartlake.analytics.countries import closest_countries
+from chartlake.operators.kernels import ship_kernels
 from chartlake.operators.keys import number_rows
 from chartlake.operators.ranking import top_per_group
-from chartlake.scratch import materialize, materialize_as_table
-
-# This is a nearest-neighbour model: so many countries, found exactly, speak for each country.
-_NEIGHBOURS = 10
+from chartlake.scratch import materialize_as_table
 
 _PAIR = ["country_code", "channel_id"]
 
+# A task scores so many countries against so many channels.
+_COUNTRIES_PER_BLOCK, _CHANNELS_PER_SHARD = 512, 50_000
+
 
 def recommend_channels(history: DataFrame, limit: int = 10) -> DataFrame:
     """For each country in `history`, the best channels among those that have not charted there.
 
-    A channel scores by the videos that it placed in the countries with the most similar charts,
-    plus a little for how many countries know it at all. That little decides only among channels
-    that no neighbour has, and of those only the best known can win. So the result is exact although
-    countries are never paired with all channels.
+    Implicit ALS learns a short vector for every country and channel from all their pairs, trusting
+    a pair more the more videos it has. A score is the product of two vectors. Blocks of countries
+    meet shards of channels in tasks, which pass on only each country's best.
     """
-    rows = channel_rows(history)
-    known = materialize(rows.groupBy(*_PAIR).agg(F.count_distinct("video_id").alias("videos")))
-    # Rounded to whole millionths, so that sums and ties do not depend on the order of adding.
-    evidence = F.ceil(1e6 * F.col("similarity") ** 2 * F.log1p("videos"))
-    from_neighbours = (
-        known.withColumnRenamed("country_code", "other_country")
-        .join(materialize_as_table(closest_countries(rows, _NEIGHBOURS)), "other_country")
-        .select(*_PAIR, evidence.alias("evidence"))
-    )
-
-    reach = known.groupBy("channel_id").count()
-    fame = number_rows(reach, [F.desc("count"), "channel_id"], "fame_rank").drop("count")
-    best_known = (
-        _first_missing_ranks(known.join(fame, "channel_id"), limit)
-        .join(fame, "fame_rank")
-        .select(*_PAIR, F.lit(0).alias("evidence"))
-    )
-
-    candidates = (
-        from_neighbours.unionByName(best_known)
-        .groupBy(*_PAIR)
-        .agg(F.sum("evidence").alias("evidence"))
-        .join(known, _PAIR, "left_anti")
-        .join(fame, "channel_id")
-        .withColumn("score", (F.col("evidence") + 1 / (F.col("fame_rank") + 1)) / 1e6)
-    )
-    top = top_per_group(candidates, ["country_code"], [F.desc("score"), "fame_rank"], limit)
+    by_pair = channel_rows(history).groupBy(*_PAIR)
+    known = materialize_as_table(by_pair.agg(F.log1p(F.count_distinct("video_id")).alias("rating")))
+    scored = _best_unknown(known, limit) if known.count() else known.toDF(*_PAIR, "score")
+    top = top_per_group(scored, ["country_code"], [F.desc("score"), "channel_id"], limit)
     return top.select("country_code", "position", "channel_id", "score")
 
 
@@ -66,13 +47,52 @@ def backtest_recommendations(silver: DataFrame, cutoff: datetime.date) -> DataFr
     )
 
 
-def _first_missing_ranks(known: DataFrame, limit: int) -> DataFrame:
-    """For each country, a few values of `fame_rank` that include the first `limit` that it lacks.
+def _best_unknown(known: DataFrame, limit: int) -> DataFrame:
+    """For each country and each shard of channels, the `limit` best that the country lacks."""
+    ship_kernels()
+    countries, channels = (
+        number_rows(known.select(name).distinct(), [name], number, start=0)
+        for name, number in zip(_PAIR, ("user", "item"))
+    )
+    ratings = materialize_as_table(known.join(countries, _PAIR[0]).join(channels, _PAIR[1]))
+    tasks = known.sparkSession.sparkContext.defaultParallelism
+    learner = ALS(rank=6, implicitPrefs=True, alpha=2.0, regParam=0.1, seed=0)
+    model = learner.setNumBlocks(tasks).fit(ratings)
+
+    blocks = math.ceil(countries.count() / _COUNTRIES_PER_BLOCK)
+    shards = math.ceil(channels.count() / _CHANNELS_PER_SHARD)
+    block, shard = F.col("user") % blocks, F.col("item") % shards
+    held = ratings.groupBy("user", shard.alias("shard")).agg(F.collect_list("item").alias("held"))
+    askers = (
+        countries.join(model.userFactors.withColumnRenamed("id", "user"), "user")
+        .select("*", block.alias("block"), _each_of(shards).alias("shard"))
+        .join(held, ["user", "shard"], "left")
+    )
+    offers = channels.join(model.itemFactors.withColumnRenamed("id", "item"), "item")
+    offers = offers.select("*", _each_of(blocks).alias("block"), shard.alias("shard"))
+    tiles = askers.groupBy("block", "shard").cogroup(offers.groupBy("block", "shard"))
+    return tiles.applyInArrow(
+        lambda left, right: _best_in_tile(left, right, limit),
+        "country_code string, channel_id string, score double",
+    )
+
+
+def _best_in_tile(countries: pa.Table, channels: pa.Table, limit: int) -> pa.Table:
+    channels = channels.sort_by("item")
+    items = channels["item"].to_numpy()
+    tastes, traits = (
+        pc.list_flatten(side["features"]).to_numpy().reshape(len(side), -1).astype(float)
+        for side in (countries, channels)
+    )
+    parts = []
+    for code, taste, held in zip(countries["country_code"], tastes, countries["held"]):
+        unknown = np.flatnonzero(~np.isin(items, held.as_py() or []))
+        scores = (traits[unknown] * taste).sum(axis=1)
+        best = np.argsort(-scores, kind="stable")[:limit]
+        ids = channels["channel_id"].take(unknown[best])
+        parts.append(pa.table([pa.repeat(code, len(best)), ids, scores[best]], [*_PAIR, "score"]))
+    return pa.concat_tables(parts)
+
 
-    They lie at the start of its first gaps, and a gap opens at rank 1 or after a rank that it has.
-    """
-    rank = F.col("fame_rank")
-    held = known.select("country_code", rank)
-    gaps = held.withColumn("fame_rank", F.explode(F.array(F.lit(1), rank + 1))).subtract(held)
-    first_gaps = top_per_group(gaps, ["country_code"], [rank], limit)
-    return first_gaps.withColumn("fame_rank", F.explode(F.sequence(rank, rank + limit - 1)))
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<bigint>"))

@@ -1,14 +1,12 @@
 """Segment countries, week by week, by the mix of categories in their charts."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.analytics.base import DAY
 from chartlake.functions.dates import week_start
 from chartlake.functions.nulls import all_present
-from chartlake.models.clustering import with_clusters
+from chartlake.models.clustering import fit_centres, nearest_centre
 from chartlake.scratch import materialize
 
 _WEEK = ("country_code", "week_start")
@@ -31,15 +29,15 @@ def taste_clusters(silver: DataFrame, clusters: int = 4) -> DataFrame:
             F.sum("count").alias("chart_slots"),
             F.map_from_entries(F.collect_list(F.struct("category_id", "count"))).alias("slots"),
         )
-        .select(*_WEEK, "chart_slots", F.array(*shares).cast("array<double>").alias("mix"))
-        .withColumn("features", array_to_vector(F.col("mix")))
+        .select(*_WEEK, "chart_slots", F.array(*shares).cast("array<double>").alias("vector"))
     )
-    learner = KMeans(k=clusters, maxIter=60, tol=1e-4)
-    clustered = with_clusters(materialize(profiles), _WEEK, learner, attempts=3)
+    profiles = materialize(profiles)
+    centres = fit_centres(profiles, _WEEK, clusters, attempts=4)
+    clustered = profiles.withColumn("cluster", nearest_centre("vector", centres))
 
-    mean_mix = F.array(*[F.avg(F.col("mix")[index]) for index in range(len(categories))])
+    mean_mix = F.array(*[F.avg(F.col("vector")[index]) for index in range(len(categories))])
     means = clustered.groupBy("cluster").agg(mean_mix.cast("array<double>").alias("mean_mix"))
-    squares = F.zip_with("mix", "mean_mix", lambda share, mean: (share - mean) ** 2)
+    squares = F.zip_with("vector", "mean_mix", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # The means are one short row per cluster.
     return clustered.join(F.broadcast(means), "cluster").select(

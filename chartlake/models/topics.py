@@ -1,23 +1,25 @@
 """Topics finer than categories, found in titles and descriptions of any language."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.analytics.base import DAY, video_rows
 from chartlake.functions.dates import week_start
 from chartlake.functions.nulls import all_present
-from chartlake.models.clustering import with_clusters
-from chartlake.models.words import first_texts, marker_words
+from chartlake.models.clustering import race_time
+from chartlake.models.words import first_texts
+from chartlake.operators.convergence import iterations
+from chartlake.operators.joins import join_totals
 from chartlake.operators.ranking import first_per_group, top_per_group
 from chartlake.scratch import materialize, materialize_as_table
 
-# Words are hashed to this many dimensions, which bounds the model whatever the vocabulary.
-_DIMENSIONS = 1 << 13
+# A word of the title weighs so many times as much as one of the description.
+_TITLE_WEIGHT = 3
 
-# A word that fewer channels use is somebody's boilerplate, not a topic.
-_MIN_CHANNELS = 3
+# The length of a video's vector. Weights are whole numbers, so the order of adding changes nothing.
+_LENGTH = 1000
 
 _TERMS_SHOWN = 8
 
@@ -25,9 +27,13 @@ _TERMS_SHOWN = 8
 def weekly_topics(silver: DataFrame, topics: int = 48) -> DataFrame:
     """Each topic's share of a country's chart slots per week, with its terms and main category.
 
-    Videos without any topical word have a null `topic`, so that a week's shares add up to 1.
+    Videos without a single word have a null `topic`, so that a week's shares add up to 1.
     """
-    assigned = materialize(video_topics(silver, topics))
+    videos = materialize(first_texts(silver))
+    weights = materialize_as_table(word_weights(videos))
+    assigned = assign_topics(weights, topics)
+    centres = _centres(weights, assigned, topics)
+    described = describe_topics(assigned.join(videos, "video_id"), centres)
     week = ("country_code", "week_start")
     per_video = video_rows(silver).groupBy("video_id", "country_code", week_start(DAY)).count()
     week_slots = F.sum("chart_slots").over(Window.partitionBy(*week))
@@ -38,40 +44,68 @@ def weekly_topics(silver: DataFrame, topics: int = 48) -> DataFrame:
         .withColumn("share", F.col("chart_slots") / week_slots)
     )
     # The descriptions are one short row per topic.
-    return weekly.join(F.broadcast(describe_topics(assigned)), "topic", "left").select(
+    return weekly.join(F.broadcast(described), "topic", "left").select(
         *week, "topic", "top_terms", "main_category_id", "chart_slots", "videos", "share"
     )
 
 
-def video_topics(silver: DataFrame, topics: int) -> DataFrame:
-    """The `topic` of each video that has topical `words`, by k-means on the cosine of those words.
+def word_weights(videos: DataFrame) -> DataFrame:
+    """Every `word` of each video with its TF-IDF `weight`, scaled to one length for all videos.
 
-    A word is topical if several channels use it and it gathers in some category. Categories serve
-    only to tell such words from filler; the topics come from which of them occur together.
+    A word weighs more in a title, and less if few channels use it, as with somebody's boilerplate.
     """
-    videos = materialize(first_texts(silver))
-    markers = marker_words(videos.where(all_present("category_id")))
-    topical = markers.where(F.col("channels") >= _MIN_CHANNELS).select("word")
-    texts = (
-        videos.withColumn("word", F.explode("words"))
-        .join(materialize_as_table(topical), "word", "left_semi")
-        .groupBy("video_id", "category_id")
-        .agg(F.collect_list("word").alias("words"))
+    uses = videos.select("video_id", "channel_id", "title_words", F.explode("words").alias("word"))
+    spread = (
+        uses.groupBy("word", "channel_id")
+        .count()
+        .groupBy("word")
+        .agg(F.sum("count").alias("videos"), F.count("*").alias("channels"))
+    )
+    rarity = F.log((videos.count() + 1) / F.col("videos"))
+    breadth = (F.col("channels") / (F.col("channels") + 3)) ** 2
+    emphasis = F.when(F.array_contains("title_words", F.col("word")), _TITLE_WEIGHT).otherwise(1)
+    raw = join_totals(uses, spread, "word").select(
+        "video_id", "word", F.ceil(emphasis * rarity * breadth * 1000).alias("weight")
     )
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_DIMENSIONS)
-    scaling = Normalizer(inputCol="counts", outputCol="features")
-    points = scaling.transform(hashing.transform(texts)).drop("counts")
-    learner = KMeans(k=topics, distanceMeasure="cosine", maxIter=12)
-    clustered = with_clusters(materialize(points), ["video_id"], learner, attempts=1)
-    return clustered.select("video_id", "category_id", "words", F.col("cluster").alias("topic"))
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("video_id")))
+    return raw.withColumn("weight", F.ceil(_LENGTH * F.col("weight") / length))
+
+
+def assign_topics(weights: DataFrame, topics: int, tolerance: float = 0.005) -> DataFrame:
+    """Each video's `topic` and its `fit` there, by k-means on the cosine of the `word_weights`.
+
+    Centres are rows of words like the videos, so the vocabulary has no limit. They start at videos
+    drawn by hash, more likely the worse those fit so far, a quarter at a time. The
+    iteration ends when the total fit gains less than `tolerance` of itself.
+    """
+    videos = materialize(weights.select("video_id").distinct())
+    seeds: list[str] = []
+    assigned = videos.withColumns({"topic": F.lit(0), "fit": F.lit(0.0)})
+    while len(seeds) < topics:
+        speed = (1 - F.col("fit")) ** 8 / race_time(len(seeds), "video_id")
+        drawn = assigned.where(F.col("fit") < 0.999).orderBy(speed.desc(), "video_id")
+        count = min(math.ceil(topics / 4), topics - len(seeds))
+        if not (new := [row.video_id for row in drawn.limit(count).collect()]):
+            break
+        seeds += new
+        topic = (F.array_position(F.lit(seeds), F.col("video_id")) - 1).cast("int")
+        founders = videos.withColumn("topic", topic).where(F.col("topic") >= 0)
+        assigned = _nearest(weights, _centres(weights, founders, topics), topics)
 
+    total = 0.0
+    for _ in iterations("The topic model", limit=200):
+        assigned = _nearest(weights, _centres(weights, assigned, topics), topics)
+        previous, total = total, assigned.agg(F.sum("fit")).first()[0] or 0.0
+        if total - previous <= tolerance * total:
+            return assigned
 
-def describe_topics(assigned: DataFrame) -> DataFrame:
-    """Each topic's most used words, as `top_terms`, and the category most of its videos have."""
-    uses = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").count()
+
+def describe_topics(assigned: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each topic's heaviest words, as `top_terms`, and the category most of its videos have."""
+    uses = centres.select("word", F.posexplode("sums").alias("topic", "weight")).where("weight > 0")
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     terms = (
-        top_per_group(uses, ["topic"], [F.desc("count"), "word"], _TERMS_SHOWN)
+        top_per_group(uses, ["topic"], [F.desc("weight"), "word"], _TERMS_SHOWN)
         .groupBy("topic")
         .agg(F.array_join(in_order, " ").alias("top_terms"))
     )
@@ -79,3 +113,27 @@ def describe_topics(assigned: DataFrame) -> DataFrame:
     main = first_per_group(members, ["topic"], [F.desc("count"), "category_id"])
     named = main.select("topic", F.col("category_id").alias("main_category_id"))
     return terms.join(named, "topic", "left")
+
+
+def _centres(weights: DataFrame, assigned: DataFrame, topics: int) -> DataFrame:
+    """For each word, the `sums` of its weights in the videos of each topic."""
+    sums = _per_topic("sum(if(topic = {0}, weight, 0))", topics).alias("sums")
+    return materialize_as_table(weights.join(assigned, "video_id").groupBy("word").agg(sums))
+
+
+def _nearest(weights: DataFrame, centres: DataFrame, topics: int) -> DataFrame:
+    """Each video's best topic and its cosine. Of topics that fit alike, the first is taken."""
+    lengths = centres.agg(_per_topic("sqrt(sum(sums[{0}]::decimal(19) * sums[{0}]))", topics))
+    products = _per_topic("sum(weight * sums[{0}])", topics).alias("products")
+    by_video = weights.join(centres, "word", "left").groupBy("video_id")
+    totals = by_video.agg(products).withColumn("lengths", lengths.scalar())
+    fits = F.zip_with(
+        "products", "lengths", lambda dot, length: F.zeroifnull(F.try_divide(dot, length * _LENGTH))
+    )
+    best = totals.withColumn("fits", fits).withColumn("fit", F.array_max("fits"))
+    topic = (F.array_position("fits", F.col("fit")) - 1).cast("int")
+    return materialize_as_table(best.select("video_id", topic.alias("topic"), "fit"))
+
+
+def _per_topic(aggregate: str, topics: int) -> Column:
+    return F.expr(f"array({', '.join(map(aggregate.format, range(topics)))})")

@@ -1,53 +1,16 @@
-"""The words of a video, and which words say something about its category."""
+"""The words of a video."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.analytics.base import DAY, video_rows
 from chartlake.functions.text import words
-from chartlake.operators.joins import join_totals
 from chartlake.operators.ranking import first_per_group
-from chartlake.scratch import materialize
-
-# A word marks a category if the category's share of its uses is this far above chance.
-_MIN_STRENGTH = 0.3
-
-# Imagined further uses that mark nothing. They keep a rare word from looking certain.
-_DOUBT = 2
 
 
 def first_texts(silver: DataFrame) -> DataFrame:
     """Each video as first seen, with the distinct `words` of its whole title and description."""
     first = first_per_group(video_rows(silver), ["video_id"], [DAY, "country_code"])
     distinct_words = F.array_distinct(words("title", "description")).alias("words")
-    return first.select("video_id", DAY, "channel_id", "category_id", distinct_words)
-
-
-def marker_words(videos: DataFrame) -> DataFrame:
-    """The words that gather in a category, from the `first_texts` of videos that have one.
-
-    Gives `word`, `category_id`, its `strength`, from 0.3 to 1, and how many `channels` use it there
-    at least. A word can mark three categories at most. Filler words mark none, in any language, so
-    no stop list is needed.
-    """
-    # Each channel sets one of 64 bits, which tells few from many without a distinct count.
-    channel_bit = F.expr("shiftleft(1L, hash(channel_id) & 63)")
-    counts = materialize(
-        videos.select("category_id", "words", channel_bit.alias("channel_bit"))
-        .withColumn("word", F.explode("words"))
-        .groupBy("word", "category_id")
-        .agg(F.count("*").alias("uses"), F.bit_count(F.bit_or("channel_bit")).alias("channels"))
-    )
-    chances = (
-        counts.groupBy("category_id")
-        .agg(F.sum("uses").alias("category_uses"))
-        .withColumn("chance", F.col("category_uses") / counts.agg(F.sum("uses")).scalar())
-    )
-    beyond_chance = F.col("uses") - F.col("word_uses") * F.col("chance")
-    return (
-        join_totals(counts, chances, "category_id")
-        .withColumn("word_uses", F.sum("uses").over(Window.partitionBy("word")))
-        .withColumn("strength", beyond_chance / (F.col("word_uses") + _DOUBT))
-        .where(F.col("strength") >= _MIN_STRENGTH)
-        .select("word", "category_id", "strength", "channels")
-    )
+    title_words = words("title").alias("title_words")
+    return first.select("video_id", DAY, "channel_id", "category_id", distinct_words, title_words)

@@ -148,6 +148,19 @@ def test_category_comes_from_the_end_of_a_long_text_in_any_script(spark, tmp_pat
     assert rows(result) == [("blank", None, "7"), ("long", None, "9")]
 
 
+def test_one_stray_word_does_not_outweigh_a_dominant_category(spark, tmp_path):
+    texts = {"7": "guitar chord song album", "9": "goal keeper match live"}
+    training = [
+        seen(f"{category}-{n}", -3, category_id=category, title=texts[category])
+        for category, count in [("7", 300), ("9", 100)]
+        for n in range(count)
+    ]
+    later = [seen("a", 2, title=texts["7"] + " live"), seen("b", 2, title=texts["9"] + " song")]
+    silver = silver_of(spark, *training, *later)
+    result = categories.suggest_categories(silver, day(1), str(tmp_path))
+    assert rows(result, "video_id", "predicted_category_id") == [("a", "7"), ("b", "9")]
+
+
 def test_no_category_without_training_videos(spark, tmp_path):
     result = categories.suggest_categories(silver_of(spark, seen("v", 2)), day(1), str(tmp_path))
     assert rows(result) == [("v", "7", None)]
@@ -168,13 +181,17 @@ def test_recommendations(spark, request, folder):
         assert found.charted_later.mean() > 3 * candidates.charted_later.mean()
 
 
-def test_country_without_neighbours_gets_the_best_known_channels(spark):
-    shared = [seen("v", -1, channel_id="wide", country_code=code) for code in ("XB", "XC")]
-    history = silver_of(
-        spark, seen("own", -1), seen("w", -1, channel_id="narrow", country_code="XB"), *shared
-    )
-    result = recommendations.recommend_channels(history).where("country_code = 'XA'")
-    assert rows(result, "position", "channel_id") == [(1, "wide"), (2, "narrow")]
+def test_a_country_gets_what_its_many_peers_have_however_the_work_is_tiled(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_COUNTRIES_PER_BLOCK", 7)
+    monkeypatch.setattr(recommendations, "_CHANNELS_PER_SHARD", 9)
+    blocs = [(bloc, n) for bloc in "abcdef" for n in range(15)]
+    history = [
+        seen("v", -1, country_code=f"{bloc}{n}", channel_id=f"{bloc}{other}")
+        for bloc, n in blocs
+        for other in set(range(15)) - {n}
+    ]
+    result = recommendations.recommend_channels(silver_of(spark, *history), limit=1)
+    assert rows(result, "country_code", "channel_id") == sorted((f"{b}{n}",) * 2 for b, n in blocs)
 
 
 def test_taste_clusters(spark, data_dir):
@@ -212,17 +229,33 @@ def test_taste_clusters_of_a_few_dense_mixes(spark, data_root):
     assert pandas_of(result).cluster.between(0, 3).all()
 
 
-def test_topics_split_a_category_by_its_vocabulary(spark):
-    planted = {"guitar chord": "7", "عود مقام": "7", "goal keeper": "9", "סל כדור": "9"}
+@pytest.mark.parametrize(
+    "planted",
+    [
+        pytest.param({"guitar chord": "7" * 8, "عود مقام": "7" * 8}, id="two in one category"),
+        pytest.param(
+            {"guitar chord": "7" * 30, "عود مقام": "7" * 30, "goal keeper": "9" * 15},
+            id="a dominant category",
+        ),
+        pytest.param(
+            {"election night": "1234" * 3, "guitar chord": "1" * 9, "סל כדור": "2" * 9},
+            id="one across four categories",
+        ),
+    ],
+)
+def test_topics_follow_the_vocabulary_and_not_the_categories(spark, planted):
     videos = [
-        seen(f"{text}{n}", 1, title=f"the {text}", category_id=category, channel_id=f"c{n}")
-        for text, category in planted.items()
-        for n in range(8)
+        seen(f"{text}{n}", 1, title=f"the {text}", description=f"only{text[0]}{n}", **ids)
+        for text, categories_of_videos in planted.items()
+        for n, category in enumerate(categories_of_videos)
+        for ids in [{"category_id": category, "channel_id": f"c{n}"}]
     ]
-    silver = silver_of(spark, *videos, seen("plain", 1, title="the"))
-    found = rows(topics.weekly_topics(silver, topics=4), "top_terms", "main_category_id", "videos")
-    described = [(" ".join(sorted(text.split())), planted[text], 8) for text in planted]
-    assert found == [(None, None, 1), *sorted(described)]
+    silver = silver_of(spark, *videos, seen("wordless", 1, title=None))
+    result = topics.weekly_topics(silver, topics=len(planted))
+    wordless, *found = rows(result, "top_terms", "main_category_id", "videos")
+    assert wordless == (None, None, 1)
+    expected = [(sorted(text.split()), own[0], len(own)) for text, own in planted.items()]
+    assert [(terms.split()[:2], *rest) for terms, *rest in found] == sorted(expected)
 
 
 def test_topic_shares_cover_every_chart_slot(spark, data_dir):
