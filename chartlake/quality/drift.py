@@ -1,47 +1,54 @@
 """Which fields do the raw responses really have, and since when?"""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.dates import utc_date
-from chartlake.operators.kernels import ship_kernels
 from chartlake.plans.ingest import is_good, with_outcome
+from chartlake.scratch import materialize_as_table
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_LEVELS_PER_PASS = 6
 
-_FIELDS = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string(), "found": pa.int64()}))
-_OUTLINES = (
-    "country_code string, ingestion_timestamp timestamp, "
-    "fields array<struct<path string, json_type string, found bigint>>"
-)
+# By the first two letters of a variant's type; all others are numbers.
+_JSON_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+_CHILD = "struct<key: string, value: variant>"
+
+# JSON text as strings, keys with their colon, and whatever lies between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*:)?|[^"]++'
+# A noncharacter, which encloses the number that makes a repeated key unique.
+_MARK = "\ufdd0"
 
 
 def discover_fields(responses: DataFrame) -> DataFrame:
     """Every path and JSON type in the good responses, with how often and when it occurs.
 
     A path joins keys by dots and marks a list's elements with `[]`, as in `items[].snippet.title`.
-    Bodies can nest to any depth, which no built-in expression walks, so each is reduced to its few
-    paths in Python where it is read. Copies are removed after that, on the small rows.
+    The values of a repeated key all count. A pass unfolds several levels where the bodies are read
+    and stores only the counts per response, beside any containers that lie deeper still. Passes
+    follow until none is left. Copies are removed after that, on the small rows.
     """
-    ship_kernels()
-    bodies = with_outcome(responses).where(is_good()).select(*schemas.RESPONSE_KEY, "body")
+    values = with_outcome(responses).where(is_good()).select(
+        F.struct(*schemas.RESPONSE_KEY, F.monotonically_increasing_id()).alias("copy"),
+        F.lit("").alias("path"),
+        F.explode(F.array(_parsed(F.col("body")))).alias("folded"),
+        F.lit(1).cast("bigint").alias("found"),
+    )
+    passes = []
+    while not passes or not values.isEmpty():
+        passes.append(materialize_as_table(_unfolded(values)))
+        deeper = passes[-1].where(F.col("folded").isNotNull())
+        values = deeper.withColumn("folded", F.parse_json("folded"))
+
+    path = F.regexp_replace(F.substr("path", F.lit(2)), f"{_MARK}[0-9]+{_MARK}", "").alias("path")
     day = utc_date("ingestion_timestamp")
     return (
-        bodies.mapInArrow(_outlines, _OUTLINES)
-        .select(*schemas.RESPONSE_KEY, F.inline("fields"))
+        reduce(DataFrame.union, passes)
+        .groupBy("copy", path, "json_type")
+        .agg(F.sum("found").alias("found"))
+        .select(*[f"copy.{name}" for name in schemas.RESPONSE_KEY], "path", "json_type", "found")
         .distinct()
         .groupBy("path", "json_type")
         .agg(
@@ -53,27 +60,47 @@ def discover_fields(responses: DataFrame) -> DataFrame:
     )
 
 
-def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fields = pa.array([_count_fields(body.as_py()) for body in batch["body"]], _FIELDS)
-        yield batch.drop_columns("body").append_column("fields", fields)
-
-
-def _count_fields(body: str) -> list[tuple[bytes, str, int]]:
-    """Count a body's values by path and type, taking all values of one path at a time."""
-    found: Counter = Counter()
-    pending = [(key, [value]) for key, value in json.loads(body, parse_int=float).items()]
-    while pending:
-        path, values = pending.pop()
-        for kind, count in Counter(map(type, values)).items():
-            # A key may hold half a surrogate pair, which UTF-8 cannot.
-            found[path.encode(errors="replace"), _JSON_TYPES[kind]] += count
-        children = defaultdict(list)
-        for value in values:
-            if isinstance(value, dict):
-                for key, child in value.items():
-                    children[f".{key}"].append(child)
-            elif isinstance(value, list):
-                children["[]"] += value
-        pending += [(path + step, below) for step, below in children.items()]
-    return [(*field, count) for field, count in found.items()]
+def _parsed(body: Column) -> Column:
+    """`body` as a variant. As that cannot hold a key twice, keys are numbered where need be."""
+
+    def numbered(token: Column, place: Column) -> Column:
+        unique = F.concat(F.format_string(f'"{_MARK}%d{_MARK}', place), F.substr(token, F.lit(2)))
+        return F.when(token.startswith('"') & token.endswith(":"), unique).otherwise(token)
+
+    tokens = F.transform(F.regexp_extract_all(body, F.lit(_TOKEN), 0), numbered)
+    return F.coalesce(F.try_parse_json(body), F.parse_json(F.array_join(tokens, "")))
+
+
+def _unfolded(values: DataFrame) -> DataFrame:
+    """Count what lies up to some levels below the `folded` containers; the deepest stay folded."""
+    values = values.withColumn("json_type", F.lit(None).cast("string"))
+    for _ in range(_LEVELS_PER_PASS):
+        values = _with_children(values)
+    below = values.where(F.col("json_type").isNotNull())
+    alike = below.groupBy("copy", "path", "json_type", F.to_json("folded").alias("folded"))
+    return alike.agg(F.sum("found").alias("found"))
+
+
+def _with_children(values: DataFrame) -> DataFrame:
+    """Every row, no longer folded, and a new row for each value that was folded into it."""
+    fields = F.map_entries(F.col("folded").try_cast("map<string, variant>"))
+    elements = F.transform(
+        F.col("folded").try_cast("array<variant>"),
+        lambda value: F.struct(F.lit(None).cast("string").alias("key"), value.alias("value")),
+    )
+    # The appended null stands for the row itself.
+    children = F.array_append(F.coalesce(fields, elements), F.lit(None).cast(_CHILD))
+    rows = values.withColumn("it", F.explode_outer(children))
+
+    value, is_own_row = F.col("it.value"), F.col("it").isNull()
+    step = F.when(is_own_row, "").otherwise(F.coalesce(F.concat(F.lit("."), "it.key"), F.lit("[]")))
+    json_type = F.when(is_own_row, F.col("json_type")).otherwise(_json_type(value))
+    typed = rows.withColumns({"path": F.concat("path", step), "json_type": json_type})
+    folded = F.when(F.col("json_type").isin("object", "array"), value)
+    return typed.withColumn("folded", folded).drop("it")
+
+
+def _json_type(value: Column) -> Column:
+    initial = F.left(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), F.lit(2))
+    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
+    return F.coalesce(names[initial], F.lit("number"))
