@@ -15,14 +15,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import VariantType
 
+from chartlake import schemas
+from chartlake.frames import small_frame
 from chartlake.operators.days import since_date
-from chartlake.plans import bronze, daily, exports, restatement
+from chartlake.plans import arrivals, bronze, daily, erasure, exports, restatement, summaries
 from chartlake.plans.gold import load_gold
-from chartlake.plans.silver import load_silver
+from chartlake.plans.silver import load_silver, widen_silver
 from chartlake.registry import all_queries
 from chartlake.scratch import workspace
 from chartlake.session import build_session, local_settings
-from chartlake.sources.charts import Layout, SilverTable
+from chartlake.sources.charts import AddedColumn, Layout, SilverTable
 from chartlake.sources.inputs import read_table
 from chartlake.sources.lake import Lake
 from chartlake.streaming.alerts import FailureAlertStream
@@ -61,11 +63,24 @@ _OPTIONS = {
     "--output": {"required": True, "help": "the location to write to"},
     "--table": {"help": "read this catalog table or Parquet path instead of the lake's layer"},
     "--database": {"default": "chartlake", "help": "the catalog database that names the tables"},
-    "--since": {**_DATE, "help": "leave older dates alone"},
-    "--dates": {**_DATE, "nargs": "+", "required": True, "help": "the late days"},
+    "--since": {**_DATE, "help": "leave older dates alone, unless a response landed since"},
+    "--dates": {**_DATE, "nargs": "+", "required": True, "help": "the days to work on"},
+    "--until": {
+        "type": datetime.datetime.fromisoformat,
+        "required": True,
+        "help": "load what landed before this time, in UTC unless it names an offset",
+    },
+    "--channels": {"nargs": "+", "required": True, "help": "the ids of the channels"},
+    "--column": {
+        "nargs": 3,
+        "action": "append",
+        "required": True,
+        "metavar": ("NAME", "PATH", "TYPE"),
+        "help": "a column to add, such as: tags snippet.tags 'array<string>'",
+    },
 }
 
-_LAKE = ("--lake", "--bronze", "--silver", "--gold", "--layout")
+_LAKE = ("--lake", "--bronze", "--silver", "--gold", "--layout", "--database")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -93,40 +108,74 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Run ingest, silver and gold in order, and name the tables in the catalog."""
-    report = daily.run_daily(options.input, _lake(spark, options), options.database, options.since)
-    return dataclasses.asdict(report)
+    """Run ingest, silver and gold in order."""
+    report = daily.run_daily(options.input, _lake(spark, options), options.since)
+    gold = dataclasses.asdict(report.gold)
+    return {"bronze": report.bronze.summary(), "silver_rows": report.silver_rows, "gold": gold}
+
+
+def _arrivals(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Carry whatever landed since the last such load through all layers, however late it is."""
+    until = options.until.replace(tzinfo=options.until.tzinfo or datetime.timezone.utc)
+    return dataclasses.asdict(arrivals.load_arrivals(options.input, _lake(spark, options), until))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Turn landed responses into Bronze documents."""
-    report = daily.load_responses(options.input, _lake(spark, options), options.since)
-    return dataclasses.asdict(report)
+    lake = _lake(spark, options)
+    since = daily.first_touched_date(options.input, lake, options.since)
+    return {"since": since, **daily.load_responses(options.input, lake, since).summary()}
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Flatten, type and de-duplicate Bronze into Silver."""
     lake = _lake(spark, options)
-    if options.table:
-        documents = _table(spark, options.table).where(since_date("date", options.since))
-        return {"silver_rows": load_silver(documents, lake.silver)}
-    return {"silver_rows": daily.load_stored_bronze(lake, options.since)}
+    if not options.table:
+        return {"silver_rows": daily.load_stored_bronze(lake, options.since)}
+    documents = _table(spark, options.table).where(since_date("date", options.since))
+    rows = load_silver(documents, lake.silver)
+    lake.publish("silver_videos", options.since)
+    return {"silver_rows": rows}
+
+
+def _widen(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Add columns to Silver, and fill them for all dates from the original items in Bronze."""
+    lake = _lake(spark, options)
+    rows = widen_silver(lake.bronze, lake.silver, [AddedColumn(*each) for each in options.column])
+    lake.publish("silver_videos")
+    return {"silver_rows": rows}
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Load Silver into the star schema."""
     lake = _lake(spark, options)
-    if options.table:
-        rows = _table(spark, options.table).where(since_date("ingestion_date", options.since))
-        return dataclasses.asdict(load_gold(rows, lake.gold, may_repeat=True))
-    return dataclasses.asdict(daily.load_stored_silver(lake, options.since))
+    if not options.table:
+        return dataclasses.asdict(daily.load_stored_silver(lake, options.since))
+    rows = _table(spark, options.table).where(since_date("ingestion_date", options.since))
+    report = load_gold(rows, lake.gold, lake.rejected_rows, count_since=options.since)
+    return dataclasses.asdict(report)
+
+
+def _summarize(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Refresh the weekly summary per country and channel for the weeks of some loaded days."""
+    lake = _lake(spark, options)
+    entries = summaries.gold_entries(lake.gold.star)
+    return {"weeks": summaries.refresh_summary(lake.weekly_summary, entries, options.dates)}
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Erase channels and their videos from all layers."""
+    ids = [(channel,) for channel in options.channels]
+    channels = small_frame(spark, ids, schemas.silver_columns("channel_id"))
+    counts = erasure.erase_channels(_lake(spark, options), channels)
+    return {"rows_removed": dict(counts.groupBy("table_name").sum("rows_removed").collect())}
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Load days into Gold that came after later ones, correcting channel history."""
     lake = _lake(spark, options)
-    report = restatement.backfill_days(lake.silver.read(), options.dates, lake.gold)
-    return dataclasses.asdict(report)
+    silver = lake.silver.since(min(options.dates)).read()
+    return dataclasses.asdict(restatement.backfill_days(silver, options.dates, lake.gold))
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -151,8 +200,9 @@ def _replay_bronze(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _compact_silver(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Copy Silver into a table with a few large files per day."""
-    copy = SilverTable(spark, options.output, Layout.BY_DAY)
-    return {"silver_rows": copy.replace_charts(_lake(spark, options).silver.read())}
+    silver, copy = _lake(spark, options).silver, SilverTable(spark, options.output, Layout.BY_DAY)
+    copy.add_columns(silver.added)
+    return {"silver_rows": copy.replace_charts(silver.read())}
 
 
 def _export_wide(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -162,7 +212,7 @@ def _export_wide(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _export_charts(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Export each chart as a nested JSON document."""
-    rows = _lake(spark, options).silver.read().where(since_date("ingestion_date", options.since))
+    rows = _lake(spark, options).silver.since(options.since).read()
     return {"documents": exports.export_charts(rows, options.output)}
 
 
@@ -191,17 +241,17 @@ def _stream_job(lake: Lake, home: str, options: argparse.Namespace) -> StreamJob
     if options.target == "bronze":
         if not options.input:
             raise ValueError("The bronze stream needs --input for its categories and countries.")
-        return BronzeStream(options.input, lake.bronze, lake.failed_responses)
+        return BronzeStream(options.input, lake)
     if options.target == "silver":
-        return SilverStream(lake.silver)
+        return SilverStream(lake)
     if options.target == "gold":
-        return GoldStream(lake.gold, f"{home}/daily_names")
+        return GoldStream(lake.gold)
     return _LIVE_TABLES[options.target](lake.spark, f"{home}/tables")
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     layers = {"bronze": options.bronze, "silver": options.silver, "gold": options.gold}
-    return Lake(spark, options.lake, Layout(options.layout), **layers)
+    return Lake(spark, options.lake, Layout(options.layout), database=options.database, **layers)
 
 
 def _table(spark: SparkSession, name: str) -> DataFrame:
@@ -220,12 +270,16 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(flag, **_OPTIONS[flag])
         return job
 
-    add("daily", _daily, "--input", *_LAKE, "--database", "--since")
+    add("daily", _daily, "--input", *_LAKE, "--since")
+    add("arrivals", _arrivals, "--input", *_LAKE, "--until")
     add("ingest", _ingest, "--input", *_LAKE, "--since")
     add("silver", _silver, *_LAKE, "--table", "--since")
     add("gold", _gold, *_LAKE, "--table", "--since")
     add("backfill", _backfill, *_LAKE, "--dates")
     add("repair", _repair, *_LAKE)
+    add("widen", _widen, *_LAKE, "--column")
+    add("summarize", _summarize, *_LAKE, "--dates")
+    add("erase", _erase, *_LAKE, "--channels")
     add("compact-bronze", _compact_bronze, *_LAKE, "--output")
     add("replay-bronze", _replay_bronze, "--input", *_LAKE, "--output")
     add("compact-silver", _compact_silver, *_LAKE, "--output")

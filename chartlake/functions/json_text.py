@@ -1,12 +1,21 @@
 """Strict JSON parsing: a text counts only if it is exactly one object."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_text"
 
+# The variant types that each SQL type accepts.
+_JSON_KINDS = {
+    "string": "^STRING",
+    "boolean": "^BOOLEAN",
+    "int": "^BIGINT",
+    "bigint": "^BIGINT",
+    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+}
+
 
 def with_json_object(df: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add column `name`: column `text` parsed as one JSON object, or null if it is anything else.
@@ -28,3 +37,19 @@ def with_json_object(df: DataFrame, text: str, schema: StructType, name: str) ->
     return df.withColumn(name, parse_once).withColumn(
         name, F.when(is_whole, value.dropFields(_END_MARK))
     )
+
+
+def strictly_typed(value: Column, sql_type: str) -> Column:
+    """The variant `value` if it is of `sql_type` in JSON already, and else null.
+
+    The type is string, boolean, int, bigint, double or an array of these, which every element must
+    then fit.
+    """
+    if sql_type.startswith("array<"):
+        element_type = sql_type.removeprefix("array<").removesuffix(">")
+        listed = value.try_cast("array<variant>")
+        elements = F.transform(listed, lambda element: strictly_typed(element, element_type))
+        return F.when(F.forall(elements, lambda element: element.isNotNull()), elements)
+    if sql_type not in _JSON_KINDS:
+        raise ValueError(f"JSON has no values of the type {sql_type!r}.")
+    return F.when(F.schema_of_variant(value).rlike(_JSON_KINDS[sql_type]), value.try_cast(sql_type))

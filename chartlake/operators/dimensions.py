@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from chartlake.functions.dates import calendar_columns
 from chartlake.operators.keys import with_next_keys
 from chartlake.operators.ranking import first_per_group
+from chartlake.scratch import materialize_as_table
+
+# So many hashes of eight bytes are safe to broadcast.
+_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -22,7 +26,21 @@ class InsertOnlyDimension:
     natural_key: str
     first_by: tuple[str, ...]
 
-    def new_members(self, stored: DataFrame, observations: DataFrame) -> DataFrame:
+    def narrow_down(self, stored: DataFrame, observations: DataFrame) -> DataFrame:
+        """`observations` without most of those of stored members, ahead of any shuffle.
+
+        Worth a scan of the ids where rows are wide. If the unseen ids are too many to broadcast,
+        all observations are returned.
+        """
+        hashed = F.xxhash64(self.natural_key)
+        ids = observations.select(self.natural_key).distinct()
+        unseen = ids.join(stored, self.natural_key, "left_anti").select(hashed.alias("_unseen"))
+        unseen = materialize_as_table(unseen)
+        if unseen.count() > _BROADCAST_IDS:
+            return observations
+        return observations.join(F.broadcast(unseen), hashed == F.col("_unseen"), "left_semi")
+
+    def new_members(self, stored: DataFrame, observations: DataFrame, spent: int = 0) -> DataFrame:
         """The observed members that `stored` lacks, keyed in the order of their natural key."""
         earliest = first_per_group(
             observations.where(F.col(self.natural_key).isNotNull()),
@@ -31,7 +49,8 @@ class InsertOnlyDimension:
         )
         unseen = earliest.join(stored.select(self.natural_key), self.natural_key, "left_anti")
         members = unseen.select(*[name for name in stored.columns if name != self.key])
-        return with_next_keys(members, stored, self.key, [self.natural_key]).select(*stored.columns)
+        keyed = with_next_keys(members, stored, self.key, [self.natural_key], spent)
+        return keyed.select(*stored.columns)
 
     def outdated(self, stored: DataFrame, observations: DataFrame, *attributes: str) -> DataFrame:
         """The frozen `attributes` that differ in their member's latest observation, as text."""

@@ -21,7 +21,8 @@ class History:
     `valid_from`. Reducing observations to that grain first is what keeps a hot entity harmless:
     every window below holds one entity's days, however many rows it had.
 
-    With `null_is_empty`, a change between null and empty text is no change.
+    With `null_is_empty`, a change between null and empty text is no change. New keys follow the
+    stored ones, and also the `spent` one where a method is given it.
     """
 
     entity: str
@@ -73,6 +74,7 @@ class History:
         stored: DataFrame,
         daily: DataFrame,
         opening_date: datetime.date | None = None,
+        spent: int = 0,
     ) -> DataFrame:
         """Carry `stored` forward: close changed versions and add the new ones.
 
@@ -87,7 +89,7 @@ class History:
             start = F.when(is_debut, F.lit(opening_date)).otherwise(F.col("valid_from"))
             opened = opened.withColumn("valid_from", start)
         order = [F.desc("had_current"), self.entity, "valid_from"]
-        opened = with_next_keys(materialize(opened), stored, self.key, order)
+        opened = with_next_keys(materialize(opened), stored, self.key, order, spent)
 
         closings = opened.where("_is_first AND had_current").select(
             self.entity, F.date_sub("valid_from", 1).alias("_last_day")
@@ -101,12 +103,14 @@ class History:
         )
         return carried.select(*stored.columns).unionByName(opened.select(*stored.columns))
 
-    def restate(self, stored: DataFrame, daily: DataFrame, since: datetime.date) -> DataFrame:
+    def restate(
+        self, stored: DataFrame, daily: DataFrame, since: datetime.date, spent: int = 0
+    ) -> DataFrame:
         """Rewrite history from `since` on for the entities in `daily`, which has all their days.
 
         A version whose entity and start survive keeps its key. One that does not is retired rather
         than removed: it stays with an interval that covers no day, so that facts still pointing at
-        it can be traced to their entity and moved.
+        it can be traced to their entity and moved. A history never comes to start later.
         """
         daily = daily.where(F.col("valid_from") >= F.lit(since)).select(*self._state_columns())
         entities = daily.select(self.entity)
@@ -115,13 +119,18 @@ class History:
         earlier = live.where(F.col("valid_from") < F.lit(since)).join(
             entities, self.entity, "left_semi"
         )
+        openings = live.groupBy(self.entity).agg(F.min("valid_from").alias("_opening"))
+        opening = F.when(F.row_number().over(self._by_day()) == 1, F.col("_opening"))
         restated = materialize(
             self.versions(earlier.select(*self._state_columns()).unionByName(daily))
+            .join(openings, self.entity, "left")
+            .withColumn("valid_from", F.least("valid_from", opening))
             .select(*self._version_columns())
             .join(live.select(*start, self.key), start, "left")
         )
-        survivors = restated.where(F.col(self.key).isNotNull())
-        added = with_next_keys(restated.where(F.col(self.key).isNull()), stored, self.key, start)
+        is_new = F.col(self.key).isNull()
+        survivors = restated.where(~is_new)
+        added = with_next_keys(restated.where(is_new), stored, self.key, start, spent)
 
         affected = restated.where("is_current").select(self.entity, F.lit(True).alias("_retired"))
         retired = F.col("_retired").isNotNull()

@@ -30,7 +30,15 @@ def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataF
     return ordered.withColumn(name, first_numbers[partition] + within_partition)
 
 
-def with_next_keys(members: DataFrame, stored: DataFrame, key: str, order: Order) -> DataFrame:
-    """Give `members` consecutive keys after the largest `key` in `stored`, or from 1."""
+def largest_key(stored: DataFrame, key: str) -> int:
+    """The largest `key` in `stored`, or 0."""
     largest = stored.select(key).orderBy(F.desc(key)).first()
-    return number_rows(members, order, key, start=largest[key] + 1 if largest else 1)
+    return largest[key] if largest else 0
+
+
+def with_next_keys(
+    members: DataFrame, stored: DataFrame, key: str, order: Order, spent: int = 0
+) -> DataFrame:
+    """Give `members` consecutive keys after those in `stored`, and after the `spent` key if any."""
+    largest = largest_key(stored, key)
+    return number_rows(members, order, key, start=(max(largest, spent) if spent else largest) + 1)

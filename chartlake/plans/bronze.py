@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.functions.parsing import iso_instant
 from chartlake.operators.joins import join_null_safe
 from chartlake.operators.ranking import first_per_group
 from chartlake.plans.categories import category_maps, category_name
-from chartlake.plans.ingest import item_fields
+from chartlake.plans.ingest import document_instant, item_fields
 from chartlake.sources.tables import AppendTable, PartitionedTable
 
 
@@ -27,11 +26,6 @@ def entry_count() -> Column:
     return F.coalesce(F.array_size("videos.rank"), F.lit(0)).cast("bigint")
 
 
-def document_instant() -> Column:
-    """When the run behind a document started; null if its metadata does not say."""
-    return iso_instant(F.col("metadata.ingestion_timestamp"))
-
-
 def quarantine_corrupt(bronze_files: DataFrame, quarantine: AppendTable) -> None:
     """Record once the path of every corrupt file among those that `BronzeTable` has read."""
     quarantine.append_missing(bronze_files.where("is_corrupt"), ["path"])

@@ -1,35 +1,33 @@
 """The daily run: responses to Bronze to Silver to Gold. Each stage reads what the last one stored.
 
 The stages can also be run one by one. Without `since`, a stage carries all of its input forward,
-which catches up any backlog and any late day. A scheduled run passes the oldest date that can still
-change; older charts are then not opened.
+which catches up any backlog. A scheduled run passes the date of its last run; charts older than
+anything that has landed since are then not opened. A day that comes after later ones may predate a
+channel's history. Such rows are quarantined, and the report names the dates to backfill.
 """
 
 import datetime
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartlake.operators.days import since_date
-from chartlake.plans.facts import quarantine_rejected
+from chartlake.functions.dates import utc_date
 from chartlake.plans.gold import GoldReport, load_gold
 from chartlake.plans.ingest import IngestReport, ingest
 from chartlake.plans.silver import load_silver_from_files
 from chartlake.scratch import materialize_as_table, workspace
-from chartlake.session import concurrently
-from chartlake.sources import catalog
 from chartlake.sources.charts import Layout
-from chartlake.sources.inputs import read_countries, read_table
+from chartlake.sources.inputs import lists_countries, read_countries, read_table
 from chartlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 # Of two otherwise equal observations, prefer by the ids that decide whether it becomes a fact.
-_TIE_BREAK = ("channel_id", "category_id")
+TIE_BREAK = ("channel_id", "category_id")
 
 
 class StageError(RuntimeError):
@@ -49,69 +47,76 @@ class DailyReport:
     gold: GoldReport
 
 
-def run_daily(
-    input_dir: str, lake: Lake, database: str, since: datetime.date | None = None
-) -> DailyReport:
-    """Load the responses in `input_dir` through all layers, naming each table in `database`.
+def run_daily(input_dir: str, lake: Lake, since: datetime.date | None = None) -> DailyReport:
+    """Load the responses in `input_dir` through all layers.
 
-    A layer can be read by name before the next stage starts. Raises `StageError` at the first stage
-    that fails; running again finishes the work.
+    If the lake has a database, a layer can be read by name before the next stage starts. Raises
+    `StageError` at the first stage that fails; running again finishes the work.
     """
-    with _stage("bronze"):
+    with stage("bronze"):
+        since = first_touched_date(input_dir, lake, since)
         bronze = load_responses(input_dir, lake, since)
-        catalog.create_database(lake.spark, database, lake.root)
-        catalog.publish(lake.bronze, database, "bronze_charts")
-
-    with _stage("silver"):
+    with stage("silver"):
         rows = load_stored_bronze(lake, since)
-        catalog.publish(lake.silver, database, "silver_videos")
-
-    with _stage("gold"):
+    with stage("gold"):
         gold = load_stored_silver(lake, since)
-        named = lake.gold.tables.items()
-        concurrently(
-            lake.spark, [partial(catalog.publish, table, database, name) for name, table in named]
-        )
 
     report = DailyReport(bronze, rows, gold)
     log.info("Daily run finished: %s", report)
     return report
 
 
+def first_touched_date(
+    input_dir: str, lake: Lake, since: datetime.date | None
+) -> datetime.date | None:
+    """`since`, or the earlier chart date of a response that has landed from then on."""
+    if since is None:
+        return None
+    responses = read_table(lake.spark, input_dir, "chart_responses")
+    landed = responses.where(F.col("landed_at") >= _midnight(since))
+    return min(since, landed.agg(utc_date(F.min("ingestion_timestamp"))).first()[0] or since)
+
+
 def load_responses(input_dir: str, lake: Lake, since: datetime.date | None = None) -> IngestReport:
-    """Ingest the responses in `input_dir` into the lake's Bronze."""
+    """Ingest the responses in `input_dir` for the dates from `since` on into the lake's Bronze."""
     responses = read_table(lake.spark, input_dir, "chart_responses")
     if since is not None:
-        midnight = datetime.datetime.combine(since, datetime.time(), datetime.timezone.utc)
-        responses = responses.where(F.col("ingestion_timestamp") >= F.lit(midnight))
+        responses = responses.where(F.col("ingestion_timestamp") >= _midnight(since))
     categories = read_table(lake.spark, input_dir, "category_responses")
     countries = read_countries(lake.spark, input_dir)
-    return ingest(responses, categories, countries, lake.bronze, lake.failed_responses)
+    report = ingest(responses, categories, countries, lake.bronze, lake.failed_responses)
+    lake.publish("bronze_charts", since)
+    return replace(report, default_countries=not lists_countries(lake.spark, input_dir))
 
 
 def load_stored_bronze(lake: Lake, since: datetime.date | None = None) -> int:
     """Load the lake's Bronze into its Silver; count the rows written."""
-    return load_silver_from_files(lake.bronze, lake.silver, lake.corrupt_files, since, _TIE_BREAK)
+    rows = load_silver_from_files(lake.bronze, lake.silver, lake.corrupt_files, since, TIE_BREAK)
+    lake.publish("silver_videos", since)
+    return rows
 
 
 def load_stored_silver(lake: Lake, since: datetime.date | None = None) -> GoldReport:
-    """Load the lake's Silver into its Gold, and quarantine the rows that lack an id or a date."""
-    lake.silver.verify()
-    silver = lake.silver.read().where(since_date("ingestion_date", since))
+    """Load the lake's Silver into its Gold, and quarantine the rows that give no fact."""
+    stored = lake.silver.since(since)
+    stored.verify()
+    silver = stored.read()
     with workspace(lake.spark):
-        if lake.silver.layout is Layout.BY_CHART:
+        if stored.layout is Layout.BY_CHART:
             # The load reads Silver several times; open its many small files only once.
             silver = materialize_as_table(silver.hint("rebalance"))
-        report = load_gold(silver, lake.gold)
-        if report.dropped_rows:
-            quarantine_rejected(silver, lake.rejected_rows)
-    return report
+        return load_gold(silver, lake.gold, lake.rejected_rows, count_since=since)
 
 
 @contextmanager
-def _stage(name: str) -> Iterator[None]:
+def stage(name: str) -> Iterator[None]:
+    """Turn any error in the block into a `StageError` of that name."""
     log.info("Stage %r started", name)
     try:
         yield
     except Exception as error:
         raise StageError(name, error) from error
+
+
+def _midnight(date: datetime.date) -> Column:
+    return F.lit(datetime.datetime.combine(date, datetime.time(), datetime.timezone.utc))

@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.nulls import all_present
@@ -12,13 +12,15 @@ from chartlake.operators.dimensions import InsertOnlyDimension, new_calendar_day
 from chartlake.operators.history import History
 from chartlake.operators.intervals import overlapping_pairs
 from chartlake.operators.ranking import first_per_group
-from chartlake.scratch import materialize
+from chartlake.scratch import materialize, materialize_as_table
 from chartlake.sources.lake import GoldStore
-from chartlake.sources.tables import AppendTable, SnapshotTable
+from chartlake.sources.tables import AppendTable, BucketedTable
 
 # The region that every country is filed under.
 REGION = "MENA"
 
+CHANNEL_DAY = ("channel_id", "valid_from")
+
 _FIRST_RUN = ("ingestion_date", "ingestion_timestamp")
 
 VIDEOS = InsertOnlyDimension("video_key", "video_id", ("ingestion_date", "country_code"))
@@ -32,36 +34,38 @@ class HistoryError(ValueError):
 
 
 def member_jobs(
-    silver: DataFrame, gold: GoldStore, with_texts: DataFrame | None = None
+    silver: DataFrame, outline: DataFrame, gold: GoldStore, with_texts: DataFrame | None = None
 ) -> list[Callable[[], None]]:
     """The independent jobs that extend the four insert-only dimensions.
 
-    Only videos need titles and descriptions; `silver` may lack them if `with_texts` has them.
+    `outline` has at least the first sighting of each category on each date of `silver`. Only videos
+    need titles and descriptions; `silver` may lack them if `with_texts` has them.
     """
     return [
         partial(extend_videos, silver if with_texts is None else with_texts, gold.dim_video),
-        partial(extend_categories, silver, gold.dim_category),
         partial(extend_countries, silver, gold.dim_country),
-        partial(extend_dates, silver, gold.dim_date),
+        partial(extend_categories, outline, gold.dim_category),
+        partial(extend_dates, outline, gold.dim_date),
     ]
 
 
 def extend_videos(silver: DataFrame, dimension: AppendTable) -> None:
-    """Add unseen videos as they were on their first chart day."""
-    _append_any(dimension, VIDEOS.new_members(dimension.read(), silver))
+    """Add unseen videos as they were on their first chart day. Known ones are not shuffled."""
+    if dimension.exists():
+        silver = VIDEOS.narrow_down(dimension.read(), silver)
+    _extend(dimension, VIDEOS, silver)
 
 
 def extend_categories(silver: DataFrame, dimension: AppendTable) -> None:
     """Add unseen categories under the name of their first run."""
     sightings = silver.select("category_id", "category_name", *_FIRST_RUN).distinct()
-    _append_any(dimension, CATEGORIES.new_members(dimension.read(), sightings))
+    _extend(dimension, CATEGORIES, sightings)
 
 
 def extend_countries(silver: DataFrame, dimension: AppendTable) -> None:
     """Add unseen countries under the name of their first run."""
     sightings = silver.select("country_code", "country_name", *_FIRST_RUN).distinct()
-    located = sightings.withColumn("region", F.lit(REGION))
-    _append_any(dimension, COUNTRIES.new_members(dimension.read(), located))
+    _extend(dimension, COUNTRIES, sightings.withColumn("region", F.lit(REGION)))
 
 
 def extend_dates(silver: DataFrame, dimension: AppendTable) -> None:
@@ -83,18 +87,24 @@ def daily_channel_names(silver: DataFrame) -> DataFrame:
 
 def settle_daily_names(candidates: DataFrame) -> DataFrame:
     """Pick one name per channel and day, also from daily names that were found batch by batch."""
-    order = [F.desc_nulls_last("ingestion_timestamp"), F.desc_nulls_last("channel_name")]
-    return first_per_group(candidates, ["channel_id", "valid_from"], order)
+    return first_per_group(candidates, CHANNEL_DAY, daily_name_order())
+
+
+def daily_name_order() -> list[Column]:
+    """Which of a channel's names on one day counts."""
+    return [F.desc_nulls_last("ingestion_timestamp"), F.desc_nulls_last("channel_name")]
 
 
 def merge_channels(
-    silver: DataFrame, dimension: SnapshotTable, opening_date: datetime.date | None = None
+    names: DataFrame, dimension: BucketedTable, opening_date: datetime.date | None = None
 ) -> None:
-    """Open a version for every rename and every new channel, and close the versions they end.
+    """Open a version for every rename and every new channel in the daily `names`.
 
-    New channels are valid from `opening_date`, or else from their own first day.
+    The versions that these end are closed. New channels are valid from `opening_date`, or else from
+    their own first day.
     """
-    dimension.replace(CHANNELS.merge(dimension.read(), daily_channel_names(silver), opening_date))
+    spent = dimension.spent_keys.read()
+    dimension.replace(CHANNELS.merge(dimension.read(), names, opening_date, spent))
 
 
 def preview_channel_merge(silver: DataFrame, dim_channel: DataFrame) -> DataFrame:
@@ -124,12 +134,12 @@ def preview_channel_merge(silver: DataFrame, dim_channel: DataFrame) -> DataFram
     )
 
 
-def repair_channels(dimension: SnapshotTable) -> DataFrame:
+def repair_channels(dimension: BucketedTable) -> DataFrame:
     """Store the dimension without gaps, overlaps or superseded versions; return every verdict.
 
     Use `restatement.repair_history` instead where facts may point at the superseded versions.
     """
-    verdicts = CHANNELS.repair(dimension.read())
+    verdicts = materialize_as_table(CHANNELS.repair(dimension.read()))
     dimension.replace(verdicts.where(F.col("action") != "dropped"))
     return verdicts
 
@@ -148,6 +158,11 @@ def without_one_current(dim_channel: DataFrame) -> DataFrame:
     return counted.where(F.col("current") != 1).select("channel_id")
 
 
+def _extend(dimension: AppendTable, kind: InsertOnlyDimension, sightings: DataFrame) -> None:
+    members = kind.new_members(dimension.read(), sightings, dimension.spent_keys.read())
+    _append_any(dimension, members)
+
+
 def _append_any(dimension: AppendTable, members: DataFrame) -> None:
     if not members.isEmpty():
         dimension.append(members)

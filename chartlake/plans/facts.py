@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.nulls import all_present
 from chartlake.functions.text import names_where
-from chartlake.operators.intervals import join_version
+from chartlake.operators.intervals import covers, join_version
 from chartlake.sources.tables import AppendTable
 from chartlake.star import Star
 
@@ -72,6 +72,23 @@ def rejected_rows(silver: DataFrame) -> DataFrame:
     return silver.where(~all_present(*REQUIRED_IDS)).withColumn("missing_keys", missing)
 
 
-def quarantine_rejected(silver: DataFrame, quarantine: AppendTable) -> None:
-    """Keep every rejected row once, whole and with its reasons."""
-    quarantine.append_missing(rejected_rows(silver), [*schemas.SILVER_KEY, "ingestion_timestamp"])
+def uncovered_rows(silver: DataFrame, dim_channel: DataFrame) -> DataFrame:
+    """The Silver rows that have all their ids but no channel version on their date."""
+    versions = dim_channel.select(F.col("channel_id").alias("_of"), "valid_from", "valid_to")
+    matches = (F.col("channel_id") == F.col("_of")) & covers("ingestion_date")
+    return silver.where(all_present(*REQUIRED_IDS)).join(versions, matches, "left_anti")
+
+
+def quarantine_rejected(
+    silver: DataFrame, quarantine: AppendTable, dim_channel: DataFrame | None = None
+) -> None:
+    """Keep every row that gives no fact once: whole, with its `reason` and its number of `copies`.
+
+    The reason is `missing_key`, or `uncovered` by the versions in `dim_channel` if that is given.
+    """
+    rows = rejected_rows(silver).withColumn("reason", F.lit("missing_key"))
+    if dim_channel is not None:
+        uncovered = uncovered_rows(silver, dim_channel).withColumn("reason", F.lit("uncovered"))
+        rows = rows.unionByName(uncovered, allowMissingColumns=True)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    quarantine.append_missing(counted, schemas.SILVER.names)

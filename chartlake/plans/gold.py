@@ -10,15 +10,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.functions.nulls import all_present
 from chartlake.operators.ranking import first_per_group
 from chartlake.operators.validation import conform
-from chartlake.plans.dimensions import member_jobs, merge_channels
-from chartlake.plans.facts import build_facts, latest_fact_first
-from chartlake.scratch import workspace
+from chartlake.plans import facts
+from chartlake.plans.dimensions import daily_channel_names, member_jobs, merge_channels
+from chartlake.scratch import materialize, workspace
 from chartlake.session import concurrently
 from chartlake.sources.lake import GoldStore
+from chartlake.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -32,53 +35,93 @@ class NoDatesError(ValueError):
 
 @dataclass(frozen=True)
 class SilverBatch:
-    """Silver rows that have passed the checks for a load, with their dates in order."""
+    """Silver rows that have passed the checks for a load, with their dates in order.
+
+    `outline` has the first run of each category name on each date. It grows with the calendar
+    alone, and saves scanning the rows again for their dates, sizes and categories.
+    """
 
     rows: DataFrame
+    outline: DataFrame
     dates: list[datetime.date]
     size: int
+    missing_key_rows: int
 
     @classmethod
     def checked(cls, silver: DataFrame) -> "SilverBatch":
         """Raise `SchemaError` or `NoDatesError` unless `silver` can be loaded."""
         rows = conform(silver, schemas.SILVER, "Silver")
-        sizes = dict(rows.groupBy("ingestion_date").count().collect())
-        dates = sorted(date for date in sizes if date is not None)
+        outline = rows.groupBy("ingestion_date", "category_id", "category_name").agg(
+            F.min("ingestion_timestamp").alias("ingestion_timestamp"),
+            F.count("*").alias("rows"),
+            F.count_if(~all_present(*facts.REQUIRED_IDS)).alias("missing"),
+        )
+        outline = outline.toArrow()
+        dates = sorted(outline["ingestion_date"].drop_null().unique().to_pylist())
         if not dates:
             raise NoDatesError()
-        return cls(rows, dates, sum(sizes.values()))
+        totals = [sum(outline[name].to_pylist()) for name in ("rows", "missing")]
+        return cls(rows, rows.sparkSession.createDataFrame(outline).coalesce(1), dates, *totals)
 
 
 @dataclass(frozen=True)
 class GoldReport:
-    """What a load did. `dropped_rows` are the Silver rows that gave no fact."""
+    """What a load did. The facts and the three kinds of `dropped_rows` add up to the Silver rows.
+
+    An uncovered row came after later days of its channel. `backfill_days` on the `backfill_dates`
+    turns those rows into facts.
+    """
 
     silver_rows: int
     facts_written: int
     dropped_rows: int
+    missing_key_rows: int
+    uncovered_rows: int
+    repeated_rows: int
+    backfill_dates: list[datetime.date]
     table_rows: dict[str, int]
 
     @classmethod
-    def after(cls, batch: SilverBatch, facts_written: int, gold: GoldStore) -> "GoldReport":
-        """Count what is stored now that `batch` is loaded."""
-        return cls(batch.size, facts_written, batch.size - facts_written, gold.row_counts())
+    def after(
+        cls, batch: SilverBatch, written: int, gold: GoldStore, since: datetime.date | None = None
+    ) -> "GoldReport":
+        """Count what is stored now that `batch` is loaded; of the fact, only from `since` on."""
+        dropped, missing = batch.size - written, batch.missing_key_rows
+
+        def uncovered_by_date() -> dict[datetime.date, int]:
+            if dropped == missing:
+                return {}
+            rows = facts.uncovered_rows(batch.rows, gold.dim_channel.read())
+            return dict(rows.groupBy("ingestion_date").count().collect())
+
+        late, sizes = concurrently(gold.spark, [uncovered_by_date, partial(gold.row_counts, since)])
+        uncovered = sum(late.values())
+        repeated = dropped - missing - uncovered
+        return cls(batch.size, written, dropped, missing, uncovered, repeated, sorted(late), sizes)
 
 
 def load_gold(
-    silver: DataFrame, gold: GoldStore, backdate_channels: bool = True, may_repeat: bool = False
+    silver: DataFrame,
+    gold: GoldStore,
+    quarantine: AppendTable | None = None,
+    backdate_channels: bool = True,
+    count_since: datetime.date | None = None,
 ) -> GoldReport:
     """Load `silver` into `gold`, which may be empty. Nothing is written if a check fails.
 
-    Renames count only if they are later than a channel's current version. Load days that arrive
-    after later ones with `restatement.backfill_days`.
-
-    The Silver job leaves one row per video and chart. For a table of other origin pass
-    `may_repeat`, which spends one more shuffle on keeping the facts unique.
+    There is one fact per day, video and country, however often `silver` repeats it. Rows that give
+    no fact for another reason are kept in `quarantine`. Renames count only if they are later than a
+    channel's current version; load days that arrive after later ones with `backfill_days`. With
+    `count_since`, older facts are not opened even to count them for the report.
     """
     batch = SilverBatch.checked(silver)
     gold.verify()
     load_dimensions(batch, gold, backdate_channels)
-    report = GoldReport.after(batch, load_facts(batch, gold, may_repeat), gold)
+    report = GoldReport.after(batch, load_facts(batch, gold), gold, count_since)
+    if quarantine is not None and (report.missing_key_rows or report.uncovered_rows):
+        versions = gold.dim_channel.read() if report.uncovered_rows else None
+        facts.quarantine_rejected(batch.rows, quarantine, versions)
+    gold.publish(batch.dates[0])
     log.info("Loaded %d dates into Gold: %s", len(batch.dates), report)
     return report
 
@@ -89,14 +132,20 @@ def load_dimensions(batch: SilverBatch, gold: GoldStore, backdate_channels: bool
     With `backdate_channels`, new channels are valid from the batch's first date, not their own.
     """
     opening_date = batch.dates[0] if backdate_channels else None
-    channels = partial(merge_channels, batch.rows, gold.dim_channel, opening_date)
-    concurrently(gold.spark, [channels, *member_jobs(batch.rows, gold)])
+
+    def channels() -> None:
+        names = materialize(daily_channel_names(batch.rows))
+        merge = partial(merge_channels, names, gold.dim_channel, opening_date)
+        record = partial(gold.daily_names.replace_values, names, batch.dates)
+        concurrently(gold.spark, [merge, record])
+
+    with workspace(gold.spark):
+        concurrently(gold.spark, [channels, *member_jobs(batch.rows, batch.outline, gold)])
 
 
-def load_facts(batch: SilverBatch, gold: GoldStore, may_repeat: bool = False) -> int:
+def load_facts(batch: SilverBatch, gold: GoldStore) -> int:
     """Replace the facts of the batch's dates and return their number. Other dates are not read."""
     with workspace(gold.spark):
-        facts = build_facts(batch.rows, gold.star)
-        if may_repeat:
-            facts = first_per_group(facts, schemas.FACT_KEY, latest_fact_first())
-        return gold.fact.replace_dates(facts, batch.dates)
+        keyed = facts.build_facts(batch.rows, gold.star)
+        unique = first_per_group(keyed, schemas.FACT_KEY, facts.latest_fact_first())
+        return gold.fact.replace_values(unique, batch.dates)

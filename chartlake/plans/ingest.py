@@ -5,7 +5,7 @@ and regrouped.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,12 @@ from pyspark.sql.types import ArrayType, DataType, VariantType
 from chartlake import schemas
 from chartlake.functions.dates import iso_text, utc_date
 from chartlake.functions.json_text import with_json_object
+from chartlake.functions.parsing import iso_instant
+from chartlake.operators.days import distinct_dates
+from chartlake.operators.joins import join_totals
 from chartlake.operators.ranking import first_per_group
 from chartlake.plans.categories import category_maps, category_name
+from chartlake.scratch import materialize
 from chartlake.session import concurrently
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.tables import AppendTable
@@ -31,14 +35,41 @@ GOOD_STATUSES = ("ok", "empty")
 
 # Enough of a body to count its items; the parser skips over the rest.
 _BODY_OUTLINE = schemas.record(items=ArrayType(schemas.record(id=schemas.TEXT)))
+_ERROR_BODY = schemas.record(error=VariantType())
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The Bronze documents written, and the failed responses that were new to the quarantine."""
+    """The Bronze documents written, and the failed responses that were new to the quarantine.
+
+    `attempts` has the outcome for every country in every run; it is computed when it is used.
+    `default_countries` tells that no list of countries was found, and the default one was used.
+    """
 
     documents: int
     quarantined: int
+    attempts: DataFrame = field(repr=False, compare=False)
+    default_countries: bool = False
+
+    def failures(self) -> DataFrame:
+        """Every requested country that failed in a run, with its error and the run's totals."""
+        outcomes = materialize(self.attempts)
+        totals = outcomes.groupBy("ingestion_timestamp").agg(*run_totals())
+        return join_totals(_failed(outcomes), totals, "ingestion_timestamp")
+
+    def summary(self) -> dict:
+        """The counts, and the totals and failed countries of the latest run, as plain values."""
+        run = F.col("ingestion_timestamp")
+        outcomes = materialize(self.attempts)
+        latest = outcomes.where(run == outcomes.agg(F.max(run)).scalar())
+        totals = latest.agg(iso_text(F.max(run)).alias("started"), *run_totals()).first()
+        failed = _failed(latest).drop(run).orderBy("country_code").collect()
+        return {
+            "documents": self.documents,
+            "quarantined": self.quarantined,
+            "default_countries": self.default_countries,
+            "latest_run": totals.asDict() | {"failed": [row.asDict() for row in failed]},
+        }
 
 
 def ingest(
@@ -63,7 +94,7 @@ def ingest(
         ],
     )
     log.info("Wrote %d Bronze documents and quarantined %d responses", *counts)
-    return IngestReport(*counts)
+    return IngestReport(*counts, attempts(responses, countries))
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
@@ -105,6 +136,46 @@ def is_good() -> Column:
     return F.col("status").isin(*GOOD_STATUSES)
 
 
+def is_failed() -> Column:
+    """Whether an attempt's `status` is that of a requested country which delivered no chart."""
+    return ~is_good() & (F.col("status") != "unlisted")
+
+
+def attempts(responses: DataFrame, countries: DataFrame) -> DataFrame:
+    """The outcome for every requested country in every run, and for every unlisted responder.
+
+    A requested country without a response is `missing`. `error` is the message in a failed
+    response, if it has one. Bodies are judged where they are read; only verdicts are shuffled.
+    """
+    failed_body = F.when(~is_good(), F.col("body"))
+    classified = classify(responses, countries).withColumn("body", failed_body)
+    message = F.try_variant_get("_failure.error", "$.message", "variant")
+    text = F.when(F.schema_of_variant(message) == "STRING", message.cast("string"))
+    landed = (
+        with_json_object(classified, "body", _ERROR_BODY, "_failure")
+        .withColumn("error", F.nullif(text, F.lit("")))
+        .groupBy(*schemas.RESPONSE_KEY, "status", "http_status", "video_count", "error")
+        .agg(F.count("*").alias("copies"))
+    )
+    # About one run a day: this list grows with the calendar, not with the countries.
+    runs = responses.agg(F.collect_set("ingestion_timestamp")).scalar()
+    requested = countries.withColumn("runs", runs).select(
+        *countries.columns, F.explode("runs").alias("ingestion_timestamp")
+    )
+    joined = requested.join(landed, list(schemas.RESPONSE_KEY), "full")
+    return joined.fillna({"status": "missing", "copies": 0})
+
+
+def run_totals() -> list[Column]:
+    """Aggregates over the `attempts` of a run."""
+    return [
+        F.count_if(is_good() | is_failed()).alias("countries_requested"),
+        F.count_if(is_good()).alias("countries_successful"),
+        F.count_if(is_failed()).alias("countries_failed"),
+        F.coalesce(F.sum("video_count"), F.lit(0)).alias("total_videos"),
+    ]
+
+
 def quarantine_failures(classified: DataFrame, quarantine: AppendTable) -> int:
     """Keep each failed or unlisted response once, with its raw body and status; count the new."""
     return quarantine.append_missing(classified.where(~is_good()), schemas.RESPONSE_KEY)
@@ -118,6 +189,23 @@ def latest_good(classified: DataFrame) -> DataFrame:
     return first_per_group(filed, schemas.BRONZE_FOLDER, [F.desc("ingestion_timestamp")])
 
 
+def document_instant() -> Column:
+    """When the run behind a document started; null if its metadata does not say."""
+    return iso_instant(F.col("metadata.ingestion_timestamp"))
+
+
+def unless_superseded(latest: DataFrame, bronze: BronzeTable) -> DataFrame:
+    """The `latest_good` responses whose folder does not hold the document of a later run."""
+    stored = (
+        bronze.on(distinct_dates(latest, "date"))
+        .read_all()
+        .groupBy(*schemas.BRONZE_FOLDER)
+        .agg(F.max(document_instant()).alias("stored_run"))
+    )
+    compared = latest.join(stored, list(schemas.BRONZE_FOLDER), "left")
+    return compared.where("stored_run IS NULL OR stored_run <= ingestion_timestamp")
+
+
 def assemble_documents(latest: DataFrame, category_responses: DataFrame) -> DataFrame:
     """Build Bronze documents from `latest_good` responses, with category names of the same run."""
 
@@ -177,3 +265,14 @@ def item_fields(item: Column, category_names: Column) -> dict[str, Column]:
         "like_count": statistics["likeCount"],
         "comment_count": statistics["commentCount"],
     }
+
+
+def _failed(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(is_failed()).select(
+        "ingestion_timestamp",
+        "country_code",
+        "country_name",
+        F.col("status").alias("failure"),
+        "http_status",
+        F.coalesce("error", "status").alias("error"),
+    )

@@ -5,6 +5,7 @@ starting from copies of the stored tables that the job needs, and returns what t
 Single stages file Bronze and Silver by chart; daily runs file them by day, as a large lake would.
 """
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,34 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.frames import small_frame
+from chartlake.functions.dates import utc_date
 from chartlake.functions.parsing import iso_instant
 from chartlake.functions.text import or_empty
-from chartlake.operators.days import first_date
-from chartlake.operators.joins import join_null_safe
-from chartlake.plans import bronze, dimensions, exports, facts
+from chartlake.operators.days import distinct_dates, first_date
+from chartlake.operators.joins import join_null_safe, join_totals
+from chartlake.plans import bronze, dimensions, exports, facts, summaries
+from chartlake.plans.arrivals import load_arrivals
 from chartlake.plans.categories import category_changes
-from chartlake.plans.daily import load_responses, run_daily
+from chartlake.plans.daily import load_responses, load_stored_bronze, run_daily
 from chartlake.plans.gold import load_gold
 from chartlake.plans.restatement import repoint_facts
-from chartlake.plans.silver import load_silver
-from chartlake.scratch import scratch_location
+from chartlake.plans.silver import load_silver, widen_silver
+from chartlake.scratch import materialize_as_table, scratch_location
 from chartlake.session import concurrently
 from chartlake.sources.catalog import unused_database_name
-from chartlake.sources.charts import Layout
+from chartlake.sources.charts import AddedColumn, Layout
 from chartlake.sources.inputs import read_as_delivered, read_silver, read_star, read_table
 from chartlake.sources.lake import Lake
-from chartlake.sources.tables import AppendTable
+from chartlake.sources.tables import AppendTable, BucketedTable
 from chartlake.star import FACT_TABLE
 
 _COUNTS = ("view_count", "like_count", "comment_count")
 
+_FURTHER_COLUMNS = [
+    AddedColumn("tags", "snippet.tags", "array<string>"),
+    AddedColumn("sponsored", "contentDetails.sponsored", "boolean"),
+]
+
 _TABLE_SIZES = schemas.record(
     table_name=schemas.TEXT, rows_before=schemas.BIGINT, rows_after=schemas.BIGINT
 )
@@ -53,6 +61,11 @@ def responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingestion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed responses; return each run's failed countries, errors and totals."""
+    return load_responses(data_dir, Lake.scratch(spark, Layout.BY_DAY)).failures()
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the Bronze documents into an empty Silver table and return it."""
     silver = Lake.scratch(spark).silver
@@ -77,6 +90,17 @@ def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.fillna({"origin": "stored"})
 
 
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver, then widen it by each video's tags and sponsorship from the stored Bronze."""
+    lake = Lake.scratch(spark, Layout.BY_DAY, unused_database_name())
+    load_responses(data_dir, lake)
+    load_stored_bronze(lake)
+    widen_silver(lake.bronze, lake.silver, _FURTHER_COLUMNS)
+    lake.publish("silver_videos")
+    tags = F.array_join("tags", ",").alias("tags"), F.array_size("tags").alias("tag_count")
+    return lake.silver.read().select(*schemas.SILVER_KEY, "rank", *tags, "sponsored")
+
+
 def silver_to_gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from Silver alone and return the stored fact."""
     gold = Lake.scratch(spark).gold
@@ -105,8 +129,8 @@ def gold_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the responses through an empty lake; return the fact resolved through its dimensions."""
-    lake = Lake.scratch(spark, Layout.BY_DAY)
-    run_daily(data_dir, lake, unused_database_name())
+    lake = Lake.scratch(spark, Layout.BY_DAY, unused_database_name())
+    run_daily(data_dir, lake)
     channel, category = ("channel_id", "channel_name"), ("category_id", "category_name")
     described = ("country_code", "video_id", "country_name", "title", *channel, *category)
     resolved = lake.gold.star.facts(*described).withColumn("channel_name", or_empty("channel_name"))
@@ -115,7 +139,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_on_existing_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the stored lake up with its responses and backlog; return every fact with its ids."""
-    lake = Lake.scratch(spark, Layout.BY_DAY)
+    lake = Lake.scratch(spark, Layout.BY_DAY, unused_database_name())
     concurrently(
         spark,
         [
@@ -124,12 +148,43 @@ def daily_run_on_existing_lake(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: lake.gold.restore(read_star(spark, data_dir)),
         ],
     )
-    run_daily(data_dir, lake, unused_database_name())
+    run_daily(data_dir, lake)
     ids = ("country_code", "video_id", "channel_id", "category_id")
     resolved = lake.gold.star.facts(*ids, how="left")
     return resolved.select("ingestion_date", *ids, "rank", "ingestion_timestamp")
 
 
+def lake_load_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what landed before, on and after the last chart day; return each fact and its load."""
+    lake = Lake.scratch(spark, Layout.BY_DAY)
+    responses = read_table(spark, data_dir, "chart_responses")
+    ends = _load_times(responses)
+    for until in ends:
+        load_arrivals(data_dir, lake, until)
+
+    load_no = sum(((F.min("landed_at") >= F.lit(end)).cast("int") for end in ends), F.lit(1))
+    loads = responses.groupBy(*schemas.RESPONSE_KEY).agg(load_no.alias("load_no"))
+    ids = ("country_code", "video_id", "channel_id", "category_id")
+    return join_totals(lake.gold.star.facts(*ids), loads, *schemas.RESPONSE_KEY).select(
+        "ingestion_date", *ids, "rank", "view_count", "ingestion_timestamp", "load_no"
+    )
+
+
+def dashboard_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize Gold by week, country and channel, then refresh only the weeks that Silver has."""
+    summary = Lake.scratch(spark).weekly_summary
+    star, silver = read_star(spark, data_dir), read_silver(spark, data_dir)
+    summary.replace_partitions(summaries.summarize(summaries.gold_entries(star)))
+    key = ["week_start", "country_code", "channel_id"]
+    before = materialize_as_table(summary.read().select(*key, "chart_slots"))
+
+    dates = set(distinct_dates(silver, "ingestion_date")) - {None}
+    entries = summaries.entries_after_load(star, silver, dates)
+    weeks = summaries.refresh_summary(summary, entries, dates)
+    compared = summary.read().join(before.toDF(*key, "previous_slots"), key, "left")
+    return compared.fillna(0, "previous_slots").withColumn("refreshed", F.col(key[0]).isin(weeks))
+
+
 def dim_video_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add Silver's unseen videos to the stored dimension and return it."""
     return _extended(spark, data_dir, "dim_video", dimensions.extend_videos)
@@ -153,8 +208,7 @@ def dim_date_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_channel_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the channel dimension from all of Silver, check that it is sound, and return it."""
     dimension = Lake.scratch(spark).gold.dim_channel
-    silver = read_silver(spark, data_dir)
-    dimensions.merge_channels(silver, dimension, first_date(silver, "ingestion_date"))
+    _merge_channels(read_silver(spark, data_dir), dimension)
     dimensions.verify_channels(dimension.read())
     return dimension.read()
 
@@ -163,8 +217,7 @@ def dim_channel_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge Silver's channel names into the stored dimension and return all its versions."""
     dimension = Lake.scratch(spark).gold.dim_channel
     dimension.replace(read_table(spark, data_dir, "dim_channel"))
-    silver = read_silver(spark, data_dir)
-    dimensions.merge_channels(silver, dimension, first_date(silver, "ingestion_date"))
+    _merge_channels(read_silver(spark, data_dir), dimension)
     return dimension.read()
 
 
@@ -191,8 +244,12 @@ def fact_channel_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
         [lambda: gold.fact.replace_partitions(stored), lambda: gold.dim_channel.replace(channels)],
     )
     repoint_facts(gold)
-    rekeyed = facts.rekey_channels(stored, channels)
-    return rekeyed.select(*schemas.FACT_KEY, "old_channel_key", "channel_key", "outcome")
+    verdicts = facts.rekey_channels(stored, channels)
+    verdicts = verdicts.select(*schemas.FACT_KEY, "old_channel_key", "channel_key", "outcome")
+    # A fact is returned only if the stored table really has it under its new key.
+    return verdicts.join(gold.fact.read(), [*schemas.FACT_KEY, "channel_key"], "left_semi").select(
+        *verdicts.columns
+    )
 
 
 def fact_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,3 +305,19 @@ def _extended(
     dimension.append(read_table(spark, data_dir, name))
     extend(read_silver(spark, data_dir), dimension)
     return dimension.read()
+
+
+def _merge_channels(silver: DataFrame, dimension: BucketedTable) -> None:
+    names = dimensions.daily_channel_names(silver)
+    dimensions.merge_channels(names, dimension, first_date(silver, "ingestion_date"))
+
+
+def _load_times(responses: DataFrame) -> list[datetime.datetime]:
+    """The start and the end of the last chart day, and a midnight by which all has landed."""
+    latest = [utc_date(F.max(name)) for name in ("ingestion_timestamp", "landed_at")]
+    last_chart, last_landing = responses.agg(*latest).first()
+    if last_chart is None:
+        return []
+    one_day = datetime.timedelta(days=1)
+    days = last_chart, last_chart + one_day, max(last_chart, last_landing) + one_day
+    return [datetime.datetime.combine(day, datetime.time(), datetime.timezone.utc) for day in days]

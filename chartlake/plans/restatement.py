@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.days import distinct_dates, on_dates, since_date
-from chartlake.operators.intervals import is_reversed
+from chartlake.operators.intervals import covers, is_reversed
+from chartlake.operators.keys import largest_key
+from chartlake.operators.ranking import first_per_group
+from chartlake.plans import dimensions
 from chartlake.plans.dimensions import CHANNELS, daily_channel_names, member_jobs
 from chartlake.plans.facts import rekey_channels
 from chartlake.plans.gold import GoldReport, SilverBatch, load_facts
-from chartlake.scratch import materialize_as_table
+from chartlake.scratch import materialize, materialize_as_table
 from chartlake.session import concurrently
 from chartlake.sources.lake import GoldStore
 
@@ -37,9 +40,11 @@ def backfill_days(
         late.rows.select("channel_id").distinct(), "channel_id", "left_semi"
     )
     channels = partial(restate_channels, names, since, gold)
-    concurrently(gold.spark, [channels, *member_jobs(late.rows, gold)])
+    record = partial(gold.daily_names.replace_values, daily_channel_names(late.rows), late.dates)
+    concurrently(gold.spark, [channels, record, *member_jobs(late.rows, late.outline, gold)])
     written = load_facts(late, gold)
     settle_facts(gold, since)
+    gold.publish(since)
     return GoldReport.after(late, written, gold)
 
 
@@ -52,11 +57,40 @@ def repair_history(gold: GoldStore) -> None:
     retired = {name: F.when(is_dropped, day).otherwise(F.col(name)) for name, day in no_day.items()}
     gold.dim_channel.replace(repaired.withColumns(retired))
     settle_facts(gold)
+    gold.publish()
+
+
+def absorb_names(names: DataFrame, since: datetime.date, gold: GoldStore) -> None:
+    """Fit daily `names`, the first of them on `since`, in among those that Gold has seen before.
+
+    A stored version counts as a sighting on its first day, which any real one overrules. So even a
+    version that came from elsewhere, and that no fact uses, stays unless a name contradicts it.
+    """
+    names = materialize(names)
+    _recall_names(gold, since)
+    gold.daily_names.upsert(names, dimensions.CHANNEL_DAY, dimensions.daily_name_order())
+    channels = names.select("channel_id").distinct()
+    days = gold.daily_names.since(since).read().join(channels, "channel_id", "left_semi")
+
+    versions = gold.dim_channel.read_entities(channels).where(~is_reversed())
+    # A channel's first version may be backdated, so its start is no sighting if it has others.
+    sightings = days.select("channel_id", "valid_from").toDF("_of", "_day")
+    attested = first_per_group(versions, ["channel_id"], ["valid_from", "channel_key"]).join(
+        sightings, (F.col("channel_id") == F.col("_of")) & covers("_day"), "left_semi"
+    )
+    starts = versions.join(attested.select("channel_key"), "channel_key", "left_anti")
+    starts = starts.select(*dimensions.CHANNEL_DAY, "channel_name")
+    known = dimensions.settle_daily_names(days.unionByName(starts, allowMissingColumns=True))
+    restate_channels(known, since, gold)
 
 
 def restate_channels(names: DataFrame, since: datetime.date, gold: GoldStore) -> None:
     """Store the history that the daily `names` give their channels from `since` on."""
-    gold.dim_channel.replace(CHANNELS.restate(gold.dim_channel.read(), names, since))
+    dimension, names = gold.dim_channel, materialize(names.where(F.col("valid_from") >= since))
+    channels = names.select("channel_id").distinct()
+    spent = max(largest_key(dimension.read(), "channel_key"), dimension.spent_keys.read())
+    restated = CHANNELS.restate(dimension.read_entities(channels), names, since, spent)
+    dimension.replace_entities(restated, channels)
 
 
 def settle_facts(gold: GoldStore, since: datetime.date | None = None) -> None:
@@ -66,13 +100,16 @@ def settle_facts(gold: GoldStore, since: datetime.date | None = None) -> None:
     """
     channels = gold.dim_channel.read()
     retired = channels.where(is_reversed())
-    first_start, first_key = retired.agg(F.min("valid_from"), F.min("channel_key")).first()
+    bounds = F.min("valid_from"), F.min("channel_key"), F.max("channel_key")
+    first_start, first_key, last_key = retired.agg(*bounds).first()
     repoint_facts(gold, min(since, first_start) if since and first_start else since)
     if first_key is not None:
         # Keys grow with time, so this lets Parquet skip the files that are older than the versions.
         used = gold.fact.read().where(F.col("channel_key") >= first_key).select("channel_key")
-        needed = retired.join(used.distinct(), "channel_key", "left_semi")
-        gold.dim_channel.replace(channels.where(~is_reversed()).unionByName(needed))
+        unused = materialize(retired.join(used.distinct(), "channel_key", "left_anti"))
+        kept = gold.dim_channel.read_entities(unused).join(unused, "channel_key", "left_anti")
+        gold.dim_channel.spent_keys.raise_to(last_key)
+        gold.dim_channel.replace_entities(kept, unused)
 
 
 def repoint_facts(gold: GoldStore, since: datetime.date | None = None) -> list[datetime.date]:
@@ -83,7 +120,7 @@ def repoint_facts(gold: GoldStore, since: datetime.date | None = None) -> list[d
     if not gold.fact.exists():
         return []
     use = ["channel_key", "ingestion_date"]
-    facts = gold.fact.read().where(since_date("ingestion_date", since))
+    facts = gold.fact.since(since).read()
     moves = materialize_as_table(
         rekey_channels(facts.select(*use).distinct(), gold.dim_channel.read())
         .where(F.col("outcome") == "moved")
@@ -96,3 +133,10 @@ def repoint_facts(gold: GoldStore, since: datetime.date | None = None) -> list[d
         corrected = marked.withColumn("channel_key", F.coalesce("moved_to", "channel_key"))
         gold.fact.replace_partitions(corrected)
     return stale
+
+
+def _recall_names(gold: GoldStore, since: datetime.date) -> None:
+    """For dates that another program loaded, take the daily names from the facts' versions."""
+    if unrecorded := gold.fact.since(since).dates() - gold.daily_names.since(since).dates():
+        named = gold.star.look_up(gold.fact.on(unrecorded).read(), "channel_id", "channel_name")
+        gold.daily_names.replace_partitions(daily_channel_names(named))

@@ -6,78 +6,61 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.dates import MICROS_PER_SECOND, micros_between, utc_date
 from chartlake.operators.percentiles import exact_percentiles
-from chartlake.plans.ingest import classify, is_good
+from chartlake.plans.ingest import attempts, is_failed, is_good, run_totals
 
-# Request Timeout and Too Many Requests: the client errors that pass by themselves.
-_PASSING_CLIENT_ERRORS = (408, 429)
+_REQUEST_TIMEOUT, _TOO_MANY_REQUESTS = 408, 429
 
+# Words by which a service says that a refusal lasts only until its limit is reset.
+_LIMIT_REACHED = r"(?i)allowance|quota|rate.?limit|daily.?limit|too many requests"
 
-def landing_status(responses: DataFrame, countries: DataFrame) -> DataFrame:
-    """The outcome for every requested country in every run, and for every unlisted responder.
 
-    A requested country without a response is `missing`. Bodies are judged where they are read, so
-    only their verdicts are shuffled.
-    """
-    details = ("http_status", "video_count")
-    landed = (
-        classify(responses, countries)
-        .groupBy(*schemas.RESPONSE_KEY, "status", *details)
-        .agg(F.count("*").alias("copies"))
-    )
-    # About one run a day: this list grows with the calendar, not with the countries.
-    runs = responses.agg(F.collect_set("ingestion_timestamp")).scalar()
-    requested = countries.withColumn("runs", runs).select(
-        "country_code", F.explode("runs").alias("ingestion_timestamp")
-    )
-    return (
-        requested.join(landed, list(schemas.RESPONSE_KEY), "full")
-        .fillna({"status": "missing", "copies": 0})
-        .select("ingestion_timestamp", "country_code", "status", "copies", *details)
-    )
+def landing_status(responses: DataFrame, countries: DataFrame) -> DataFrame:
+    """The outcome for every requested country in every run, and for every unlisted responder."""
+    shown = ("status", "copies", "http_status", "video_count")
+    return attempts(responses, countries).select("ingestion_timestamp", "country_code", *shown)
 
 
 def run_summary(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """Per run: which of the requested countries succeeded or failed, and the videos collected."""
-    failed = ~is_good() & (F.col("status") != "unlisted")
+    groups = {"successful_countries": is_good(), "failed_countries": is_failed()}
     codes = {
         name: F.array_join(F.sort_array(F.collect_list(F.when(which, F.col("country_code")))), ",")
-        for name, which in {"successful_countries": is_good(), "failed_countries": failed}.items()
+        for name, which in groups.items()
     }
     return (
-        landing_status(responses, countries)
+        attempts(responses, countries)
         .groupBy("ingestion_timestamp", utc_date("ingestion_timestamp").alias("ingestion_date"))
-        .agg(
-            F.count_if(is_good() | failed).alias("countries_requested"),
-            F.count_if(is_good()).alias("countries_successful"),
-            F.count_if(failed).alias("countries_failed"),
-            F.coalesce(F.sum("video_count"), F.lit(0)).alias("total_videos"),
-            *[joined.alias(name) for name, joined in codes.items()],
-        )
+        .agg(*run_totals(), *[joined.alias(name) for name, joined in codes.items()])
     )
 
 
 def retry_plan(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """The requested charts that no run of their day delivered, with how the last attempt failed.
 
-    Asking again can help unless the service refused the request itself, with a status of 4xx.
+    `retry` is `later` if a quota or rate limit was reached, `never` if the service refused the
+    request itself with another status of 4xx, and `now` after any passing fault.
     """
     run = "ingestion_timestamp"
+    details = ("status", "http_status", "error")
     lost = (
-        landing_status(responses, countries)
+        attempts(responses, countries)
         .where(F.col("status") != "unlisted")
         .groupBy("country_code", utc_date(run).alias("ingestion_date"))
         .agg(
             F.count("*").alias("attempts"),
-            F.max_by("status", run).alias("last_status"),
-            F.max_by("http_status", run).alias("last_http_status"),
+            *[F.max_by(name, run).alias(f"last_{name}") for name in details],
             F.bool_or(is_good()).alias("is_delivered"),
         )
         .where(~F.col("is_delivered"))
         .drop("is_delivered")
     )
     code = F.col("last_http_status")
-    is_refused = code.between(400, 499) & ~code.isin(*_PASSING_CLIENT_ERRORS)
-    return lost.withColumn("is_retryable", code.isNull() | ~is_refused)
+    retry = (
+        F.when((code == _TOO_MANY_REQUESTS) | F.col("last_error").rlike(_LIMIT_REACHED), "later")
+        .when(code.between(400, 499) & (code != _REQUEST_TIMEOUT), "never")
+        .otherwise("now")
+    )
+    return lost.withColumns({"retry": retry, "is_retryable": retry != "never"})
 
 
 def delay_report(responses: DataFrame, late_after_seconds: int = 3600) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.dates import utc_date
 from chartlake.functions.nulls import all_present
-from chartlake.plans.bronze import document_instant, entry_count
+from chartlake.plans.bronze import entry_count
 from chartlake.plans.facts import REQUIRED_IDS
-from chartlake.plans.ingest import classify, is_good
+from chartlake.plans.ingest import classify, document_instant, is_good
 from chartlake.star import Star
 
 

@@ -160,6 +160,10 @@ DIM_CHANNEL = record(
     is_current=BOOLEAN,
 )
 
+DAILY_NAME = record(
+    channel_id=TEXT, valid_from=DATE, channel_name=TEXT, ingestion_timestamp=TIMESTAMP
+)
+
 DIM_CATEGORY = record(category_key=BIGINT, category_id=TEXT, category_name=TEXT)
 
 DIM_COUNTRY = record(country_key=BIGINT, country_code=TEXT, country_name=TEXT, region=TEXT)
@@ -192,6 +196,16 @@ FACT = record(
 
 FACT_KEY = ("date_key", "video_key", "country_key")
 
+WEEKLY_SUMMARY = record(
+    week_start=DATE,
+    country_code=TEXT,
+    channel_id=TEXT,
+    chart_slots=BIGINT,
+    videos=BIGINT,
+    days=BIGINT,
+    best_rank=INT,
+)
+
 TABLES = {
     "countries": COUNTRIES,
     "category_responses": CATEGORY_RESPONSES,

@@ -3,7 +3,7 @@
 Nothing is kept on a single machine, so a job goes on when it loses an executor.
 """
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,14 +19,15 @@ _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; Hadoop's own `hadoop.tmp.dir` then
+    stands in for it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chartlake-"))
+        context.setCheckpointDir(configured or f"{files.hadoop_scratch(spark)}/chartlake")
     return context.getCheckpointDir()
 
 

@@ -40,6 +40,8 @@ class BronzeTable(ChartTable):
 
     def exists(self) -> bool:
         """Whether any document was ever filed. A run without a good response files none."""
+        if self.chosen_folders:
+            return super().exists()
         return files.any_matching(self.spark, self.location, f"{self.partition_by[0]}=*")
 
     def replace_charts(self, rows: DataFrame, clustered: bool = False) -> int:
@@ -74,7 +76,7 @@ class BronzeTable(ChartTable):
         """
         found = empty_frame(self.spark, _WHOLE_FILE)
         if self.exists():
-            found = self.spark.read.load(self.location, "binaryFile", _WHOLE_FILE)
+            found = self._load("binaryFile", _WHOLE_FILE)
         # Folder names cannot tell an empty code from null, and a code is never null.
         texts = found.withColumns(
             {"text": F.col("content").cast("string"), "country": or_empty("country")}
@@ -84,7 +86,7 @@ class BronzeTable(ChartTable):
     def _read_lines(self, content: StructType) -> DataFrame:
         filing = [self.schema[name] for name in schemas.BRONZE_FOLDER]
         schema = StructType([*filing, *content, StructField("unparsed", schemas.TEXT)])
-        lines = self.spark.read.json(self.location, schema, columnNameOfCorruptRecord="unparsed")
+        lines = self._load("json", schema, columnNameOfCorruptRecord="unparsed")
         document = F.when(F.col("unparsed").isNull(), F.struct(*content.names))
         return lines.withColumns({"path": F.col("_metadata.file_path"), "document": document})
 

@@ -1,35 +1,32 @@
 """Make stored tables readable by name, in the session's own catalog."""
 
+import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from chartlake.sources import files
-from chartlake.sources.tables import FolderTable, SnapshotTable
+from chartlake.sources.tables import FolderTable, PartitionedTable
 
 
 def publish(table: FolderTable, database: str, name: str) -> str:
     """Register `table` as `database.name` or bring the entry up to date; return the full name.
 
-    The entry is external: it points at the table's files and never owns them. New partition folders
-    are discovered and a snapshot table is pointed at its newest snapshot. No data is rewritten, and
-    the name is usable as soon as this returns.
+    The entry is external: it points at the table's files and never owns them. One that points
+    elsewhere or has other columns is replaced. New partition folders are discovered, among only the
+    chosen ones if `table` is a view of some dates. The name is usable as soon as this returns.
     """
-    spark = table.spark
+    spark, table = table.spark, table.as_stored()
     full_name = f"{_quoted(database)}.{_quoted(name)}"
-    location = _location(spark, table.data_location())
-    clauses = [f"({table.schema.toDDL()})", f"USING {table.file_format}", f"LOCATION {location}"]
-    if table.options:
-        options = ", ".join(f"{key} {_literal(value)}" for key, value in table.options.items())
-        clauses.append(f"OPTIONS ({options})")
-    if table.partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(_quoted, table.partition_by))})")
-
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name} {' '.join(clauses)}")
-    if table.partition_by:
-        spark.catalog.recoverPartitions(full_name)
-    elif isinstance(table, SnapshotTable):
-        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {location}")
+    is_known = spark.catalog.tableExists(full_name) and _describes(full_name, table)
+    if not is_known:
+        _register(table, full_name)
+    if isinstance(table, PartitionedTable):
+        if is_known and table.chosen_folders:
+            _add_chosen_partitions(table, full_name)
+        else:
+            spark.catalog.recoverPartitions(full_name)
     spark.catalog.refreshTable(full_name)
     return full_name
 
@@ -45,6 +42,39 @@ def unused_database_name() -> str:
     return f"trial_{uuid.uuid4().hex}"
 
 
+def _describes(full_name: str, table: FolderTable) -> bool:
+    """Whether an entry has the table's location and columns."""
+    spark = table.spark
+    entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0][0])
+    if entry["type"] != "EXTERNAL":
+        raise ValueError(f"The name {full_name} is taken by a view or a table that owns its data.")
+    places = {files.qualified(spark, each) for each in (entry["location"], table.data_location())}
+    columns = {column["name"] for column in entry["columns"]}
+    return len(places) == 1 and columns == set(table.schema.names)
+
+
+def _register(table: FolderTable, full_name: str) -> None:
+    location = _location(table.spark, table.data_location())
+    clauses = [f"({table.schema.toDDL()})", f"USING {table.file_format}", f"LOCATION {location}"]
+    if table.options:
+        options = ", ".join(f"{key} {_literal(value)}" for key, value in table.options.items())
+        clauses.append(f"OPTIONS ({options})")
+    if table.partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(_quoted, table.partition_by))})")
+    table.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    table.spark.sql(f"CREATE TABLE {full_name} {' '.join(clauses)}")
+
+
+def _add_chosen_partitions(table: PartitionedTable, full_name: str) -> None:
+    def clause(path: str) -> str:
+        folders = [folder.split("=", 1) for folder in path.split("/")[-len(table.partition_by) :]]
+        values = [f"{_quoted(name)} = {_literal(unquote(value))}" for name, value in folders]
+        return f"PARTITION ({', '.join(values)}) LOCATION {_literal(path)}"
+
+    if paths := files.paths_below(table.spark, table.location, table.chosen_folders):
+        table.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {' '.join(map(clause, paths))}")
+
+
 def _location(spark: SparkSession, location: str) -> str:
     # The catalog would take a relative path to lie in its warehouse.
     return _literal(files.qualified(spark, location))

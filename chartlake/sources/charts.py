@@ -1,16 +1,23 @@
 """Tables that are updated one whole chart, a country's day, at a time."""
 
+from collections.abc import Sequence
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from chartlake import schemas
+from chartlake.frames import small_frame
 from chartlake.functions.text import or_empty
 from chartlake.operators.joins import join_null_safe
+from chartlake.operators.ranking import Order
 from chartlake.scratch import materialize_as_table, workspace
 from chartlake.sources import files
-from chartlake.sources.tables import PartitionedTable
+from chartlake.sources.tables import AppendTable, PartitionedTable
+
+_ADDED_COLUMN = schemas.record(name=schemas.TEXT, path=schemas.TEXT, sql_type=schemas.TEXT)
 
 
 class Layout(Enum):
@@ -69,15 +76,59 @@ class ChartTable(PartitionedTable):
             return delivered.count()
 
 
+class AddedColumn(NamedTuple):
+    """A further Silver column, taken from a `path` in the original item, like `snippet.tags`."""
+
+    name: str
+    path: str
+    sql_type: str
+
+
 class SilverTable(ChartTable):
-    """Silver as Parquet. A table that exists keeps its layout."""
+    """Silver as Parquet. A table that exists keeps its layout and its `added` columns.
+
+    Rows that are written without an added column get null in it.
+    """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout.BY_CHART):
         layout = layout.unless_stored(spark, location, schemas.CHART_KEY)
         super().__init__(spark, location, schemas.SILVER, schemas.CHART_KEY, layout)
+        self._declarations = AppendTable(spark, self._beside("added_columns"), _ADDED_COLUMN)
+        self.added: list[AddedColumn] = []
+        if self._declarations.exists():
+            self._widen([AddedColumn(*row) for row in self._declarations.read().collect()])
+
+    def add_columns(self, columns: Sequence[AddedColumn]) -> None:
+        """Declare `columns`, unless they are declared already. They are null in stored rows."""
+        new = set(columns) - set(self.added)
+        names = [name.lower() for name in (*self.schema.names, *(column.name for column in new))]
+        if len(set(names)) < len(names):
+            raise ValueError("An added column needs a name that Silver does not use otherwise.")
+        if new:
+            self._widen(list(new))
+            self._declarations.append(small_frame(self.spark, list(new), _ADDED_COLUMN))
+
+    def replace_charts(self, rows: DataFrame, clustered: bool = False) -> int:
+        return super().replace_charts(self._padded(rows), clustered)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], order: Order) -> int:
+        return super().upsert(self._padded(rows), key, order)
 
     def read(self) -> DataFrame:
         if self.layout is Layout.BY_DAY:
             return super().read()
         # Folder names cannot tell an empty code from null, and a code is never null.
         return super().read().withColumn("country_code", or_empty("country_code"))
+
+    def _not_in_all_files(self) -> list[str]:
+        return [*self.partition_by, *(column.name for column in self.added)]
+
+    def _widen(self, columns: list[AddedColumn]) -> None:
+        added = sorted([*self.added, *columns])
+        fields = [StructField(column.name, DataType.fromDDL(column.sql_type)) for column in added]
+        self.added, self.schema = added, StructType([*schemas.SILVER, *fields])
+
+    def _padded(self, rows: DataFrame) -> DataFrame:
+        absent = [column for column in self.added if column.name not in rows.columns]
+        nulls = [F.lit(None).cast(column.sql_type).alias(column.name) for column in absent]
+        return rows.select("*", *nulls)

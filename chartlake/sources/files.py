@@ -1,5 +1,8 @@
 """Folders on whatever file system a location names."""
 
+import datetime
+import re
+
 from pyspark.sql import SparkSession
 
 # Write options. On a local or mounted disk, Hadoop puts a hidden checksum file beside every file
@@ -9,6 +12,10 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# How Spark names the partition folder of a null or empty value, and which characters it escapes.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether anything is stored at `location`. Errors other than absence are raised."""
@@ -26,6 +33,45 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
 
 
+def any_below(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a path of one or more levels below `folder` matches a glob pattern."""
+    return len(_below(spark, folder, pattern)) > 0
+
+
+def paths_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The whole paths below `folder` that match a glob pattern of one or more levels."""
+    return sorted(status.getPath().toString() for status in _below(spark, folder, pattern))
+
+
+def folder_value(value: object) -> str:
+    """A value as it stands in the name of its partition folder."""
+    text = "" if value is None else str(value)
+    return _ESCAPED.sub(lambda mark: f"%{ord(mark[0]):02X}", text) or NULL_FOLDER
+
+
+def dates_from(first: datetime.date) -> str:
+    """A glob pattern for the dates from `first` on: that date, or a greater digit somewhere."""
+    text = first.isoformat()
+    later = [
+        f"{text[:place]}[{int(digit) + 1}-9]*"
+        for place, digit in enumerate(text)
+        if digit not in "-9"
+    ]
+    return "{" + ",".join([text, *later]) + "}"
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give the folder at `location` a name that is not in use."""
+    file_system, path = resolve(spark, location)
+    if exists(spark, new_location) or not file_system.rename(path, resolve(spark, new_location)[1]):
+        raise OSError(f"Could not rename {location} to {new_location}.")
+
+
+def hadoop_scratch(spark: SparkSession) -> str:
+    """The folder that Hadoop is configured to use for temporary files."""
+    return spark.sparkContext._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` with its file system and its whole path."""
     file_system, path = resolve(spark, location)
@@ -45,5 +91,10 @@ def _matching(spark: SparkSession, folder: str, pattern: str):
     return file_system.listStatus(path, _hadoop(spark, "GlobFilter")(pattern))
 
 
+def _below(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = resolve(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")

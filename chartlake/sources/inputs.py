@@ -56,9 +56,14 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(lambda name: read_table(spark, data_dir, name))
 
 
+def lists_countries(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the data folder has a list of countries of its own."""
+    return files.exists(spark, _location(data_dir, "countries"))
+
+
 def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that every run requests: the data folder's list, or else the default one."""
-    if files.exists(spark, _location(data_dir, "countries")):
+    if lists_countries(spark, data_dir):
         return read_table(spark, data_dir, "countries")
     names = F.create_map(*[F.lit(text) for pair in DEFAULT_COUNTRIES.items() for text in pair])
     return spark.range(1).select(F.explode(names).alias(*schemas.COUNTRIES.names))

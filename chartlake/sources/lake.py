@@ -1,5 +1,7 @@
 """The tables of a lake and where they lie."""
 
+import datetime
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +11,40 @@ from pyspark.sql.types import StructField, StructType
 from chartlake import schemas
 from chartlake.scratch import scratch_location
 from chartlake.session import concurrently
+from chartlake.sources import catalog, files
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.charts import Layout, SilverTable
-from chartlake.sources.tables import AppendTable, FolderTable, PartitionedTable, SnapshotTable
+from chartlake.sources.marks import HighWaterMark
+from chartlake.sources.tables import AppendTable, BucketedTable, FolderTable, PartitionedTable
 from chartlake.star import FACT_TABLE, Star
 
 FAILED_RESPONSES = StructType([*schemas.CHART_RESPONSES, StructField("status", schemas.TEXT)])
 CORRUPT_FILES = schemas.record(path=schemas.TEXT, country=schemas.TEXT, date=schemas.DATE)
-REJECTED_ROWS = StructType([*schemas.SILVER, StructField("missing_keys", schemas.TEXT)])
+REJECTED_ROWS = StructType(
+    [
+        *schemas.SILVER,
+        *schemas.record(missing_keys=schemas.TEXT, reason=schemas.TEXT, copies=schemas.BIGINT),
+    ]
+)
 
 
 class GoldStore:
-    """The six tables of the star schema, each in a folder of its name under one location."""
+    """The six tables of the star schema, each in a folder of its name under one location.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Beside them, `daily_names` keeps every channel's name per day. Versions alone forget unchanged
+    days, without which a late row could not be fitted into the history. With a `database`, every
+    job that writes the tables also names them there.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         def place(name: str) -> tuple[SparkSession, str, StructType]:
-            return spark, f"{location.rstrip('/')}/{name}", schemas.TABLES[name]
+            return spark, f"{self.location}/{name}", schemas.TABLES[name]
 
         self.spark = spark
+        self.location = location.rstrip("/")
+        self.database = database
         self.dim_video = AppendTable(*place("dim_video"))
-        self.dim_channel = SnapshotTable(*place("dim_channel"))
+        self.dim_channel = BucketedTable(*place("dim_channel"), "channel_id")
         self.dim_category = AppendTable(*place("dim_category"))
         self.dim_country = AppendTable(*place("dim_country"))
         self.dim_date = AppendTable(*place("dim_date"))
@@ -42,14 +58,22 @@ class GoldStore:
             FACT_TABLE: self.fact,
         }
         self.star = Star(lambda name: self.tables[name].read())
+        self.daily_names = PartitionedTable(
+            spark, f"{self.location}/_daily_names", schemas.DAILY_NAME, ["valid_from"]
+        )
+
+    def publish(self, since: datetime.date | None = None) -> None:
+        """Bring the tables' names up to date with a change of the dates from `since` on."""
+        _publish(self._tables_since(since), self.database, self.location)
 
     def verify(self) -> None:
         """Raise if a stored table cannot be opened or has lost a column."""
         concurrently(self.spark, [table.verify for table in self.tables.values()])
 
-    def row_counts(self) -> dict[str, int]:
-        """The number of stored rows per table."""
-        named = [table.read().select(F.lit(name)).toDF("of") for name, table in self.tables.items()]
+    def row_counts(self, since: datetime.date | None = None) -> dict[str, int]:
+        """The number of stored rows per table; of the fact, only those from `since` on."""
+        tables = self._tables_since(since)
+        named = [table.read().select(F.lit(name)).toDF("of") for name, table in tables.items()]
         counted = reduce(DataFrame.union, named).groupBy("of").count()
         return dict.fromkeys(self.tables, 0) | dict(counted.collect())
 
@@ -65,13 +89,17 @@ class GoldStore:
         }
         tasks = [partial(write, star.table(name)) for name, write in writers.items()]
         concurrently(self.spark, tasks)
+        self.publish()
+
+    def _tables_since(self, since: datetime.date | None) -> dict[str, FolderTable]:
+        return self.tables | {FACT_TABLE: self.fact.since(since)}
 
 
 class Lake:
     """The three layers and their quarantine tables.
 
     A layer lies under `root` unless it is given a location of its own. `layout` says how Bronze and
-    Silver are filed if they are new.
+    Silver are filed if they are new. With a `database`, the jobs name the tables there.
     """
 
     def __init__(
@@ -83,12 +111,13 @@ class Lake:
         bronze: str | None = None,
         silver: str | None = None,
         gold: str | None = None,
+        database: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = BronzeTable(spark, bronze or f"{self.root}/bronze", layout)
         self.silver = SilverTable(spark, silver or f"{self.root}/silver", layout)
-        self.gold = GoldStore(spark, gold or f"{self.root}/gold")
+        self.gold = GoldStore(spark, gold or f"{self.root}/gold", database)
         self.tables: dict[str, FolderTable] = {
             "bronze_charts": self.bronze,
             "silver_videos": self.silver,
@@ -98,8 +127,28 @@ class Lake:
         self.failed_responses = AppendTable(spark, f"{quarantine}/responses", FAILED_RESPONSES)
         self.corrupt_files = AppendTable(spark, f"{quarantine}/bronze_files", CORRUPT_FILES)
         self.rejected_rows = AppendTable(spark, f"{quarantine}/silver_rows", REJECTED_ROWS)
+        self.weekly_summary = PartitionedTable(
+            spark, f"{self.root}/weekly_summary", schemas.WEEKLY_SUMMARY, ["week_start"]
+        )
+        # In microseconds since 1970: what landed before then has been through all layers.
+        self.loaded_until = HighWaterMark(spark, f"{self.root}/_loaded_until")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, layout: Layout = Layout.BY_CHART) -> "Lake":
+    def scratch(
+        cls, spark: SparkSession, layout: Layout = Layout.BY_CHART, database: str | None = None
+    ) -> "Lake":
         """A new, empty lake in the session's shared folder."""
-        return cls(spark, scratch_location(spark, "lake"), layout)
+        return cls(spark, scratch_location(spark, "lake"), layout, database=database)
+
+    def publish(self, name: str, since: datetime.date | None = None) -> None:
+        """Bring the name of Bronze or Silver up to date with a change from `since` on."""
+        _publish({name: self.tables[name].since(since)}, self.gold.database, self.root)
+
+
+def _publish(tables: Mapping[str, FolderTable], database: str | None, home: str) -> None:
+    if database is None:
+        return
+    spark = next(iter(tables.values())).spark
+    catalog.create_database(spark, database, home)
+    stored = {name: table for name, table in tables.items() if files.exists(spark, table.location)}
+    concurrently(spark, [partial(catalog.publish, stored[name], database, name) for name in stored])

@@ -1,27 +1,39 @@
-"""Folders of plain files, and the three ways the jobs write to them.
+"""Folders of plain files, and the ways in which the jobs write to them.
 
 A missing table reads as empty. Any other problem is raised: mistaking an unreadable dimension for
 a missing one would renumber its keys. One job at a time may write to a table.
 """
 
+import copy
 import datetime
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chartlake.frames import empty_frame
-from chartlake.operators.days import distinct_dates, on_dates
+from chartlake.operators.days import distinct_dates
 from chartlake.operators.joins import join_null_safe
 from chartlake.operators.ranking import Order, first_per_group
 from chartlake.operators.validation import require_columns
+from chartlake.scratch import materialize_as_table
 from chartlake.sources import files
+from chartlake.sources.marks import HighWaterMark
+
+# Adds to some stored rows the boolean `is_removed`.
+Marker = Callable[[DataFrame], DataFrame]
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class FolderTable:
-    """Files with a declared schema under one location."""
+    """Files with a declared schema under one location.
+
+    A job that removes members from a dimension first raises `spent_keys` to the largest of their
+    keys, so that no key is ever given out twice.
+    """
 
     file_format = "parquet"
     options: Mapping[str, str] = {}
@@ -31,6 +43,7 @@ class FolderTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
+        self.spent_keys = HighWaterMark(spark, self._beside("spent_keys"))
 
     def exists(self) -> bool:
         """Whether a write to the table was ever begun."""
@@ -44,26 +57,44 @@ class FolderTable:
         """The stored rows as they are now."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(**self.options)
-        return reader.load(self.data_location(), self.file_format).select(*self.schema.names)
+        return self._load(self.file_format, self.schema, **self.options).select(*self.schema.names)
 
     def verify(self) -> None:
         """Raise if the table exists but cannot be opened or lacks a declared column."""
         if not self.exists():
             return
         try:
-            found = self.spark.read.load(self.data_location(), self.file_format, **self.options)
+            found = self._load(self.file_format, None, **self.options)
         except AnalysisException as error:
             # A first write that failed leaves a folder without data files.
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return
             raise
-        in_files = [field for field in self.schema if field.name not in self.partition_by]
-        require_columns(StructType(in_files), found.schema, self.location)
+        required = [field for field in self.schema if field.name not in self._not_in_all_files()]
+        require_columns(StructType(required), found.schema, self.location)
+
+    def as_stored(self) -> "FolderTable":
+        """The table as a reader of its files sees it."""
+        return self
+
+    def _load(self, file_format: str, schema: StructType | None, **options: str) -> DataFrame:
+        return self.spark.read.load(self.data_location(), file_format, schema, **options)
+
+    def _not_in_all_files(self) -> Collection[str]:
+        return self.partition_by
+
+    def _beside(self, purpose: str) -> str:
+        parent, slash, name = self.location.rpartition("/")
+        return f"{parent}{slash}_{name}_{purpose}"
 
 
 class AppendTable(FolderTable):
-    """A table that only gains rows. Stored files are never rewritten, so no write can harm them."""
+    """A table to which loads only add. They never rewrite its files, so they cannot harm them."""
+
+    def verify(self) -> None:
+        if self._is_half_rewritten():
+            raise OSError(f"An erasure stopped while rewriting {self.location}; run it again.")
+        super().verify()
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`."""
@@ -71,12 +102,37 @@ class AppendTable(FolderTable):
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add one row for each key that the table lacks, and count them."""
-        once = first_per_group(rows, key, key)
-        missing = join_null_safe(once, self.read().select(*key), key, "left_anti")
+        missing = first_per_group(rows, key, key)
+        if self.exists():
+            missing = join_null_safe(missing, self.read().select(*key), key, "left_anti")
         added = Observation()
         self.append(missing.observe(added, F.count("*").alias("rows")))
         return added.get["rows"]
 
+    def remove(self, mark: Marker) -> None:
+        """Rewrite the table without the marked rows, if there are any.
+
+        The other rows are first copied beside it, from where a stopped removal is finished.
+        """
+        spare = self._beside("rewrite")
+
+        def copy_back() -> None:
+            kept = self.spark.read.schema(self.schema).parquet(spare)
+            kept.write.mode("overwrite").parquet(self.location)
+
+        if is_resumed := self._is_half_rewritten():
+            copy_back()
+        marked = mark(self.read())
+        if is_resumed or not marked.where("is_removed").isEmpty():
+            kept = marked.where("NOT is_removed").select(*self.schema.names)
+            kept.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(spare)
+            copy_back()
+            file_system, path = files.resolve(self.spark, spare)
+            file_system.delete(path, True)
+
+    def _is_half_rewritten(self) -> bool:
+        return files.exists(self.spark, f"{self._beside('rewrite')}/_SUCCESS")
+
 
 class SnapshotTable(FolderTable):
     """A table that is replaced whole, by writing the next numbered snapshot beside the last.
@@ -97,15 +153,8 @@ class SnapshotTable(FolderTable):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents."""
         last = max((int(name.removeprefix(self._PREFIX)) for name in self._snapshots()), default=0)
-        writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.location}/{self._PREFIX}{last + 1:08d}"
-        )
-
-    def replace_entities(self, rows: DataFrame, entities: DataFrame) -> None:
-        """Swap all stored rows that match `entities` for `rows`, and keep the others."""
-        untouched = self.read().join(entities, entities.columns, "left_anti")
-        self.replace(untouched.unionByName(rows.select(*self.schema.names)))
+        writer = rows.select(*self.schema.names).write.options(**_MARK_SUCCESS)
+        writer.parquet(f"{self.location}/{self._PREFIX}{last + 1:08d}")
 
     def _snapshots(self) -> list[str]:
         return files.names_matching(self.spark, self.location, f"{self._PREFIX}*")
@@ -122,6 +171,26 @@ class PartitionedTable(FolderTable):
     ):
         super().__init__(spark, location, schema)
         self.partition_by = tuple(partition_by)
+        self.chosen_folders: str | None = None
+
+    def since(self, first: datetime.date | None):
+        """A view for reading the dates from `first` on, or all. Other folders are not listed."""
+        return self if first is None else self._choose(files.dates_from(first))
+
+    def on(self, values: Collection):
+        """Like `since`, for the given values of the last partition column."""
+        return self._choose("{" + ",".join(map(files.folder_value, values)) + "}")
+
+    def exists(self) -> bool:
+        if self.chosen_folders:
+            return files.any_below(self.spark, self.location, self.chosen_folders)
+        return super().exists()
+
+    def dates(self) -> set[datetime.date]:
+        """The dates that have a folder."""
+        paths = files.paths_below(self.spark, self.location, self.chosen_folders or self._glob("*"))
+        names = {path.rpartition("=")[2] for path in paths} - {files.NULL_FOLDER}
+        return set(map(datetime.date.fromisoformat, names))
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> int:
         """Replace the partitions that occur in `rows`, and return the number of rows written.
@@ -132,31 +201,36 @@ class PartitionedTable(FolderTable):
         """
         return self._overwrite(rows, clustered)["rows"]
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[datetime.date]) -> int:
-        """Make `rows` the contents of `dates` in a table partitioned by date alone.
+    def replace_values(self, rows: DataFrame, values: Collection) -> int:
+        """Make `rows` the contents of `values`, such as dates, of the only partition column.
 
-        Unlike `replace_partitions`, this also empties those dates for which `rows` has nothing.
+        Unlike `replace_partitions`, this also empties those for which `rows` has nothing.
         """
-        (day,) = self.partition_by
         written = self._overwrite(rows, clustered=False)
-        for date in set(dates) - set(written["dates"]):
-            partition = f"{self.location}/{day}={date.isoformat()}"
-            if files.exists(self.spark, partition):
-                nothing = empty_frame(self.spark, self.schema).drop(day)
-                nothing.write.mode("overwrite").parquet(partition)
+        for value in set(values) - set(written["values"]):
+            self._empty([value])
         return written["rows"]
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that occur in `rows`. Other dates are not opened."""
         if not self.exists():
             return self.read()
-        day = self.partition_by[-1]
-        stored = self.read().where(on_dates(day, distinct_dates(rows, day)))
+        stored = self.on(distinct_dates(rows, self.partition_by[-1])).read()
         if len(self.partition_by) == 1:
             return stored
         touched = rows.select(*self.partition_by).distinct()
         return join_null_safe(stored, touched, self.partition_by, "left_semi")
 
+    def remove(self, mark: Marker) -> None:
+        """Rewrite the partitions that hold marked rows without them, and touch no others."""
+        by_partition = mark(self.read()).groupBy(*self.partition_by)
+        shares = F.max("is_removed").alias("in_part"), F.min("is_removed").alias("whole")
+        hit = materialize_as_table(by_partition.agg(*shares).where("in_part"))
+        if not hit.isEmpty():
+            self.replace_partitions(mark(self.read_partitions_of(hit)).where("NOT is_removed"))
+            for values in hit.where("whole").select(*self.partition_by).toLocalIterator():
+                self._empty(values)
+
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Order) -> int:
         """Merge `rows` into their partitions, keeping the first row per `key` by `order`.
 
@@ -165,14 +239,35 @@ class PartitionedTable(FolderTable):
         candidates = self.read_partitions_of(rows).unionByName(rows.select(*self.schema.names))
         return self.replace_partitions(first_per_group(candidates, key, order))
 
+    def _choose(self, pattern: str):
+        view = copy.copy(self)
+        view.chosen_folders = self._glob(pattern)
+        return view
+
+    def _glob(self, pattern: str) -> str:
+        *outer, last = self.partition_by
+        return "/".join([*(f"{name}=*" for name in outer), f"{last}={pattern}"])
+
+    def _load(self, file_format: str, schema: StructType | None, **options: str) -> DataFrame:
+        if not self.chosen_folders:
+            return super()._load(file_format, schema, **options)
+        chosen = f"{self.location}/{self.chosen_folders}"
+        return self.spark.read.load(chosen, file_format, schema, basePath=self.location, **options)
+
+    def _empty(self, values: Sequence) -> None:
+        folders = map("{}={}".format, self.partition_by, map(files.folder_value, values))
+        if files.exists(self.spark, partition := "/".join([self.location, *folders])):
+            nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(partition)
+
     def _overwrite(self, rows: DataFrame, clustered: bool) -> dict:
         rows = rows.select(*self.schema.names)
         if not clustered:
             # Gives one file to an ordinary partition and splits a huge one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
-        dates = F.collect_set(self.partition_by[-1])
-        rows = rows.observe(written, F.count("*").alias("rows"), dates.alias("dates"))
+        values = F.collect_set(self.partition_by[-1])
+        rows = rows.observe(written, F.count("*").alias("rows"), values.alias("values"))
         rows.write.options(**self.options, **files.NO_CHECKSUM_FILES).save(
             self.location,
             self.file_format,
@@ -182,3 +277,76 @@ class PartitionedTable(FolderTable):
             partitionOverwriteMode="dynamic",
         )
         return written.get
+
+
+class BucketedTable(FolderTable):
+    """A table in `bucket=N` folders by a hash of `entity`, in which entities are replaced whole.
+
+    Its location always reads as plain Parquet, and a change rewrites only the buckets it touches.
+    Files are swapped as for any partition, so a DataFrame read before a write is stale after it.
+    A table found as plain files or snapshots is read as it is, and set aside by the first write.
+    """
+
+    BUCKETS = 8
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, entity: str):
+        super().__init__(spark, location, schema)
+        self.entity = entity
+        self._buckets = self._buckets_at(self.location)
+
+    def as_stored(self) -> FolderTable:
+        if files.any_matching(self.spark, self.location, "bucket=*"):
+            return self._buckets
+        for location in (self.location, self._beside("before_buckets")):
+            if files.any_matching(self.spark, location, "[!._]*"):
+                return SnapshotTable(self.spark, location, self.schema)
+        return self._buckets
+
+    def read(self) -> DataFrame:
+        return self.as_stored().read().drop("bucket")
+
+    def verify(self) -> None:
+        self.as_stored().verify()
+
+    def read_entities(self, entities: DataFrame) -> DataFrame:
+        """The stored rows of `entities`."""
+        return self.read().join(entities.select(self.entity), self.entity, "left_semi")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the table's contents."""
+        rows = rows.withColumn("bucket", self._bucket())
+        if self.as_stored() is self._buckets:
+            self._buckets.replace_values(rows, range(self.BUCKETS))
+            return
+        staged = self._buckets_at(self._beside("in_buckets"))
+        staged.replace_values(rows, range(self.BUCKETS))
+        if self.exists():
+            files.rename(self.spark, self.location, self._beside("before_buckets"))
+        files.rename(self.spark, staged.location, self.location)
+
+    def replace_entities(self, rows: DataFrame, entities: DataFrame) -> None:
+        """Swap all stored rows of `entities` for `rows`, which hold no other entity."""
+        entities, rows = entities.select(self.entity), rows.select(*self.schema.names)
+        if self.as_stored() is not self._buckets:
+            self.replace(self.read().join(entities, self.entity, "left_anti").unionByName(rows))
+            return
+        touched = entities.agg(F.collect_set(self._bucket())).first()[0]
+        others = self._buckets.on(touched).read().join(entities, self.entity, "left_anti")
+        filed = others.unionByName(rows.withColumn("bucket", self._bucket()))
+        self._buckets.replace_values(filed, touched)
+
+    def remove(self, mark: Marker) -> None:
+        """Remove the marked rows, also from the copies that were set aside."""
+        if self.as_stored() is not self._buckets:
+            self.replace(self.read())
+        self._buckets.remove(mark)
+        aside = self._beside("before_buckets")
+        for location in [*files.paths_below(self.spark, aside, "snapshot-*"), aside]:
+            AppendTable(self.spark, location, self.schema).remove(mark)
+
+    def _buckets_at(self, location: str) -> PartitionedTable:
+        schema = StructType([*self.schema, StructField("bucket", IntegerType())])
+        return PartitionedTable(self.spark, location, schema, ["bucket"])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.entity), F.lit(self.BUCKETS)).cast("int")

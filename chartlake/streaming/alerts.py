@@ -1,12 +1,16 @@
 """Alerts for countries whose fetch keeps failing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.dates import utc_date
 from chartlake.plans.ingest import is_good, with_outcome
-from chartlake.sources.tables import SnapshotTable
+from chartlake.scratch import materialize_as_table
+from chartlake.session import concurrently
+from chartlake.sources.tables import BucketedTable
 from chartlake.streaming.batch_log import BatchLog
 from chartlake.streaming.runner import StreamJob
 
@@ -30,8 +34,9 @@ _ALERT = schemas.record(
 class FailureAlertStream(StreamJob):
     """Keeps one row in `alerts` per spell of at least `min_failures` failed responses in a row.
 
-    A late response can lengthen, split or withdraw an alert, so each batch works out the alerts of
-    its countries again from their logged outcomes.
+    A late response can lengthen, split or withdraw an alert. So all `spells` are kept, and a batch
+    works out those of its countries again: from its own first run, or from the start of a spell
+    that it reaches into. Older outcomes are not read, even for a country that has always failed.
     """
 
     input_schema = schemas.CHART_RESPONSES
@@ -39,7 +44,8 @@ class FailureAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, location: str, min_failures: int = 2):
         day = utc_date("ingestion_timestamp")
         self.outcomes = BatchLog(spark, f"{location}/outcomes", _OUTCOME, "country_code", day)
-        self.alerts = SnapshotTable(spark, f"{location}/alerts", _ALERT)
+        self.spells = BucketedTable(spark, f"{location}/spells", _ALERT, "country_code")
+        self.alerts = BucketedTable(spark, f"{location}/alerts", _ALERT, "country_code")
         self.min_failures = min_failures
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -47,13 +53,33 @@ class FailureAlertStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         latest = self.outcomes.record(batch.distinct(), batch_id)
-        outcomes = self.outcomes.about(latest).select(*_OUTCOME.names).distinct()
-        spells = failure_spells(outcomes).where(F.col("failures") >= self.min_failures)
-        self.alerts.replace_entities(spells, latest.select("country_code").distinct())
+        firsts = latest.groupBy("country_code").agg(F.min("ingestion_timestamp").alias("first_run"))
+        reached = F.when(F.col("last_failure") >= F.col("first_run"), F.col("first_failure"))
+        cuts = materialize_as_table(
+            firsts.join(self.spells.read(), "country_code", "left")
+            .groupBy("country_code")
+            .agg(F.min(F.least("first_run", reached)).alias("cut"))
+        )
+        if (since := cuts.agg(utc_date(F.min("cut"))).first()[0]) is None:
+            return
+
+        run, cut = F.col("ingestion_timestamp"), F.col("cut")
+        settled = _as_outcomes(self.spells.read()).join(cuts, "country_code").where(run < cut)
+        logged = self.outcomes.about(cuts, since).join(cuts, "country_code").where(run >= cut)
+        logged = logged.withColumns({"first_failure": run, "failures": F.lit(1)})
+        outcomes = settled.unionByName(logged.drop("batch_id"))
+        spells = materialize_as_table(failure_spells(outcomes))
+        alerts = spells.where(F.col("failures") >= self.min_failures)
+        updates = [(self.spells, spells), (self.alerts, alerts)]
+        jobs = [partial(table.replace_entities, rows, cuts) for table, rows in updates]
+        concurrently(batch.sparkSession, jobs)
 
 
 def failure_spells(outcomes: DataFrame) -> DataFrame:
-    """Each country's longest runs of failures, from one outcome per country and run."""
+    """Each country's longest runs of failures.
+
+    A failed outcome stands for so many `failures` from its `first_failure` up to itself.
+    """
     by_run = Window.partitionBy("country_code").orderBy("ingestion_timestamp")
     marked = outcomes.withColumns(
         {
@@ -65,11 +91,23 @@ def failure_spells(outcomes: DataFrame) -> DataFrame:
         marked.where(~F.col("succeeded"))
         .groupBy("country_code", "successes_before")
         .agg(
-            F.min("ingestion_timestamp").alias("first_failure"),
+            F.min("first_failure").alias("first_failure"),
             F.max("ingestion_timestamp").alias("last_failure"),
-            F.count("*").alias("failures"),
+            F.sum("failures").alias("failures"),
             F.max_by("http_status", "ingestion_timestamp").alias("last_status"),
             F.max_by("next_run", "ingestion_timestamp").alias("recovered_at"),
         )
         .drop("successes_before")
     )
+
+
+def _as_outcomes(spells: DataFrame) -> DataFrame:
+    """Each spell as its last failure, which stands for all of them, and its recovery."""
+    ends = F.stack(F.lit(2), "last_failure", F.lit(False), "recovered_at", F.lit(True))
+    return spells.withColumnRenamed("last_status", "http_status").select(
+        "country_code",
+        ends.alias("ingestion_timestamp", "succeeded"),
+        "http_status",
+        "first_failure",
+        "failures",
+    )

@@ -7,37 +7,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake import schemas
-from chartlake.functions.dates import month_start
+from chartlake.scratch import materialize_as_table
 from chartlake.sources.tables import PartitionedTable
 
-_FOLDERS = schemas.record(batch_id=schemas.BIGINT, month_start=schemas.DATE)
+_FILING = schemas.record(batch_id=schemas.BIGINT, logged_day=schemas.DATE)
 
 
 class BatchLog:
-    """Rows of `schema`, each about one `entity` on one `day`.
+    """Rows of `schema`, each about one `entity` on one `day`, with the first batch that had them.
 
-    Each batch has its own folder, so a batch that is given twice replaces its own summary. Within
-    it rows are filed by month, so a job opens only as much of the past as its batch reaches into.
+    Rows are merged into one folder per day. So the log does not grow by a batch that is given
+    twice, nor its folders with the batches, and a job opens only the days that it reaches back to.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, schema: StructType, entity: str, day: Column
     ):
-        filed = StructType([*schema, *_FOLDERS])
-        self._table = PartitionedTable(spark, location, filed, _FOLDERS.names)
+        filed = StructType([*schema, *_FILING])
+        self._table = PartitionedTable(spark, location, filed, ["logged_day"])
+        self._columns = schema.names
         self._entity = entity
         self._day = day
 
     def record(self, summary: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's summary, and return it as stored."""
-        folders = {"batch_id": F.lit(batch_id), "month_start": month_start(self._day)}
-        self._table.replace_partitions(summary.withColumns(folders), clustered=True)
-        return self._table.read().where(F.col("batch_id") == batch_id)
+        """Store a batch's summary, and return a copy of it that is cheap to read."""
+        filing = {"batch_id": F.lit(batch_id), "logged_day": self._day}
+        rows = materialize_as_table(summary.withColumns(filing))
+        self._table.upsert(rows, self._columns, ["batch_id"])
+        return rows
 
-    def about(self, rows: DataFrame, since: datetime.date | None = None) -> DataFrame:
+    def about(self, rows: DataFrame, since: datetime.date | None) -> DataFrame:
         """What is logged on the entities in `rows`, from `since` on, each with its `batch_id`."""
-        log = self._table.read()
-        if since is not None:
-            log = log.where((F.col("month_start") >= since.replace(day=1)) & (self._day >= since))
         entities = rows.select(self._entity).distinct()
-        return log.drop("month_start").join(entities, self._entity, "left_semi")
+        log = self._table.since(since).read().drop("logged_day")
+        return log.join(entities, self._entity, "left_semi")

@@ -7,17 +7,10 @@ from chartlake import schemas
 from chartlake.operators.days import first_date
 from chartlake.operators.intervals import covers
 from chartlake.plans.dimensions import CHANNELS, daily_channel_names, settle_daily_names
-from chartlake.sources.tables import SnapshotTable
+from chartlake.sources.tables import BucketedTable
 from chartlake.streaming.batch_log import BatchLog
 from chartlake.streaming.runner import StreamJob
 
-_DAILY_NAME = schemas.record(
-    channel_id=schemas.TEXT,
-    valid_from=schemas.DATE,
-    channel_name=schemas.TEXT,
-    ingestion_timestamp=schemas.TIMESTAMP,
-)
-
 _VERSION = schemas.record(
     channel_id=schemas.TEXT,
     valid_from=schemas.DATE,
@@ -31,11 +24,6 @@ _VERSION = schemas.record(
 _STATE = ("channel_id", "valid_from", "channel_name")
 
 
-def daily_name_log(spark: SparkSession, location: str) -> BatchLog:
-    """Every channel's name per day. Versions alone would not do: they forget unchanged days."""
-    return BatchLog(spark, location, _DAILY_NAME, "channel_id", F.col("valid_from"))
-
-
 class ChannelHistoryStream(StreamJob):
     """Keeps the type-2 `history` of channel names.
 
@@ -48,8 +36,10 @@ class ChannelHistoryStream(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, location: str):
-        self.names = daily_name_log(spark, f"{location}/daily_names")
-        self.history = SnapshotTable(spark, f"{location}/history", _VERSION)
+        self.names = BatchLog(
+            spark, f"{location}/daily_names", schemas.DAILY_NAME, "channel_id", F.col("valid_from")
+        )
+        self.history = BucketedTable(spark, f"{location}/history", _VERSION, "channel_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         latest = self.names.record(daily_channel_names(batch), batch_id)

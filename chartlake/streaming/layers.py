@@ -3,24 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators.days import distinct_dates, first_date, on_dates
+from chartlake.operators.days import first_date
 from chartlake.plans import ingest
-from chartlake.plans.bronze import document_instant
-from chartlake.plans.dimensions import daily_channel_names, member_jobs, settle_daily_names
+from chartlake.plans.dimensions import daily_channel_names, member_jobs
 from chartlake.plans.facts import build_facts, latest_fact_first
-from chartlake.plans.restatement import restate_channels, settle_facts
+from chartlake.plans.restatement import absorb_names, settle_facts
 from chartlake.plans.silver import observations, survivor_order
 from chartlake.scratch import materialize, materialize_as_table
 from chartlake.session import concurrently
-from chartlake.sources.bronze import BronzeTable
-from chartlake.sources.charts import SilverTable
 from chartlake.sources.inputs import read_countries, read_table
-from chartlake.sources.lake import GoldStore
-from chartlake.sources.tables import AppendTable
-from chartlake.streaming.channels import daily_name_log
+from chartlake.sources.lake import GoldStore, Lake
 from chartlake.streaming.runner import StreamJob
 
 
@@ -33,30 +27,22 @@ class BronzeStream(StreamJob):
 
     input_schema = schemas.CHART_RESPONSES
 
-    def __init__(self, input_dir: str, bronze: BronzeTable, quarantine: AppendTable):
+    def __init__(self, input_dir: str, lake: Lake):
         self.input_dir = input_dir
-        self.bronze = bronze
-        self.quarantine = quarantine
+        self.lake = lake
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         countries = read_countries(batch.sparkSession, self.input_dir)
         classified = materialize(ingest.classify(batch, countries))
-        quarantine = partial(ingest.quarantine_failures, classified, self.quarantine)
+        quarantine = partial(ingest.quarantine_failures, classified, self.lake.failed_responses)
         concurrently(batch.sparkSession, [partial(self._store_newer, classified), quarantine])
 
     def _store_newer(self, classified: DataFrame) -> None:
-        latest = ingest.latest_good(classified)
-        stored = (
-            self.bronze.read_all()
-            .where(on_dates("date", distinct_dates(latest, "date")))
-            .groupBy(*schemas.BRONZE_FOLDER)
-            .agg(F.max(document_instant()).alias("stored_run"))
-        )
-        newer = latest.join(stored, list(schemas.BRONZE_FOLDER), "left").where(
-            "stored_run IS NULL OR stored_run < ingestion_timestamp"
-        )
+        bronze = self.lake.bronze
+        newer = ingest.unless_superseded(ingest.latest_good(classified), bronze)
         categories = read_table(classified.sparkSession, self.input_dir, "category_responses")
-        self.bronze.replace_charts(ingest.assemble_documents(newer, categories), clustered=True)
+        bronze.replace_charts(ingest.assemble_documents(newer, categories), clustered=True)
+        self.lake.publish("bronze_charts")
 
 
 class SilverStream(StreamJob):
@@ -65,45 +51,44 @@ class SilverStream(StreamJob):
 
     input_schema = schemas.bronze_document(raw_item=None)
 
-    def __init__(self, silver: SilverTable, tie_break: tuple[str, ...] = ()):
-        self.silver = silver
+    def __init__(self, lake: Lake, tie_break: tuple[str, ...] = ()):
+        self.lake = lake
         self.tie_break = tie_break
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return observations(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.silver.upsert(materialize(batch), schemas.SILVER_KEY, survivor_order(self.tie_break))
+        order = survivor_order(self.tie_break)
+        self.lake.silver.upsert(materialize(batch), schemas.SILVER_KEY, order)
+        self.lake.publish("silver_videos")
 
 
 class GoldStream(StreamJob):
     """Silver rows to the star schema. Video, category and country keys never change once stored.
 
     A late row may change which name a channel had on a day. Channel history is therefore restated
-    from the batch's first date, using the daily names logged at `state_location`, and facts follow.
+    from the batch's first date, among the names that Gold has seen before, and facts follow. Batch
+    loads record those names too, so the stream can take over a Gold that they filled.
     """
 
     input_schema = schemas.SILVER
 
-    def __init__(self, gold: GoldStore, state_location: str):
+    def __init__(self, gold: GoldStore):
         gold.verify()
         self.gold = gold
-        self.names = daily_name_log(gold.spark, state_location)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Every use of a batch reads all its columns, so most steps use a copy without the texts.
         rows = materialize_as_table(batch.drop("title", "description"))
         since = first_date(rows, "ingestion_date")
-        members = member_jobs(rows, self.gold, with_texts=batch)
+        members = member_jobs(rows, rows, self.gold, with_texts=batch)
         if since is None:
             concurrently(batch.sparkSession, members)
-            return
-
-        def channels() -> None:
-            latest = self.names.record(daily_channel_names(rows), batch_id)
-            restate_channels(settle_daily_names(self.names.about(latest, since)), since, self.gold)
-
-        concurrently(batch.sparkSession, [channels, *members])
-        settle_facts(self.gold, since)
-        facts = materialize(build_facts(rows, self.gold.star))
-        self.gold.fact.upsert(facts, schemas.FACT_KEY, latest_fact_first())
+        else:
+            channels = partial(absorb_names, daily_channel_names(rows), since, self.gold)
+            concurrently(batch.sparkSession, [channels, *members])
+            settle_facts(self.gold, since)
+            facts = materialize(build_facts(rows, self.gold.star))
+            self.gold.fact.upsert(facts, schemas.FACT_KEY, latest_fact_first())
+        self.gold.publish(since)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.plans.bronze import document_instant
 from chartlake.plans.categories import category_maps
+from chartlake.plans.ingest import document_instant
 from chartlake.scratch import scratch_location
 from chartlake.sources.charts import Layout
 from chartlake.sources.inputs import read_silver, read_table
@@ -28,7 +28,7 @@ _COUNTS = ("view_count", "like_count", "comment_count")
 def stream_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Bronze current as responses land; return a line on each stored document."""
     lake = Lake.scratch(spark, Layout.BY_DAY)
-    _replay_responses(BronzeStream(data_dir, lake.bronze, lake.failed_responses), spark, data_dir)
+    _replay_responses(BronzeStream(data_dir, lake), spark, data_dir)
 
     categories = read_table(spark, data_dir, "category_responses")
     documents = lake.bronze.read_all().withColumn("ingestion_timestamp", document_instant())
@@ -49,14 +49,14 @@ def stream_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver current as Bronze documents arrive; return its main columns."""
     shown = ("channel_id", "title", *_COUNTS)
-    job = SilverStream(Lake.scratch(spark, Layout.BY_DAY).silver, tie_break=shown)
+    job = SilverStream(Lake.scratch(spark, Layout.BY_DAY), tie_break=shown)
     job.replay(read_table(spark, data_dir, "bronze_charts", job.input_schema), document_instant())
-    return job.silver.read().select(*schemas.SILVER_KEY, "rank", "ingestion_timestamp", *shown)
+    return job.lake.silver.read().select(*schemas.SILVER_KEY, "rank", "ingestion_timestamp", *shown)
 
 
 def stream_silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the star schema current as Silver rows arrive; return the fact with its ids."""
-    job = GoldStream(Lake.scratch(spark).gold, scratch_location(spark, "channel-names"))
+    job = GoldStream(Lake.scratch(spark).gold)
     _replay_silver(job, spark, data_dir)
     ids, keys = ("country_code", "video_id"), ("date_key", "video_key")
     return job.gold.star.facts(*ids, "channel_id", "category_id").select(

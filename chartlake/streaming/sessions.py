@@ -63,7 +63,7 @@ class TrendingSessionStream(StreamJob):
         logged = self.fragments.about(latest, since=min([first_month, *starts.values()]))
         merged = self._merged(logged).withColumn("month_start", month_start(utc_date("last_seen")))
         untouched = stored.join(latest.select("video_id"), "video_id", "left_anti")
-        self.sessions.replace_dates(untouched.unionByName(merged.where(is_affected)), starts.keys())
+        self.sessions.replace_values(untouched.unionByName(merged.where(is_affected)), starts)
 
     def _merged(self, fragments: DataFrame) -> DataFrame:
         """Join each video's fragments that overlap or lie no more than the gap apart."""

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from chartlake import schemas
 from chartlake.analytics.base import DAY, video_rows
 from chartlake.operators.ranking import top_per_group
-from chartlake.sources.tables import SnapshotTable
+from chartlake.sources.tables import BucketedTable
 from chartlake.streaming.runner import StreamJob
 
 
@@ -24,7 +24,7 @@ class TopTenStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, size: int = 10):
         schema = StructType([*self.input_schema, StructField("position", schemas.INT)])
-        self.top = SnapshotTable(spark, location, schema)
+        self.top = BucketedTable(spark, location, schema, "country_code")
         self.size = size
 
     def transform(self, stream: DataFrame) -> DataFrame:

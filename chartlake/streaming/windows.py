@@ -27,8 +27,7 @@ class CategoryWindowStream(StreamJob):
     """Keeps `totals` for the seven days from every UTC midnight.
 
     Spark's state store holds the running sums, and each batch hands over only the windows that it
-    changed. By default every window stays open, so no row is lost. `max_lateness`, such as
-    `"30 days"`, bounds the state at the price of ignoring rows that come later than that.
+    changed. Every window stays open, so no row is lost for being late.
     """
 
     input_schema = schemas.silver_columns(
@@ -36,13 +35,10 @@ class CategoryWindowStream(StreamJob):
     )
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.totals = PartitionedTable(spark, location, _TOTALS, ["week_start"])
-        self.max_lateness = max_lateness
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        if self.max_lateness:
-            stream = stream.withWatermark("ingestion_timestamp", self.max_lateness)
         window = F.window("ingestion_timestamp", "7 days", "1 day")
         return (
             stream.groupBy(window, "country_code", "category_id")

@@ -1,6 +1,7 @@
 """The jobs as a scheduler runs them, on made-up responses."""
 
 import json
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from chartlake.sources.catalog import unused_database_name
 from chartlake.sources.lake import Lake
 from tests.support import category_list, data_files, day, item, land, response, rows, run_at
 
+counts = itemgetter("documents", "quarantined")
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -37,14 +40,14 @@ def test_two_daily_runs(spark, run, landed, tmp_path, layout):
     root, database = tmp_path / "lake", unused_database_name()
     daily = ["daily", "--input", landed, "--lake", root, "--database", database]
     first = run(*daily, "--layout", layout)
-    assert (first["bronze"], first["silver_rows"]) == ({"documents": 1, "quarantined": 1}, 2)
+    assert (*counts(first["bronze"]), first["silver_rows"]) == (1, 1, 2)
     assert (first["gold"]["facts_written"], first["gold"]["dropped_rows"]) == (1, 1)
     before = data_files(root)
 
     land(spark, landed, "chart_responses", response("EG", run_at(2), item("v", channelTitle="New")))
     second = run(*daily, "--since", day(2))
-    assert (second["bronze"], second["silver_rows"]) == ({"documents": 1, "quarantined": 0}, 1)
-    assert before < data_files(root)
+    assert (*counts(second["bronze"]), second["silver_rows"]) == (1, 0, 1)
+    assert {file.parts[1] for file in before - data_files(root)} == {"dim_channel"}
 
     assert spark.table(f"{database}.bronze_charts").count() == 2
     assert spark.table(f"{database}.silver_videos").count() == 3
@@ -56,6 +59,30 @@ def test_two_daily_runs(spark, run, landed, tmp_path, layout):
     assert rows(lake.rejected_rows.read(), "video_id", "missing_keys") == [("w", "category_id")]
 
 
+def test_ingest_names_the_failed_countries_and_their_errors(spark, run, landed, tmp_path):
+    ingest = ["ingest", "--input", landed, "--lake", tmp_path / "lake"]
+    assert run(*ingest)["default_countries"]
+
+    land(spark, landed, "countries", ("EG", "Egypt"), ("OM", "Oman"), ("QA", "Qatar"))
+    refusal = response("QA", run_at(2), http_status=403, body='{"error": {"message": "no quota"}}')
+    land(spark, landed, "chart_responses", refusal, response("EG", run_at(2), item("v")))
+    report = run(*ingest)
+    assert not report["default_countries"]
+    assert [tuple(failure.values()) for failure in report["latest_run"].pop("failed")] == [
+        ("OM", "Oman", "missing", None, "missing"),
+        ("QA", "Qatar", "http_error", 403, "no quota"),
+    ]
+    assert list(report["latest_run"].values())[1:] == [3, 1, 2, 1]
+
+
+def test_a_response_that_lands_days_late_is_loaded_under_since(spark, run, landed, tmp_path):
+    daily = ["daily", "--input", landed, "--lake", tmp_path / "lake"]
+    run(*daily)
+    late = response("OM", run_at(2), item("v"), landed_at=run_at(6))
+    land(spark, landed, "chart_responses", late, response("EG", run_at(6), item("v")))
+    assert run(*daily, "--since", day(6))["gold"]["facts_written"] == 2
+
+
 def test_daily_run_stops_at_the_first_failing_stage(run, landed, tmp_path):
     blocked = tmp_path / "a file"
     blocked.touch()
@@ -86,6 +113,13 @@ def test_stages_one_by_one_then_upkeep_and_exports(spark, run, landed, tmp_path)
     run("query", "top_channels_per_country", "--input", tmp_path / "lake", "--output", result)
     assert rows(spark.read.parquet(str(result)), "country_code", "channel_name") == [("EG", "Name")]
 
+    assert run("widen", *lake, "--column", "views", "statistics.viewCount", "string")["silver_rows"]
+    assert run("arrivals", "--input", landed, *lake, "--until", day(2))["facts_written"] == 1
+    assert rows(spark.table("chartlake.silver_videos"), "views") == [("100",)] * 2
+    assert run("summarize", *lake, "--dates", day(1))["weeks"] == ["2024-12-30"]
+    assert run("erase", *lake, "--channels", "c")["rows_removed"]["silver_videos"] == 2
+    assert spark.table("chartlake.dim_video").isEmpty()
+
 
 def test_gold_names_the_columns_that_a_catalog_table_lacks(spark, run, tmp_path):
     spark.range(1).toDF("rank").createOrReplaceTempView("not_silver")

@@ -12,7 +12,9 @@ from chartlake.plans import restatement
 from chartlake.plans.dimensions import CHANNELS, HistoryError, daily_channel_names, verify_channels
 from chartlake.plans.gold import NoDatesError, load_gold
 from chartlake.quality.gold import dates_plan, integrity_audit
+from chartlake.quality.loads import publication_audit
 from chartlake.scratch import materialize_as_table
+from chartlake.sources.catalog import unused_database_name
 from chartlake.sources.inputs import read_silver
 from chartlake.sources.lake import GoldStore
 from tests.support import assert_same, data_files, day, frame, rows, run_at, seen, silver_of
@@ -79,11 +81,56 @@ def test_load_reports_its_rows_and_a_second_one_changes_nothing(spark, lake):
 
 def test_repeated_silver_rows_give_one_fact(spark, lake):
     rerun = seen("v", 1, rank=9, ingestion_timestamp=run_at(1, hour=18))
-    report = load_gold(silver_of(spark, seen("v", 1), rerun, rerun), lake.gold, may_repeat=True)
-    assert (report.facts_written, report.dropped_rows) == (1, 2)
+    report = load_gold(silver_of(spark, seen("v", 1), rerun, rerun), lake.gold)
+    assert (report.facts_written, report.dropped_rows, report.repeated_rows) == (1, 2, 2)
     assert rows(lake.gold.fact.read(), "rank") == [(9,)]
 
 
+def test_every_row_of_a_late_day_is_accounted_for_and_a_backfill_recovers_it(spark, lake):
+    load_gold(silver_of(spark, seen("v", 3)), lake.gold)
+    silver = silver_of(spark, *[seen("v", 2), seen("v", 3), seen(None, 3)] * 2)
+    for _ in range(2):
+        report = load_gold(silver, lake.gold, lake.rejected_rows)
+    assert (report.facts_written, report.repeated_rows) == (1, 1)
+    assert (report.missing_key_rows, report.uncovered_rows) == (2, 2)
+    quarantined = rows(lake.rejected_rows.read(), "video_id", "reason", "copies")
+    assert quarantined == [(None, "missing_key", 2), ("v", "uncovered", 2)]
+
+    assert report.backfill_dates == [day(2)]
+    restatement.backfill_days(silver, report.backfill_dates, lake.gold)
+    assert names_by_day(lake.gold) == ["Name", "Name"]
+
+
+def test_the_key_of_a_removed_version_is_never_given_out_again(spark, lake):
+    load_gold(under_names(spark, "Name", "Typo"), lake.gold)
+    restatement.backfill_days(under_names(spark, "Name", "Name"), [day(2)], lake.gold)
+    load_gold(silver_of(spark, seen("w", 3, channel_id="other")), lake.gold)
+    versions = rows(lake.gold.dim_channel.read(), "channel_key", "channel_id")
+    assert versions == [(1, "c"), (3, "other")]
+
+
+def test_names_and_paths_follow_a_load_a_backfill_and_a_second_lake(spark, tmp_path):
+    database = unused_database_name()
+    first, second = (GoldStore(spark, str(tmp_path / name), database) for name in "ab")
+
+    def assert_published(gold: GoldStore, *names: str):
+        for name, stored in contents(gold).items():
+            by_path = spark.read.parquet(f"{gold.location}/{name}")
+            for table in (spark.table(f"{database}.{name}"), by_path):
+                assert rows(table, *schemas.TABLES[name].names) == stored
+        assert names_by_day(gold) == list(names)
+        assert set(rows(publication_audit(gold), "dangling_facts")) == {(0,), (None,)}
+
+    silver = under_names(spark, "Old", "New", "New")
+    load_gold(silver.where(F.col("ingestion_date") != day(2)), first)
+    assert_published(first, "Old", "New")
+    restatement.backfill_days(silver, [day(2)], first)
+    assert_published(first, "Old", "New", "New")
+    load_gold(silver_of(spark, seen("w", 9, channel_name="Elsewhere")), second)
+    assert_published(second, "Elsewhere")
+    assert names_by_day(first) == ["Old", "New", "New"]
+
+
 def test_plain_tables_with_32_bit_keys_are_carried_on(spark, lake):
     columns = schemas.DIM_CHANNEL.toDDL().replace("BIGINT", "INT")
     channels = frame(spark, columns, [(7, "c", "Name", day(-5), None, True)])
@@ -98,7 +145,7 @@ def test_plain_tables_with_32_bit_keys_are_carried_on(spark, lake):
 def test_load_that_stopped_before_its_facts_is_finished_by_running_it_again(spark, lake):
     load_gold(under_names(spark, "Name"), lake.gold)
     second = silver_of(spark, seen("a", 2, channel_name="Renamed"))
-    with mock.patch.object(lake.gold.fact, "replace_dates", side_effect=OSError("disk full")):
+    with mock.patch.object(lake.gold.fact, "replace_values", side_effect=OSError("disk full")):
         with pytest.raises(OSError):
             load_gold(second, lake.gold)
     assert names_by_day(lake.gold) == ["Name"]

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chartlake.analytics import charts
 from chartlake.operators.intervals import join_version
 from chartlake.operators.joins import join_totals
-from chartlake.plans.dimensions import daily_channel_names
+from chartlake.plans.dimensions import VIDEOS, daily_channel_names
+from chartlake.plans.queries import daily_run_end_to_end, silver_to_gold_incremental
 from chartlake.plans.silver import to_silver
 from chartlake.quality.bronze import duration_readings
+from chartlake.quality.queries import response_schema_discovery
 from chartlake.sources.inputs import read_silver, read_table
+from chartlake.streaming.queries import stream_silver_to_gold
 from tests.support import day, frame, plan_of, seen, settings, silver_of
 
 # Makes a few thousand rows count as too many to broadcast or to join in one task.
@@ -86,4 +90,40 @@ def test_filters_and_columns_reach_the_scan(spark, ordinary_dir):
 def test_an_update_opens_only_its_own_dates(spark, lake):
     lake.silver.replace_charts(silver_of(spark, seen("v", 1), seen("v", 2)))
     stored = lake.silver.read_partitions_of(silver_of(spark, seen("w", 2)))
-    assert "= 2025-01-02" in scan_detail(stored, "PartitionFilters")
+    assert ["ingestion_date=2025-01-02" in file for file in stored.inputFiles()] == [True]
+
+
+def test_texts_of_known_videos_are_dropped_before_the_shuffle(spark, ordinary_dir):
+    stored = read_table(spark, ordinary_dir, "dim_video")
+    unseen = VIDEOS.narrow_down(stored, read_silver(spark, ordinary_dir))
+    assert "hashpartitioning" not in final_plan(unseen)
+    assert not unseen.isEmpty() and unseen.join(stored, "video_id").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        daily_run_end_to_end,
+        silver_to_gold_incremental,
+        stream_silver_to_gold,
+        response_schema_discovery,
+    ],
+)
+def test_nothing_that_a_job_stores_takes_python_or_a_cross_join(spark, data_root, monkeypatch, job):
+    plans = []
+
+    def watch(owner, name: str, frame_of) -> None:
+        action = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(type(spark.range(0)), "checkpoint", lambda df: df)
+    for name in ("save", "parquet"):
+        watch(DataFrameWriter, name, lambda writer: writer._df)
+    job(spark, str(data_root / "sf0.001"))
+    unscalable = r"Cartesian|NestedLoop|Python|InArrow|InPandas|Sort .*\n.*Exchange SinglePartition"
+    assert plans and not [plan for plan in plans if re.search(unscalable, plan)]

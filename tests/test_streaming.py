@@ -1,21 +1,38 @@
 """Streams end up the same if rows come in any order and the job fails in the middle of a batch."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chartlake import schemas
 from chartlake.plans.dimensions import CHANNELS, daily_channel_names
+from chartlake.plans.gold import load_gold
 from chartlake.quality.gold import integrity_audit
 from chartlake.registry import all_queries
 from chartlake.sources.inputs import read_silver
+from chartlake.sources.lake import GoldStore
 from chartlake.statements import statement_of
 from chartlake.streaming import queries
+from chartlake.streaming.alerts import FailureAlertStream
 from chartlake.streaming.channels import ChannelHistoryStream
 from chartlake.streaming.layers import GoldStream
 from chartlake.streaming.runner import StreamJob
 from chartlake.streaming.sessions import TrendingSessionStream
-from chartlake.streaming.windows import CategoryWindowStream
-from tests.support import assert_same, day, land, rows, run_at, run_sql, seen, silver_of
+from tests.support import (
+    assert_same,
+    data_files,
+    day,
+    frame,
+    land,
+    response,
+    rows,
+    run_at,
+    run_sql,
+    seen,
+    silver_of,
+)
 
 STATED = [
     query
@@ -77,7 +94,7 @@ def test_stream_survives_disorder_and_a_failure(spark, awkward_dir, mishaps, que
 
 def test_gold_stream_survives_disorder_and_a_failure(spark, awkward_dir, mishaps, lake):
     silver = read_silver(spark, awkward_dir)
-    GoldStream(lake.gold, f"{lake.root}/names").replay(silver, F.col("ingestion_timestamp"))
+    GoldStream(lake.gold).replay(silver, F.col("ingestion_timestamp"))
 
     expected = run_sql(FACTS, awkward_dir)
     facts = lake.gold.star.facts("country_code", "video_id", "channel_id", "category_id")
@@ -124,8 +141,58 @@ def test_history_counts_days_that_it_does_not_read_again(spark, tmp_path):
     assert found == [(day(-40), "Name", 6), (day(5), "Briefly", 1), (day(6), "Name", 1)]
 
 
-def test_windows_can_trade_very_late_rows_for_bounded_state(spark, tmp_path):
-    job = CategoryWindowStream(spark, str(tmp_path / "live"), max_lateness="2 days")
-    deliver(spark, job, tmp_path, seen("v", 30))
-    deliver(spark, job, tmp_path, seen("late", 29), seen("too late", 1))
-    assert sum(slots for (slots,) in rows(job.totals.read(), "chart_slots")) == 2 * 7
+@pytest.mark.parametrize("loaded_elsewhere", [False, True])
+def test_gold_stream_carries_on_the_history_of_a_batch_load(spark, lake, loaded_elsewhere):
+    names = enumerate(["Old", "Old", "New", "New"], 1)
+    backdated = seen("x", 3, channel_id="d")
+    renamed = [seen("v", number, channel_name=name) for number, name in names]
+    load_gold(silver_of(spark, *renamed, backdated), lake.gold)
+    gold = lake.gold
+    if loaded_elsewhere:
+        gold = GoldStore(spark, f"{lake.root}/copy")
+        gold.restore(lake.gold.star)
+    history, facts = rows(gold.dim_channel.read()), rows(gold.fact.read())
+
+    late = [seen("w", 2, channel_name="Old"), seen("y", 1, channel_name="Old"), backdated]
+    GoldStream(gold).process(silver_of(spark, *late), 0)
+    assert rows(gold.dim_channel.read()) == history
+    assert set(facts) < set(rows(gold.fact.read()))
+
+
+def test_gold_stream_keeps_a_version_that_no_fact_uses(spark, lake):
+    history = [(1, "c", "Name", day(1), day(4), False), (2, "c", "Next", day(5), None, True)]
+    lake.gold.dim_channel.replace(frame(spark, schemas.DIM_CHANNEL, history))
+    GoldStream(lake.gold).process(silver_of(spark, seen("v", 2)), 0)
+    assert rows(lake.gold.dim_channel.read()) == history
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Make up damage in some files, so that a job fails if it opens them."""
+    assert (found := list(folder.glob(pattern)))
+    for file in found:
+        file.write_text("this is not Parquet at all")
+
+
+def test_a_one_row_batch_touches_one_bucket_and_no_older_day(spark, tmp_path):
+    job = ChannelHistoryStream(spark, str(tmp_path))
+    job.process(silver_of(spark, *[seen("v", n % 3, channel_id=f"c{n}") for n in range(60)]), 0)
+    before = data_files(job.history.location)
+    spoil(tmp_path, "daily_names/*/part-*")
+    job.process(silver_of(spark, seen("v", 5, channel_id="c1")), 1)
+    assert len(before) > 1 and len(before - data_files(job.history.location)) == 1
+    assert rows(job.history.read().where("observed_days = 2"), "channel_id") == [("c1",)]
+
+
+def test_alerts_go_on_without_reading_older_outcomes(spark, tmp_path):
+    job = FailureAlertStream(spark, str(tmp_path))
+
+    def alerts_after(batch_id: int, statuses: dict[int, int]) -> list[tuple]:
+        landed = [response("XA", run_at(n), http_status=status) for n, status in statuses.items()]
+        job.process(job.transform(frame(spark, schemas.CHART_RESPONSES, landed)), batch_id)
+        return rows(job.alerts.read(), "first_failure", "failures", "last_status", "recovered_at")
+
+    assert alerts_after(0, {1: 500}) == []
+    spoil(tmp_path, "outcomes/*/part-*")
+    first = (run_at(1), 2, 503, run_at(3))
+    assert alerts_after(1, {2: 503, 3: 200, 4: 500, 6: 500}) == [first, (run_at(4), 2, 500, None)]
+    assert alerts_after(2, {5: 200}) == [first]

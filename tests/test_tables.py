@@ -4,13 +4,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators.validation import SchemaError
-from chartlake.sources import catalog
+from chartlake.sources import catalog, files
 from chartlake.sources.charts import Layout, SilverTable
 from chartlake.sources.inputs import read_countries
-from chartlake.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from chartlake.sources.tables import AppendTable, BucketedTable, PartitionedTable, SnapshotTable
 from tests.support import data_files, day, failing, frame, rows, seen, silver_of
 
 SCHEMA = schemas.record(name=schemas.TEXT, day=schemas.DATE)
@@ -51,7 +52,9 @@ def test_failed_write_leaves_every_kind_of_table_as_it_was(spark, location, name
     growing = AppendTable(spark, f"{location}/a", SCHEMA)
     snapshots = SnapshotTable(spark, f"{location}/b", SCHEMA)
     partitioned = PartitionedTable(spark, f"{location}/c", SCHEMA, ["day"])
+    bucketed = BucketedTable(spark, f"{location}/d", SCHEMA, "name")
     for table, write in [
+        (bucketed, bucketed.replace),
         (growing, growing.append),
         (snapshots, snapshots.replace),
         (partitioned, partitioned.replace_partitions),
@@ -68,10 +71,56 @@ def test_snapshot_is_computed_from_plain_files_and_from_its_predecessor(spark, l
     named(a=1).write.parquet(location)
     table = SnapshotTable(spark, location, SCHEMA)
     table.replace(table.read().union(named(b=2)))
-    table.replace_entities(named(b=3), named(b=0).select("name"))
+    table.replace(table.read().where("name = 'a'").union(named(b=3)))
     assert rows(table.read()) == [("a", day(1)), ("b", day(3))]
 
 
+@pytest.mark.parametrize("older_layout", ["", "/snapshot-00000001"])
+def test_buckets_take_over_an_older_table_and_read_as_plain_parquet(
+    spark, location, named, older_layout
+):
+    named(a=1, gone=1).write.parquet(location + older_layout)
+    table = BucketedTable(spark, location, SCHEMA, "name")
+    table.replace_entities(named(b=2), named(b=0))
+    table.replace(table.read().union(named(c=3)))
+    table.remove(lambda stored: stored.withColumn("is_removed", F.col("name") == "gone"))
+    expected = rows(named(a=1, b=2, c=3))
+    assert rows(table.read()) == rows(spark.read.parquet(location), *SCHEMA.names) == expected
+    every_file = map(str, Path(location).parent.rglob("part-*"))
+    assert ("gone",) not in rows(spark.read.parquet(*every_file), "name")
+
+
+def test_replacing_an_entity_rewrites_only_its_bucket(spark, location, named):
+    table = BucketedTable(spark, location, SCHEMA, "name")
+    table.replace(named(**{f"n{number}": 1 for number in range(60)}))
+    before = data_files(location)
+    table.replace_entities(named(n7=2), named(n7=0))
+    assert len(before) == table.BUCKETS and len(before - data_files(location)) == 1
+    assert table.read().count() == 60
+    table.replace(named(only=1))
+    assert rows(table.read(), "name") == [("only",)]
+
+
+def test_stopped_removal_blocks_loads_until_it_is_finished(spark, location, named):
+    table = AppendTable(spark, location, SCHEMA)
+    # As if the job had stopped with the kept rows copied and the table itself just emptied.
+    named(a=1).write.parquet(location.replace("/table", "/_table_rewrite"))
+    with pytest.raises(OSError, match="run it again"):
+        table.verify()
+    table.remove(lambda stored: stored.withColumn("is_removed", F.lit(False)))
+    table.verify()
+    assert rows(table.read()) == [("a", day(1))]
+
+
+@pytest.mark.parametrize("first", [-400, -1, 0, 1, 9, 10, 19, 32, 300, 800])
+def test_a_view_lists_only_the_dates_from_its_first_on(spark, location, first):
+    dates = {day(number) for number in (-370, -31, -1, 0, 1, 2, 9, 10, 20, 31, 32, 273, 290, 366)}
+    for name in [*dates, files.NULL_FOLDER]:
+        Path(location, f"day={name}").mkdir(parents=True)
+    view = PartitionedTable(spark, location, SCHEMA, ["day"]).since(day(first))
+    assert view.dates() == {date for date in dates if date >= day(first)}
+
+
 def test_missing_keys_are_appended_once(spark, location):
     table = AppendTable(spark, location, SCHEMA)
     for _ in range(2):
@@ -83,7 +132,7 @@ def test_replacing_dates_empties_some_and_leaves_the_rest(spark, location, named
     table = PartitionedTable(spark, location, SCHEMA, ["day"])
     table.replace_partitions(named(kept=1, replaced=2, emptied=3))
     before = data_files(location)
-    assert table.replace_dates(named(new=2), [day(2), day(3), day(4)]) == 1
+    assert table.replace_values(named(new=2), [day(2), day(3), day(4)]) == 1
     assert rows(table.read()) == [("kept", day(1)), ("new", day(2))]
     assert {file.parent.name for file in before & data_files(location)} == {"day=2025-01-01"}
 
@@ -117,6 +166,22 @@ def test_catalog_name_follows_new_partitions_and_snapshots(spark, location, name
             assert rows(spark.table(catalog.publish(table, database, name))) == rows(table.read())
 
 
+def test_catalog_name_moves_to_another_table_but_spares_one_that_owns_its_data(
+    spark, location, named
+):
+    database = catalog.unused_database_name()
+    catalog.create_database(spark, database, location)
+    first, second = (PartitionedTable(spark, f"{location}/{n}", SCHEMA, ["day"]) for n in "12")
+    first.replace_partitions(named(a=1))
+    second.replace_partitions(named(b=2))
+    for table in (first, second, first):
+        assert rows(spark.table(catalog.publish(table, database, "shared"))) == rows(table.read())
+
+    named(c=3).write.saveAsTable(f"{database}.owner")
+    with pytest.raises(ValueError, match="owns its data"):
+        catalog.publish(first, database, "owner")
+
+
 def test_default_countries_stand_in_for_a_missing_list(spark, location):
     countries = dict(rows(read_countries(spark, location)))
     assert len(countries) == 16
