@@ -8,7 +8,7 @@ from chartlake import schemas
 from chartlake.analytics.base import DAY, channel_rows
 from chartlake.functions.dates import week_start
 from chartlake.functions.nulls import all_present
-from chartlake.sources.tables import SnapshotTable
+from chartlake.sources.tables import BucketedTable
 
 # 2**14 registers give distinct counts a standard error of about 0.8%, in at most 16 KB.
 _HLL_BITS = 14
@@ -48,11 +48,11 @@ def distinct_reach(silver: DataFrame) -> DataFrame:
     )
 
 
-class DailyVideoSketches(SnapshotTable):
+class DailyVideoSketches(BucketedTable):
     """One mergeable sketch of the charted videos per category and day."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, _DAILY_SKETCH)
+        super().__init__(spark, location, _DAILY_SKETCH, DAY)
 
     def update(self, silver: DataFrame) -> None:
         """Sketch the days in `silver` anew, and keep the sketches of all other days."""

@@ -19,7 +19,7 @@ charts AS (
 entries AS (
     SELECT ingestion_date, country_code, item ->> '$.id' AS video_id,
            item ->> '$.snippet.channelId' AS channel_id, item ->> '$.snippet.categoryId' AS category_id, rank,
-           CASE WHEN regexp_full_match(item ->> '$.statistics.viewCount', '[0-9]+')
+           CASE WHEN regexp_full_match(item ->> '$.statistics.viewCount', ' *[+-]?[0-9]+ *')
                 THEN try_cast(item ->> '$.statistics.viewCount' AS BIGINT) END AS view_count,
            ingestion_timestamp, load_no
     FROM (SELECT * EXCLUDE (items), unnest(items) AS item, generate_subscripts(items, 1)::INT AS rank FROM charts)

@@ -30,7 +30,7 @@ def ingestion_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charts that no run of their day delivered, and whether to ask again now, later or never."""
+    """The charts that no run of their day delivered, and whether to retry now, later or never."""
     responses = read_table(spark, data_dir, "chart_responses")
     return landing.retry_plan(responses, read_countries(spark, data_dir))
 
