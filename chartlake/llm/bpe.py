@@ -7,7 +7,7 @@ a literal map. The words' ids are then put back in the order of the text.
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -36,8 +36,10 @@ _EDGE = (1 << _ID_BITS) - 1
 _RANK_MAPS = 8191
 # The fold is quadratic in a word's bytes. Longer words get the same merges from a heap.
 _LONGEST_FOLDED = 256
-_WORDS_REMEMBERED = 1_000_000
-_BYTES_AT_ONCE = 1 << 22
+# The more text a task has, the smaller the share of its words that are new to it.
+_BYTES_PER_TASK = 1 << 28
+_WORDS_REMEMBERED = 2_000_000
+_BYTES_AT_ONCE = 1 << 23
 
 _IDS = ArrayType(IntegerType())
 
@@ -58,7 +60,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     added = map(StructField, (numbers, known, new), (_IDS, LongType(), ArrayType(_IDS)))
 
     texts = docs.drop("token_ids").withColumn("text", or_empty("text"))
-    split = texts.mapInArrow(
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    split = texts.coalesce(tasks).mapInArrow(
         partial(_number_words, vocabulary, unmergeable, [numbers, known, new]),
         StructType([*carried, *added]),
     )
@@ -142,18 +146,18 @@ def _number_words(
         for rows in slices(batch["text"], _BYTES_AT_ONCE):
             known = known if len(known) < _WORDS_REMEMBERED else known[:0]
             chunks, chunk_offsets = _chunks(batch["text"][rows])
-            words = pa.array(map(find_words, chunks.dictionary.to_pylist()), pa.list_(pa.string()))
-            numbered = pa.concat_arrays([known, words.values]).dictionary_encode()
-            of_chunk = pa.ListArray.from_arrays(words.offsets, numbered.indices[len(known) :])
+            words = _words_of(chunks.dictionary, find_words)
+            word_numbers, unknown = _numbered(words.values, known)
+            of_chunk = pa.ListArray.from_arrays(words.offsets, word_numbers)
             numbers = _looked_up(lists_at(chunks.indices, chunk_offsets), of_chunk)
 
-            new = _starting_ids(numbered.dictionary[len(known) :], byte_ids, whole, vocabulary)
+            new = _starting_ids(unknown, byte_ids, whole, vocabulary)
             in_first_row = lists_at(new, np.minimum(np.arange(len(numbers) + 1), 1) * len(new))
             counts = pa.array(np.full(len(numbers), len(known), np.int64))
             carried = batch[rows].drop_columns("text")
             columns = [*carried.columns, numbers, counts, in_first_row]
             yield pa.record_batch(columns, [*carried.column_names, *names])
-            known = numbered.dictionary
+            known = pa.concat_arrays([known, unknown])
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -167,6 +171,25 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return strings_at(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
+def _words_of(chunks: pa.Array, find_words) -> pa.Array:
+    """The words of each chunk. Most are a run of letters, which is one word as it stands."""
+    is_word = pc.match_substring_regex(chunks, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    mixed = np.flatnonzero(~is_word)
+    split = map(find_words, chunks.take(mixed).to_numpy(zero_copy_only=False))
+    return _replaced(lists_at(chunks, np.arange(len(chunks) + 1)), mixed, split)
+
+
+def _numbered(words: pa.Array, known: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each word's place among the `known` words followed by the unknown ones, and those."""
+    encoded = words.dictionary_encode()
+    places = pc.index_in(known, encoded.dictionary).fill_null(-1).to_numpy()
+    numbers = np.full(len(encoded.dictionary), -1, np.int32)
+    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+    unknown = np.flatnonzero(numbers < 0)
+    numbers[unknown] = len(known) + np.arange(len(unknown))
+    return numbers[encoded.indices], encoded.dictionary.take(unknown)
+
+
 def _starting_ids(
     words: pa.Array, byte_ids: np.ndarray, whole: dict[bytes, int], vocabulary: Vocabulary
 ) -> pa.Array:
@@ -179,10 +202,13 @@ def _starting_ids(
         [whole[word]] if word in whole else vocabulary.merge(word)
         for word in words.take(special).to_pylist()
     ]
-    plain = lists_at(byte_ids[data], offsets)
-    choice = np.arange(len(words))
-    choice[special] = len(words) + np.arange(len(special))
-    return pa.concat_arrays([plain, pa.array(finished, plain.type)]).take(choice)
+    return _replaced(lists_at(byte_ids[data], offsets), special, finished)
+
+
+def _replaced(values: pa.Array, places: np.ndarray, replacements: Iterable) -> pa.Array:
+    choice = np.arange(len(values))
+    choice[places] = len(values) + np.arange(len(places))
+    return pa.concat_arrays([values, pa.array(replacements, values.type)]).take(choice)
 
 
 def _ids_in_text_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
