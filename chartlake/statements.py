@@ -13,5 +13,7 @@ from importlib import resources
 def statement_of(query: Callable) -> str | None:
     """The SQL for a query function, or None if SQL cannot state its result."""
     package = sys.modules[query.__module__].__package__
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
