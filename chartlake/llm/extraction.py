@@ -23,10 +23,12 @@ _UNSEEN = set(
     "template textarea title video".split()
 )
 _FURNITURE = set("aside dialog footer form header menu nav search".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = _FURNITURE | set("article body center div html main section td".split())
-_BLOCKS = _CONTAINERS | set(
-    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "hgroup hr legend li ol p pre summary table tbody tfoot th thead tr ul".split()
+_BLOCKS = _CONTAINERS.union(
+    _HEADINGS,
+    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol "
+    "p pre summary table tbody tfoot th thead tr ul".split(),
 )
 # Blocks whose end tag may be left out, and the start tags that end them.
 _ENDED_BY = {
@@ -49,12 +51,20 @@ _FURNITURE_MARKS = _COMMENT_MARKS | set(
     "toolbar topbar widget".split()
 )
 _MARK = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as `has-sidebar` and `tag-cookies` describe an element without naming it.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
+# Classes such as `has-sidebar`, `tag-cookies` and `post-header` hold a mark without meaning it.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"\b(?:category|has|no|tag|with|without)[-_]\S+|\b(?:article|entry|post|story)[-_]+header"
+)
+# Headings in English, German, French and Spanish under which readers or other pages have the word.
+_CLOSING_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader |user )?comments|leave a (?:comment|reply)|related(?: articles| posts)?"
+    r"|(?:leser)?kommentare|commentaires|comentarios)[\d\W]*",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
-_HEADLINE_BONUS = 3
+_HEADLINE_BONUS = 5
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -90,13 +100,14 @@ class _Element:
         if tag in _FURNITURE:
             marks.add(tag)
 
-        declared = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        declared = declared or attributes.get("itemprop") == "articleBody"
-        self.article = self if declared else parent and parent.article
+        kinds = tag, attributes.get("role"), attributes.get("itemprop")
+        is_article = "article" in kinds or "articleBody" in kinds
+        self.article = self if is_article else parent and parent.article
+        self.is_content = is_article or "main" in kinds or bool(parent and parent.is_content)
         self.block = self if tag in _BLOCKS else parent.block
         self.container = self if tag in _CONTAINERS else parent.container
         self.marks = marks and marks & (_FURNITURE_MARKS | _FURNITURE)
-        if self.article:
+        if self.is_content:
             self.marks -= {"header"}
         self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
         self.is_unseen = bool(
@@ -205,7 +216,11 @@ def _mark_furniture(elements: list[_Element], lines: list[_Line]) -> None:
             and element.tag in ("article", "div", "form", "section")
             and element.marks.isdisjoint(_COMMENT_MARKS)
         )
-        element.is_furniture = element.parent.is_furniture or bool(element.marks and not is_wrapper)
+        element.is_furniture = (
+            element.parent.is_furniture
+            or bool(element.marks and not is_wrapper)
+            or (start < end and _closes_article(lines[start]))
+        )
 
 
 def _article(lines: list[_Line], sigma: float) -> list[_Line]:
@@ -217,9 +232,12 @@ def _article(lines: list[_Line], sigma: float) -> list[_Line]:
     density = smoothed(np.log1p(ratios), sigma) * (ratios > 0)
     dense = np.flatnonzero(density >= two_means_threshold(density))
     start, end, is_declared = _region(lines, [lines[number] for number in dense])
-    if not is_declared and end - start == len(lines):
+    for number in range(start + 1, end):
+        if _closes_article(lines[number]) and not lines[number].block.container.is_furniture:
+            end = min(end, number)
+    if not is_declared and start == 0:
         # Nothing in the markup bounds the article, so it ends where its prose does.
-        breaks = np.flatnonzero([_is_link_list(line) for line in lines])
+        breaks = np.flatnonzero([_is_link_list(line) for line in lines[:end]])
         start = max(breaks[breaks < dense[0]], default=-1) + 1
         end = min(breaks[breaks > dense[-1]], default=end)
     region = [*_headline_before(lines, start, end), *lines[start:end]]
@@ -243,41 +261,51 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _region(lines: list[_Line], dense: list[_Line]) -> tuple[int, int, bool]:
-    """The range of lines of the element with the most dense text, and whether it is an article.
+    """The lines of the element with the most dense text, and whether it is declared as content.
 
-    Siblings of one kind, such as the sections of a text, count as one element.
+    Siblings of one kind, such as the sections of a text, count as one element. As they may also be
+    a list of comments, they weigh less than one element of their size. A headline adds weight.
     """
-    chars, members = Counter(), defaultdict(set)
+    chars = Counter()
     for line in dense:
-        home = line.block.article or line.block.container
-        group = (home.parent, home.kind) if _may_be_one_of_several(home) else home
-        chars[group] += line.plain_chars
-        members[group].add(home)
-    ranges = {
-        group: (min(home.start for home in homes), max(home.end for home in homes))
-        for group, homes in members.items()
-    }
+        chars[_home(line, len(lines))] += line.plain_chars
+    groups = defaultdict(list)
+    for home in chars:
+        groups[_kin(home)].append(home)
     is_headline = [line.block.tag == "h1" and not line.block.is_furniture for line in lines]
     headlines = np.cumsum([0, 0, *is_headline]).tolist()
 
-    def standing(group) -> tuple[bool, int]:
-        start, end = ranges[group]
-        bonus = _HEADLINE_BONUS if headlines[end + 1] > headlines[start] else 1
-        return any(home.article for home in members[group]), chars[group] * bonus
+    def standing(homes: list[_Element]) -> tuple[bool, float]:
+        sizes = [chars[home] for home in homes]
+        bonus = _HEADLINE_BONUS if headlines[homes[-1].end + 1] > headlines[homes[0].start] else 1
+        return homes[0].is_content, bonus * (sum(sizes) * max(sizes)) ** 0.5
+
+    best = max(groups.values(), key=standing)
+    has_furniture = any(line.block.is_furniture or _is_link_list(line) for line in lines)
+    # Dense text directly around the region belongs to it, unless that takes in the whole page.
+    while not best[0].article and best[0].parent and (outer := best[0].parent.container) in chars:
+        if has_furniture and outer.end - outer.start == len(lines) and not outer.is_content:
+            break
+        best = groups[_kin(outer)]
+    return best[0].start, best[-1].end, best[0].is_content
 
-    best = max(chars, key=standing)
-    is_declared = standing(best)[0]
-    group_of = {home: group for group, homes in members.items() for home in homes}
-    parent = next(iter(members[best])).parent
-    # Dense text directly around the region belongs to it, short of the page's outermost elements.
-    while not is_declared and parent and parent.container in group_of and parent.container.start:
-        best, parent = group_of[parent.container], parent.container.parent
-    return *ranges[best], is_declared
 
+def _home(line: _Line, page_lines: int) -> _Element:
+    """The article or container of a line. A container of one line is only its paragraph."""
+    home = line.block.article or line.block.container
+    while not home.article and home.end - home.start == 1 and home.parent:
+        outer = home.parent.container
+        if outer.end - outer.start == page_lines or outer.is_content != home.is_content:
+            break
+        home = outer
+    return home
 
-def _may_be_one_of_several(element: _Element) -> bool:
-    tag, classes = element.kind
-    return not element.article and (tag == "section" or bool(classes))
+
+def _kin(home: _Element) -> object:
+    """A value that is equal for the elements that count as one."""
+    tag, classes = home.kind
+    is_one_of_several = tag == "section" or classes or home.end - home.start == 1
+    return (home.parent, home.kind) if is_one_of_several and not home.article else home
 
 
 def _headline_before(lines: list[_Line], start: int, end: int) -> list[_Line]:
@@ -288,5 +316,9 @@ def _headline_before(lines: list[_Line], start: int, end: int) -> list[_Line]:
 
 
 def _is_link_list(line: _Line) -> bool:
-    is_heading = line.block.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-    return not is_heading and 5 * line.plain_chars < len(line.text)
+    return line.block.tag not in _HEADINGS and 5 * line.plain_chars < len(line.text)
+
+
+def _closes_article(line: _Line) -> bool:
+    is_subheading = line.block.tag in _HEADINGS and line.block.tag != "h1"
+    return is_subheading and bool(_CLOSING_HEADING.fullmatch(line.text))

@@ -33,6 +33,25 @@ CASES = {
         f"<div><div><b>A reader</b><p>{OTHER}</p></div><div><b>Another</b><p>{TWO}</p></div></div>",
         ARTICLE,
     ),
+    "paragraphs as divisions": (
+        f"<div>{OTHER}</div>{LINKS}<div><div class=post-header><h1>Title</h1></div><div>{ONE}</div>"
+        f"<div>Yes.</div><div><p>{TWO}</p></div></div><div>{OTHER}</div>",
+        ["Title", ONE, "Yes.", TWO],
+    ),
+    "short text with many nameless comments": (
+        f"{LINKS}<main><div class=a><h1>Title</h1><p>{OTHER}</p></div>"
+        f"<div class=b>{f'<div class=c><p>A reader</p><p>{TWO}</p></div>' * 6}</div></main>",
+        ["Title", OTHER],
+    ),
+    "comments known only by their heading": (
+        f"<article>{BODY}<div><h3>Related</h3><p>{OTHER}</div><p>End."
+        f"<h2>3 Comments</h2><p>{ONE}</article>",
+        [*ARTICLE, "End."],
+    ),
+    "nested parts": (
+        f"<div><p>{OTHER}</p><div><p>{ONE}</p><p>{TWO}</p></div></div>",
+        [OTHER, ONE, TWO],
+    ),
     "no divisions": (f"<p>Menu</p>{LINKS}{BODY}{LINKS}<p><i>Imprint</i></p>{LINKS}", ARTICLE),
     "table layout": (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint</table>", ARTICLE),
     "wrapped in a form": (f"<form><div>{LINKS}</div><div>{BODY}</div></form>", ARTICLE),
