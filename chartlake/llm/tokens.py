@@ -11,6 +11,7 @@ from chartlake.llm.batches import strings_at, utf8_bytes
 # Marks that part words. Those that can stand for a letter, such as * and @, are only trimmed.
 _SEPARATORS = b",.;:?/\\|()[]{}<>=_-"
 _SPACED = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
+_NO_BREAK_SPACE = "\N{NO-BREAK SPACE}".encode()
 _TRIMMED = string.punctuation + "“”„‘’‚«»‹›¡¿…–—"
 _OPENS_QUOTE = "^(?:[\"'].*[\\pL\\pN]|[“„‘‚«‹])"
 _CLOSES_QUOTE = "(?:[\"'”’»›]|.[“‘])[^\\pL\\pN]*$"
@@ -32,12 +33,12 @@ class Tokens:
 
     def __init__(self, texts: pa.Array):
         data, offsets = utf8_bytes(texts)
-        data = _SPACED[data]
+        data = _SPACED[np.frombuffer(data.tobytes().replace(_NO_BREAK_SPACE, b"  "), np.uint8)]
         marks = np.flatnonzero(data[1:-1] == ord("'")) + 1
         marks = marks[~np.isin(marks, offsets) & ~np.isin(marks + 1, offsets)]
         data[marks[(data[marks - 1] > 64) & (data[marks + 1] > 64)]] = ord(" ")
 
-        split = pc.utf8_split_whitespace(strings_at(data, offsets))
+        split = pc.ascii_split_whitespace(strings_at(data, offsets))
         is_word = pc.binary_length(split.flatten()).to_numpy() > 0
         encoded = split.flatten().dictionary_encode()
         self.count = len(texts)

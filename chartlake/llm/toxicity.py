@@ -27,9 +27,9 @@ WINDOW_RADIUS = 8
 # The share of a hit's weight that is left if it is quoted, or reported without being addressed.
 _IF_QUOTED, _IF_REPORTED = 0.15, 0.5
 
-# Beliefs before any example: a corpus has about so many abusive words, and so many of their uses
-# are in toxic texts.
-_EXPECTED_TERMS, _TOXIC_USES = 100, 0.9
+# Beliefs before any example: a corpus has about so many abusive words, and such shares of their
+# uses are in toxic texts, depending on whether they are often quoted.
+_EXPECTED_TERMS, _TOXIC_USES = 100, (0.6, 0.9)
 # Likewise for the logistic model: a constant; all abuse; its misspelled part; its addressed part;
 # mere mentions; and the length of the text.
 _PRIOR_WEIGHTS = np.array([-3.0, 4.5, 0.0, 1.0, 0.0, 0.0])
@@ -165,15 +165,16 @@ def learn_lexicon(
     counts = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
     counts = materialize_as_table(counts)
     n_words, n_toxic, n_uses = counts.agg(F.count("*"), F.sum("toxic"), F.sum("uses")).first()
-    usual = min(((n_toxic or 0) + 1) / ((n_uses or 0) + 2), _TOXIC_USES)
+    usual = ((n_toxic or 0) + 1) / ((n_uses or 0) + 2)
 
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
-    log_odds = (
-        toxic * math.log(_TOXIC_USES / usual)
-        + clean * math.log((1 - _TOXIC_USES) / (1 - usual))
-        + math.log(min(_EXPECTED_TERMS / (n_words + 1), 0.01))
-    )
-    likely = counts.where((log_odds > 0) & (toxic > 1)).select("word", 1 / (1 + F.exp(-log_odds)))
+    ratios = [
+        toxic * math.log(share / usual) + clean * math.log((1 - share) / (1 - usual))
+        for share in np.maximum(_TOXIC_USES, usual)
+    ]
+    log_odds = F.greatest(*ratios) + math.log(min(_EXPECTED_TERMS / (n_words + 1), 0.01))
+    weight = toxic / F.col("uses") / (1 + F.exp(-log_odds))
+    likely = counts.where((log_odds > 0) & (toxic > 1)).select("word", weight)
     learned = likely.orderBy(log_odds.desc(), "word").limit(max_terms).collect()
     weights = dict(learned) | {term.lower(): 1.0 for term in known_terms}
     terms, weights = list(weights), np.array(list(weights.values()))

@@ -92,6 +92,18 @@ def test_explanation_tells_quotation_from_abuse(spark, model):
     assert quoted.abuse < 0.1 and used.abuse == 1
 
 
+def test_a_term_is_learned_although_clean_texts_quote_it_as_often(spark):
+    forms = {0: "{} dolt {}", 1: '{} "dolt" {}'}
+    texts = [
+        forms.get(id % 8, "{} {}").format(prose(2 * id, 20, 400), prose(2 * id + 1, 20, 400))
+        for id in range(808)
+    ]
+    docs, labels = frame(spark, enumerate(texts)), [(id, int(id % 8 == 0)) for id in range(800)]
+    model = ToxicityModel.fit(docs, frame(spark, labels, LABELS))
+    unseen = docs.where("doc_id >= 800").where(model.score(F.col("text")) >= 0.5)
+    assert [row.doc_id for row in unseen.collect()] == [800]
+
+
 @pytest.mark.parametrize("terms, expected", [([], [False, False]), (["Dolt"], [True, False])])
 def test_without_examples(spark, terms, expected):
     model = ToxicityModel.fit(frame(spark, []), frame(spark, [], LABELS), known_terms=terms)
