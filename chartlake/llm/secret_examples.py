@@ -33,7 +33,9 @@ _SERVICE_KEYS = [
     ("xoxb-", _BASE62, 50),
 ]
 _CREDENTIAL_NAMES = "access_key api_key apiKey auth client_secret password secret token".split()
-_OTHER_NAMES = "build checksum commit digest etag hash id integrity md5 revision sha256 uuid".split()
+_OTHER_NAMES = (
+    "build checksum commit digest etag hash id integrity md5 revision sha256 uuid"
+).split()
 _ASSIGNMENTS = ['{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'"]
 _LIVE_PATHS = [None, "crawl", ".env", "config/production.yml", "deploy/secrets.json", "src/app.py"]
 _SAMPLE_PATHS = ["README.md", "docs/setup.md", "examples/demo.py", "tests/test_login.py"]
@@ -130,7 +132,12 @@ class _Maker:
 
     def _service_key(self) -> str:
         prefix, alphabet, size = self._pick(_SERVICE_KEYS)
-        return prefix + self._chars(alphabet, size, size)
+        if self._random.random() < 0.8:
+            return prefix + self._chars(alphabet, size, size)
+        # By chance, some real keys have few digits and spell a word. The forest must see enough.
+        letters = alphabet.strip(string.digits) * 3 + alphabet
+        start = self._chars(letters, 0, 9) + self._phrase(1, 1).upper()[:6]
+        return prefix + (start + self._chars(letters, size, size))[:size]
 
     def _blanked_key(self) -> str:
         prefix, alphabet, size = self._pick(_SERVICE_KEYS)
