@@ -65,7 +65,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, named by the smallest id in it."""
-    return duplicate_classes(read_table(spark, data_dir, "documents"))
+    return duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def vocabulary():
     return corpus.read_vocabulary()
 
 
-def reference_encoder(vocabulary):
+def library_encoder(vocabulary):
     options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": vocabulary.ranks}
     return tiktoken.Encoding("test", special_tokens={}, **options).encode_ordinary
 
@@ -28,8 +28,9 @@ def assert_round_trip(spark, vocabulary, texts):
     encoded = bpe.encode(docs, vocabulary)
     assert encoded.columns == ["doc_id", *CLASHING_NAMES, "token_ids"]
     found = encoded.select("doc_id", "token_ids", bpe.decode("token_ids", vocabulary), "known")
-    encode = reference_encoder(vocabulary)
-    expected = [(id, encode(text or ""), (text or "").encode(), "mine") for id, text in enumerate(texts)]
+    encode = library_encoder(vocabulary)
+    texts = [text or "" for text in texts]
+    expected = [(id, encode(text), text.encode(), "mine") for id, text in enumerate(texts)]
     assert sorted(map(tuple, found.collect())) == expected
 
 
@@ -75,6 +76,6 @@ def test_query_digests(spark, vocabulary, ordinary_dir):
         joined = " ".join(map(str, ids))
         return id, len(ids), *(hashlib.sha256(it.encode()).hexdigest() for it in (joined, text))
 
-    encode = reference_encoder(vocabulary)
+    encode = library_encoder(vocabulary)
     expected = {digests(*row) for row in table_rows(ordinary_dir, "documents", "doc_id", "text")}
     assert set(queries.token_round_trip(spark, ordinary_dir).collect()) == expected

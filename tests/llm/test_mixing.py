@@ -46,7 +46,8 @@ def test_rounding_loses_no_token(spark):
 
 def test_selection_is_that_of_reading_each_leaf_epoch_by_epoch(spark):
     rows = [(id, prose(id, 1 + id % 17), "hot" if id % 10 else None) for id in range(600)]
-    rows += [(1, "twice the same", "hot")] * 2 + [(None, "no id", None), (2, prose(2, 30_000), "big")]
+    rows += [(1, "twice the same", "hot")] * 2
+    rows += [(None, "no id", None), (2, prose(2, 30_000), "big")]
     rows += [(3, None, "hot"), (4, "", None), (5, " ", "blank")]
     docs = with_clashes(frame(spark, rows, SCHEMA))
     recipe = Recipe([Level("source", {"hot": 2, "big": 20})], total_tokens=23 * 1300, seed=5)
@@ -69,7 +70,8 @@ def test_selection_is_that_of_reading_each_leaf_epoch_by_epoch(spark):
     assert mixed.columns == [*docs.columns, "epoch"]
     columns = "doc_id", "source", "epoch", "plan"
     assert rows_of(mixed.select(*columns)) == sorted(expected, key=repr)
-    assert rows_of(mix(docs, replace(recipe, seed=6)).select(*columns)) != sorted(expected, key=repr)
+    reseeded = mix(docs, replace(recipe, seed=6))
+    assert rows_of(reseeded.select(*columns)) != sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
@@ -86,5 +88,5 @@ def test_query_meets_the_weights_of_the_domains(spark, large_dir):
     texts = table_rows(large_dir, "documents", "text")
     total = corpus.RECIPE.corpus_share * sum(len(text.split()) for (text,) in texts)
     found = queries.source_mixture(spark, large_dir).groupBy("domain").sum("n_tokens").collect()
-    expected = {domain: weight * total for domain, weight in corpus.RECIPE.levels[0].weights.items()}
+    expected = {name: weight * total for name, weight in corpus.RECIPE.levels[0].weights.items()}
     assert dict(found) == pytest.approx(expected, rel=0.02)

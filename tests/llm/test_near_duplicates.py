@@ -29,7 +29,7 @@ def brute_force(rows) -> list[tuple]:
         for shingle in own:
             holders[shingle].add(row)
     ids = [{rows[row][0] for row in members} - {None} for members in classes]
-    found = [(rows[row][0], min(ids[row], default=None), len(classes[row])) for row in range(len(rows))]
+    found = [(id, min(ids[n], default=None), len(classes[n])) for n, (id, _) in enumerate(rows)]
     return sorted(found, key=repr)
 
 
@@ -57,7 +57,8 @@ def odd_rows():
 @pytest.mark.parametrize("scale", [1, 0.3, 40])
 def test_signatures_agree_as_often_as_the_weights_overlap(scale):
     weights = np.random.default_rng(0).uniform(0.5, 6, (2, 60)) * scale
-    sets = WeightedSets(3, np.repeat([0, 1], 60), np.tile(scramble(np.arange(60)), 2), weights.ravel())
+    elements = np.tile(scramble(np.arange(60)), 2)
+    sets = WeightedSets(3, np.repeat([0, 1], 60), elements, weights.ravel())
     first, second, empty = signatures(sets, 20_000)
     similarity = weights.min(axis=0).sum() / weights.max(axis=0).sum()
     assert (first == second).mean() == pytest.approx(similarity, abs=0.015)
@@ -85,7 +86,8 @@ def test_a_flood_of_copies_loses_no_link_when_cut_into_tiles(spark):
     # Each of these is close to one of the more distant copies, and to nothing else.
     texts += [edited(text, 1000 + seed, 3) for seed, text in enumerate(texts[5::6])]
     rows = list(enumerate(texts))
-    found = duplicate_classes(frame(spark, rows), Similarity(band_rows=1, bands=6, tile_bytes=20_000))
+    small_tiles = Similarity(band_rows=1, bands=6, tile_bytes=20_000)
+    found = duplicate_classes(frame(spark, rows), small_tiles)
     assert rows_of(found) == brute_force(rows)
 
 
@@ -97,4 +99,5 @@ def test_tables_without_copies(spark, rows):
 
 def test_query(spark, ordinary_dir):
     expected = brute_force(table_rows(ordinary_dir, "documents", "doc_id", "text"))
-    assert rows_of(queries.near_duplicate_classes(spark, ordinary_dir)) == expected
+    found = queries.near_duplicate_classes(spark, ordinary_dir)
+    assert rows_of(found) == [row[:2] for row in expected]

@@ -28,7 +28,8 @@ def scores(model, docs) -> list[float]:
 def test_words_in_the_same_company_get_like_contexts(spark):
     texts = [f"the {animal} eats" for animal in ("cat", "dog")] + ["some prices rose"]
     contexts = context_vectors(frame(spark, enumerate(texts)), slots=1 << 15)
-    cat, dog, prices = pooled(contexts, pa.array(["cat", "dog", "prices"]))[:, : contexts.shape[1]]
+    vectors = pooled(contexts, pa.array(["cat", "dog", "prices"]))[:, : contexts.shape[1]]
+    cat, dog, prices = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert cat @ dog == pytest.approx(1) and cat @ prices < 0.6
 
 

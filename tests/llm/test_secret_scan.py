@@ -88,15 +88,18 @@ def test_held_out_accuracy(spark, scanner, words):
 
 def test_redaction_changes_nothing_but_the_secrets(spark, scanner):
     long = prose(2, 100_000)
-    forms = [(1, "{0} 😀 {0}"), (1, "{0} 😀 {0}"), (1, "other {0}."), (None, "{0}"), (2, long + " {0}")]
+    forms = [*[(1, "{0} 😀 {0}")] * 2, (1, "other {0}."), (None, "{0}"), (2, long + " {0}")]
     untouched = [(3, None, "a"), (4, "", None), (5, "1" * 50_000, None)]
     untouched += [(6, text, "a") for text in HARMLESS]
-    docs, expected = (
-        with_clashes(frame(spark, [(id, form.format(value), None) for id, form in forms] + untouched, SCHEMA))
-        for value in (CLOUD_KEY, "[SECRET]")
-    )
-    assert rows_of(scanner.redact(docs, path="source")) == rows_of(expected)
+
+    def docs_with(value: str):
+        rows = [(id, form.format(value), None) for id, form in forms]
+        return with_clashes(frame(spark, rows + untouched, SCHEMA))
+
+    redacted = scanner.redact(docs_with(CLOUD_KEY), path="source")
+    assert rows_of(redacted) == rows_of(docs_with("[SECRET]"))
 
 
 def test_no_documents(spark, scanner):
-    assert scanner.scan(frame(spark, [])).collect() == scanner.redact(frame(spark, [])).collect() == []
+    assert scanner.scan(frame(spark, [])).collect() == []
+    assert scanner.redact(frame(spark, [])).collect() == []

@@ -38,7 +38,8 @@ def best_by(cost, query_rows, rows, k=10):
         for id, vector in rows:
             if id != query_id:
                 known = costs.setdefault(query_id, {})
-                known[id] = min(known.get(id, math.inf), cost(zip_longest(query, vector, fillvalue=0)))
+                own = cost(zip_longest(query, vector, fillvalue=0))
+                known[id] = min(known.get(id, math.inf), own)
     return [
         (query_id, rank, id, known[id])
         for query_id, known in costs.items()
