@@ -226,9 +226,10 @@ def assemble_documents(latest: DataFrame, category_responses: DataFrame) -> Data
         }
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    items = F.arrays_zip(
-        items_as(schemas.CHART_ITEM).alias("typed"), items_as(VariantType()).alias("whole")
-    )
+    # A body is parsed a second time only if not all of its items fit into variants.
+    is_complete = F.size("whole") == F.col("video_count")
+    typed = F.when(is_complete, F.col("whole").try_cast(ArrayType(schemas.CHART_ITEM)))
+    items = F.arrays_zip(typed.otherwise(items_as(schemas.CHART_ITEM)).alias("typed"), "whole")
     metadata = F.struct(
         F.lit(SOURCE).alias("source"),
         F.lit(ENDPOINT).alias("endpoint"),
@@ -240,7 +241,7 @@ def assemble_documents(latest: DataFrame, category_responses: DataFrame) -> Data
     )
     return (
         latest.join(category_maps(category_responses), "ingestion_timestamp", "left")
-        .withColumn("run", iso_text("ingestion_timestamp"))
+        .withColumns({"run": iso_text("ingestion_timestamp"), "whole": items_as(VariantType())})
         .withColumns({"metadata": metadata, "videos": F.transform(items, entry)})
         .select(*schemas.BRONZE.names)
     )

@@ -1,5 +1,6 @@
 """Sessions, and running independent Spark jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -30,6 +31,12 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every file and folder that it creates.
+_LOCAL_JAVA_OPTIONS = [
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+]
+
 
 def build_session(name: str = "chartlake", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. `settings` win over spark-submit, which wins over the recommendations."""
@@ -48,6 +55,7 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

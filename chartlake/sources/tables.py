@@ -98,7 +98,8 @@ class AppendTable(FolderTable):
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`."""
-        rows.select(*self.schema.names).write.mode("append").parquet(self.location)
+        writer = rows.select(*self.schema.names).write.options(**files.NO_CHECKSUM_FILES)
+        writer.mode("append").parquet(self.location)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add one row for each key that the table lacks, and count them."""
