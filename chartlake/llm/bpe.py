@@ -82,24 +82,29 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _rank_maps(merges: dict[tuple[int, int], int]) -> Column:
-    """A literal that maps each pair that merges to itself, with its rank in the bits above it.
-
-    The ranks are shifted below zero, so the smallest value is the next merge if it is negative.
-    """
+    """A literal that maps each pair that merges to its rank."""
     maps = [{} for _ in range(_RANK_MAPS)]
     for (left, right), rank in merges.items():
         pair = left << _ID_BITS | right
-        maps[pair % _RANK_MAPS][pair] = (rank - _EDGE - 1) << 2 * _ID_BITS | pair
-    parsed = F.from_json(F.lit(json.dumps(maps)), "array<map<string, bigint>>")
+        maps[pair % _RANK_MAPS][pair] = rank
+    parsed = F.from_json(F.lit(json.dumps(maps, separators=",:")), "array<map<string, bigint>>")
     return parsed.cast("array<map<bigint, bigint>>")
 
 
 def _merged(word: Column, ranks: Column) -> Column:
-    """Fold the ranked merges over `word`, the ids of its bytes. The state is its list of pairs."""
-    left_id, right_id = _EDGE << _ID_BITS, _EDGE
+    """Fold the ranked merges over `word`, the ids of its bytes.
+
+    The state is the word's list of pairs, each with its rank in the bits above it. So the smallest
+    is the next to merge, unless it has the rank that stands for none.
+    """
+    left_id, right_id, no_rank = _EDGE << _ID_BITS, _EDGE, F.lit(_EDGE).cast("bigint")
 
     def ranked(pairs: Column) -> Column:
-        return F.transform(pairs, lambda pair: F.coalesce(ranks[pair % _RANK_MAPS][pair], pair))
+        def with_rank(pair: Column) -> Column:
+            rank = F.coalesce(ranks[pair % _RANK_MAPS][pair], no_rank)
+            return F.shiftleft(rank, 2 * _ID_BITS).bitwiseOR(pair)
+
+        return F.transform(pairs, with_rank)
 
     def merge_at(pairs: Column, place: Column) -> Column:
         before, best, after = pairs[place - 2], pairs[place - 1], pairs[place]
@@ -114,7 +119,8 @@ def _merged(word: Column, ranks: Column) -> Column:
     def merge_best(pairs: Column, _: Column) -> Column:
         best = F.array_min(pairs)
         place = F.array_position(pairs, best).cast("int")
-        return F.when(best < 0, _let(place, lambda at: merge_at(pairs, at))).otherwise(pairs)
+        merges = best < F.shiftleft(no_rank, 2 * _ID_BITS)
+        return F.when(merges, _let(place, lambda at: merge_at(pairs, at))).otherwise(pairs)
 
     def pair_ending_in(id: Column, place: Column) -> Column:
         left = F.coalesce(F.get(word, place - 1), F.lit(_EDGE)).cast("bigint")

@@ -34,16 +34,20 @@ RECIPE = Recipe(
     seed=1,
 )
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# No result depends on these; they bound memory.
+_SESSION_DEFAULTS = {
+    # The default suits short rows, and would hold many long texts at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A session keeps the text of every plan, which for encoding spells out the whole vocabulary.
+    "spark.sql.maxPlanStringLength": "65536",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder.
-
-    Unless the session has chosen a size for Arrow batches, it gets one that suits long texts.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    """A table of the data folder. The session gets the defaults for text that it has not set."""
+    for key, value in _SESSION_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark.read.parquet(_location(data_dir, name))
 
 

@@ -38,6 +38,17 @@ class Network:
         temperature = best_temperature(network.logits(inputs[aside]), labels[aside])
         return replace(network, temperature=temperature)
 
+    @classmethod
+    def from_lists(cls, lists: list[list[float]]) -> "Network":
+        """The inverse of `to_lists`."""
+        weights, bias, *output, temperature = map(np.array, lists)
+        return cls(weights.reshape(-1, len(bias)), bias, *output, temperature.item())
+
+    def to_lists(self) -> list[list[float]]:
+        """Each of the network's fields as a flat list."""
+        layers = self.hidden_weights, self.hidden_bias, self.output_weights, self.output_bias
+        return [np.ravel(values).tolist() for values in (*layers, self.temperature)]
+
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """The uncalibrated log odds of class 1."""
         return self._activations(inputs) @ self.output_weights + self.output_bias

@@ -48,10 +48,12 @@ class QualityModel:
         contexts = context_vectors(docs, slots)
         vector = map_texts(F.col("text"), partial(_pooled_rows, contexts), "array<float>")
         examples = labelled_sample(docs, labels, "quality", max_examples)
-        rows = examples.select(F.xxhash64("text", "label"), "label", vector).toArrow()
-        _, classes, vectors = rows.take(np.argsort(rows[0].to_numpy())).columns
-        inputs = vectors.combine_chunks().flatten().to_numpy().reshape(-1, _TEXT_WIDTH)
-        return cls(contexts, Network.fit(inputs, classes.to_numpy()))
+        rows = examples.select(F.xxhash64("text", "label").alias("hash"), "label", vector)
+        # The bounded sample is trained on where it is gathered, so only the weights come back.
+        trained = rows.repartition(1).mapInArrow(_trained_weights, "values array<double>")
+        if weights := [row[0] for row in trained.collect()]:
+            return cls(contexts, Network.from_lists(weights))
+        return cls(contexts, Network.fit(np.empty((0, _TEXT_WIDTH)), np.empty(0)))
 
     def score(self, text: Column) -> Column:
         """The probability that `text`, read whole, is of good quality.
@@ -81,10 +83,11 @@ def context_vectors(docs: DataFrame, slots: int) -> np.ndarray:
 
     schema = ", ".join(f"{name} bigint" for name in ["slot", *names])
     parts = docs.select(or_empty("text")).mapInArrow(partial_sums, schema)
-    used, *columns = parts.groupBy("slot").sum(*names).toArrow().columns
-    sums = np.zeros((slots, _CONTEXT_WIDTH))
-    sums[used.to_numpy()] = np.column_stack(columns)
-    return (sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1)).astype(np.float32)
+    totals = parts.groupBy("slot").agg(F.array(*map(F.sum, names)).cast("array<float>"))
+    sums = np.zeros((slots, _CONTEXT_WIDTH), np.float32)
+    for batch in totals.toArrow().to_batches():
+        sums[batch[0]] = batch[1].flatten().to_numpy().reshape(-1, _CONTEXT_WIDTH)
+    return sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1)
 
 
 def pooled(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
@@ -117,6 +120,14 @@ def pooled(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
     return np.column_stack(columns).astype(np.float32)
 
 
+def _trained_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the network to all examples, in the order of their hashes."""
+    if examples := list(batches):
+        _, labels, vectors = pa.Table.from_batches(examples).sort_by("hash").columns
+        inputs = vectors.combine_chunks().flatten().to_numpy().reshape(-1, _TEXT_WIDTH)
+        yield pa.record_batch({"values": Network.fit(inputs, labels.to_numpy()).to_lists()})
+
+
 def _probabilities(contexts: np.ndarray, network: Network, texts: pa.Array) -> pa.Array:
     # Rounding hides the last bits, which depend on how many rows are multiplied at once.
     return pa.array(network.probabilities(pooled(contexts, texts)).round(9))
