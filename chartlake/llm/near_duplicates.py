@@ -5,10 +5,14 @@
    *circle*, so that a text is shipped to a few circles rather than to all its buckets.
 3. Tasks compare the texts of a circle exactly and emit one link per text, never all pairs. A large
    circle is cut into tiles, each of which meets the first tile. That joins a flood of copies in
-   linear time. Only the *strays*, which it leaves unconnected, go on to meet every other tile.
-4. The connected components of the links are the classes.
+   linear time.
+4. The texts left unconnected are *strays*. A count of shingles rules out the *loners* among them,
+   which have too many of their own to reach the threshold with any text. That clears a flood of
+   shared boilerplate in linear time. Only the other strays go on to meet every other tile.
+5. The connected components of the links are the classes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import expand, map_texts, matrix_rows, or_empty, unused_name
+from chartlake.llm.batches import expand, map_texts, matrix_rows, or_empty, slices, unused_name
 from chartlake.llm.darts import WeightedSets, signatures
 from chartlake.llm.words import Words, place_weights, scramble
 from chartlake.operators.components import connected_components, smallest_connected
+from chartlake.operators.kernels import ship_kernels
 from chartlake.scratch import materialize_as_table
 
 _TEXTS_PER_TILE = 512
 _SHINGLES_AT_ONCE = 4096
+_BYTES_COUNTED_AT_ONCE = 1 << 21
 _MEETING_RESULT = "circle bigint, digest binary, root binary, is_stray boolean"
 
 
@@ -98,9 +104,7 @@ def shingle_counts(texts: pa.Array, length: int) -> WeightedSets:
 
 def weighted_jaccard(sets: WeightedSets) -> np.ndarray:
     """The exact similarities among some sets whose weights are counts."""
-    # With the occurrences of an element numbered, the smaller of two counts is a plain overlap.
-    entry, occurrence = expand(sets.weights)
-    owners, tokens = sets.owners[entry], sets.elements[entry] + scramble(occurrence)
+    owners, tokens = _tokens(sets)
     _, token, holders = np.unique(tokens, return_inverse=True, return_counts=True)
     is_shared = holders > 1
     rows, columns = owners[is_shared[token]], (is_shared.cumsum() - 1)[token[is_shared[token]]]
@@ -116,6 +120,47 @@ def weighted_jaccard(sets: WeightedSets) -> np.ndarray:
     return overlaps / (totals[:, None] + totals - overlaps)
 
 
+def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `digest` of those distinct `texts` that are sure to be linked with none of the others.
+
+    A link needs a common part of at least the threshold times either text's size, and a shingle
+    that one text alone holds cannot be in it.
+    """
+    ship_kernels()
+    texts = texts.select("digest", "text", F.xxhash64("digest").alias("owner"))
+    held = texts.drop("digest").mapInArrow(
+        partial(_token_holders, similarity.shingle_words),
+        "token bigint, holders bigint, owner bigint, size bigint",
+    )
+    tokens = held.groupBy("token").agg(
+        F.sum("holders").alias("holders"), *[F.min(name).alias(name) for name in ("owner", "size")]
+    )
+    own = tokens.where(F.col("holders") == 1).groupBy("owner", "size").count()
+    best_similarity = (F.col("size") - F.col("count")) / F.col("size")
+    hopeless = own.where(best_similarity < similarity.threshold)
+    # A short hash keeps the shuffle narrow. Texts that share one by chance are not judged.
+    owners = texts.groupBy("owner").agg(F.min("digest").alias("digest"), F.count("*").alias("n"))
+    return owners.where(F.col("n") == 1).join(hopeless, "owner", "left_semi").select("digest")
+
+
+def _token_holders(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of texts, each token with its number of holders, and one holder with its size."""
+    for batch in batches:
+        for rows in slices(batch["text"], _BYTES_COUNTED_AT_ONCE):
+            owners, tokens = _tokens(shingle_counts(batch["text"][rows], length))
+            distinct, firsts, holders = np.unique(tokens, return_index=True, return_counts=True)
+            holder = owners[firsts]
+            details = batch["owner"][rows].take(holder), np.bincount(owners)[holder]
+            columns = [distinct.view(np.int64), holders, *details]
+            yield pa.record_batch(columns, ["token", "holders", "owner", "size"])
+
+
+def _tokens(sets: WeightedSets) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and hash of each numbered occurrence, so that the smaller count is a plain overlap."""
+    entry, occurrence = expand(sets.weights)
+    return sets.owners[entry], sets.elements[entry] + scramble(occurrence)
+
+
 def _digest() -> Column:
     return F.unhex(F.md5(or_empty("text")))
 
@@ -180,15 +225,31 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
     meetings = members.withColumn("visit", visits).groupBy("circle", "visit")
     found = materialize_as_table(meetings.applyInArrow(meet, _MEETING_RESULT))
 
-    strays = found.where("is_stray").select("circle", "digest")
+    is_link = F.col("digest") != F.col("root")
+    links, strays = found.where(is_link), found.where("is_stray").select("circle", "digest")
     if not strays.isEmpty():
-        strays = _tiled(materialize_as_table(members.join(strays, strays.columns)), "group")
-        groups = materialize_as_table(strays.select("circle", "group").distinct())
-        guests = strays.drop("n_groups").withColumn("visit", F.explode(later_tiles))
-        hosts = members.where(tile > 0).join(groups, "circle").withColumn("visit", tile)
-        meetings = guests.unionByName(hosts).groupBy("circle", "group", "visit")
-        found = found.union(materialize_as_table(meetings.applyInArrow(meet, _MEETING_RESULT)))
-    return found.where(F.col("digest") != F.col("root")).select("digest", "root").toDF("a", "b")
+        meetings = _stray_visits(members, strays, similarity).groupBy("circle", "group", "visit")
+        further = meetings.applyInArrow(meet, _MEETING_RESULT).where(is_link)
+        links = links.union(materialize_as_table(further))
+    return links.select("digest", "root").toDF("a", "b")
+
+
+def _stray_visits(members: DataFrame, strays: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each `group` of strays on a `visit` to every tile of the texts that it has yet to meet.
+
+    Loners are left out on both sides, and the rest are tiled anew.
+    """
+    circles = materialize_as_table(strays.select("circle").distinct())
+    unmet = members.where(F.col("tile") > 0).join(circles, "circle").drop("tile", "n_tiles")
+    texts = materialize_as_table(unmet.select("digest", "text").dropDuplicates(["digest"]))
+    ruled_out = materialize_as_table(loners(texts, similarity))
+    hosts = _tiled(materialize_as_table(unmet.join(ruled_out, "digest", "left_anti")), "tile")
+
+    guests = _tiled(materialize_as_table(hosts.join(strays, strays.columns)), "group")
+    groups = materialize_as_table(guests.select("circle", "group").distinct())
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    visited = hosts.join(groups, "circle").withColumn("visit", F.col("tile"))
+    return guests.drop("n_groups").withColumn("visit", every_tile).unionByName(visited)
 
 
 def _meeting(similarity: Similarity, texts: pa.Table) -> pa.Table:

@@ -7,7 +7,12 @@ import pytest
 
 from chartlake.llm import queries
 from chartlake.llm.darts import WeightedSets, signatures
-from chartlake.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
+from chartlake.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    duplicate_classes,
+    loners,
+)
 from chartlake.llm.words import scramble
 from tests.llm.samples import edited, frame, prose, rows_of, table_rows, with_clashes
 
@@ -91,6 +96,32 @@ def test_a_flood_of_copies_loses_no_link_when_cut_into_tiles(spark):
     assert rows_of(found) == brute_force(rows)
 
 
+def test_a_flood_of_boilerplate_hides_no_copy(spark):
+    boilerplate = prose(1, 200)
+    texts = [f"{boilerplate} {prose(100 + seed, 70)}" for seed in range(150)]
+    texts += [edited(text, seed, 2) for seed, text in enumerate(texts[::10])]
+    # These are linked by the boilerplate alone.
+    texts += [f"{boilerplate} {prose(seed, words)}" for seed, words in ((7, 1), (8, 20), (9, 45))]
+    rows = list(enumerate(texts))
+    small_tiles = Similarity(band_rows=1, bands=8, tile_bytes=20_000)
+    assert rows_of(duplicate_classes(frame(spark, rows), small_tiles)) == brute_force(rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_text_that_can_just_reach_the_threshold_is_no_loner(spark, partitions):
+    eighty_shingles = prose(1, 84)
+    texts = {
+        "common part": eighty_shingles,
+        "at the threshold": f"{eighty_shingles} {prose(2, 20)}",
+        "just below": f"{eighty_shingles} {prose(3, 21)}",
+        "repeats only itself": "go " * 100,
+        "empty": "",
+    }
+    docs = frame(spark, texts.items(), "digest string, text string").repartition(partitions)
+    found = {row.digest for row in loners(docs, Similarity()).collect()}
+    assert found == {"just below", "repeats only itself", "empty"}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "alone")]])
 def test_tables_without_copies(spark, rows):
     assert rows_of(duplicate_classes(frame(spark, rows))) == brute_force(rows)
