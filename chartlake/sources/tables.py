@@ -25,6 +25,8 @@ from chartlake.sources.marks import HighWaterMark
 # Adds to some stored rows the boolean `is_removed`.
 Marker = Callable[[DataFrame], DataFrame]
 
+BUCKETS_SETTING = "spark.chartlake.buckets"
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -286,6 +288,9 @@ class BucketedTable(FolderTable):
     Its location always reads as plain Parquet, and a change rewrites only the buckets it touches.
     Files are swapped as for any partition, so a DataFrame read before a write is stale after it.
     A table found as plain files or snapshots is read as it is, and set aside by the first write.
+
+    A new table gets as many buckets as the setting `spark.chartlake.buckets` says, and keeps that
+    number whatever later sessions set. Choose it so that one bucket is cheap to rewrite.
     """
 
     BUCKETS = 8
@@ -294,6 +299,18 @@ class BucketedTable(FolderTable):
         super().__init__(spark, location, schema)
         self.entity = entity
         self._buckets = self._buckets_at(self.location)
+        self._recorded_count = HighWaterMark(spark, self._beside("bucket_count"))
+
+    def bucket_count(self) -> int:
+        """How many buckets the table has, or would get now."""
+        if recorded := self._recorded_count.read():
+            return recorded
+        if files.any_matching(self.spark, self.location, "bucket=*"):
+            return self.BUCKETS
+        wanted = int(self.spark.conf.get(BUCKETS_SETTING, str(self.BUCKETS)))
+        if wanted < 1:
+            raise ValueError(f"{BUCKETS_SETTING} must be at least 1.")
+        return wanted
 
     def as_stored(self) -> FolderTable:
         if files.any_matching(self.spark, self.location, "bucket=*"):
@@ -310,17 +327,22 @@ class BucketedTable(FolderTable):
         self.as_stored().verify()
 
     def read_entities(self, entities: DataFrame) -> DataFrame:
-        """The stored rows of `entities`."""
-        return self.read().join(entities.select(self.entity), self.entity, "left_semi")
+        """The stored rows of `entities`. The buckets of others are not opened."""
+        stored = self.as_stored()
+        if stored is self._buckets:
+            stored = stored.on(self._buckets_of(entities, self.bucket_count()))
+        rows = stored.read().drop("bucket")
+        return rows.join(entities.select(self.entity), self.entity, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents."""
-        rows = rows.withColumn("bucket", self._bucket())
+        count = self._settle_count()
+        rows = rows.withColumn("bucket", self._bucket(count))
         if self.as_stored() is self._buckets:
-            self._buckets.replace_values(rows, range(self.BUCKETS))
+            self._buckets.replace_values(rows, range(count))
             return
         staged = self._buckets_at(self._beside("in_buckets"))
-        staged.replace_values(rows, range(self.BUCKETS))
+        staged.replace_values(rows, range(count))
         if self.exists():
             files.rename(self.spark, self.location, self._beside("before_buckets"))
         files.rename(self.spark, staged.location, self.location)
@@ -331,9 +353,10 @@ class BucketedTable(FolderTable):
         if self.as_stored() is not self._buckets:
             self.replace(self.read().join(entities, self.entity, "left_anti").unionByName(rows))
             return
-        touched = entities.agg(F.collect_set(self._bucket())).first()[0]
+        count = self._settle_count()
+        touched = self._buckets_of(entities, count)
         others = self._buckets.on(touched).read().join(entities, self.entity, "left_anti")
-        filed = others.unionByName(rows.withColumn("bucket", self._bucket()))
+        filed = others.unionByName(rows.withColumn("bucket", self._bucket(count)))
         self._buckets.replace_values(filed, touched)
 
     def remove(self, mark: Marker) -> None:
@@ -349,5 +372,15 @@ class BucketedTable(FolderTable):
         schema = StructType([*self.schema, StructField("bucket", IntegerType())])
         return PartitionedTable(self.spark, location, schema, ["bucket"])
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.entity), F.lit(self.BUCKETS)).cast("int")
+    def _settle_count(self) -> int:
+        """Record an unusual `bucket_count` before any row is filed by it."""
+        count = self.bucket_count()
+        if count != self.BUCKETS:
+            self._recorded_count.raise_to(count)
+        return count
+
+    def _buckets_of(self, entities: DataFrame, count: int) -> list[int]:
+        return entities.agg(F.collect_set(self._bucket(count))).first()[0]
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.entity), F.lit(count)).cast("int")

@@ -11,7 +11,13 @@ from chartlake.operators.validation import SchemaError
 from chartlake.sources import catalog, files
 from chartlake.sources.charts import Layout, SilverTable
 from chartlake.sources.inputs import read_countries
-from chartlake.sources.tables import AppendTable, BucketedTable, PartitionedTable, SnapshotTable
+from chartlake.sources.tables import (
+    BUCKETS_SETTING,
+    AppendTable,
+    BucketedTable,
+    PartitionedTable,
+    SnapshotTable,
+)
 from tests.support import data_files, day, failing, frame, rows, seen, silver_of
 
 SCHEMA = schemas.record(name=schemas.TEXT, day=schemas.DATE)
@@ -101,6 +107,40 @@ def test_replacing_an_entity_rewrites_only_its_bucket(spark, location, named):
     assert rows(table.read(), "name") == [("only",)]
 
 
+@pytest.fixture
+def set_buckets(spark):
+    yield lambda count: spark.conf.set(BUCKETS_SETTING, count)
+    spark.conf.unset(BUCKETS_SETTING)
+
+
+@pytest.mark.parametrize("count", [3, BucketedTable.BUCKETS, 20])
+def test_a_table_keeps_the_buckets_it_was_made_with(spark, location, named, set_buckets, count):
+    days = {f"n{number}": 1 for number in range(200)}
+    set_buckets(count)
+    BucketedTable(spark, location, SCHEMA, "name").replace(named(**days))
+    set_buckets(7)
+    table = BucketedTable(spark, location, SCHEMA, "name")
+    changed = {"n7": 2, "n8": 2, "n9": 2}
+    table.replace_entities(named(**changed), named(**changed))
+    assert table.bucket_count() == len(data_files(location)) == count
+    assert rows(table.read()) == rows(named(**days | changed))
+
+
+def test_a_table_needs_a_bucket(spark, location, named, set_buckets):
+    set_buckets(0)
+    with pytest.raises(ValueError, match="at least 1"):
+        BucketedTable(spark, location, SCHEMA, "name").replace(named(a=1))
+
+
+def test_reading_an_entity_opens_only_its_bucket(spark, location, named):
+    table = BucketedTable(spark, location, SCHEMA, "name")
+    assert table.read_entities(named(n7=0)).isEmpty()
+    table.replace(named(**{f"n{number}": 1 for number in range(60)}))
+    found = table.read_entities(named(n7=0))
+    assert rows(found) == [("n7", day(1))] and len(found.inputFiles()) == 1
+    assert table.read_entities(named()).isEmpty()
+
+
 def test_stopped_removal_blocks_loads_until_it_is_finished(spark, location, named):
     table = AppendTable(spark, location, SCHEMA)
     # As if the job had stopped with the kept rows copied and the table itself just emptied.
