@@ -114,8 +114,7 @@ def load_gold(
     channel's current version; load days that arrive after later ones with `backfill_days`. With
     `count_since`, older facts are not opened even to count them for the report.
     """
-    batch = SilverBatch.checked(silver)
-    gold.verify()
+    batch, _ = concurrently(gold.spark, [partial(SilverBatch.checked, silver), gold.verify])
     load_dimensions(batch, gold, backdate_channels)
     report = GoldReport.after(batch, load_facts(batch, gold), gold, count_since)
     if quarantine is not None and (report.missing_key_rows or report.uncovered_rows):
