@@ -48,8 +48,8 @@ class ChannelHistoryStream(StreamJob):
             return
         channels = latest.select("channel_id").distinct()
         logged = self.names.about(latest, since)
-        earlier = self.history.read().where(F.col("valid_from") < since)
-        starts = _with_unread_days(earlier.join(channels, "channel_id", "left_semi"), logged)
+        earlier = self.history.read_entities(channels).where(F.col("valid_from") < since)
+        starts = _with_unread_days(earlier, logged)
         days = settle_daily_names(logged).select(*_STATE, F.lit(0).alias("unread_days"))
         counted = F.col("observed_days") + F.col("unread_days")
         versions = CHANNELS.versions(starts.unionByName(days)).withColumn("observed_days", counted)
