@@ -1,5 +1,6 @@
 """Consecutive numbers and surrogate keys, without moving all rows into one task."""
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.ranking import Order
 from chartlake.scratch import materialize
+from chartlake.session import concurrently
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits,
 # and the partition's number above them.
@@ -40,5 +42,6 @@ def with_next_keys(
     members: DataFrame, stored: DataFrame, key: str, order: Order, spent: int = 0
 ) -> DataFrame:
     """Give `members` consecutive keys after those in `stored`, and after the `spent` key if any."""
-    largest = largest_key(stored, key)
-    return number_rows(members, order, key, start=(max(largest, spent) if spent else largest) + 1)
+    jobs = [partial(number_rows, members, order, key), partial(largest_key, stored, key)]
+    numbered, largest = concurrently(members.sparkSession, jobs)
+    return numbered.withColumn(key, F.col(key) + (max(largest, spent) if spent else largest))
