@@ -1,6 +1,7 @@
 """Insert-only dimensions: members are added once and never change."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from chartlake.functions.dates import calendar_columns
 from chartlake.operators.keys import with_next_keys
 from chartlake.operators.ranking import first_per_group
 from chartlake.scratch import materialize_as_table
+from chartlake.sources.files import COMPRESSED_PARQUET
 
 # So many hashes of eight bytes are safe to broadcast.
 _BROADCAST_IDS = 2_000_000
+# More scans than these would cost more than the shuffle that they save.
+_MOST_SCANS = 8
 
 
 @dataclass(frozen=True)
@@ -27,26 +31,29 @@ class InsertOnlyDimension:
     first_by: tuple[str, ...]
 
     def narrow_down(self, stored: DataFrame, observations: DataFrame) -> DataFrame:
-        """`observations` without most of those of stored members, ahead of any shuffle.
+        """`observations` with few but the first of each unseen member, ahead of any shuffle.
 
-        Worth a scan of the ids where rows are wide. If the unseen ids are too many to broadcast,
-        all observations are returned.
+        Worth a scan of the ids where rows are wide. Unseen members too many to broadcast at once
+        are looked for in several scans; beyond that, all observations are returned.
         """
-        hashed = F.xxhash64(self.natural_key)
-        ids = observations.select(self.natural_key).distinct()
+        hashed = F.xxhash64(self.natural_key, *self.first_by)
+        ids = self._earliest(observations.select(self.natural_key, *self.first_by))
         unseen = ids.join(stored, self.natural_key, "left_anti").select(hashed.alias("_unseen"))
         unseen = materialize_as_table(unseen)
-        if unseen.count() > _BROADCAST_IDS:
+        scans = 1 + unseen.count() // _BROADCAST_IDS
+        if scans > _MOST_SCANS:
             return observations
-        return observations.join(F.broadcast(unseen), hashed == F.col("_unseen"), "left_semi")
+
+        def found_in(scan: int) -> DataFrame:
+            wanted = F.broadcast(unseen.where(F.pmod("_unseen", F.lit(scans)) == scan))
+            found = observations.join(wanted, hashed == F.col("_unseen"), "left_semi")
+            return found if scans == 1 else materialize_as_table(found, **COMPRESSED_PARQUET)
+
+        return reduce(DataFrame.union, map(found_in, range(scans)))
 
     def new_members(self, stored: DataFrame, observations: DataFrame, spent: int = 0) -> DataFrame:
         """The observed members that `stored` lacks, keyed in the order of their natural key."""
-        earliest = first_per_group(
-            observations.where(F.col(self.natural_key).isNotNull()),
-            [self.natural_key],
-            [F.asc_nulls_last(name) for name in self.first_by],
-        )
+        earliest = self._earliest(observations)
         unseen = earliest.join(stored.select(self.natural_key), self.natural_key, "left_anti")
         members = unseen.select(*[name for name in stored.columns if name != self.key])
         keyed = with_next_keys(members, stored, self.key, [self.natural_key], spent)
@@ -70,6 +77,13 @@ class InsertOnlyDimension:
         compared = frozen.join(present, "member_id").select("member_id", F.inline(F.array(*cells)))
         return compared.where(~F.col("stored_value").eqNullSafe(F.col("latest_value")))
 
+    def _earliest(self, observations: DataFrame) -> DataFrame:
+        return first_per_group(
+            observations.where(F.col(self.natural_key).isNotNull()),
+            [self.natural_key],
+            [F.asc_nulls_last(name) for name in self.first_by],
+        )
+
 
 def new_calendar_days(stored: DataFrame, observations: DataFrame, day: str) -> DataFrame:
     """Calendar rows for the dates in column `day` that `stored` lacks."""

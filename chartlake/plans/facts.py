@@ -7,6 +7,8 @@ from chartlake import schemas
 from chartlake.functions.nulls import all_present
 from chartlake.functions.text import names_where
 from chartlake.operators.intervals import covers, join_version
+from chartlake.operators.joins import broadcast_if_few
+from chartlake.scratch import materialize_as_table, workspace
 from chartlake.sources.tables import AppendTable
 from chartlake.star import Star
 
@@ -87,8 +89,14 @@ def quarantine_rejected(
     The reason is `missing_key`, or `uncovered` by the versions in `dim_channel` if that is given.
     """
     rows = rejected_rows(silver).withColumn("reason", F.lit("missing_key"))
-    if dim_channel is not None:
-        uncovered = uncovered_rows(silver, dim_channel).withColumn("reason", F.lit("uncovered"))
-        rows = rows.unionByName(uncovered, allowMissingColumns=True)
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    quarantine.append_missing(counted, schemas.SILVER.names)
+    with workspace(silver.sparkSession):
+        if dim_channel is not None:
+            # Ids alone meet the versions; whole rows are then fetched for the uncovered days.
+            key = ["channel_id", "ingestion_date"]
+            days = materialize_as_table(uncovered_rows(silver, dim_channel).select(key).distinct())
+            complete = silver.where(all_present(*REQUIRED_IDS))
+            uncovered = complete.join(broadcast_if_few(days), key, "left_semi")
+            uncovered = uncovered.withColumn("reason", F.lit("uncovered"))
+            rows = rows.unionByName(uncovered, allowMissingColumns=True)
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        quarantine.append_missing(counted, schemas.SILVER.names)

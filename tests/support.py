@@ -2,9 +2,11 @@
 
 import contextlib
 import datetime
+import hashlib
 import io
 import json
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -114,6 +116,31 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the bytes that its jobs have `shuffled` and `written`."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, {}
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stage_ids = {id for job in jobs for id in job.stageIds}
+    # A long session forgets skipped stages first; they moved nothing.
+    stage_ids = filter(context.statusTracker().getStageInfo, stage_ids)
+    stages = [core.statusStore().lastStageAttempt(id) for id in stage_ids]
+    totals["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    totals["written"] = sum(stage.outputBytes() for stage in stages)
+
+
+def noise(seed: object, length: int) -> str:
+    """A made-up text without repeats, which a shuffle cannot shrink."""
+    return hashlib.shake_128(str(seed).encode()).hexdigest(length // 2)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as tuples in a fixed order, nulls first; times are in UTC."""
     table = _as_arrow(result)

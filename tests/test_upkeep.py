@@ -1,5 +1,6 @@
 """Loads by arrival, wider Silver, weekly summaries and erasure, on made-up responses."""
 
+import gzip
 import json
 from pathlib import Path
 from unittest import mock
@@ -107,7 +108,12 @@ def test_erasure_leaves_no_trace_and_nothing_else_changed(spark, tmp_path, landi
     assert rows(finished) == expected
     assert last_day < data_files(lake.root)
     for file in Path(lake.root).rglob("part-*"):
-        content = pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_text()
+        if file.suffix == ".parquet":
+            content = pq.read_table(file).to_pylist()
+        elif file.suffix == ".gz":
+            content = gzip.decompress(file.read_bytes()).decode()
+        else:
+            content = file.read_text()
         assert "Unwanted" not in str(content)
 
     documents = lake.bronze.read(VariantType())
