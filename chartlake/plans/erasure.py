@@ -11,7 +11,7 @@ from pyspark.sql.types import VariantType
 
 from chartlake import schemas
 from chartlake.operators.days import distinct_dates
-from chartlake.operators.joins import join_null_safe
+from chartlake.operators.joins import broadcast_if_few, join_null_safe
 from chartlake.operators.keys import largest_key
 from chartlake.plans.bronze import entries
 from chartlake.scratch import materialize_as_table
@@ -38,7 +38,7 @@ def erase_channels(lake: Lake, channels: DataFrame) -> DataFrame:
     before, videos = concurrently(
         spark, [partial(_stored_rows, lake), partial(_videos_of, channels, lake)]
     )
-    by_id = partial(_marked, [channels, videos])
+    by_id = partial(_marked, [broadcast_if_few(channels), broadcast_if_few(videos)])
     keys = [
         materialize_as_table(table.read().join(ids, ids.columns, "left_semi").select(key))
         for table, ids, key in [

@@ -4,6 +4,7 @@ import pytest
 
 from chartlake.operators import joins
 from chartlake.plans.daily import load_responses
+from chartlake.plans.erasure import erase_channels
 from chartlake.sources.charts import Layout
 from chartlake.sources.lake import Lake
 from tests import support
@@ -65,3 +66,11 @@ def test_bronze_filed_by_day_is_compressed(lake, landed):
         assert {file.suffix for file in support.data_files(lake.bronze.location)} == {".gz"}
         stored = rows(lake.bronze.read().select("videos.description"))
         assert stored == sorted(([text],) for text in TEXTS.values())
+
+
+def test_erasure_leaves_the_remaining_silver_texts_where_they_are(spark, lake, silver):
+    lake.silver.replace_charts(silver)
+    with traffic(spark) as moved:
+        erase_channels(lake, support.frame(spark, "channel_id string", [("EG",)]))
+    assert rows(lake.silver.read()) == rows(silver.where("channel_id = 'JO'"))
+    assert moved["shuffled"] < 0.05 * TEXT_BYTES
