@@ -16,7 +16,7 @@ from chartlake.quality.bronze import duration_readings
 from chartlake.quality.queries import response_schema_discovery
 from chartlake.sources.inputs import read_silver, read_table
 from chartlake.streaming.queries import stream_silver_to_gold
-from tests.support import day, frame, plan_of, seen, settings, silver_of
+from tests.support import data_files, day, frame, plan_of, seen, settings, silver_of
 
 # Makes a few thousand rows count as too many to broadcast or to join in one task.
 AS_IF_HUGE = {
@@ -93,6 +93,21 @@ def test_an_update_opens_only_its_own_dates(spark, lake):
     assert ["ingestion_date=2025-01-02" in file for file in stored.inputFiles()] == [True]
 
 
+def test_a_large_load_writes_one_file_per_chart_and_a_country_from_one_task(spark, lake):
+    records = [
+        seen(f"v{video}", number, country_code=country)
+        for country in ("EG", "JO")
+        for number in range(1, 6)
+        for video in range(50)
+    ]
+    scattered = silver_of(spark, *records).repartition(8, "video_id")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        assert lake.silver.replace_charts(scattered) == len(records)
+    written = data_files(lake.silver.location)
+    assert len(written) == 10
+    assert len({(file.parts[0], file.name.split("-")[1]) for file in written}) == 2
+
+
 def test_texts_of_known_videos_are_dropped_before_the_shuffle(spark, ordinary_dir):
     stored = read_table(spark, ordinary_dir, "dim_video")
     unseen = VIDEOS.narrow_down(stored, read_silver(spark, ordinary_dir))
