@@ -13,7 +13,7 @@ from chartlake.models.words import first_texts
 from chartlake.operators.convergence import iterations
 from chartlake.operators.joins import join_totals
 from chartlake.operators.ranking import first_per_group, top_per_group
-from chartlake.scratch import materialize, materialize_as_table
+from chartlake.scratch import materialize, materialize_as_table, materialize_in_buckets
 
 # A word of the title weighs so many times as much as one of the description.
 _TITLE_WEIGHT = 3
@@ -23,6 +23,11 @@ _LENGTH = 1000
 
 _TERMS_SHOWN = 8
 
+_VIDEOS_PER_BUCKET = 100_000
+
+# So many of the centres' sums, those of the commonest words, are sent to every task.
+_BROADCAST_SUMS = 2_000_000
+
 
 def weekly_topics(silver: DataFrame, topics: int = 48) -> DataFrame:
     """Each topic's share of a country's chart slots per week, with its terms and main category.
@@ -30,7 +35,9 @@ def weekly_topics(silver: DataFrame, topics: int = 48) -> DataFrame:
     Videos without a single word have a null `topic`, so that a week's shares add up to 1.
     """
     videos = materialize(first_texts(silver))
-    weights = materialize_as_table(word_weights(videos))
+    cores = silver.sparkSession.sparkContext.defaultParallelism
+    buckets = cores * (1 + videos.count() // (cores * _VIDEOS_PER_BUCKET))
+    weights = materialize_in_buckets(word_weights(videos), "video_id", buckets)
     assigned = assign_topics(weights, topics)
     centres = _centres(weights, assigned, topics)
     described = describe_topics(assigned.join(videos, "video_id"), centres)
@@ -54,7 +61,9 @@ def word_weights(videos: DataFrame) -> DataFrame:
 
     A word weighs more in a title, and less if few channels use it, as with somebody's boilerplate.
     """
+    emphasis = F.when(F.array_contains("title_words", F.col("word")), _TITLE_WEIGHT).otherwise(1)
     uses = videos.select("video_id", "channel_id", "title_words", F.explode("words").alias("word"))
+    uses = uses.withColumn("emphasis", emphasis).drop("title_words")
     spread = (
         uses.groupBy("word", "channel_id")
         .count()
@@ -63,9 +72,8 @@ def word_weights(videos: DataFrame) -> DataFrame:
     )
     rarity = F.log((videos.count() + 1) / F.col("videos"))
     breadth = (F.col("channels") / (F.col("channels") + 3)) ** 2
-    emphasis = F.when(F.array_contains("title_words", F.col("word")), _TITLE_WEIGHT).otherwise(1)
     raw = join_totals(uses, spread, "word").select(
-        "video_id", "word", F.ceil(emphasis * rarity * breadth * 1000).alias("weight")
+        "video_id", "word", F.ceil(F.col("emphasis") * rarity * breadth * 1000).alias("weight")
     )
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("video_id")))
     return raw.withColumn("weight", F.ceil(_LENGTH * F.col("weight") / length))
@@ -77,7 +85,17 @@ def assign_topics(weights: DataFrame, topics: int, tolerance: float = 0.005) ->
     Centres are rows of words like the videos, so the vocabulary has no limit. They start at videos
     drawn by hash, more likely the worse those fit so far, a quarter at a time. The
     iteration ends when the total fit gains less than `tolerance` of itself.
+
+    If `weights` lie in buckets by video, an iteration shuffles only those of the rare words.
     """
+    by_use = weights.groupBy("word").count().orderBy(F.desc("count"), "word")
+    common = materialize_as_table(by_use.limit(_BROADCAST_SUMS // topics).select("word"))
+    rare = materialize_as_table(weights.join(F.broadcast(common), "word", "left_anti"))
+
+    def reassign(members: DataFrame) -> DataFrame:
+        centres = _centres(weights, members, topics)
+        return _nearest(_products(weights, common, rare, centres, topics), centres, topics)
+
     videos = materialize(weights.select("video_id").distinct())
     seeds: list[str] = []
     assigned = videos.withColumns({"topic": F.lit(0), "fit": F.lit(0.0)})
@@ -90,11 +108,11 @@ def assign_topics(weights: DataFrame, topics: int, tolerance: float = 0.005) ->
         seeds += new
         topic = (F.array_position(F.lit(seeds), F.col("video_id")) - 1).cast("int")
         founders = videos.withColumn("topic", topic).where(F.col("topic") >= 0)
-        assigned = _nearest(weights, _centres(weights, founders, topics), topics)
+        assigned = reassign(founders)
 
     total = 0.0
     for _ in iterations("The topic model", limit=200):
-        assigned = _nearest(weights, _centres(weights, assigned, topics), topics)
+        assigned = reassign(assigned)
         previous, total = total, assigned.agg(F.sum("fit")).first()[0] or 0.0
         if total - previous <= tolerance * total:
             return assigned
@@ -118,15 +136,30 @@ def describe_topics(assigned: DataFrame, centres: DataFrame) -> DataFrame:
 def _centres(weights: DataFrame, assigned: DataFrame, topics: int) -> DataFrame:
     """For each word, the `sums` of its weights in the videos of each topic."""
     sums = _per_topic("sum(if(topic = {0}, weight, 0))", topics).alias("sums")
-    return materialize_as_table(weights.join(assigned, "video_id").groupBy("word").agg(sums))
+    members = weights.join(assigned.hint("shuffle_hash"), "video_id")
+    return materialize_as_table(members.groupBy("word").agg(sums))
+
+
+def _products(
+    weights: DataFrame, common: DataFrame, rare: DataFrame, centres: DataFrame, topics: int
+) -> DataFrame:
+    """Each video's inner `products` with the centres, over all of its words.
+
+    The sums of the `common` words go to the videos, and the remaining, `rare` weights to the sums.
+    """
+    products = _per_topic("zeroifnull(sum(weight * sums[{0}]))", topics)
+    sent = F.broadcast(centres.join(F.broadcast(common), "word", "left_semi"))
+    of_common = weights.join(sent, "word", "left").groupBy("video_id").agg(products.alias("common"))
+    of_rare = rare.join(centres, "word").groupBy("video_id").agg(products.alias("rare"))
+    both = of_common.join(of_rare.hint("shuffle_hash"), "video_id", "left")
+    total = F.coalesce(F.zip_with("common", "rare", lambda one, other: one + other), "common")
+    return both.select("video_id", total.alias("products"))
 
 
-def _nearest(weights: DataFrame, centres: DataFrame, topics: int) -> DataFrame:
+def _nearest(products: DataFrame, centres: DataFrame, topics: int) -> DataFrame:
     """Each video's best topic and its cosine. Of topics that fit alike, the first is taken."""
     lengths = centres.agg(_per_topic("sqrt(sum(sums[{0}]::decimal(19) * sums[{0}]))", topics))
-    products = _per_topic("sum(weight * sums[{0}])", topics).alias("products")
-    by_video = weights.join(centres, "word", "left").groupBy("video_id")
-    totals = by_video.agg(products).withColumn("lengths", lengths.scalar())
+    totals = products.withColumn("lengths", lengths.scalar())
     fits = F.zip_with(
         "products", "lengths", lambda dot, length: F.zeroifnull(F.try_divide(dot, length * _LENGTH))
     )

@@ -1,7 +1,10 @@
 """Jobs move and store few bytes for the texts that they carry. All texts here are made up."""
 
+import random
+
 import pytest
 
+from chartlake.models import topics
 from chartlake.operators import joins
 from chartlake.plans.daily import load_responses
 from chartlake.plans.erasure import erase_channels
@@ -74,3 +77,32 @@ def test_erasure_leaves_the_remaining_silver_texts_where_they_are(spark, lake, s
         erase_channels(lake, support.frame(spark, "channel_id string", [("EG",)]))
     assert rows(lake.silver.read()) == rows(silver.where("channel_id = 'JO'"))
     assert moved["shuffled"] < 0.05 * TEXT_BYTES
+
+
+def wordy_silver(spark, videos: int, words: int):
+    def text(video: int) -> str:
+        return " ".join(random.Random(video).sample(vocabulary, words))
+
+    vocabulary = [f"w{noise(number, 8)}" for number in range(2 * words)]
+    return silver_of(spark, *[seen(f"v{n}", 1, description=text(n)) for n in range(videos)])
+
+
+def test_topic_iterations_do_not_shuffle_the_words_of_the_videos(spark, monkeypatch):
+    assign, measured = topics.assign_topics, []
+
+    def watched(*arguments):
+        with traffic(spark) as moved:
+            measured.append(moved)
+            return assign(*arguments, tolerance=1.0)
+
+    monkeypatch.setattr(topics, "assign_topics", watched)
+    videos, words = 2000, 100
+    topics.weekly_topics(wordy_silver(spark, videos, words), topics=2)
+    assert measured[0]["shuffled"] < 3 * videos * words
+
+
+def test_topics_are_the_same_however_many_words_are_broadcast(spark, monkeypatch):
+    silver = wordy_silver(spark, videos=20, words=10)
+    expected = rows(topics.weekly_topics(silver, topics=2))
+    monkeypatch.setattr(topics, "_BROADCAST_SUMS", 10)
+    assert rows(topics.weekly_topics(silver, topics=2)) == expected
