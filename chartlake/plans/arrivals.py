@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators.days import distinct_dates
+from chartlake.operators.joins import broadcast_if_few
 from chartlake.plans import ingest
 from chartlake.plans.daily import TIE_BREAK, stage
 from chartlake.plans.facts import quarantine_rejected
@@ -16,6 +17,7 @@ from chartlake.plans.restatement import backfill_days
 from chartlake.plans.silver import documents_for, load_silver
 from chartlake.scratch import materialize_as_table, workspace
 from chartlake.session import concurrently
+from chartlake.sources import files
 from chartlake.sources.inputs import read_countries, read_table
 from chartlake.sources.lake import Lake
 
@@ -52,7 +54,8 @@ def load_arrivals(input_dir: str, lake: Lake, until: datetime.datetime) -> Arriv
 def _load(arrived: DataFrame, input_dir: str, lake: Lake) -> ArrivalReport:
     spark = lake.spark
     with stage("bronze"):
-        judged = materialize_as_table(ingest.classify(arrived, read_countries(spark, input_dir)))
+        judged = ingest.classify(arrived, broadcast_if_few(read_countries(spark, input_dir)))
+        judged = materialize_as_table(judged, **files.COMPRESSED_PARQUET)
         newest = ingest.unless_superseded(ingest.latest_good(judged), lake.bronze)
         charts = newest.where(F.col("video_count") > 0).select(*schemas.BRONZE_FOLDER)
         charts = materialize_as_table(charts)

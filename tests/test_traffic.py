@@ -6,6 +6,7 @@ import pytest
 
 from chartlake.models import topics
 from chartlake.operators import joins
+from chartlake.plans.arrivals import load_arrivals
 from chartlake.plans.daily import load_responses
 from chartlake.plans.erasure import erase_channels
 from chartlake.sources.charts import Layout
@@ -106,3 +107,11 @@ def test_topics_are_the_same_however_many_words_are_broadcast(spark, monkeypatch
     expected = rows(topics.weekly_topics(silver, topics=2))
     monkeypatch.setattr(topics, "_BROADCAST_SUMS", 10)
     assert rows(topics.weekly_topics(silver, topics=2)) == expected
+
+
+def test_load_by_arrival_makes_few_copies_of_a_text(spark, lake, landed):
+    with traffic(spark) as moved:
+        report = load_arrivals(landed, lake, run_at(3))
+    assert report.facts_written == len(CHARTS)
+    assert moved["shuffled"] < 4.5 * TEXT_BYTES
+    assert moved["written"] < 3 * TEXT_BYTES
