@@ -1,5 +1,7 @@
 """Jobs move and store few bytes for the texts that they carry. All texts here are made up."""
 
+import gzip
+import json
 import random
 
 import pytest
@@ -9,6 +11,7 @@ from chartlake.operators import joins
 from chartlake.plans.arrivals import load_arrivals
 from chartlake.plans.daily import load_responses
 from chartlake.plans.erasure import erase_channels
+from chartlake.plans.exports import export_charts
 from chartlake.sources.charts import Layout
 from chartlake.sources.lake import Lake
 from tests import support
@@ -115,3 +118,13 @@ def test_load_by_arrival_makes_few_copies_of_a_text(spark, lake, landed):
     assert report.facts_written == len(CHARTS)
     assert moved["shuffled"] < 4.5 * TEXT_BYTES
     assert moved["written"] < 3 * TEXT_BYTES
+
+
+def test_exported_charts_are_shuffled_once_and_compressed(spark, silver, tmp_path):
+    with traffic(spark) as moved:
+        assert export_charts(silver, str(tmp_path)) == len(CHARTS)
+    assert moved["shuffled"] < 1.1 * TEXT_BYTES
+    assert moved["written"] < 0.7 * TEXT_BYTES
+    lines = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("part-*"))
+    texts = [json.loads(line)["videos"][0]["description"] for line in lines.splitlines()]
+    assert sorted(texts) == sorted(TEXTS.values())
