@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.kernels import ship_kernels
+from chartlake.operators.kernels import release_memory, ship_kernels
 
 # The arrays made from this much text fit in a processor's cache.
 SLICE_BYTES = 1 << 18
@@ -30,7 +30,9 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts, size)])
+        values = pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts, size)])
+        release_memory()
+        return values
 
     return by_slice(or_empty(text))
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from chartlake.llm.batches import lists_at, or_empty, slices, strings_at, unused_name, utf8_bytes
 from chartlake.llm.vocabulary import Vocabulary
-from chartlake.operators.kernels import ship_kernels
+from chartlake.operators.kernels import releasing, ship_kernels
 
 # What byte-level vocabularies count as one word; no merge crosses from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,14 +63,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
     split = texts.coalesce(tasks).mapInArrow(
-        partial(_number_words, vocabulary, unmergeable, [numbers, known, new]),
+        releasing(partial(_number_words, vocabulary, unmergeable, [numbers, known, new])),
         StructType([*carried, *added]),
     )
     merged = _let(
         _rank_maps(merges), lambda ranks: F.transform(new, lambda word: _merged(word, ranks))
     )
     result = StructType([*carried, StructField("token_ids", _IDS)])
-    return split.withColumn(new, merged).mapInArrow(_ids_in_text_order, result)
+    return split.withColumn(new, merged).mapInArrow(releasing(_ids_in_text_order), result)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -21,11 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import expand, map_texts, matrix_rows, or_empty, slices, unused_name
+from chartlake.llm.batches import (
+    SLICE_BYTES,
+    expand,
+    map_texts,
+    matrix_rows,
+    or_empty,
+    slices,
+    unused_name,
+)
 from chartlake.llm.darts import WeightedSets, signatures
 from chartlake.llm.words import Words, place_weights, scramble
 from chartlake.operators.components import connected_components, smallest_connected
-from chartlake.operators.kernels import ship_kernels
+from chartlake.operators.kernels import release_memory, releasing, ship_kernels
 from chartlake.scratch import materialize_as_table
 
 _TEXTS_PER_TILE = 512
@@ -129,7 +137,7 @@ def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ship_kernels()
     texts = texts.select("digest", "text", F.xxhash64("digest").alias("owner"))
     held = texts.drop("digest").mapInArrow(
-        partial(_token_holders, similarity.shingle_words),
+        releasing(partial(_token_holders, similarity.shingle_words)),
         "token bigint, holders bigint, owner bigint, size bigint",
     )
     tokens = held.groupBy("token").agg(
@@ -219,7 +227,10 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
     later_tiles = F.sequence(F.least(F.lit(1), last_tile), last_tile)
 
     def meet(texts: pa.Table) -> pa.Table:
-        return _meeting(similarity, texts.sort_by("digest"))
+        outcome = _meeting(similarity, texts.sort_by("digest"))
+        if texts.nbytes > SLICE_BYTES:
+            release_memory()
+        return outcome
 
     visits = F.explode(F.when(tile == 0, later_tiles).otherwise(F.array(tile)))
     meetings = members.withColumn("visit", visits).groupBy("circle", "visit")

@@ -20,7 +20,7 @@ from chartlake.llm.batches import map_texts, matrix_rows, or_empty, slices
 from chartlake.llm.network import Network
 from chartlake.llm.training import labelled_sample
 from chartlake.llm.words import Words, scramble
-from chartlake.operators.kernels import ship_kernels
+from chartlake.operators.kernels import releasing, ship_kernels
 
 _CONTEXT_WIDTH, _FORM_WIDTH = 32, 128
 _TEXT_WIDTH = _CONTEXT_WIDTH + _FORM_WIDTH + 4
@@ -50,7 +50,8 @@ class QualityModel:
         examples = labelled_sample(docs, labels, "quality", max_examples)
         rows = examples.select(F.xxhash64("text", "label").alias("hash"), "label", vector)
         # The bounded sample is trained on where it is gathered, so only the weights come back.
-        trained = rows.repartition(1).mapInArrow(_trained_weights, "values array<double>")
+        train = releasing(_trained_weights)
+        trained = rows.repartition(1).mapInArrow(train, "values array<double>")
         if weights := [row[0] for row in trained.collect()]:
             return cls(contexts, Network.from_lists(weights))
         return cls(contexts, Network.fit(np.empty((0, _TEXT_WIDTH)), np.empty(0)))
@@ -82,7 +83,7 @@ def context_vectors(docs: DataFrame, slots: int) -> np.ndarray:
         yield pa.record_batch([used, *sums[used].T], ["slot", *names])
 
     schema = ", ".join(f"{name} bigint" for name in ["slot", *names])
-    parts = docs.select(or_empty("text")).mapInArrow(partial_sums, schema)
+    parts = docs.select(or_empty("text")).mapInArrow(releasing(partial_sums), schema)
     totals = parts.groupBy("slot").agg(F.array(*map(F.sum, names)).cast("array<float>"))
     sums = np.zeros((slots, _CONTEXT_WIDTH), np.float32)
     for batch in totals.toArrow().to_batches():

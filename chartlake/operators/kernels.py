@@ -1,6 +1,6 @@
 """Support for the few steps that run as numpy or Arrow code inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,6 +13,28 @@ def ship_kernels() -> None:
     cloudpickle.register_pickle_by_value(chartlake)
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow and numpy have freed.
+
+    Spark keeps idle Python workers for later jobs, and each would stay at its largest size.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(kernel: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`kernel`, for `mapInArrow`, with `release_memory` at each of its batches and at its end."""
+
+    def run(batches: Iterator) -> Iterator:
+        for batch in kernel(batches):
+            release_memory()
+            yield batch
+            del batch
+        release_memory()
+
+    return run
+
+
 def gathered(parts: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Join `parts` into tables of about `rows` rows: enough to reduce well, few enough to fit."""
     pending, size = [], 0
